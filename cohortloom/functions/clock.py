@@ -22,17 +22,20 @@ def is_clock(text: Column) -> Column:
     return text.rlike(_CLOCK_TIME)
 
 
-def parse_clock(text: Column) -> Column:
-    """``HH:MM`` as ``struct(text, seconds)``: ``HH:MM:SS``, and the seconds since midnight.
+def clock_text(text: Column) -> Column:
+    """``HH:MM`` as ``HH:MM:SS``; null unless it is a time of day."""
+    return F.when(is_clock(text), F.concat(text, F.lit(":00")))
 
-    Anything that is not a time of day gives null.
-    """
-    hours = F.substring(text, 1, 2).try_cast("int")
-    minutes = F.substring(text, 4, 2).try_cast("int")
-    parsed = F.struct(
-        F.concat(text, F.lit(":00")).alias("text"),
-        (hours * 3600 + minutes * 60).alias("seconds"),
-    )
+
+def clock_seconds(text: Column) -> Column:
+    """``HH:MM`` as seconds since midnight; null unless it is a time of day."""
+    hours, minutes = (F.substring(text, start, 2).try_cast("int") for start in (1, 4))
+    return F.when(is_clock(text), hours * 3600 + minutes * 60)
+
+
+def parse_clock(text: Column) -> Column:
+    """``HH:MM`` in both forms, as ``struct(text, seconds)``; null unless it is a time of day."""
+    parsed = F.struct(clock_text(text).alias("text"), clock_seconds(text).alias("seconds"))
     return F.when(is_clock(text), parsed)
 
 

@@ -27,6 +27,15 @@ def is_json(text: Column) -> Column:
     return F.get(values, 1).eqNullSafe(_END_MARK)
 
 
+def _only_value(text: Column) -> Column:
+    def unwrapped(pair: Column) -> Column:
+        complete = F.try_variant_get(pair, "$[1]", "string") == _END_MARK
+        return F.when(complete, F.try_variant_get(pair, "$[0]", "variant"))
+
+    # Passing the parsed pair through a lambda lets it be used twice but parsed once.
+    return F.get(F.transform(F.array(F.try_parse_json(_enclosed(text))), unwrapped), 0)
+
+
 def parse_document(text: Column, fields: Sequence[str]) -> Column:
     """``text`` as a variant, or null unless it is exactly one valid JSON value.
 
@@ -41,7 +50,7 @@ def parse_document(text: Column, fields: Sequence[str]) -> Column:
     elements = F.transform(F.from_json(text, "array<string>"), without_repeats)
     as_array = F.concat(F.lit("["), F.array_join(elements, ","), F.lit("]"))
     rewritten = F.coalesce(as_array, without_repeats(text))
-    return F.when(is_json(text), F.coalesce(F.try_parse_json(text), F.try_parse_json(rewritten)))
+    return F.coalesce(_only_value(text), F.when(is_json(text), F.try_parse_json(rewritten)))
 
 
 def opens_with(text: Column, bracket: Column | str) -> Column:

@@ -39,9 +39,9 @@ def plain_text(value: Column, data_type: DataType) -> Column:
     """``value`` as a person would write it: ``930.0`` is ``930`` and ``1e7`` is ``10000000``."""
     if not isinstance(data_type, (DoubleType, FloatType)):
         return value.cast("string")
-    spelled_out = F.call_function("format_number", finite(value), F.lit("0.##########"))
+    spelled_out = F.call_function("format_number", value, F.lit("0.##########"))
     return (
-        F.when(F.abs(value) >= _EXPONENT_FROM, spelled_out)
+        F.when(F.abs(finite(value)) >= _EXPONENT_FROM, spelled_out)
         .when(is_whole(value), value.try_cast("bigint").cast("string"))
         .otherwise(value.cast("string"))
     )

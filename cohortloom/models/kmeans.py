@@ -130,5 +130,5 @@ def cluster_rows(df: DataFrame, ids: Sequence[str], names: Sequence[str], k: int
     numbers = np.argsort(np.lexsort(means.T[::-1]))
     own = F.expr(f"{_nearest_sql(axes, assigning)}.place")
     squared = F.expr(f"array({', '.join(_distance_sql(axes, mean) for mean in means)})")
-    cluster_id = F.lit(numbers.tolist())[own]
-    return scores.select(*ids, cluster_id.alias("cluster_id"), F.sqrt(squared[own]).alias("distance"))
+    cluster_id = F.lit(numbers.tolist())[own].alias("cluster_id")
+    return scores.select(*ids, cluster_id, F.sqrt(squared[own]).alias("distance"))

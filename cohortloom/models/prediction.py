@@ -33,39 +33,31 @@ def fit_predictor(
     model, so a saved copy scores raw rows. With nothing to learn from, the model predicts the
     mean label, or ``prior`` if there is no labelled row.
     """
+    inputs = {name: f"double({sql})" for name, sql in measures.items()}
     target = f"double({quoted(label)})"
-    measured = SQLTransformer(
-        statement=_adding({f"_{name}": f"double({sql})" for name, sql in measures.items()})
-    )
-    inputs = [f"_{name}" for name in measures]
-    examples = measured.transform(train).selectExpr(f"{target} AS _label", *inputs)
-    with cached(examples.where("_label IS NOT NULL")) as examples:
-        outcome, *profiles = examples.select(
-            *(F.struct(F.count(name), F.avg(name), F.stddev_pop(name)) for name in examples.columns)
-        ).first()
-        n_examples, mean_label, label_spread = outcome
-        terms = {}
-        for name, (n_present, mean, spread) in zip(inputs, profiles):
-            if spread:
-                terms[f"{name}_score"] = f"coalesce(({name} - {number(mean)}) / {number(spread)}, 0)"
-            if 0 < n_present < n_examples:
-                terms[f"{name}_missing"] = f"if({name} IS NULL, 1D, 0D)"
-        if not (terms and label_spread):
-            constant = number(prior if mean_label is None else mean_label)
-            return PipelineModel([SQLTransformer(statement=_adding({PREDICTION: constant}))])
+    examples = train.where(f"{target} IS NOT NULL")
+    profile = "struct(count({0}), avg({0}), stddev_pop({0}))"
+    profiles = map(profile.format, (target, *inputs.values()))
+    (n_examples, mean_label, label_spread), *found = examples.selectExpr(*profiles).first()
 
-        scored = SQLTransformer(statement=_adding(terms))
-        assembler = VectorAssembler(inputCols=list(terms), outputCol="_terms")
-        regression = GeneralizedLinearRegression(
-            family=family,
-            featuresCol="_terms",
-            labelCol="_label",
-            predictionCol=PREDICTION,
-            regParam=_PENALTY,
-            tol=1e-3,
-        )
-        fitted = regression.fit(assembler.transform(scored.transform(examples)))
-    return PipelineModel([measured, scored, assembler, fitted])
+    terms = {}
+    for (name, sql), (n_present, mean, spread) in zip(inputs.items(), found):
+        if spread:
+            terms[f"_{name}_score"] = f"coalesce(({sql} - {number(mean)}) / {number(spread)}, 0)"
+        if 0 < n_present < n_examples:
+            terms[f"_{name}_missing"] = f"if({sql} IS NULL, 1D, 0D)"
+    if not (terms and label_spread):
+        constant = number(prior if mean_label is None else mean_label)
+        return PipelineModel([SQLTransformer(statement=_adding({PREDICTION: constant}))])
+
+    scorer = SQLTransformer(statement=_adding(terms))
+    assembler = VectorAssembler(inputCols=list(terms), outputCol="_terms")
+    regression = GeneralizedLinearRegression(
+        family=family, featuresCol="_terms", labelCol="_label", regParam=_PENALTY, tol=1e-3
+    )
+    prepared = assembler.transform(scorer.transform(examples))
+    with cached(prepared.selectExpr(f"{target} AS _label", "_terms")) as rows:
+        return PipelineModel([scorer, assembler, regression.fit(rows)])
 
 
 def _adding(columns: Mapping[str, str]) -> str:

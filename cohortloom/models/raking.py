@@ -58,8 +58,9 @@ def rake(frame: DataFrame, factors: Sequence[str], responded: str) -> DataFrame:
     levels = list(dict.fromkeys((name, cell[name]) for cell in cells for name in factors))
     effects = None
     if any(cell[-1] for cell in cells):
-        design = np.array([[cell[name] == level for name, level in levels] for cell in cells], float)
-        effects = _level_effects(design, *np.array([cell[-2:] for cell in cells], float).T)
+        design = [[cell[name] == level for name, level in levels] for cell in cells]
+        counts = np.array([cell[-2:] for cell in cells], float)
+        effects = _level_effects(np.array(design, float), *counts.T)
 
     weight = F.lit(None).cast("double")
     if effects is not None:

@@ -49,7 +49,8 @@ class _Sums(NamedTuple):
 
     def deviance(self, ratio: float) -> float:
         _, squares = self.residual(ratio)
-        return self.sizes @ self.groups * np.log(squares) + self.groups @ np.log1p(self.sizes * ratio)
+        n_rows = self.sizes @ self.groups
+        return n_rows * np.log(squares) + self.groups @ np.log1p(self.sizes * ratio)
 
     def deviance_rises(self, ratio: float) -> bool:
         weights, squares = self.residual(ratio)

@@ -2,21 +2,22 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, StringType
+from pyspark.sql.types import NumericType, StructField
 
 from cohortloom.functions.clock import hhmm_to_text, is_clock
-from cohortloom.functions.names import array_of, text_array
-from cohortloom.functions.numbers import convert, is_whole, plain_text
+from cohortloom.functions.names import quoted, text_array
+from cohortloom.functions.numbers import is_whole, parse_number
 from cohortloom.functions.recode import first_match
-from cohortloom.operators.columns import columns_by_type, text_of
+from cohortloom.operators.columns import text_of
 from cohortloom.operators.profile import value_counts
 from cohortloom.operators.reshape import to_long
 from cohortloom.sources.tables import constant_table
 
+_WHOLE_TYPES = ("integer", "identifier")
+
 
 @dataclass(frozen=True)
 class Variable:
@@ -52,6 +53,10 @@ def declarations(codebook: DataFrame, names: Iterable[str]) -> dict[str, Variabl
     return declared
 
 
+def _coded_columns(df: DataFrame, declared: Declarations) -> list[str]:
+    return [name for name in df.columns if name in declared and declared[name].coded]
+
+
 def _code_lists(df: DataFrame, declared: Declarations) -> DataFrame:
     """The declared codes of the columns of ``df``. Spark broadcasts them if they are few enough."""
     rows = [
@@ -70,55 +75,56 @@ def decode_choices(df: DataFrame, ids: Sequence[str], declared: Declarations) ->
     Gives ``ids``, ``variable``, the value as text in ``code``, its ``label``, and whether the
     code is ``listed``. Codes match exactly. ``df`` may be a stream.
     """
-    coded = [name for name in df.columns if name in declared and declared[name].coded]
-    cells = to_long(df, ids, "variable", "code", coded)
+    cells = to_long(df, ids, "variable", "code", _coded_columns(df, declared))
     cells = cells.withColumn("code", text_of(cells, "code")).where(F.col("code") != "")
     return cells.join(_code_lists(df, declared), ["variable", "code"], "left").select(
         *ids, "variable", "code", "label", F.col("listed").isNotNull().alias("listed")
     )
 
 
-def conforms(value: Column, data_type: DataType, var_type: Column) -> Column:
-    """Whether a value fits ``numeric``, ``integer``, ``identifier`` or ``time``.
+def code_usage(df: DataFrame, declared: Declarations) -> DataFrame:
+    """Per ``variable`` and ``code`` that is listed or occurs: ``label``, ``listed``, ``n``."""
+    usage = _code_lists(df, declared).withColumn("n", F.lit(0))
+    if coded := _coded_columns(df, declared):
+        seen = value_counts(df, coded).withColumnRenamed("value", "code").where("code <> ''")
+        usage = usage.unionByName(seen, allowMissingColumns=True)
+    return usage.groupBy("variable", "code").agg(
+        F.max("label").alias("label"),
+        (F.count("listed") > 0).alias("listed"),
+        F.sum("n").alias("n"),
+    )
 
-    Every other ``var_type`` accepts anything.
-    """
-    number = convert(value, data_type, DoubleType())
-    text = plain_text(value, data_type)
+
+def conforms(text: Column, var_type: Column, codes: Column) -> Column:
+    """Whether a value, as plain text, fits its declared type. Unknown types accept anything."""
+    number = parse_number(text)
     return first_match(
         [
+            (var_type == "choices", F.array_contains(codes, text)),
             (var_type == "numeric", number.isNotNull()),
-            (var_type.isin("integer", "identifier"), is_whole(number).eqNullSafe(True)),
+            (var_type.isin(*_WHOLE_TYPES), is_whole(number)),
             (var_type == "time", (F.length(text) <= 4) & is_clock(hhmm_to_text(text))),
         ],
         otherwise=True,
-    )
+    ).eqNullSafe(True)
 
 
-def _tally_codes(df: DataFrame, names: Sequence[str], declared: Declarations) -> DataFrame:
-    counts = value_counts(df, names).withColumnRenamed("value", "code").where("code <> ''")
-    return counts.join(_code_lists(df, declared), ["variable", "code"], "left").selectExpr(
-        "variable AS column_name", "n AS n_values", "if(listed, 0, n) AS n_bad"
-    )
+def _stand_in(column: StructField, var_type: str | None) -> str:
+    """SQL for a value that is judged like the column's own, but has few distinct values."""
+    name = quoted(column.name)
+    if var_type in ("choices", "time"):
+        return name
+    if isinstance(column.dataType, NumericType):
+        return f"sign({name} % 1) / 2 AS {name}"
+    if var_type in ("numeric", *_WHOLE_TYPES):
+        return f"string({name}) AS {name}"
+    return f"left(string({name}), 1) AS {name}"
 
 
-def _tally_types(
-    df: DataFrame, names: Sequence[str], data_type: DataType, declared: Declarations
-) -> DataFrame:
-    place, value = F.col("place"), F.col("value")
-    var_types = text_array(declared[name].var_type if name in declared else None for name in names)
-    filled = value != "" if isinstance(data_type, StringType) else value.isNotNull()
-    return (
-        df.select(array_of(names).alias("cells"))
-        .select(F.posexplode_outer("cells").alias("place", "value"))
-        .where(filled)
-        .groupBy("place")
-        .agg(
-            F.count("*").alias("n_values"),
-            F.count_if(~conforms(value, data_type, var_types[place])).alias("n_bad"),
-        )
-        .select(text_array(names)[place].alias("column_name"), "n_values", "n_bad")
-    )
+def _status(variable: Variable | None) -> str:
+    if variable is None:
+        return "undefined"
+    return "no_domain" if variable.coded and not variable.labels else "checked"
 
 
 def check_conformance(df: DataFrame, declared: Declarations) -> DataFrame:
@@ -127,38 +133,32 @@ def check_conformance(df: DataFrame, declared: Declarations) -> DataFrame:
     The status is ``undefined`` without a declaration and ``no_domain`` for a coded column without
     a code list; ``n_bad`` is null for both. Otherwise it is ``checked``, and a value is bad if it
     is no listed code, or does not fit the declared type. Nulls and empty strings are no values.
+
+    Values are counted first, so that each distinct one is judged once.
     """
-    coded = [name for name in df.columns if name in declared and declared[name].coded]
-    others = [name for name in df.columns if name not in coded]
-    tallies = [
-        _tally_types(df, names, data_type, declared)
-        for data_type, names in columns_by_type(df, others).items()
-    ]
-    if coded:
-        tallies.append(_tally_codes(df, coded, declared))
-    # Starting from zeros gives a row to the columns that have no values at all.
-    zeros = constant_table(
+    entries = {name: declared.get(name, Variable(None)) for name in df.columns}
+    rules = constant_table(
         df.sparkSession,
-        [(name, 0, 0) for name in df.columns],
-        "column_name string, n_values bigint, n_bad bigint",
-    )
-
-    def among(names: Iterable[str]) -> Column:
-        return F.array_contains(text_array(names), F.col("column_name"))
-
-    status = first_match(
         [
-            (among(name for name in others if name not in declared), "undefined"),
-            (among(name for name in coded if not declared[name].labels), "no_domain"),
+            (name, _status(declared.get(name)), entry.var_type, list(entry.labels))
+            for name, entry in entries.items()
         ],
-        otherwise="checked",
+        "variable string, status string, var_type string, codes array<string>",
+    )
+    reduced = df.selectExpr(*(_stand_in(item, entries[item.name].var_type) for item in df.schema))
+    judged = (
+        value_counts(reduced, df.columns)
+        .where("value <> ''")
+        .join(rules, "variable")
+        .select("variable", "status", "n", conforms(*map(F.col, ("value", "var_type", "codes"))))
     )
+    # A count of 0 for every column keeps those that have no values at all.
     return (
-        reduce(DataFrame.union, tallies, zeros)
-        .groupBy("column_name")
+        rules.selectExpr("variable AS column_name", "status", "0 AS n", "true AS fits")
+        .union(judged)
+        .groupBy("column_name", "status")
         .agg(
-            status.alias("status"),
-            F.sum("n_values").alias("n_values"),
-            F.when(status == "checked", F.sum("n_bad")).alias("n_bad"),
+            F.expr("sum(n) AS n_values"),
+            F.expr("if(status = 'checked', sum(if(fits, 0, n)), NULL) AS n_bad"),
         )
     )

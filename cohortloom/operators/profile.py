@@ -1,63 +1,52 @@
 """Column profiles: summaries, frequencies, fill counts and sketches, each from one scan."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from cohortloom.functions.names import array_of, column, quoted, text_array
+from cohortloom.functions.names import array_of, quoted, text_array, text_literal
 from cohortloom.functions.numbers import parse_number, percent, plain_text
 from cohortloom.operators.columns import LABEL, columns_by_type
-from cohortloom.operators.reshape import to_long
+from cohortloom.operators.reshape import numbers_to_long, to_long
 from cohortloom.operators.sequences import OrderedGroups
 
 # A distinct-count sketch has 2^14 buckets, for a standard error of 0.8%.
 SKETCH_BITS = 14
 
 
-def _per_column(
-    df: DataFrame, names: Sequence[str], statistics: Callable[[Column], Mapping[str, Column]]
-) -> DataFrame:
-    """Aggregate all named columns at once, and give each a row under ``variable``."""
-    rows = [
-        F.struct(
-            F.lit(name).alias("variable"),
-            *(value.alias(label) for label, value in statistics(column(name)).items()),
-        )
-        for name in names
-    ]
-    return df.agg(F.array(*rows).alias("rows")).select(F.inline_outer("rows"))
+def _per_column(df: DataFrame, names: Sequence[str], label: str, **aggregates: str) -> DataFrame:
+    """One row per named column with the SQL ``aggregates``, in which ``{0}`` is the column."""
+    figures = ", ".join(f"{sql} AS {alias}" for alias, sql in aggregates.items())
+    rows = ", ".join(
+        f"struct({text_literal(name)} AS {label}, {figures.format(quoted(name))})" for name in names
+    )
+    return df.selectExpr(f"array({rows}) AS profiles").select(F.inline_outer("profiles"))
 
 
 def numeric_summary(df: DataFrame, names: Sequence[str]) -> DataFrame:
     """Per ``variable``, over its non-null values: n, mean, sample std_dev, minimum, maximum."""
-
-    def statistics(value: Column) -> dict[str, Column]:
-        number = value.cast("double")
-        return {
-            "n": F.count(number),
-            "mean": F.avg(number),
-            "std_dev": F.stddev_samp(number),
-            "minimum": F.min(number),
-            "maximum": F.max(number),
-        }
-
-    return _per_column(df, names, statistics)
+    return _per_column(
+        df,
+        names,
+        "variable",
+        n="count({0})",
+        mean="avg(double({0}))",
+        std_dev="stddev_samp({0})",
+        minimum="double(min({0}))",
+        maximum="double(max({0}))",
+    )
 
 
 def approx_quantiles(
     df: DataFrame, names: Sequence[str], percents: Sequence[int], accuracy: int = 10_000
 ) -> DataFrame:
     """Per ``variable`` and ``pct``: ``n``, and an ``estimate`` within ``n / accuracy`` ranks."""
-
-    def statistics(value: Column) -> dict[str, Column]:
-        shares = [pct / 100 for pct in percents]
-        estimates = F.percentile_approx(value.cast("double"), shares, accuracy)
-        return {"n": F.count(value), "estimates": estimates}
-
-    sketched = _per_column(df, names, statistics)
+    shares = ", ".join(f"{pct:d} / 100" for pct in percents)
+    estimates = f"percentile_approx(double({{0}}), array({shares}), {accuracy:d})"
+    sketched = _per_column(df, names, "variable", n="count({0})", estimates=estimates)
     return sketched.select("*", F.posexplode(F.lit(list(percents))).alias("place", "pct")).select(
         "variable", "pct", "n", F.get("estimates", "place").alias("estimate")
     )
@@ -65,14 +54,10 @@ def approx_quantiles(
 
 def approx_distinct(df: DataFrame) -> DataFrame:
     """Per ``column_name``: the exact ``n_values`` that are not null, and ``approx_distinct``."""
-    sketches = ", ".join(
-        f"struct(count({name}) AS n_values, hll_sketch_estimate(hll_sketch_agg("
-        f"if({name} IS NULL, NULL, xxhash64({name})), {SKETCH_BITS})) AS approx_distinct)"
-        for name in map(quoted, df.columns)
-    )
-    profiles = df.selectExpr(f"array({sketches}) AS profiles")
-    return profiles.select(F.posexplode_outer("profiles").alias("place", "profile")).select(
-        text_array(df.columns)[F.col("place")].alias("column_name"), "profile.*"
+    sketch = f"hll_sketch_agg(if({{0}} IS NULL, NULL, xxhash64({{0}})), {SKETCH_BITS})"
+    estimate = f"hll_sketch_estimate({sketch})"
+    return _per_column(
+        df, df.columns, "column_name", n_values="count({0})", approx_distinct=estimate
     )
 
 
@@ -125,6 +110,31 @@ def frequency_table(df: DataFrame, names: Sequence[str]) -> DataFrame:
     )
 
 
+def histograms(df: DataFrame, names: Sequence[str], by: Sequence[str], bins: int) -> DataFrame:
+    """Count each ``variable`` of ``names`` per group ``by``, in equal bins over its whole range.
+
+    Gives the occupied bins, numbered from 1 in ``bin_no``, with ``bin_from``, ``bin_to`` and ``n``.
+    Only the last bin includes its upper end.
+    """
+    present = numbers_to_long(df, by, names).where("value IS NOT NULL")
+    ranges = present.groupBy("variable").agg(
+        F.min("value").alias("low"), ((F.max("value") - F.min("value")) / bins).alias("width")
+    )
+    steps = F.floor(F.try_divide(F.col("value") - F.col("low"), "width"))
+    bin_no = F.least(F.coalesce(steps, F.lit(0)) + 1, F.lit(bins)).cast("int")
+    # The ranges are one row per named column, whatever the size of the table.
+    return (
+        present.join(F.broadcast(ranges), "variable")
+        .groupBy("variable", *by, "low", "width", bin_no.alias("bin_no"))
+        .agg(
+            F.expr("low + (bin_no - 1) * width AS bin_from"),
+            F.expr("low + bin_no * width AS bin_to"),
+            F.count("*").alias("n"),
+        )
+        .drop("low", "width")
+    )
+
+
 def describe_dataset(df: DataFrame, labels: Mapping[str, str | None] | None = None) -> DataFrame:
     """One row per column: its place, type and label, the table's ``n_rows`` and its ``n_filled``.
 

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
-from cohortloom.functions.names import array_of, column, text_array
+from cohortloom.functions.names import array_of, column, quoted, text_array
 from cohortloom.functions.numbers import count_true
 from cohortloom.operators.columns import coerce_types, columns_by_type
 
@@ -38,6 +38,12 @@ def to_long(
     )
 
 
+def numbers_to_long(df: DataFrame, ids: Sequence[str], names: Sequence[str]) -> DataFrame:
+    """:func:`to_long` for number columns, as ``variable`` and a double ``value``."""
+    cells = to_long(df, ids, "variable", "value", names)
+    return cells.withColumn("value", F.col("value").cast("double"))
+
+
 def to_wide(
     df: DataFrame,
     ids: Sequence[str],
@@ -115,3 +121,34 @@ def stack_labelled(label_col: str, tables: Mapping[str, DataFrame]) -> DataFrame
     """All rows of ``tables``, behind a column that says which of them each came from."""
     labelled = (df.select(F.lit(label).alias(label_col), "*") for label, df in tables.items())
     return stack_by_name(*labelled)
+
+
+class Folding:
+    """Many columns carried as one array per type, through steps that only pass them along.
+
+    Spark copies a wide row field by field in every operator, and generates no fused code for rows
+    of over a hundred fields. An array is copied as one block and counts as one field.
+    """
+
+    def __init__(self, df: DataFrame, names: Sequence[str]):
+        groups = columns_by_type(df, names).values()
+        self._arrays = {f"_folded_{group[0]}": group for group in groups}
+
+    def fold(self, df: DataFrame) -> DataFrame:
+        """Put each array in the place of its first column, and drop the others."""
+        arrays = {
+            group[0]: f"array({', '.join(map(quoted, group))}) AS {quoted(array)}"
+            for array, group in self._arrays.items()
+        }
+        absorbed = {name for group in self._arrays.values() for name in group[1:]}
+        kept = (name for name in df.columns if name not in absorbed)
+        return df.selectExpr(*(arrays.get(name, quoted(name)) for name in kept))
+
+    def unfold(self, df: DataFrame) -> DataFrame:
+        """Put the columns back in the place of their array."""
+        columns = []
+        for name in df.columns:
+            members = enumerate(self._arrays.get(name, ()))
+            unfolded = [f"get({quoted(name)}, {at}) AS {quoted(member)}" for at, member in members]
+            columns += unfolded or [quoted(name)]
+        return df.selectExpr(*columns)

@@ -70,8 +70,8 @@ class OrderedGroups:
         earlier = block_ends.rowsBetween(Window.unboundedPreceding, -1)
         carried = {_CARRIED: F.coalesce(F.sum(alias).over(earlier), F.lit(0))}
         if total:
-            everything = block_ends.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-            carried[total] = F.sum(alias).over(everything)
+            all_ends = block_ends.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+            carried[total] = F.sum(alias).over(all_ends)
         whole_block = Window.partitionBy(*self.group, _BLOCK)
         handed_down = {
             name: F.max(F.when(F.col(_ENDS_BLOCK), F.col(name))).over(whole_block)

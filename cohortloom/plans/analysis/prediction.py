@@ -1,4 +1,4 @@
-"""Models that predict what was not measured. They learn from earlier years and are tested on later."""
+"""Models that predict what was not measured, learned on earlier years and tested on later."""
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession

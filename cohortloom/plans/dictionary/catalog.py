@@ -10,7 +10,6 @@ from cohortloom.functions.rules import incomplete_elements
 from cohortloom.operators.joins import join_on
 from cohortloom.sources.dictionaries import (
     DOMAINS,
-    FORMS,
     REQUIRED_OPTION_FIELDS,
     VARIABLES,
     export_dictionary,
@@ -23,7 +22,6 @@ from cohortloom.sources.dictionaries import (
     variables_of,
 )
 from cohortloom.sources.releases import read_release_csv, write_release_csv
-from cohortloom.sources.tables import read_table
 from cohortloom.sources.workspace import cached, materialize, output_folder
 from cohortloom.study import DICTIONARY, dictionary_files
 

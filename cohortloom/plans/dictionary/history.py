@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cohortloom.functions.recode import first_match
 from cohortloom.operators.graph import shortest_hops
 from cohortloom.operators.joins import join_on
+from cohortloom.operators.reshape import stack_by_name
 from cohortloom.operators.sequences import OrderedGroups
 from cohortloom.plans.dictionary.lint import description_links, variable_names
 from cohortloom.sources.dictionaries import VARIABLES, of_kind, parse_files
@@ -14,21 +15,27 @@ from cohortloom.study import DICTIONARY, dictionary_files
 # A change in one of these fields is an edit of the variable.
 DEFINING_FIELDS = ("display_name", "description", "var_type", "domain_id", "units", "calculation")
 
+# Versions of any form but major.minor.patch have no place in the order.
 _THREE_NUMBERS = r"\A[0-9]+\.[0-9]+\.[0-9]+\z"
 
 
-def version_steps(files: DataFrame) -> DataFrame:
-    """Each study's consecutive ``major.minor.patch`` versions, ``old_version`` to ``new_version``."""
+def _version_numbers(version: Column) -> Column:
+    """The numbers of a version in a form that sorts by value, however many digits they have."""
 
     def magnitude(digits: Column) -> Column:
         significant = F.ltrim(digits, F.lit("0"))
         return F.struct(F.length(significant), significant)
 
+    return F.transform(F.split(version, r"\."), magnitude)
+
+
+def version_steps(files: DataFrame) -> DataFrame:
+    """Each study's steps from an ``old_version`` to the next higher ``new_version``."""
     versions = (
         files.select(*DICTIONARY)
         .distinct()
         .where(F.col("dict_version").rlike(_THREE_NUMBERS))
-        .withColumn("numbers", F.transform(F.split("dict_version", r"\."), magnitude))
+        .withColumn("numbers", _version_numbers(F.col("dict_version")))
     )
     return (
         OrderedGroups.by_value(versions, ["study"], "numbers", "dict_version")
@@ -49,11 +56,8 @@ def variable_changes(files: DataFrame) -> DataFrame:
         "dict_version", F.explode(F.array("old_version", "new_version"))
     )
     definition = F.sha2(F.to_json(F.array(*DEFINING_FIELDS)), 256).alias("definition")
-    variables = (
-        parse_files(of_kind(files, VARIABLES))
-        .where("loadable")
-        .select(*DICTIONARY, "file_stem", F.struct("file_id", definition, "file_path").alias("file"))
-    )
+    file = F.struct("file_id", definition, "file_path").alias("file")
+    variables = parse_files(of_kind(files, VARIABLES)).where("loadable")
     old, new = (
         F.min(F.when(F.col("dict_version") == F.col(side), F.col("file")))
         for side in ("old_version", "new_version")
@@ -67,7 +71,7 @@ def variable_changes(files: DataFrame) -> DataFrame:
         ]
     )
     return (
-        join_on(variables, sides, DICTIONARY, "inner")
+        join_on(variables.select(*DICTIONARY, "file_stem", file), sides, DICTIONARY, "inner")
         .groupBy(*step, "file_stem")
         .agg(change.alias("change_kind"))
         .where("change_kind IS NOT NULL")
@@ -79,6 +83,28 @@ def dictionary_version_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return variable_changes(dictionary_files(spark, data_dir))
 
 
+def dictionary_version_policy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per version step: its numbers of changed variables, and whether it keeps the version rule.
+
+    Data released as 0.1.0 must work with every dictionary 0.1.x. So a step that adds or removes a
+    variable must raise the minor or major number; a ``patch`` step that does so is ``breaking``.
+    """
+    files = dictionary_files(spark, data_dir)
+    step = ["study", "old_version", "new_version"]
+    counts = {
+        f"n_{kind}": F.count_if(F.col("change_kind") == kind)
+        for kind in ("added", "removed", "edited", "moved")
+    }
+    old, new = (_version_numbers(F.col(name)) for name in ("old_version", "new_version"))
+    level = first_match([(old[0] != new[0], "major"), (old[1] != new[1], "minor")], "patch")
+    return (
+        stack_by_name(version_steps(files), variable_changes(files))
+        .groupBy(*step)
+        .agg(level.alias("level"), *(count.alias(name) for name, count in counts.items()))
+        .withColumn("breaking", F.expr("level = 'patch' AND n_added + n_removed > 0"))
+    )
+
+
 def variable_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every variable, all the variables it draws on through links, and in how few ``hops``."""
     files = dictionary_files(spark, data_dir)

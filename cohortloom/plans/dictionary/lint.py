@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from cohortloom.functions import rules
 from cohortloom.functions.recode import null_if_empty
 from cohortloom.operators.checks import check_references, check_unique, failed_checks
+from cohortloom.operators.joins import join_on
 from cohortloom.operators.reshape import stack_by_name
 from cohortloom.sources.dictionaries import (
     DOMAINS,
@@ -45,6 +46,10 @@ LONGEST_DISPLAY_NAME = 255
 VALID_UNITS = ("minutes", "hours")
 FEWEST_LABELS = 2
 
+# Calculations are informal text. A name in one is any word but a function call or one of these.
+FORMULA_WORDS = ("and", "else", "if", "not", "or", "then")
+_FORMULA_NAME = r"(?<![a-z0-9_'\"])[a-z][a-z0-9_]*+(?! *\()"
+
 _FILE = ("file_id", *DICTIONARY, "file_path")
 
 
@@ -154,6 +159,16 @@ def dictionary_dangling_links(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def dictionary_formula_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The names that each variable's calculation uses, and whether its dictionary defines them."""
+    files = dictionary_files(spark, data_dir)
+    words = F.regexp_extract_all(F.lower("calculation"), F.lit(_FORMULA_NAME), 0)
+    used = F.explode(F.array_except(words, F.lit(list(FORMULA_WORDS)))).alias("name")
+    inputs = variables_of(parse_files(files)).select("file_id", *DICTIONARY, "file_stem", used)
+    defined = variable_names(files).distinct().withColumn("defined", F.lit(True))
+    return join_on(inputs, defined, [*DICTIONARY, "name"], "left").fillna(False, ["defined"])
+
+
 def dictionary_unused_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The code lists and forms to which no variable of their dictionary points."""
     files = dictionary_files(spark, data_dir)

@@ -6,7 +6,8 @@ WITH visits AS (
 ),
 courses AS (
     SELECT
-        subj_id, min(visit_no) AS start_visit, min(visit_no) FILTER (hypertension_ynd = 'Y') AS onset,
+        subj_id, min(visit_no) AS start_visit,
+        min(visit_no) FILTER (hypertension_ynd = 'Y') AS onset,
         coalesce(onset, max(visit_no)) AS end_visit
     FROM visits
     WHERE hypertension_ynd IN ('Y', 'N') AND study_date IS NOT NULL
@@ -36,5 +37,6 @@ drops AS (
 )
 SELECT
     *,
-    product(1 - n_events / n_at_risk) OVER (PARTITION BY severity ORDER BY follow_up_days) AS survival
+    product(1 - n_events / n_at_risk) OVER curve AS survival
 FROM drops
+WINDOW curve AS (PARTITION BY severity ORDER BY follow_up_days)

@@ -5,13 +5,15 @@ WITH visits AS (
     QUALIFY row_number() OVER (PARTITION BY subj_id, visit_no ORDER BY src_row) = 1
 ),
 usable AS (
-    SELECT subj_id, replace(question, '_ynd', '') AS diagnosis, visit_no, study_date, answer FROM visits
+    SELECT subj_id, replace(question, '_ynd', '') AS diagnosis, visit_no, study_date, answer
+    FROM visits
     UNPIVOT (answer FOR question IN (hypertension_ynd, diabetes_ynd, coronary_ynd, stroke_ynd))
     WHERE answer IN ('Y', 'N') AND study_date IS NOT NULL
 ),
 courses AS (
     SELECT
-        subj_id, diagnosis, min(visit_no) AS start_visit, min(visit_no) FILTER (answer = 'Y') AS onset,
+        subj_id, diagnosis, min(visit_no) AS start_visit,
+        min(visit_no) FILTER (answer = 'Y') AS onset,
         coalesce(onset, max(visit_no)) AS end_visit
     FROM usable
     GROUP BY subj_id, diagnosis

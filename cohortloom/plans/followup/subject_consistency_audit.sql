@@ -5,7 +5,10 @@ WITH visits AS (
     QUALIFY row_number() OVER (PARTITION BY subj_id, visit_no ORDER BY src_row) = 1
 ),
 compared AS (
-    SELECT *, max(age) OVER earlier AS oldest_before, bool_or(smoke = 'Y') OVER earlier AS smoked_before
+    SELECT
+        *,
+        max(age) OVER earlier AS oldest_before,
+        bool_or(smoke = 'Y') OVER earlier AS smoked_before
     FROM visits
     WINDOW earlier AS (
         PARTITION BY subj_id ORDER BY visit_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING

@@ -9,7 +9,9 @@ SELECT
     visit_no,
     CASE WHEN age > 89 THEN 90 ELSE age END AS std_age,
     CASE WHEN age > 89 THEN 'yes' WHEN age <= 89 THEN 'no' END AS std_age_gt89,
-    CASE sex WHEN 'M' THEN 'male' WHEN 'F' THEN 'female' WHEN '.' THEN 'not reported' END AS std_sex,
+    CASE sex
+        WHEN 'M' THEN 'male' WHEN 'F' THEN 'female' WHEN '.' THEN 'not reported'
+    END AS std_sex,
     CASE
         WHEN race = 0 THEN 'asian'
         WHEN race = 1 THEN 'black or african american'

@@ -69,7 +69,7 @@ def read_earlier_release(
 
 def delivery_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per file format and column: the files with and without it, its spellings and collisions."""
-    decoded = decode_files(_delivered(spark, data_dir), _TRANSPORT | _WORKBOOK)
+    decoded = decode_files(delivered_files(spark, data_dir), _TRANSPORT | _WORKBOOK)
     headers = materialize(
         decoded.where("names IS NOT NULL")
         .groupBy(extension(F.col("file_path")).alias("file_kind"), "names")

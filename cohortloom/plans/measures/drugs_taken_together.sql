@@ -4,7 +4,8 @@ WITH drugs AS (
     QUALIFY row_number() OVER (PARTITION BY subj_id, visit_no ORDER BY src_row) = 1
 ),
 taken AS (
-    SELECT src_row, drug FROM drugs UNPIVOT (flag FOR drug IN (COLUMNS('^dr[0-9]+$'))) WHERE flag = 1
+    SELECT src_row, drug FROM drugs UNPIVOT (flag FOR drug IN (COLUMNS('^dr[0-9]+$')))
+    WHERE flag = 1
 ),
 counted AS (
     SELECT *, count(*) OVER (PARTITION BY drug) AS n FROM taken

@@ -12,8 +12,10 @@ from cohortloom.functions.numbers import parse_number
 from cohortloom.functions.recode import null_if_empty
 from cohortloom.operators import codebook
 from cohortloom.operators.checks import failed_checks
+from cohortloom.operators.columns import blank_to_null
 from cohortloom.operators.coverage import key_coverage
 from cohortloom.operators.dedup import repeated_keys
+from cohortloom.operators.joins import anti_join_natural
 from cohortloom.operators.profile import value_counts
 from cohortloom.operators.reshape import stack_labelled
 from cohortloom.plans.harmonize.layouts import MAILED_VISIT
@@ -38,17 +40,30 @@ VISIT_EXTRACTS = ("clinic_visits", "drug_flags", "late_covariates", "mslt_diarie
 LONGEST_NOTE = 255
 
 
-def check_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per column of the visit extracts: whether it is declared, and how many values break that."""
+def _declared_extracts(
+    spark: SparkSession, data_dir: str
+) -> tuple[dict[str, DataFrame], codebook.Declarations]:
     extracts = {
         table: read_table(spark, data_dir, table).drop(*ARRIVAL_COLUMNS) for table in VISIT_EXTRACTS
     }
     names = [name for extract in extracts.values() for name in extract.columns]
-    declared = codebook.declarations(read_table(spark, data_dir, "codebook"), names)
+    return extracts, codebook.declarations(read_table(spark, data_dir, "codebook"), names)
+
+
+def check_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per column of the visit extracts: whether it is declared, and how many values break that."""
+    extracts, declared = _declared_extracts(spark, data_dir)
     reports = {table: codebook.check_conformance(df, declared) for table, df in extracts.items()}
     return stack_labelled("table_name", reports)
 
 
+def code_list_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each code of the visit extracts occurs, with unused and unlisted codes."""
+    extracts, declared = _declared_extracts(spark, data_dir)
+    usage = {table: codebook.code_usage(df, declared) for table, df in extracts.items()}
+    return stack_labelled("table_name", usage)
+
+
 def visit_rules() -> dict[str, Column]:
     """The conditions under which a visit row goes into quarantine."""
     apnea_year = null_if_empty(F.col("apnea_year"))
@@ -95,6 +110,12 @@ def repeated_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack_labelled("table_name", repeats)
 
 
+def discarded_visit_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The visit rows that a release drops although they are no copy of the row it keeps."""
+    visits = blank_to_null(read_table(spark, data_dir, "clinic_visits"))
+    return anti_join_natural(visits, first_rows(visits).drop(*ARRIVAL_COLUMNS))
+
+
 def join_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orphans, gaps and fan-out between the visits and each table that is merged with them."""
     partners = ("drug_flags", "late_covariates", "mslt_diaries", "sleep_epochs", "breathing_events")

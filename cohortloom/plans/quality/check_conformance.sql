@@ -28,7 +28,7 @@ layout AS (
 counts AS (
     SELECT
         source, column_name,
-        CASE WHEN column_type = 'DOUBLE' THEN regexp_replace(cell, '\.0$', '') ELSE cell END AS plain,
+        if(column_type = 'DOUBLE', regexp_replace(cell, '\.0$', ''), cell) AS plain,
         count(nullif(cell, '')) AS n
     FROM cells JOIN layout USING (source, column_name)
     WHERE column_name NOT IN ('src_row', 'received_at', 'delivered_at')

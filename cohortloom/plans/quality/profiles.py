@@ -11,10 +11,11 @@ from cohortloom.operators.profile import (
     approx_quantiles,
     describe_dataset,
     frequency_table,
+    histograms,
     numeric_summary,
 )
 from cohortloom.operators.quantiles import group_statistics, outside_fences
-from cohortloom.operators.reshape import stack_labelled, to_long
+from cohortloom.operators.reshape import numbers_to_long, stack_labelled
 from cohortloom.plans.harmonize.layouts import (
     CATEGORICAL_COLUMNS,
     CONTINUOUS_COLUMNS,
@@ -66,15 +67,25 @@ def extreme_value_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return outside_fences(released_visits(spark, data_dir), VISIT_KEY, CONTINUOUS_MEASURES)
 
 
+def _declared_numbers(visits: DataFrame, codebook: DataFrame) -> list[str]:
+    """The columns that hold numbers and that the codebook declares as numbers, not as codes."""
+    numbers = [field.name for field in visits.schema if isinstance(field.dataType, NumericType)]
+    declared = declarations(codebook, numbers).items()
+    return sorted(name for name, entry in declared if entry.var_type in ("numeric", "integer"))
+
+
 def variable_stats_by_visit(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each numeric variable of the codebook and each visit number: counts, centre and range."""
     visits = released_visits(spark, data_dir)
-    numbers = [field.name for field in visits.schema if isinstance(field.dataType, NumericType)]
-    declared = declarations(read_table(spark, data_dir, "codebook"), numbers)
-    names = [name for name, entry in declared.items() if entry.var_type in ("numeric", "integer")]
-    cells = to_long(visits, [VISIT], "variable", "value", sorted(names))
-    cells = cells.withColumn("value", F.col("value").cast("double"))
-    return group_statistics(cells, ["variable", VISIT], "value")
+    names = _declared_numbers(visits, read_table(spark, data_dir, "codebook"))
+    return group_statistics(numbers_to_long(visits, [VISIT], names), ["variable", VISIT], "value")
+
+
+def variable_histograms(spark: SparkSession, data_dir: str, bins: int = 12) -> DataFrame:
+    """The chart data shown with each numeric variable: its counts per visit, in shared bins."""
+    visits = released_visits(spark, data_dir)
+    names = _declared_numbers(visits, read_table(spark, data_dir, "codebook"))
+    return histograms(visits, names, [VISIT], bins)
 
 
 def measure_correlations(spark: SparkSession, data_dir: str) -> DataFrame:

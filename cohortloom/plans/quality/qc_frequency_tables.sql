@@ -7,7 +7,9 @@ labelled AS (
     SELECT
         *,
         CASE WHEN age > 89 THEN 'yes' ELSE 'no' END AS std_age_gt89,
-        CASE sex WHEN 'M' THEN 'male' WHEN 'F' THEN 'female' WHEN '.' THEN 'not reported' END AS std_sex,
+        CASE sex
+            WHEN 'M' THEN 'male' WHEN 'F' THEN 'female' WHEN '.' THEN 'not reported'
+        END AS std_sex,
         CASE
             WHEN race IS NULL THEN 'not reported'
             WHEN race = 0 THEN 'asian'

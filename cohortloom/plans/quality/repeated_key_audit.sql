@@ -2,27 +2,27 @@
 WITH contents AS (
     SELECT
         'clinic_visits' AS table_name, subj_id, visit_no, src_row,
-        list_value(UNPACK(coalesce(COLUMNS(* EXCLUDE (src_row, received_at))::VARCHAR, ''))) AS content
+        [UNPACK(coalesce(COLUMNS(* EXCLUDE (src_row, received_at))::VARCHAR, ''))] AS content
     FROM clinic_visits
     UNION ALL
     SELECT
         'drug_flags' AS table_name, subj_id, visit_no, src_row,
-        list_value(UNPACK(coalesce(COLUMNS(* EXCLUDE (src_row))::VARCHAR, ''))) AS content
+        [UNPACK(coalesce(COLUMNS(* EXCLUDE (src_row))::VARCHAR, ''))] AS content
     FROM drug_flags
     UNION ALL
     SELECT
         'late_covariates' AS table_name, subj_id, visit_no, src_row,
-        list_value(UNPACK(coalesce(COLUMNS(* EXCLUDE (src_row, delivered_at))::VARCHAR, ''))) AS content
+        [UNPACK(coalesce(COLUMNS(* EXCLUDE (src_row, delivered_at))::VARCHAR, ''))] AS content
     FROM late_covariates
     UNION ALL
     SELECT
         'mslt_diaries' AS table_name, subj_id, visit_no, src_row,
-        list_value(UNPACK(coalesce(COLUMNS(* EXCLUDE (src_row))::VARCHAR, ''))) AS content
+        [UNPACK(coalesce(COLUMNS(* EXCLUDE (src_row))::VARCHAR, ''))] AS content
     FROM mslt_diaries
     UNION ALL
     SELECT
         'mailed_surveys' AS table_name, subj_id, 0 AS visit_no, src_row,
-        list_value(UNPACK(coalesce(COLUMNS(* EXCLUDE (src_row))::VARCHAR, ''))) AS content
+        [UNPACK(coalesce(COLUMNS(* EXCLUDE (src_row))::VARCHAR, ''))] AS content
     FROM mailed_surveys
 )
 SELECT

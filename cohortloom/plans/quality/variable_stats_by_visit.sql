@@ -4,7 +4,8 @@ WITH visits AS (
     QUALIFY row_number() OVER (PARTITION BY subj_id, visit_no ORDER BY src_row) = 1
 ),
 numbers AS (
-    SELECT column_name AS variable FROM (DESCRIBE clinic_visits) JOIN codebook ON var_id = column_name
+    SELECT column_name AS variable
+    FROM (DESCRIBE clinic_visits) JOIN codebook ON var_id = column_name
     WHERE column_type IN ('INTEGER', 'BIGINT', 'DOUBLE') AND var_type IN ('numeric', 'integer')
 ),
 cells AS (

@@ -10,7 +10,8 @@ drugs AS (
     QUALIFY row_number() OVER (PARTITION BY subj_id ORDER BY src_row) = 1
 ),
 taken AS (
-    SELECT src_row, drug FROM drugs UNPIVOT (flag FOR drug IN (COLUMNS('^dr[0-9]+$'))) WHERE flag = 1
+    SELECT src_row, drug FROM drugs UNPIVOT (flag FOR drug IN (COLUMNS('^dr[0-9]+$')))
+    WHERE flag = 1
 ),
 lists AS (
     SELECT subj_id, coalesce(string_agg(drug, ';' ORDER BY drug), '') AS names

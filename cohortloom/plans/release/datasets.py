@@ -4,9 +4,9 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType
+from pyspark.sql.types import DoubleType, LongType, StringType
 
-from cohortloom.functions.clock import hhmm_to_text, parse_clock
+from cohortloom.functions.clock import clock_text, hhmm_to_text
 from cohortloom.functions.recode import recode_partial
 from cohortloom.operators.columns import (
     blank_to_null,
@@ -22,7 +22,7 @@ from cohortloom.operators.columns import (
 )
 from cohortloom.operators.joins import PACKED_KEY, attach_columns, left_merge, pack_key
 from cohortloom.operators.ordering import stable_sort
-from cohortloom.operators.reshape import stack_by_name
+from cohortloom.operators.reshape import Folding, stack_by_name
 from cohortloom.plans.harmonize.layouts import MAILED_VISIT, harmonize_survey, harmonize_visits
 from cohortloom.sources.tables import read_table
 from cohortloom.study import (
@@ -32,6 +32,7 @@ from cohortloom.study import (
     TEXT_YEARS,
     VISIT,
     VISIT_KEY,
+    drug_columns,
     first_rows,
 )
 
@@ -67,6 +68,12 @@ def _one_per_visit(extract: DataFrame) -> DataFrame:
     return first_rows(pack_key(blank_to_null(extract), VISIT_KEY), PACKED_KEY)
 
 
+def _flag_folding(drugs: DataFrame, *partners: DataFrame) -> Folding:
+    """The drug flags can be folded, except for any that a merge has to tell from a namesake."""
+    elsewhere = {name for partner in partners for name in partner.columns}
+    return Folding(drugs, [name for name in drug_columns(drugs) if name not in elsewhere])
+
+
 def _with_drugs(visits: DataFrame, drugs: DataFrame) -> DataFrame:
     flags = _one_per_visit(drugs).drop(*VISIT_KEY, *ARRIVAL_COLUMNS)
     return left_merge(_one_per_visit(visits), flags, PACKED_KEY)
@@ -74,12 +81,14 @@ def _with_drugs(visits: DataFrame, drugs: DataFrame) -> DataFrame:
 
 def visits_with_drugs(visits: DataFrame, drugs: DataFrame) -> DataFrame:
     """The first row of each visit, followed by the first drug row with its key, or by nulls."""
-    return _with_drugs(visits, drugs).drop(*PACKED_KEY)
+    flags = _flag_folding(drugs, visits)
+    return flags.unfold(_with_drugs(visits, flags.fold(drugs)).drop(*PACKED_KEY))
 
 
 def diaries_with_demographics(diaries: DataFrame, visits: DataFrame) -> DataFrame:
     """The first row of each diary, with the sex and race recorded at the same visit."""
-    found = attach_columns(_one_per_visit(diaries), _one_per_visit(visits), PACKED_KEY, ["sex", "race"])
+    diaries, visits = _one_per_visit(diaries), _one_per_visit(visits)
+    found = attach_columns(diaries, visits, PACKED_KEY, ["sex", "race"])
     return found.drop(*PACKED_KEY, *ARRIVAL_COLUMNS)
 
 
@@ -91,11 +100,13 @@ def build_main(
     Years that were written as text become numbers. Covariates are not deduplicated, so a visit
     comes once for each covariate row with its key.
     """
-    base = _with_drugs(coerce_types(visits, dict.fromkeys(TEXT_YEARS, DoubleType())), drugs)
+    flags = _flag_folding(drugs, visits, covariates)
+    visits = coerce_types(visits, dict.fromkeys(TEXT_YEARS, DoubleType()))
+    base = _with_drugs(visits, flags.fold(drugs)).drop(*ARRIVAL_COLUMNS)
     listed = select_by_manifest(blank_to_null(covariates), manifest, [*VISIT_KEY, SOURCE_ORDER])
     late = pack_key(listed, VISIT_KEY).drop(*VISIT_KEY)
-    merged = left_merge(base.drop(*ARRIVAL_COLUMNS), late, PACKED_KEY, spread_by=SOURCE_ORDER)
-    return stable_sort(merged.drop(*PACKED_KEY), VISIT_KEY, [SOURCE_ORDER]).drop(SOURCE_ORDER)
+    merged = left_merge(base, late, PACKED_KEY, spread_by=SOURCE_ORDER).drop(*PACKED_KEY)
+    return flags.unfold(stable_sort(merged, VISIT_KEY, [SOURCE_ORDER]).drop(SOURCE_ORDER))
 
 
 def build_mslt(
@@ -105,12 +116,9 @@ def build_mslt(
 
     Columns whose name matches ``clock_columns`` go from ``HHMM`` to ``HH:MM:SS``, or to null.
     """
-    kept = diaries_with_demographics(diaries, visits)
-    as_text = coerce_types(kept, dict.fromkeys(matching_columns(kept, clock_columns), "string"))
-    converted = map_matching_columns(
-        as_text, clock_columns, lambda hhmm: parse_clock(hhmm_to_text(hhmm))["text"]
-    )
-    return stable_sort(converted, VISIT_KEY)
+    kept = stable_sort(diaries_with_demographics(diaries, visits), VISIT_KEY)
+    as_text = coerce_types(kept, dict.fromkeys(matching_columns(kept, clock_columns), StringType()))
+    return map_matching_columns(as_text, clock_columns, lambda hhmm: clock_text(hhmm_to_text(hhmm)))
 
 
 def build_survey(surveys: DataFrame) -> DataFrame:

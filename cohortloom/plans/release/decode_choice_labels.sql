@@ -1,6 +1,9 @@
 -- The coded values of the visit rows with their labels.
 WITH cells AS (
-    SELECT * FROM (SELECT src_row AS origin, COLUMNS(*)::VARCHAR FROM clinic_visits)
+    SELECT * FROM (
+        SELECT src_row AS origin, COLUMNS(*)::VARCHAR
+        FROM clinic_visits
+    )
     UNPIVOT (cell FOR variable IN (COLUMNS(* EXCLUDE (origin))))
     WHERE cell <> ''
 )

@@ -6,9 +6,11 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from cohortloom.concurrency import run_together
-from cohortloom.operators.columns import with_constants
+from cohortloom.operators.columns import coerce_types, with_constants
+from cohortloom.operators.compare import diff_releases
 from cohortloom.operators.medications import drugs_taken
 from cohortloom.operators.ordering import stable_sort
 from cohortloom.operators.profile import describe_dataset, frequency_table, numeric_summary
@@ -19,7 +21,12 @@ from cohortloom.plans.harmonize.layouts import (
     format_legacy,
     harmonize_legacy,
 )
-from cohortloom.plans.release.current import KEYED, describe_published, publish
+from cohortloom.plans.release.current import (
+    KEYED,
+    describe_published,
+    publish,
+    release_harmonized_dataset,
+)
 from cohortloom.plans.release.datasets import (
     diaries_with_demographics,
     read_extracts,
@@ -29,7 +36,14 @@ from cohortloom.sources.snapshots import SNAPSHOT, read_snapshots, write_snapsho
 from cohortloom.sources.storage import child, plain_name
 from cohortloom.sources.tables import store_table
 from cohortloom.sources.workspace import output_folder
-from cohortloom.study import ARRIVAL_COLUMNS, SOURCE_ORDER, VISIT_KEY, drug_columns, first_rows
+from cohortloom.study import (
+    ARRIVAL_COLUMNS,
+    SOURCE_ORDER,
+    VISIT,
+    VISIT_KEY,
+    drug_columns,
+    first_rows,
+)
 
 LEGACY_VERSION = "0.7.0"
 # The study's data freezes. The latest was taken twice, and its second run replaces the first.
@@ -98,6 +112,25 @@ def legacy_release_build(
     return reduce(DataFrame.union, summaries)
 
 
+def compare_published_releases(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Publish the harmonized dataset in both profiles, and compare the files key by key.
+
+    This is what a researcher who moves from the older release to the current one would find:
+    visits that are gone or new, labels that differ, and digits that the older formats cut off.
+    """
+    root = output_folder(spark, output, "release")
+    older, current = run_together(
+        spark,
+        partial(legacy_harmonized_dataset, spark, data_dir, root),
+        partial(release_harmonized_dataset, spark, data_dir, root),
+    )
+    older = coerce_types(older, dict.fromkeys(CONTINUOUS_COLUMNS, DoubleType()))
+    clinic_rows = current.where(F.col("std_visit").eqNullSafe(F.col(VISIT).cast("string")))
+    return diff_releases(older, clinic_rows, VISIT_KEY)
+
+
 def snapshot_with_archive(
     spark: SparkSession,
     data_dir: str,

@@ -11,7 +11,10 @@ clocked AS (
     SELECT
         subj_id, visit_no, mslt_year, mslt_day,
         nullif(regexp_replace(
-            regexp_extract(lpad(nullif(COLUMNS('^bedtime.'), ''), 4, '0'), '([01][0-9]|2[0-3])[0-5][0-9]|2400'),
+            regexp_extract(
+                lpad(nullif(COLUMNS('^bedtime.'), ''), 4, '0'),
+                '([01][0-9]|2[0-3])[0-5][0-9]|2400'
+            ),
             '(..)(..)', '\1:\2:00'
         ), '') AS "\0",
         nullif(regexp_replace(

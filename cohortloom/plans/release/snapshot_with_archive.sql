@@ -13,7 +13,8 @@ drugs AS (
     QUALIFY row_number() OVER (PARTITION BY subj_id, visit_no ORDER BY src_row) = 1
 ),
 taken AS (
-    SELECT src_row, drug FROM drugs UNPIVOT (flag FOR drug IN (COLUMNS('^dr[0-9]+$'))) WHERE flag = 1
+    SELECT src_row, drug FROM drugs UNPIVOT (flag FOR drug IN (COLUMNS('^dr[0-9]+$')))
+    WHERE flag = 1
 ),
 counts AS (
     SELECT subj_id, visit_no, count(drug) AS n_drugs FROM drugs LEFT JOIN taken USING (src_row)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortloom.functions.clock import hhmm_to_text, minutes_until, parse_clock
+from cohortloom.functions.clock import clock_seconds, hhmm_to_text, minutes_until
 from cohortloom.functions.numbers import count_present, mean_present, sum_present
 from cohortloom.operators.columns import coerce_types, map_matching_columns, matching_columns
 from cohortloom.plans.release.datasets import TRUE_CLOCK_COLUMNS
@@ -22,7 +22,7 @@ def diary_sleep_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     in_seconds = map_matching_columns(
         coerce_types(diaries, dict.fromkeys(clocks, "string")),
         TRUE_CLOCK_COLUMNS,
-        lambda hhmm: parse_clock(hhmm_to_text(hhmm))["seconds"],
+        lambda hhmm: clock_seconds(hhmm_to_text(hhmm)),
     )
     in_bed = {
         f"in_bed{day}": minutes_until(F.col(f"bedtime{day}"), F.col(f"waketime{day}"))

@@ -19,8 +19,8 @@ timed AS (
         *,
         CASE
             WHEN regexp_full_match(bed || wake, '(([01][0-9]|2[0-3])[0-5][0-9]|2400){2}') THEN (
-                60 * (wake[1:2]::INTEGER - bed[1:2]::INTEGER) + wake[3:4]::INTEGER - bed[3:4]::INTEGER
-                + 1440
+                60 * (wake[1:2]::INTEGER - bed[1:2]::INTEGER)
+                + wake[3:4]::INTEGER - bed[3:4]::INTEGER + 1440
             ) % 1440
         END AS in_bed
     FROM days

@@ -9,7 +9,8 @@ epochs AS (
 ),
 scored AS (
     SELECT DISTINCT * FROM breathing_events
-    WHERE lower(trim(kind, ' ')) = 'apnea' OR (lower(trim(kind, ' ')) = 'hypopnea' AND desat_pct >= 4)
+    WHERE lower(trim(kind, ' ')) = 'apnea'
+        OR (lower(trim(kind, ' ')) = 'hypopnea' AND desat_pct >= 4)
 ),
 totals AS (
     SELECT

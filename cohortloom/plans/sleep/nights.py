@@ -115,7 +115,9 @@ def fill_sleep_summaries(
     """
     table = KeyedTable(spark, child(output_folder(spark, output, "visits"), "visits"), VISIT_KEY)
     visits = released_visits(spark, data_dir).withColumn("n_filled", F.lit(0).cast("bigint"))
-    table.upsert(join_on(visits, table.read(), VISIT_KEY, "left_anti") if table.exists() else visits)
+    if table.exists():
+        visits = join_on(visits, table.read(), VISIT_KEY, "left_anti")
+    table.upsert(visits)
 
     nights = _scored_nights(spark, data_dir)
     fill_gaps(table, nights.selectExpr(*VISIT_KEY, "tst", "ahi4 AS ahi", "min_spo2 AS minsao2tst"))

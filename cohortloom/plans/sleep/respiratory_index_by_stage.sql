@@ -5,7 +5,8 @@ WITH epochs AS (
 ),
 scored AS (
     SELECT DISTINCT * FROM breathing_events
-    WHERE lower(trim(kind, ' ')) = 'apnea' OR (lower(trim(kind, ' ')) = 'hypopnea' AND desat_pct >= 4)
+    WHERE lower(trim(kind, ' ')) = 'apnea'
+        OR (lower(trim(kind, ' ')) = 'hypopnea' AND desat_pct >= 4)
 ),
 per_epoch AS (
     SELECT subj_id, visit_no, floor(start_sec / 30) AS epoch_no, count(*) AS n FROM scored

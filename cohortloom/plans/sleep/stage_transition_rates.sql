@@ -7,9 +7,11 @@ sexes AS (
     GROUP BY subj_id
 ),
 counts AS (
-    SELECT coalesce(sex, 'unknown') AS sex, a.stage AS from_stage, b.stage AS to_stage, count(*) AS n
+    SELECT
+        coalesce(sex, 'unknown') AS sex, a.stage AS from_stage, b.stage AS to_stage, count(*) AS n
     FROM epochs a
-    JOIN epochs b ON a.subj_id = b.subj_id AND a.visit_no = b.visit_no AND b.epoch_no = a.epoch_no + 1
+    JOIN epochs b
+        ON a.subj_id = b.subj_id AND a.visit_no = b.visit_no AND b.epoch_no = a.epoch_no + 1
     LEFT JOIN sexes ON sexes.subj_id = a.subj_id
     GROUP BY ALL
 )

@@ -10,7 +10,8 @@ WITH waves AS (
     SELECT subj_id, 'S3', q1_s3, q11_s3, q12a_s3, q12b_s3, q14i_s3 FROM mailed_surveys
 ),
 cells AS (
-    SELECT subj_id, wave, measure, count(DISTINCT answer) AS n_answers, min(answer) AS answer FROM waves
+    SELECT subj_id, wave, measure, count(DISTINCT answer) AS n_answers, min(answer) AS answer
+    FROM waves
     UNPIVOT INCLUDE NULLS (answer FOR measure IN (COLUMNS(* EXCLUDE (subj_id, wave))))
     WHERE subj_id IS NOT NULL
     GROUP BY ALL

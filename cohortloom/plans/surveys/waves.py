@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from cohortloom.functions.numbers import percent
 from cohortloom.functions.recode import band, extract_wave, question_to_measure
 from cohortloom.models.raking import rake
-from cohortloom.operators.columns import all_null, matching_columns
+from cohortloom.operators.columns import all_null, filter_all_null, matching_columns
 from cohortloom.operators.dedup import dedup_first
-from cohortloom.operators.reshape import collapse_rows, stack_groups
+from cohortloom.operators.reshape import collapse_rows, to_long, to_wide
 from cohortloom.plans.harmonize.layouts import self_reported_bmi
-from cohortloom.sources.tables import read_table
+from cohortloom.sources.tables import constant_table, read_table
 from cohortloom.study import (
     CORE_QUESTIONS,
     MAILING_YEARS,
@@ -37,16 +37,17 @@ def _answered(wave: str) -> Column:
 def survey_answers_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per questionnaire row and question, tagged with its wave and standard measure."""
     surveys = read_table(spark, data_dir, "mailed_surveys")
-    # The tags depend only on a column's name, so Spark works them out once, while planning.
-    questions = {
-        name: {
-            "wave": extract_wave(F.lit(name)),
-            "measure": question_to_measure(F.lit(name), CORE_QUESTIONS),
-            "response": name,
-        }
-        for name in matching_columns(surveys, r"\Aq")
-    }
-    return stack_groups(surveys, [SOURCE_ORDER, SUBJECT], "question", questions)
+    ids, questions = [SOURCE_ORDER, SUBJECT], matching_columns(surveys, r"\Aq")
+    question = F.col("question")
+    # The tags depend only on a column's name, so they are worked out once per column.
+    tags = constant_table(spark, [(name,) for name in questions], "question string").withColumns(
+        {"wave": extract_wave(question), "measure": question_to_measure(question, CORE_QUESTIONS)}
+    )
+    return (
+        to_long(surveys, ids, "question", "response", questions)
+        .join(F.broadcast(tags), "question")
+        .select(*ids, "question", "wave", "measure", "response")
+    )
 
 
 def survey_waves_wide(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,6 +70,18 @@ def survey_nonresponse(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def survey_unanswered_waves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The waves in which none of a subject's questionnaire rows answers any core question.
+
+    These are the subjects to write to again. Unlike the release, which reads only a subject's
+    first row, this looks at all of them.
+    """
+    answers = survey_answers_long(spark, data_dir).dropna(subset=[SUBJECT, "measure"])
+    given = answers.withColumn("given", F.when(F.col("response").isNotNull(), True))
+    waves = to_wide(given, [SUBJECT, "wave"], "measure", "given", list(CORE_QUESTIONS))
+    return filter_all_null(waves, CORE_QUESTIONS).select(SUBJECT, "wave")
+
+
 def survey_clinic_agreement(spark: SparkSession, data_dir: str, max_gap: int = 2) -> DataFrame:
     """Each self-reported BMI beside the subject's clinic BMI nearest in time, within ``max_gap``.
 

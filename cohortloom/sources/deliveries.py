@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructType
 
-from cohortloom.functions.numbers import convert
+from cohortloom.functions.numbers import convert, parse_number
 from cohortloom.functions.recode import null_if_empty
 from cohortloom.sources.tables import store_table
 from cohortloom.sources.workspace import cached
@@ -45,6 +45,8 @@ _DAMAGE = (
     zipfile.BadZipFile,
     zlib.error,
 )
+# As many columns as a worksheet can have.
+MAX_COLUMNS = 16_384
 _ROWS_PER_BATCH = 10_000
 _TEXTS = pa.list_(pa.string())
 _ENTRY_TYPES = {"names": _TEXTS, "problem": pa.string(), "row_no": pa.int64(), "cells": _TEXTS}
@@ -145,6 +147,32 @@ def rejected_files(decoded: DataFrame) -> DataFrame:
     return decoded.where("problem IS NOT NULL").drop("names", "row_no", "cells")
 
 
+def infer_schema(files: DataFrame, decoders: dict[str, Decoder]) -> StructType:
+    """The lower-cased columns of all accepted files: double if all their cells are numbers.
+
+    This decodes the files twice, so a delivery that recurs is better given a declared schema.
+    """
+    headers = decode_files(files, decoders).where("problem IS NULL")
+    found = (
+        headers.select(F.posexplode("names").alias("place", "name"))
+        .groupBy(F.lower("name").alias("name"))
+        .agg(F.avg("place").alias("place"))
+        .orderBy("place", "name")
+        .take(MAX_COLUMNS + 1)
+    )
+    if not 0 < len(found) <= MAX_COLUMNS:
+        raise ValueError(f"the readable files must have between 1 and {MAX_COLUMNS} columns")
+    names = [row.name for row in found]
+    rows = decode_files(files, decoders, names)
+    cells = rows.select(F.posexplode("cells").alias("place", "cell"))
+    texts = cells.where((F.col("cell") != "") & parse_number(F.col("cell")).isNull())
+    holds_text = {row.place for row in texts.select("place").distinct().collect()}
+    schema = StructType()
+    for place, name in enumerate(names):
+        schema.add(name, "string" if place in holds_text else "double")
+    return schema
+
+
 def ingest(
     files: DataFrame, decoders: dict[str, Decoder], schema: StructType, folder: str
 ) -> DataFrame:

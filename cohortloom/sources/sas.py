@@ -15,7 +15,7 @@ from cohortloom.sources.deliveries import Decoder, Sheet, decode_files, loaded_r
 _CARD = 80
 _HEADER_CARDS = {0: b"LIBRARY", 3: b"MEMBER", 4: b"DSCRPTR", 7: b"NAMESTR"}
 # A column description: type (1 number, 2 text), width, name, and offset in an observation.
-_DESCRIPTION = struct.Struct(">H2xH2x8s68xI")
+_DESCRIPTION = ">H2xH2x8s68xI"
 _NUMERIC = 1
 # A missing number is one of these bytes, followed by zeros.
 _MISSING_MARKS = b"._ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -53,7 +53,8 @@ def decode_transport(body: bytes) -> Sheet:
     """
     cards = {title: _header_card(body, number, title) for number, title in _HEADER_CARDS.items()}
     stride, count = int(cards[b"MEMBER"][74:78]), int(cards[b"NAMESTR"][54:58])
-    columns = [_DESCRIPTION.unpack_from(body, 8 * _CARD + place * stride) for place in range(count)]
+    offsets = (8 * _CARD + place * stride for place in range(count))
+    columns = [struct.unpack_from(_DESCRIPTION, body, offset) for offset in offsets]
     last_header = 8 + math.ceil(count * stride / _CARD)
     _header_card(body, last_header, b"OBS")
 

@@ -7,12 +7,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from cohortloom.sources.storage import child, plain_name
+from cohortloom.sources.storage import child, plain_name, size_in_bytes
+
+# The usual size of a Parquet row group, the least that one task can read.
+_ROW_GROUP_BYTES = 128 << 20
+
+
+def table_file(name: str) -> str:
+    """What the input table ``name`` is called in its folder."""
+    return f"{name}.parquet"
 
 
 def table_path(data_dir: str, name: str) -> str:
     """Where the table ``name`` lies: one Parquet file, or a folder of them."""
-    return child(data_dir, f"{name}.parquet")
+    return child(data_dir, table_file(name))
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -20,6 +28,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def read_spread(spark: SparkSession, data_dir: str, name: str, row_id: str) -> DataFrame:
+    """An input table whose rows cost much more to process than to move, such as whole files.
+
+    A table that is too small to give every core a row group of its own is dealt out by ``row_id``.
+    """
+    table = read_table(spark, data_dir, name)
+    cores = spark.sparkContext.defaultParallelism
+    if size_in_bytes(spark, table_path(data_dir, name)) >= cores * _ROW_GROUP_BYTES:
+        return table
+    return table.repartition(cores, row_id)
+
+
 def store_table(df: DataFrame, folder: str, name: str) -> DataFrame:
     """Write ``df`` as the table ``name`` in ``folder``, and return the rows as stored."""
     path = child(folder, plain_name(name))
@@ -27,7 +47,9 @@ def store_table(df: DataFrame, folder: str, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def constant_table(spark: SparkSession, rows: Sequence[tuple], schema: StructType | str) -> DataFrame:
+def constant_table(
+    spark: SparkSession, rows: Sequence[tuple], schema: StructType | str
+) -> DataFrame:
     """A few rows as a DataFrame whose size the planner knows, and which starts no Python worker."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]

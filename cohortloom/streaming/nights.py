@@ -33,31 +33,40 @@ _BLOCK_BITS = 10
 
 
 def hourly_vitals(epochs: DataFrame) -> DataFrame:
-    """Per night and clock hour: epochs, minutes of sleep, oxygen saturation and pulse."""
+    """Per night and clock hour: epochs, minutes of sleep, oxygen saturation and pulse.
+
+    The state of an hour is the set of its 120 or fewer epochs. A set ignores copies however far
+    apart they arrive, and does so before the shuffle, which a streaming ``distinct`` would not.
+    """
     start = F.timestamp_add("second", F.col(EPOCH) * EPOCH_SECONDS, "lights_out")
-    # date_trunc would pass through the session's time zone, and shift hours that it skips.
+    # date_trunc would pass through the session's time zone, and shift the hours that it skips.
     midnight = start.cast("date").cast("timestamp_ntz")
-    readings = epochs.select(
-        *VISIT_KEY,
+    hour_start = F.timestamp_add("hour", F.hour(start), midnight).alias("hour_start")
+    reading = F.struct(
         EPOCH,
-        F.timestamp_add("hour", F.hour(start), midnight).alias("hour_start"),
-        is_asleep(F.col("stage")).alias("asleep"),
+        F.when(is_asleep(F.col("stage")), True).alias("asleep"),
         oxygen_reading(F.col("spo2")).alias("spo2"),
         "pulse",
     )
-    return (
-        readings.dropDuplicates([*VISIT_KEY, EPOCH])
-        .groupBy(*VISIT_KEY, "hour_start")
-        .agg(
-            F.count("*").alias("n_epochs"),
-            minutes(F.count_if("asleep")).alias("sleep_minutes"),
-            F.avg("spo2").alias("mean_spo2"),
-            F.min("spo2").alias("min_spo2"),
-            F.avg("pulse").alias("mean_pulse"),
-        )
+    hours = epochs.groupBy(*VISIT_KEY, hour_start).agg(F.collect_set(reading).alias("readings"))
+    present = {name: F.array_compact(f"readings.{name}") for name in ("asleep", "spo2", "pulse")}
+    return hours.withColumns(present).select(
+        *VISIT_KEY,
+        "hour_start",
+        F.size("readings").cast("bigint").alias("n_epochs"),
+        minutes(F.size("asleep")).alias("sleep_minutes"),
+        _array_mean("spo2").alias("mean_spo2"),
+        F.array_min("spo2").alias("min_spo2"),
+        _array_mean("pulse").alias("mean_pulse"),
     )
 
 
+def _array_mean(numbers: str) -> Column:
+    """Summed in ascending order, so that even the last digit is the same for any batching."""
+    total = F.aggregate(F.sort_array(numbers), F.lit(0.0), lambda so_far, number: so_far + number)
+    return F.try_divide(total, F.size(numbers))
+
+
 def low_oxygen_spells(epochs: DataFrame) -> DataFrame:
     """Per night and ``block`` of epochs: the array of its ``spells`` of consecutive low readings.
 

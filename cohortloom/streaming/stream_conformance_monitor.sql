@@ -1,6 +1,9 @@
 -- Coded values and unknown codes by month of arrival.
 WITH cells AS (
-    SELECT * FROM (SELECT strftime(received_at, '%Y-%m') AS arrival_month, COLUMNS(*)::VARCHAR FROM clinic_visits)
+    SELECT * FROM (
+        SELECT strftime(received_at, '%Y-%m') AS arrival_month, COLUMNS(*)::VARCHAR
+        FROM clinic_visits
+    )
     UNPIVOT (cell FOR variable IN (COLUMNS(* EXCLUDE (arrival_month))))
     WHERE cell <> ''
 )

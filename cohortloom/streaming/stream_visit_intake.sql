@@ -2,7 +2,9 @@
 SELECT
     subj_id, visit_no, src_row,
     CASE WHEN age > 89 THEN 90 ELSE age END AS std_age,
-    CASE sex WHEN 'M' THEN 'male' WHEN 'F' THEN 'female' WHEN '.' THEN 'not reported' END AS std_sex,
+    CASE sex
+        WHEN 'M' THEN 'male' WHEN 'F' THEN 'female' WHEN '.' THEN 'not reported'
+    END AS std_sex,
     bmi, ahi,
     count(*) OVER visit AS n_received,
     max(received_at) OVER visit AS last_received_at

@@ -8,7 +8,7 @@ from cohortloom.functions.recode import top_code
 from cohortloom.operators.columns import matching_columns
 from cohortloom.operators.dedup import dedup_first
 from cohortloom.operators.reshape import stack_groups
-from cohortloom.sources.tables import read_table
+from cohortloom.sources.tables import read_spread, read_table
 
 SUBJECT = "subj_id"
 VISIT = "visit_no"
@@ -110,13 +110,14 @@ def identified_visits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dictionary_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON files of all data dictionaries."""
-    files = read_table(spark, data_dir, "dictionary_files")
+    files = read_spread(spark, data_dir, "dictionary_files", "file_id")
     return files.select("file_id", *DICTIONARY, "file_path", "body")
 
 
 def delivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files that were handed over, as bytes."""
-    return read_table(spark, data_dir, "delivered_files").select("file_id", "file_path", "body")
+    files = read_spread(spark, data_dir, "delivered_files", "file_id")
+    return files.select("file_id", "file_path", "body")
 
 
 def wave_questions(crosswalk: Mapping[str, Sequence[str]]) -> dict[str, dict[str, str]]:

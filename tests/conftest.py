@@ -1,12 +1,18 @@
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from cohortloom.sources.tables import constant_table
+from tests.cohort import sample_schemas, write_odd_cohort, write_table
 
 pytest.register_assert_rewrite("tests.support")
 
+_QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -14,6 +20,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
+        # The tests run many tiny jobs, for which the JVM's optimizing compiler never pays off.
+        .config("spark.driver.extraJavaOptions", _QUICK_JVM)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
@@ -41,3 +49,33 @@ def small_dir(data_root: Path) -> str:
 @pytest.fixture(scope="session")
 def sample_dir(data_root: Path) -> str:
     return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def schemas(small_dir: str) -> dict[str, pa.Schema]:
+    return sample_schemas(small_dir)
+
+
+@pytest.fixture(scope="session")
+def odd_dir(small_dir: str, tmp_path_factory: pytest.TempPathFactory) -> str:
+    folder = tmp_path_factory.mktemp("odd")
+    write_odd_cohort(folder, small_dir)
+    return str(folder)
+
+
+@pytest.fixture
+def tables(schemas: dict[str, pa.Schema], tmp_path: Path) -> Callable[..., str]:
+    """Writes input tables from lists of dicts, given by table name, and returns their folder."""
+
+    def write(**rows_by_table: list[dict]) -> str:
+        for name, rows in rows_by_table.items():
+            write_table(tmp_path / "input", name, rows, schemas[name])
+        return str(tmp_path / "input")
+
+    return write
+
+
+@pytest.fixture
+def table(spark: SparkSession) -> Callable[..., DataFrame]:
+    """Builds a DataFrame from a schema and rows."""
+    return lambda schema, *rows: constant_table(spark, rows, schema)

@@ -1,8 +1,8 @@
 """Helpers for building small tables and comparing results."""
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Collection, Hashable, Iterable, Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager
 from pathlib import Path
 
 import duckdb
@@ -61,3 +61,18 @@ def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def many_partitions(spark: SparkSession) -> AbstractContextManager[None]:
+    """Keep even tiny shuffles in several partitions, as large ones would be."""
+    return settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False})
+
+
+def hops_from(start: Hashable, links: Collection[tuple]) -> dict[Hashable, int]:
+    """The other nodes that ``start`` reaches, and in how few links, by breadth-first search."""
+    hops, frontier, depth = {}, {start}, 0
+    while frontier:
+        depth += 1
+        frontier = {target for source, target in links if source in frontier} - {start, *hops}
+        hops |= dict.fromkeys(frontier, depth)
+    return hops
