@@ -12,6 +12,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortloom.functions.names import quoted
 from cohortloom.models.scaling import Scale, number
 from cohortloom.sources.workspace import materialize
 
@@ -22,15 +23,19 @@ SETTLED_SHARE = 0.003
 _MAX_PASSES = 200
 
 
-def _summary(scores: DataFrame, axes: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+def _summary(rows: DataFrame, scale: Scale) -> tuple[np.ndarray, np.ndarray]:
     """Distinct points and their weights, by priority sampling that favours far and common ones."""
+    axes = scale.axes()
     remoteness = " + ".join(f"{axis} * {axis}" for axis in axes)
-    luck = f"(shiftrightunsigned(xxhash64({', '.join(axes)}), 11) + 1) / {number(2**53)}"
+    # The raw values are hashed, since the last bits of a score depend on the order of summation.
+    digest = f"xxhash64({', '.join(map(quoted, scale.names))})"
+    luck = f"(shiftrightunsigned({digest}, 11) + 1) / {number(2**53)}"
     drawn = np.array(
-        scores.groupBy(*axes)
-        .count()
-        .selectExpr("*", f"`count` * ({len(axes)} + {remoteness}) AS importance")
-        .selectExpr("*", f"importance / ({luck}) AS priority")
+        rows.groupBy(*scale.names)
+        .agg(F.count("*").alias("_copies"))
+        .selectExpr(*scale.scores(), "_copies", f"{luck} AS luck")
+        .selectExpr("*", f"_copies * ({len(axes)} + {remoteness}) AS importance")
+        .selectExpr(*axes, "_copies", "importance", "importance / luck AS priority")
         .orderBy(F.desc("priority"), *axes)
         .take(SUMMARY_POINTS + 1)
     )
@@ -119,10 +124,9 @@ def cluster_rows(df: DataFrame, ids: Sequence[str], names: Sequence[str], k: int
     scale = Scale.of(rows, names)
     if scale.n == 0:
         return rows.selectExpr(*ids, "0 AS cluster_id", "0D AS distance")
-    scores = rows.selectExpr(*ids, *scale.scores())
-    axes = scores.columns[len(ids) :]
+    scores, axes = rows.selectExpr(*ids, *scale.scores()), scale.axes()
 
-    points, weights = _summary(scores, axes)
+    points, weights = _summary(rows, scale)
     starts = (_one_start(points, weights, min(k, len(points)), seed) for seed in range(STARTS))
     _, centres = min(starts, key=lambda start: start[0])
     assigning, means = _refine(scores, axes, centres, scale.n)

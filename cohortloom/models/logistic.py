@@ -25,9 +25,9 @@ class LogisticFit(NamedTuple):
     std_errors: np.ndarray | None
 
 
-def _likelihood(scores: DataFrame, weights: np.ndarray) -> Surface:
+def _likelihood(scores: DataFrame, axes: Sequence[str], weights: np.ndarray) -> Surface:
     """The log-likelihood and its derivatives, from one aggregate over all rows."""
-    terms = ["1D", *(f"z{place}" for place in range(len(weights) - 1))]
+    terms = ["1D", *axes]
     linear = " + ".join(f"{number(weight)} * {term}" for weight, term in zip(weights, terms))
     upper = np.triu_indices(len(terms))
     slopes = (f"sum(side * miss * {term})" for term in terms)
@@ -54,7 +54,7 @@ def fit_logistic(df: DataFrame, outcome: str, terms: Sequence[str]) -> LogisticF
         if scale.n == 0:
             return LogisticFit(0, None, None)
         scores = rows.selectExpr(f"if({quoted(outcome)}, 1D, -1D) AS side", *scale.scores())
-        best = maximize(partial(_likelihood, scores), np.zeros(len(terms) + 1))
+        best = maximize(partial(_likelihood, scores, scale.axes()), np.zeros(len(terms) + 1))
     if best is None:
         return LogisticFit(scale.n, None, None)
     to_own_scale = np.diag([1.0, *(1 / scale.deviations)])

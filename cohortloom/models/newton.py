@@ -39,10 +39,12 @@ def maximize(evaluate: Callable[[np.ndarray], Surface], start: np.ndarray) -> Ma
     infinity they do not, and the information fades until it is singular.
     """
     point, here, damping = start, evaluate(start), 1.0
+    faded = _SINGULAR * np.trace(here.information)
     for _ in range(_MAX_EVALUATIONS):
-        if is_singular(here.information):
+        curvatures, directions = np.linalg.eigh(here.information)
+        if not curvatures[0] > faded:
             return None
-        step = np.linalg.solve(here.information, here.gradient)
+        step = directions @ (here.gradient @ directions / curvatures)
         if np.abs(step).max() < _SETTLED_STEP:
             return Maximum(point + step, here.information)
         there = evaluate(point + damping * step)

@@ -27,12 +27,16 @@ class Scale(NamedTuple):
         n, means, deviations = df.selectExpr("count(*)", *moments).first()
         return cls(names, n, np.array(means), np.array(deviations))
 
+    def axes(self) -> list[str]:
+        """The names of the standard scores."""
+        return [f"z{place}" for place in range(len(self.names))]
+
     def scores(self) -> list[str]:
-        """SQL for the standard score of each column, as ``z0``, ``z1``, ...; 0 for a constant."""
+        """SQL for the standard score of each column, which is 0 for a constant one."""
         factors = [1 / deviation if deviation else 0.0 for deviation in self.deviations]
         return [
-            f"({quoted(name)} - {number(mean)}) * {number(factor)} AS z{place}"
-            for place, (name, mean, factor) in enumerate(zip(self.names, self.means, factors))
+            f"({quoted(name)} - {number(mean)}) * {number(factor)} AS {axis}"
+            for name, mean, factor, axis in zip(self.names, self.means, factors, self.axes())
         ]
 
 

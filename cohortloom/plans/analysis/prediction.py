@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 
 from cohortloom.models.prediction import PREDICTION, area_under_roc, fit_predictor
 from cohortloom.operators.reshape import to_long
-from cohortloom.plans.measures.scores import with_body_measures
 from cohortloom.sources.storage import child
 from cohortloom.sources.tables import store_table
 from cohortloom.sources.workspace import materialize, output_folder
@@ -17,15 +16,21 @@ FIRST_TEST_YEAR = 2012
 
 def _plausible(name: str, low: float, high: float) -> str:
     """SQL for a measure that counts as missing outside its range, where entry errors lie."""
-    return f"if({name} BETWEEN {low} AND {high}, {name}, NULL)"
+    return f"if({name} >= {low} AND {name} <= {high}, {name}, NULL)"
+
+
+def _girth(part: str, low: float, high: float) -> str:
+    """SQL for the mean of the plausible ones among a girth's two measurements."""
+    first, second = (_plausible(f"{part}_girth{take}", low, high) for take in (1, 2))
+    return f"coalesce(({first} + {second}) / 2, {first}, {second})"
 
 
 BODY_SHAPE = {
     "age": _plausible("age", 1, 120),
     "male": "CASE sex WHEN 'M' THEN 1 WHEN 'F' THEN 0 END",
-    "hip": _plausible("hip_mean", 40, 250),
-    "neck": _plausible("neck_mean", 15, 80),
-    "waist": _plausible("waist_mean", 30, 250),
+    "hip": _girth("hip", 40, 250),
+    "neck": _girth("neck", 15, 80),
+    "waist": _girth("waist", 30, 250),
 }
 DAYTIME_SIGNS = {
     **BODY_SHAPE,
@@ -41,7 +46,7 @@ PRIOR_BMI = 25.0
 
 def _split_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     split = F.when(F.col("vst_year") < FIRST_TEST_YEAR, "train").otherwise("test")
-    return with_body_measures(identified_visits(spark, data_dir)).withColumn("split", split)
+    return identified_visits(spark, data_dir).withColumn("split", split)
 
 
 def _test_quality(scored: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cohortloom.sources.storage import child, plain_name
@@ -19,10 +19,14 @@ def write_snapshot(df: DataFrame, folder: str, name: str, run_date: date) -> Dat
     replaces only its own. Returns the current copy as stored.
     """
     path = child(folder, plain_name(name))
-    current = df.withColumn(SNAPSHOT, F.lit(CURRENT))
-    archived = df.withColumn(SNAPSHOT, F.lit(f"{run_date:%Y%m%d}"))
-    writer = current.union(archived).write.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path, mode="overwrite", partitionBy=SNAPSHOT)
+    stamp, written = f"{run_date:%Y%m%d}", Observation()
+    copies = df.withColumn(SNAPSHOT, F.lit(CURRENT)).union(df.withColumn(SNAPSHOT, F.lit(stamp)))
+    writer = copies.observe(written, F.count("*").alias("rows")).write
+    writer.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite", SNAPSHOT)
+    if not written.get.get("rows"):
+        # Spark swaps in only the partitions that have rows.
+        for copy in (stamp, CURRENT):
+            df.limit(0).write.parquet(child(path, f"{SNAPSHOT}={copy}"), "overwrite")
     return df.sparkSession.read.schema(df.schema).parquet(child(path, f"{SNAPSHOT}={CURRENT}"))
 
 

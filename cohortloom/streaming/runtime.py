@@ -4,7 +4,9 @@ import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cohortloom.sources.keyed_table import KeyedTable
@@ -48,6 +50,28 @@ def stream_table(
     return reader.option("maxFileAge", "36500d").parquet(source)
 
 
+def bundle_locally(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Combine the rows with equal ``keys`` that a task reads together, without any shuffle.
+
+    Copies are dropped, and every other column becomes an array; the arrays of a row line up.
+    Spark combines rows before the shuffle of a streaming aggregate, but not before that of a
+    streaming join or deduplication. A bundle has at most the rows of one Arrow batch.
+    """
+    keys = list(keys)
+    others = [name for name in rows.columns if name not in keys]
+
+    def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            distinct = pa.table(batch).group_by(keys + others, use_threads=False).aggregate([])
+            groups = distinct.group_by(keys, use_threads=False)
+            lists = groups.aggregate([(name, "list") for name in others])
+            in_order = lists.select([*keys, *(f"{name}_list" for name in others)])
+            yield from in_order.rename_columns(keys + others).to_batches()
+
+    schema = rows.select(*keys, *(F.array(name).alias(name) for name in others)).schema
+    return rows.mapInArrow(bundle, schema)
+
+
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Fill in the state settings that the session leaves open, while a query copies them."""
@@ -72,8 +96,13 @@ def start_upserts(
     spark = changes.sparkSession
     if not table.exists():
         table.upsert(constant_table(spark, [], changes.schema))
-    writer = changes.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
-    writer = writer.foreachBatch(lambda batch, _: table.upsert(batch))
+
+    def store(batch: DataFrame, _batch_id: int) -> None:
+        # Only an aggregate, which runs in update mode, is sure to emit each key once per batch.
+        table.upsert(batch if mode == "update" else batch.distinct())
+
+    writer = changes.writeStream.outputMode(mode).foreachBatch(store)
+    writer = writer.option("checkpointLocation", checkpoint)
     with _state_defaults(spark):
         return (writer.trigger(**trigger) if trigger else writer).start()
 

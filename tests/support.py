@@ -6,7 +6,12 @@ from contextlib import AbstractContextManager, contextmanager
 from pathlib import Path
 
 import duckdb
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+JOB_FAILURE = (PySparkException, Py4JJavaError)
 
 
 def _order(row: Sequence) -> list:
@@ -76,3 +81,20 @@ def hops_from(start: Hashable, links: Collection[tuple]) -> dict[Hashable, int]:
         frontier = {target for source, target in links if source in frontier} - {start, *hops}
         hops |= dict.fromkeys(frontier, depth)
     return hops
+
+
+def failing(df: DataFrame) -> DataFrame:
+    """``df`` with a fault that stops any job that computes it, as a lost cluster would."""
+    return df.where(F.assert_true(F.rand(0) < 0, "stopped for the test").isNull())
+
+
+def stamps(folder: Path) -> dict[Path, int]:
+    """When each file under ``folder`` was written."""
+    return {file: file.stat().st_mtime_ns for file in folder.rglob("*") if file.is_file()}
+
+
+def final_plan(df: DataFrame) -> str:
+    """Run ``df``, and return the physical plan that adaptive execution ended up with."""
+    execution = df._jdf.queryExecution()
+    execution.toRdd().count()
+    return execution.executedPlan().toString().split("== Initial Plan ==")[0]
