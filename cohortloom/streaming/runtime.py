@@ -1,6 +1,7 @@
 """Reading tables as streams, and upserting a stream's output into a stored table."""
 
 import math
+import threading
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
@@ -13,9 +14,12 @@ from cohortloom.sources.keyed_table import KeyedTable
 from cohortloom.sources.storage import child, exists, is_folder, size_in_bytes
 from cohortloom.sources.tables import constant_table, table_path
 
-# A backlog is worked off in about this many batches, or more if they would exceed the size below.
-BACKLOG_BATCHES = 3
-MAX_BATCH_BYTES = 64 << 30
+# A batch takes at most this share of a table, and at most this many bytes, which limits the work
+# that a stop can undo.
+MAX_BATCH_SHARE = 0.4
+MAX_BATCH_BYTES = 256 << 30
+# The number of files into which a table is cut that is a single file.
+_PIECES = 12
 
 # State that no watermark trims belongs on disk rather than on the heap.
 _STATE_DEFAULTS = {
@@ -25,6 +29,7 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_STARTING = threading.Lock()
 
 
 def stream_table(
@@ -41,10 +46,10 @@ def stream_table(
         pieces = child(work_dir, "pieces", name)
         if not exists(spark, child(pieces, "_SUCCESS")):
             rows = spark.read.schema(schema).parquet(source)
-            per_file = math.ceil(rows.count() / (4 * BACKLOG_BATCHES))
+            per_file = math.ceil(rows.count() / _PIECES)
             rows.write.option("maxRecordsPerFile", per_file).parquet(pieces, mode="overwrite")
         source = pieces
-    per_batch = min(size_in_bytes(spark, source) // (BACKLOG_BATCHES - 0.6), MAX_BATCH_BYTES)
+    per_batch = min(MAX_BATCH_SHARE * size_in_bytes(spark, source), MAX_BATCH_BYTES)
     reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", int(per_batch) + 1)
     # By default a file that is a week older than the newest one would be ignored.
     return reader.option("maxFileAge", "36500d").parquet(source)
@@ -103,7 +108,7 @@ def start_upserts(
 
     writer = changes.writeStream.outputMode(mode).foreachBatch(store)
     writer = writer.option("checkpointLocation", checkpoint)
-    with _state_defaults(spark):
+    with _STARTING, _state_defaults(spark):
         return (writer.trigger(**trigger) if trigger else writer).start()
 
 

@@ -1,11 +1,13 @@
 """Helpers for building small tables and comparing results."""
 
 import math
-from collections.abc import Collection, Hashable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Collection, Hashable, Iterable, Iterator, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
 from pathlib import Path
 
 import duckdb
+import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
@@ -98,3 +100,17 @@ def final_plan(df: DataFrame) -> str:
     execution = df._jdf.queryExecution()
     execution.toRdd().count()
     return execution.executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+@contextmanager
+def run_ahead(request: pytest.FixtureRequest, check: Callable) -> Iterator[dict[str, Future]]:
+    """Start ``check`` on the parameters of each selected test of a module, a few at a time.
+
+    Tiny jobs mostly wait on the planner, so a sweep over all jobs is much quicker side by side.
+    """
+    pool = ThreadPoolExecutor(max_workers=5)
+    selected = (item for item in request.session.items if item.module is request.module)
+    try:
+        yield {item.name: pool.submit(check, **item.callspec.params) for item in selected}
+    finally:
+        pool.shutdown(cancel_futures=True)

@@ -11,7 +11,7 @@ from cohortloom.jobs import all_jobs, sql_definitions
 from cohortloom.sources.keyed_table import KeyedTable
 from cohortloom.streaming.intake import FILE_SCHEMA, file_ledger, stream_file_ledger
 from cohortloom.streaming.runtime import bundle_locally, start_upserts
-from tests.support import assert_matches_sql, assert_rows
+from tests.support import assert_matches_sql, assert_rows, settings
 
 # The tables that each job reads as streams.
 SOURCES = {
@@ -24,6 +24,12 @@ SOURCES = {
 }
 
 
+@pytest.fixture(autouse=True)
+def few_state_stores(spark):
+    with settings(spark, {"spark.sql.shuffle.partitions": 3}):
+        yield
+
+
 def deliver(source_dir: str, landing: Path, names: list[str], half: int) -> None:
     """Let every second row of each table arrive, as one file."""
     for name in names:
