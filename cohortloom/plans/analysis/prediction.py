@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from cohortloom.models.prediction import PREDICTION, area_under_roc, fit_predictor
 from cohortloom.operators.reshape import to_long
-from cohortloom.sources.storage import child
+from cohortloom.sources.storage import make_way
 from cohortloom.sources.tables import store_table
 from cohortloom.sources.workspace import materialize, output_folder
 from cohortloom.study import MODERATE_AHI, VISIT_KEY, identified_visits
@@ -78,9 +78,10 @@ def apnea_screening_model(
     visits = _split_visits(spark, data_dir).withColumn("label", label)
     train = visits.where("split = 'train'")
     model = fit_predictor(train, "label", DAYTIME_SIGNS, "binomial", PRIOR_RISK)
-    model.write().overwrite().save(child(folder, "model"))
+    model_path = make_way(spark, folder, "model")
+    model.save(model_path)
 
-    scored = PipelineModel.load(child(folder, "model")).transform(visits)
+    scored = PipelineModel.load(model_path).transform(visits)
     risk = F.col(PREDICTION).alias("risk")
     scored = materialize(scored.select(*VISIT_KEY, "split", "label", risk, "bmi"))
     store_table(_test_quality(scored), folder, "test_quality")

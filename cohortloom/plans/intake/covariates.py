@@ -11,7 +11,7 @@ from cohortloom.concurrency import run_together
 from cohortloom.functions.names import struct_of
 from cohortloom.operators.columns import with_constants
 from cohortloom.sources.keyed_table import COMMIT, KeyedTable
-from cohortloom.sources.storage import child
+from cohortloom.sources.storage import child, make_way
 from cohortloom.sources.tables import read_table
 from cohortloom.sources.workspace import output_folder
 from cohortloom.study import SUBJECT, VISIT, VISIT_KEY, first_rows
@@ -76,8 +76,8 @@ class CovariateStore:
         self.table.upsert(winners.where("arrived").select(*VISIT_KEY, "latest.*", "n_deliveries"))
 
     def _write_log(self, name: str, rows: DataFrame) -> None:
-        path = child(self.folder, name, f"{COMMIT}={self.table.next_commit()}")
-        rows.write.parquet(path, mode="overwrite")
+        commit = f"{COMMIT}={self.table.next_commit()}"
+        rows.write.parquet(make_way(self.spark, self.folder, name, commit))
 
     def _read_log(self, name: str) -> DataFrame:
         entries = self.spark.read.parquet(child(self.folder, name))

@@ -97,7 +97,7 @@ def parse_files(files: DataFrame) -> DataFrame:
     bracket = F.when(file_kind() == DOMAINS, "[").otherwise("{")
     columns = {
         "kind": file_kind(),
-        "folder": F.regexp_extract("file_path", r"(?s)\A[^/]*/+(.*?)/*[^/]*\z", 1),
+        "folder": F.btrim(F.regexp_extract("file_path", "(?s)/.*/", 0), F.lit("/")),
         "file_stem": file_stem(),
         "valid_json": document.isNotNull(),
         "loadable": document.isNotNull() & opens_with(body, bracket),

@@ -2,27 +2,47 @@
 
 import re
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cohortloom.operators.dedup import dedup_first
-from cohortloom.sources.storage import child, list_names, read_note, size_in_bytes, write_note
+from cohortloom.sources.storage import (
+    child,
+    list_names,
+    make_way,
+    read_note,
+    size_in_bytes,
+    write_note,
+)
 
 COMMIT = "commit"
 _COMMIT_FOLDER = re.compile(rf"{COMMIT}=([0-9]+)")
 _RECEIPT = "_receipt.json"
 
 
+class _Receipt(NamedTuple):
+    """The state of the table after a commit: the commits that make it up, and their sizes."""
+
+    live: list[int]
+    sizes: list[int]
+    schema: dict
+
+
+_NOTHING = _Receipt([], [], {})
+
+
 class KeyedTable:
     """Numbered commits under one folder, of which the latest wins for each key.
 
     An upsert writes only the rows it changes, so its cost follows the batch and not the table.
     A commit counts once its receipt is written: a writer that stops earlier leaves the table as
-    it was, and its successor writes that commit again. After ``compact_after`` commits the table
-    is rewritten as one, but not before the changes are as large as the rows they are folded
-    into. There may be one writer at a time.
+    it was, and its successor writes that commit again. There may be one writer at a time.
+
+    When there are more than ``compact_after`` commits, all but the oldest are folded into one. The
+    oldest, which holds most of the table, is rewritten only once the others outweigh it.
     """
 
     def __init__(
@@ -35,50 +55,52 @@ class KeyedTable:
 
     def exists(self) -> bool:
         """Whether any commit has finished."""
-        return self._receipt() is not None
+        return bool(self._receipt().live)
 
     def next_commit(self) -> int:
         """The number that the next upsert will get; all finished commits have lower ones."""
-        receipt = self._receipt()
-        return receipt["live"][-1] + 1 if receipt else 0
+        return max(self._receipt().live, default=-1) + 1
 
     def read(self) -> DataFrame:
         """The current row of every key."""
         receipt = self._receipt()
-        if receipt is None:
+        if not receipt.live:
             raise FileNotFoundError(f"nothing has been stored at {self.path}")
-        schema = StructType.fromJson(receipt["schema"]).add(COMMIT, "long")
-        folders = [self._folder(number) for number in receipt["live"]]
-        rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
-        if len(folders) > 1:
-            rows = dedup_first(rows, self.keys, F.col(COMMIT).desc())
-        return rows.drop(COMMIT)
+        return self._latest_rows(receipt.live, receipt.schema)
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert the new keys of ``rows`` and replace the known ones; no key may come twice."""
-        receipt = self._receipt() or {"live": [], "bytes": []}
-        sizes = self._commit(rows, receipt["live"], receipt["bytes"])
-        if len(sizes) > self.compact_after and sum(sizes[1:]) >= sizes[0]:
-            self.compact()
-
-    def compact(self) -> None:
-        """Rewrite the current rows as one commit, which can be read without a shuffle."""
-        self._commit(self.read(), [], [])
+        receipt = self._commit(rows, self._receipt())
+        if len(receipt.live) > self.compact_after:
+            untouched = 1 if receipt.sizes[0] > sum(receipt.sizes[1:]) else 0
+            folded = self._latest_rows(receipt.live[untouched:], receipt.schema)
+            self._commit(folded, receipt, untouched)
 
     def superseded(self) -> list[str]:
         """The folders that compaction has made obsolete, for a retention policy to remove."""
-        receipt = self._receipt()
-        oldest = receipt["live"][0] if receipt else 0
-        return [self._folder(number) for number in self._numbers() if number < oldest]
-
-    def _commit(self, rows: DataFrame, live: list[int], sizes: list[int]) -> list[int]:
-        number = self.next_commit()
-        folder = self._folder(number)
-        rows.write.parquet(folder, mode="overwrite")
-        sizes = [*sizes, size_in_bytes(self.spark, folder)]
-        receipt = {"live": [*live, number], "bytes": sizes, "schema": rows.schema.jsonValue()}
-        write_note(self.spark, child(folder, _RECEIPT), receipt)
-        return sizes
+        live = self._receipt().live
+        obsolete = (n for n in self._numbers() if n < max(live, default=0) and n not in live)
+        return [self._folder(number) for number in obsolete]
+
+    def _latest_rows(self, commits: Sequence[int], schema: dict) -> DataFrame:
+        reader = self.spark.read.schema(StructType.fromJson(schema).add(COMMIT, "long"))
+        rows = reader.option("basePath", self.path).parquet(*map(self._folder, commits))
+        if len(commits) > 1:
+            rows = dedup_first(rows, self.keys, F.desc(COMMIT))
+        return rows.drop(COMMIT)
+
+    def _commit(self, rows: DataFrame, before: _Receipt, keeping: int | None = None) -> _Receipt:
+        """Write ``rows`` on top of the oldest ``keeping`` live commits, by default all of them."""
+        number = max(before.live, default=-1) + 1
+        folder = make_way(self.spark, self.path, f"{COMMIT}={number}")
+        rows.write.parquet(folder)
+        receipt = _Receipt(
+            [*before.live[:keeping], number],
+            [*before.sizes[:keeping], size_in_bytes(self.spark, folder)],
+            rows.schema.jsonValue(),
+        )
+        write_note(self.spark, child(folder, _RECEIPT), receipt._asdict())
+        return receipt
 
     def _folder(self, number: int) -> str:
         return child(self.path, f"{COMMIT}={number}")
@@ -87,8 +109,8 @@ class KeyedTable:
         matches = map(_COMMIT_FOLDER.fullmatch, list_names(self.spark, self.path))
         return sorted(int(match[1]) for match in matches if match)
 
-    def _receipt(self) -> dict | None:
+    def _receipt(self) -> _Receipt:
         for number in reversed(self._numbers()):
-            if receipt := read_note(self.spark, child(self._folder(number), _RECEIPT)):
-                return receipt
-        return None
+            if note := read_note(self.spark, child(self._folder(number), _RECEIPT)):
+                return _Receipt(**note)
+        return _NOTHING

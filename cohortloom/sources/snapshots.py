@@ -1,11 +1,12 @@
 """A current table with a dated archive copy of every run."""
 
+import uuid
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortloom.sources.storage import child, plain_name
+from cohortloom.sources.storage import child, exists, make_way, move, plain_name
 
 SNAPSHOT = "snapshot"
 CURRENT = "current"
@@ -18,16 +19,17 @@ def write_snapshot(df: DataFrame, folder: str, name: str, run_date: date) -> Dat
     has succeeded, so a failed run leaves the earlier copies readable and a repeated date
     replaces only its own. Returns the current copy as stored.
     """
-    path = child(folder, plain_name(name))
-    stamp, written = f"{run_date:%Y%m%d}", Observation()
-    copies = df.withColumn(SNAPSHOT, F.lit(CURRENT)).union(df.withColumn(SNAPSHOT, F.lit(stamp)))
-    writer = copies.observe(written, F.count("*").alias("rows")).write
-    writer.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite", SNAPSHOT)
-    if not written.get.get("rows"):
-        # Spark swaps in only the partitions that have rows.
-        for copy in (stamp, CURRENT):
-            df.limit(0).write.parquet(child(path, f"{SNAPSHOT}={copy}"), "overwrite")
-    return df.sparkSession.read.schema(df.schema).parquet(child(path, f"{SNAPSHOT}={CURRENT}"))
+    spark, table = df.sparkSession, child(folder, plain_name(name))
+    stamp, incoming = f"{run_date:%Y%m%d}", child(folder, "_incoming", uuid.uuid4().hex)
+    copies = df.withColumn(SNAPSHOT, F.lit(stamp)).union(df.withColumn(SNAPSHOT, F.lit(CURRENT)))
+    copies.write.partitionBy(SNAPSHOT).parquet(incoming)
+    for partition in (f"{SNAPSHOT}={stamp}", f"{SNAPSHOT}={CURRENT}"):
+        written = child(incoming, partition)
+        # Spark makes no folder for a partition without rows.
+        if not exists(spark, written):
+            df.limit(0).write.parquet(written)
+        move(spark, written, make_way(spark, folder, name, partition))
+    return spark.read.schema(df.schema).parquet(child(table, f"{SNAPSHOT}={CURRENT}"))
 
 
 def read_snapshots(spark: SparkSession, folder: str, name: str) -> DataFrame:

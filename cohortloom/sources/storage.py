@@ -2,11 +2,16 @@
 
 import json
 import re
+import uuid
+from datetime import datetime, timezone
 from typing import Any
 
 from pyspark.sql import SparkSession
 
-_PLAIN_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9._-]*")
+# Where output goes that a later run has replaced. Spark skips folders that begin with "_".
+REPLACED = "_replaced"
+
+_PLAIN_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9._=-]*")
 
 
 def child(folder: str, *names: str) -> str:
@@ -59,6 +64,27 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder to a path that is still free."""
+    (file_system, old), (_, new) = _locate(spark, source), _locate(spark, target)
+    file_system.mkdirs(new.getParent())
+    if file_system.exists(new) or not file_system.rename(old, new):
+        raise OSError(f"could not move {source} to {target}")
+
+
+def make_way(spark: SparkSession, folder: str, *names: str) -> str:
+    """Free the path of ``names`` under ``folder`` for new output, and return it.
+
+    Whatever is there is kept under ``<folder>/_replaced``, so that a rerun, or a mistyped folder,
+    never destroys data.
+    """
+    path = child(folder, *map(plain_name, names))
+    if exists(spark, path):
+        kept_as = f"{names[-1]}.{datetime.now(timezone.utc):%Y%m%dT%H%M%S}.{uuid.uuid4().hex[:8]}"
+        move(spark, path, child(folder, REPLACED, kept_as))
+    return path
+
+
 def write_note(spark: SparkSession, path: str, note: dict[str, Any]) -> None:
     """Store ``note`` as a small JSON file."""
     file_system, location = _locate(spark, path)

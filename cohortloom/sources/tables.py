@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from cohortloom.sources.storage import child, plain_name, size_in_bytes
+from cohortloom.sources.storage import child, make_way, size_in_bytes
 
 # The usual size of a Parquet row group, the least that one task can read.
 _ROW_GROUP_BYTES = 128 << 20
@@ -42,8 +42,8 @@ def read_spread(spark: SparkSession, data_dir: str, name: str, row_id: str) -> D
 
 def store_table(df: DataFrame, folder: str, name: str) -> DataFrame:
     """Write ``df`` as the table ``name`` in ``folder``, and return the rows as stored."""
-    path = child(folder, plain_name(name))
-    df.write.parquet(path, mode="overwrite")
+    path = make_way(df.sparkSession, folder, name)
+    df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

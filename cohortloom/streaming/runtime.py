@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cohortloom.sources.keyed_table import KeyedTable
-from cohortloom.sources.storage import child, exists, is_folder, size_in_bytes
+from cohortloom.sources.storage import child, exists, is_folder, make_way, size_in_bytes
 from cohortloom.sources.tables import constant_table, table_path
 
 # A batch takes at most this share of a table, and at most this many bytes, which limits the work
@@ -47,7 +47,8 @@ def stream_table(
         if not exists(spark, child(pieces, "_SUCCESS")):
             rows = spark.read.schema(schema).parquet(source)
             per_file = math.ceil(rows.count() / _PIECES)
-            rows.write.option("maxRecordsPerFile", per_file).parquet(pieces, mode="overwrite")
+            writer = rows.write.option("maxRecordsPerFile", per_file)
+            writer.parquet(make_way(spark, work_dir, "pieces", name))
         source = pieces
     per_batch = min(MAX_BATCH_SHARE * size_in_bytes(spark, source), MAX_BATCH_BYTES)
     reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", int(per_batch) + 1)
@@ -80,9 +81,14 @@ def bundle_locally(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Fill in the state settings that the session leaves open, while a query copies them."""
-    open_settings = [name for name in _STATE_DEFAULTS if spark.conf.get(name, None) is None]
+    # Spark's 200 partitions are too many for one machine and too few for a large cluster, and
+    # those of a stream are not adapted later.
+    context = spark.sparkContext
+    partitions = max(context.defaultParallelism, 1 if context.master.startswith("local") else 200)
+    defaults = {**_STATE_DEFAULTS, "spark.sql.shuffle.partitions": str(partitions)}
+    open_settings = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in open_settings:
-        spark.conf.set(name, _STATE_DEFAULTS[name])
+        spark.conf.set(name, defaults[name])
     try:
         yield
     finally:

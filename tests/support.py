@@ -15,6 +15,16 @@ from pyspark.sql import functions as F
 
 JOB_FAILURE = (PySparkException, Py4JJavaError)
 
+_SPARK_TYPES = {
+    "BIGINT": "bigint",
+    "BOOLEAN": "boolean",
+    "DATE": "date",
+    "DOUBLE": "double",
+    "INTEGER": "int",
+    "TIMESTAMP": "timestamp_ntz",
+    "VARCHAR": "string",
+}
+
 
 def _order(row: Sequence) -> list:
     exact = [repr(value) for value in row if not isinstance(value, float)]
@@ -47,10 +57,11 @@ def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
 
 
 def assert_matches_sql(actual: DataFrame, data_dir: str | Path, sql: str) -> None:
-    """``actual`` has the columns and rows that ``sql`` gives over the tables in ``data_dir``."""
+    """``actual`` has the columns, types and rows that ``sql`` gives over ``data_dir``."""
     with connect(data_dir) as connection:
         result = connection.execute(sql)
-        assert actual.columns == [column[0] for column in result.description]
+        columns = [(name, _SPARK_TYPES[str(kind)]) for name, kind, *_ in result.description]
+        assert actual.dtypes == columns
         assert_rows(actual, result.fetchall())
 
 

@@ -76,7 +76,7 @@ def release_by_hand(data_dir: str) -> list[tuple]:
 
 def test_any_text_survives_csv(spark, table, tmp_path):
     chance = random.Random(0)
-    pieces = ['"', ",", "\\", "\n", "\r", "\r\n", " ", "\t", "#", "NA", "é", "😴", "a"]
+    pieces = ['"', ",", "\\", "\n", "\r", "\r\n", " ", "\t", "#", "NA", "é", "😴", "\0", "\ufeff"]
     texts = ["".join(chance.choices(pieces, k=chance.randint(1, 5))) for _ in range(2_000)]
     rows = [(text, number, None, text) for number, text in enumerate([*texts, "x" * 100_000])]
     write_release_csv(table("a string, n int, gap date, z string", *rows), tmp_path, "t", "1.0")
@@ -93,6 +93,14 @@ def test_a_half_written_dataset_is_not_readable(spark, tmp_path):
         read_release_csv(spark, tmp_path, "t", "1.0", "id bigint")
 
 
+def test_replaced_output_is_kept_outside_the_release(spark, tmp_path):
+    for size in (5, 2):
+        write_release_csv(spark.range(size), tmp_path, "t", "1.0")
+    assert read_release_csv(spark, tmp_path, "t", "1.0").count() == 2
+    (earlier,) = (tmp_path / "_replaced").iterdir()
+    assert len(records(earlier)) == 5
+
+
 def test_reading_a_release_that_is_a_single_file(spark, tmp_path):
     (tmp_path / "0.1").mkdir()
     (tmp_path / "0.1" / "t-0.1.csv").write_text('"n","note"\r\n1,"a ""b"""\r\n,\r\n')
