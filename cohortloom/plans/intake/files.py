@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, IntegerType, LongType, StringType, StructType
 
-from cohortloom.sources.csv_records import malformed, split_records, well_formed
+from cohortloom.sources.csv_records import parse_records
 from cohortloom.sources.deliveries import decode_files, extension, ingest
 from cohortloom.sources.sas import decode_transport
 from cohortloom.sources.tables import read_table, store_table
@@ -62,9 +62,10 @@ def read_earlier_release(
 ) -> DataFrame:
     """Read the earlier release back, and quarantine records with the wrong number of fields."""
     folder = output_folder(spark, output, "earlier-release")
-    records = materialize(split_records(delivered_files(spark, data_dir)))
-    store_table(malformed(records, EARLIER_RELEASE), folder, "quarantine")
-    return well_formed(records, EARLIER_RELEASE).select("file_id", *EARLIER_RELEASE.names)
+    records = materialize(parse_records(delivered_files(spark, data_dir), EARLIER_RELEASE))
+    set_aside = records.where("malformed IS NOT NULL").drop(*EARLIER_RELEASE.names)
+    store_table(set_aside, folder, "quarantine")
+    return records.where("malformed IS NULL").select("file_id", *EARLIER_RELEASE.names)
 
 
 def delivery_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from cohortloom.operators.medications import drugs_taken
 from cohortloom.operators.ordering import number_rows, stable_sort
 from cohortloom.plans.intake.files import EARLIER_RELEASE
 from cohortloom.plans.release.datasets import visits_with_drugs
-from cohortloom.sources.csv_records import split_records, well_formed
+from cohortloom.sources.csv_records import parse_records
 from cohortloom.sources.tables import read_table
 from cohortloom.sources.workspace import materialize
 from cohortloom.study import (
@@ -73,7 +73,7 @@ def merge_overlapping_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def diff_against_earlier_release(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visits that were added or removed since the earlier release, and the cells changed."""
-    records = well_formed(split_records(delivered_files(spark, data_dir)), EARLIER_RELEASE)
-    old = materialize(records.select(*EARLIER_RELEASE.names))
+    records = parse_records(delivered_files(spark, data_dir), EARLIER_RELEASE)
+    old = materialize(records.where("malformed IS NULL").select(*EARLIER_RELEASE.names))
     new = blank_to_null(released_visits(spark, data_dir).select(*EARLIER_RELEASE.names))
     return diff_releases(old, new, VISIT_KEY)

@@ -19,10 +19,12 @@ def _unquoted(field: Column) -> Column:
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
-def split_records(files: DataFrame) -> DataFrame:
+def parse_records(files: DataFrame, schema: StructType) -> DataFrame:
     """One row per record after the header of each UTF-8 ``.csv`` file; blank lines are none.
 
-    Adds ``record_no``, counted from 1, the ``record`` as written and its unquoted ``fields``.
+    Gives the file's columns, ``record_no``, ``n_fields`` and the columns of ``schema``, which are
+    null for an empty field or for text that does not fit their type. A record with too few or too
+    many fields also has its text, as written, in ``malformed``.
     """
     origin = [name for name in files.columns if name != "body"]
     records = F.regexp_extract_all(F.col("body").cast("string"), F.lit(_RECORD), 0)
@@ -32,20 +34,11 @@ def split_records(files: DataFrame) -> DataFrame:
         .select(*origin, F.posexplode(records).alias("record_no", "record"))
         .where("record_no > 0")
         .withColumn("fields", F.transform(fields, _unquoted))
+        .select(
+            *origin,
+            "record_no",
+            F.size("fields").alias("n_fields"),
+            F.when(F.size("fields") != len(schema), F.col("record")).alias("malformed"),
+            *typed_cells(F.col("fields"), schema),
+        )
     )
-
-
-def well_formed(records: DataFrame, schema: StructType) -> DataFrame:
-    """The records with one field for each column of ``schema``, in its types.
-
-    Empty fields, and text that is no number in a number column, are null.
-    """
-    origin = [name for name in records.columns if name not in ("record", "fields")]
-    complete = records.where(F.size("fields") == len(schema))
-    return complete.select(*origin, *typed_cells(F.col("fields"), schema))
-
-
-def malformed(records: DataFrame, schema: StructType) -> DataFrame:
-    """The records with too few or too many fields for ``schema``, and their ``n_fields``."""
-    counted = records.withColumn("n_fields", F.size("fields")).drop("fields")
-    return counted.where(F.col("n_fields") != len(schema))
