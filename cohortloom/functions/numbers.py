@@ -31,8 +31,8 @@ def parse_number(text: Column) -> Column:
 
 
 def is_whole(number: Column) -> Column:
-    """Whether ``number`` has no fraction."""
-    return number == F.rint(number)
+    """Whether ``number`` is finite and has no fraction."""
+    return number - F.rint(number) == 0
 
 
 def plain_text(value: Column, data_type: DataType) -> Column:

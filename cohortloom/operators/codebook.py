@@ -110,15 +110,18 @@ def conforms(text: Column, var_type: Column, codes: Column) -> Column:
 
 
 def _stand_in(column: StructField, var_type: str | None) -> str:
-    """SQL for a value that is judged like the column's own, but has few distinct values."""
+    """SQL for a value that is judged like the column's own, but has few distinct values.
+
+    A whole number becomes 0, and any other a half.
+    """
     name = quoted(column.name)
     if var_type in ("choices", "time"):
         return name
     if isinstance(column.dataType, NumericType):
-        return f"sign({name} % 1) / 2 AS {name}"
+        return f"sign({name} - rint({name})) / 2 AS {name}"
     if var_type in ("numeric", *_WHOLE_TYPES):
         return f"string({name}) AS {name}"
-    return f"left(string({name}), 1) AS {name}"
+    return f"if(string({name}) <> '', 'anything', NULL) AS {name}"
 
 
 def _status(variable: Variable | None) -> str:

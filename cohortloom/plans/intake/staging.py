@@ -8,7 +8,7 @@ from pyspark.sql.types import LongType, StructType
 from cohortloom.operators.columns import alias_columns, coerce_types, with_constants
 from cohortloom.operators.ordering import number_rows, stable_sort
 from cohortloom.sources.deliveries import infer_schema, ingest, read_files
-from cohortloom.sources.dictionaries import read_dictionary_files
+from cohortloom.sources.dictionaries import codebook_of, parse_files, read_dictionary_files
 from cohortloom.sources.sas import SAS_DECODERS
 from cohortloom.sources.storage import child, plain_name
 from cohortloom.sources.tables import store_table, table_file
@@ -24,7 +24,7 @@ def stage_extract(
     schema: str | None = None,
     rename: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Store the SAS files and workbooks at ``source`` as the input table ``table``.
+    """Store the SAS files and workbooks of a folder as one of the input tables.
 
     Rows get their ``src_row`` by file name and place in the file. ``schema`` is DDL in the files'
     own names, and is inferred if omitted; ``rename`` then maps those names, in lower case, to the
@@ -43,7 +43,11 @@ def stage_extract(
 def stage_dictionary(
     spark: SparkSession, source: str, data_dir: str, study: str, version: str
 ) -> DataFrame:
-    """Store the JSON files of the dictionary in the folder ``source`` as ``dictionary_files``."""
+    """Store a dictionary folder as the tables ``dictionary_files`` and ``codebook``.
+
+    Returns the codebook, against which the study's extracts are then checked and labelled.
+    """
     files = stable_sort(read_dictionary_files(spark, source), ["file_path"])
     files = with_constants(number_rows(files, "file_id"), dict(zip(DICTIONARY, (study, version))))
-    return store_table(files, data_dir, table_file("dictionary_files"))
+    files = store_table(files, data_dir, table_file("dictionary_files"))
+    return store_table(codebook_of(parse_files(files)), data_dir, table_file("codebook"))

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from cohortloom.concurrency import run_together
-from cohortloom.operators.columns import coerce_types, with_constants
+from cohortloom.operators.columns import coerce_types
 from cohortloom.operators.compare import diff_releases
 from cohortloom.operators.medications import drugs_taken
 from cohortloom.operators.ordering import stable_sort
 from cohortloom.operators.profile import describe_dataset, frequency_table, numeric_summary
+from cohortloom.operators.reshape import Folding
 from cohortloom.plans.harmonize.layouts import (
     CATEGORICAL_COLUMNS,
     CONTINUOUS_COLUMNS,
@@ -35,7 +36,7 @@ from cohortloom.plans.release.datasets import (
 from cohortloom.sources.snapshots import SNAPSHOT, read_snapshots, write_snapshot
 from cohortloom.sources.storage import child, plain_name
 from cohortloom.sources.tables import store_table
-from cohortloom.sources.workspace import output_folder
+from cohortloom.sources.workspace import materialize, output_folder
 from cohortloom.study import (
     ARRIVAL_COLUMNS,
     SOURCE_ORDER,
@@ -145,13 +146,14 @@ def snapshot_with_archive(
     folder = output_folder(spark, output, "snapshots")
     needs = {"clinic_visits": (*KEYED, "received_at"), "drug_flags": KEYED}
     visits, drugs = read_extracts(spark, data_dir, needs).values()
-    # A drug row whose flags are all null still differs from no drug row.
-    drugs = with_constants(drugs, {"has_drug_row": True})
+    flags = drug_columns(drugs)
+    counted = drugs.withColumn("n_drugs", F.size(drugs_taken(flags)).cast("bigint"))
+    # Every run takes all drug rows, so they are read and deduplicated only once.
+    folding = Folding(drugs, flags)
+    drug_rows = materialize(first_rows(folding.fold(counted)))
     for run_date in run_dates:
         received = visits.where(F.col("received_at") < F.lit(run_date).cast("timestamp_ntz"))
-        write_snapshot(visits_with_drugs(received, drugs), folder, "visits", run_date)
-
-    n_drugs = F.when(F.col("has_drug_row"), F.size(drugs_taken(drug_columns(drugs))))
-    return read_snapshots(spark, folder, "visits").select(
-        SNAPSHOT, *VISIT_KEY, SOURCE_ORDER, "age", "bmi", n_drugs.cast("bigint").alias("n_drugs")
-    )
+        frozen = folding.unfold(visits_with_drugs(received, drug_rows))
+        write_snapshot(frozen, folder, "visits", run_date)
+    copies = read_snapshots(spark, folder, "visits")
+    return copies.select(SNAPSHOT, *VISIT_KEY, SOURCE_ORDER, "age", "bmi", "n_drugs")

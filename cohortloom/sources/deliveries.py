@@ -9,6 +9,7 @@ import struct
 import zipfile
 import zlib
 from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 from typing import NamedTuple
 from xml.etree.ElementTree import ParseError
 
@@ -17,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructType
 
+from cohortloom.concurrency import run_together
 from cohortloom.functions.numbers import convert, parse_number
 from cohortloom.functions.recode import null_if_empty
 from cohortloom.sources.tables import store_table
@@ -178,5 +180,9 @@ def ingest(
 ) -> DataFrame:
     """Decode ``files`` once, store the tables ``rows`` and ``rejected``, and return the first."""
     with cached(decode_files(files, decoders, schema.names)) as decoded:
-        store_table(rejected_files(decoded), folder, "rejected")
-        return store_table(loaded_rows(decoded, schema), folder, "rows")
+        rows, _ = run_together(
+            files.sparkSession,
+            partial(store_table, loaded_rows(decoded, schema), folder, "rows"),
+            partial(store_table, rejected_files(decoded), folder, "rejected"),
+        )
+    return rows

@@ -23,6 +23,8 @@ from cohortloom.functions.documents import (
     string_records,
 )
 from cohortloom.functions.recode import first_match
+from cohortloom.operators.dedup import dedup_first
+from cohortloom.operators.joins import join_on
 from cohortloom.sources.releases import write_release_csv
 from cohortloom.sources.storage import absolute
 
@@ -137,6 +139,28 @@ def forms_of(parsed: DataFrame) -> DataFrame:
     return _loaded(parsed, FORMS, columns)
 
 
+def codebook_of(parsed: DataFrame) -> DataFrame:
+    """One dictionary as a codebook: a row per ``var_id``, with its code list in ``choices``.
+
+    A variable finds its list by name, ignoring case. Of files that share a name the first by path
+    counts.
+    """
+
+    def choice(option: Column) -> Column:
+        return F.struct(option["value"].alias("code"), option["display_name"].alias("label"))
+
+    def first_of_name(kind: str, name: str) -> DataFrame:
+        named = of_kind(parsed, kind).where("loadable").withColumn(name, F.lower("file_stem"))
+        return dedup_first(named, [name], "file_path")
+
+    choices = F.transform("options", choice).alias("choices")
+    lists = first_of_name(DOMAINS, "list").select("list", choices)
+    variables = first_of_name(VARIABLES, "var_id").withColumn("list", F.lower("domain_id"))
+    return join_on(variables, lists, ["list"], "left").select(
+        "var_id", "folder", "display_name", "var_type", "units", "domain_id", "choices"
+    )
+
+
 def unloadable(parsed: DataFrame) -> DataFrame:
     """The files that give no rows, each with its ``problem``."""
     problem = first_match(

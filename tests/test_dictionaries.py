@@ -11,8 +11,10 @@ from itertools import pairwise
 import pytest
 
 from cohortloom.jobs import all_jobs
+from cohortloom.operators.codebook import declarations, decode_choices
 from cohortloom.plans.dictionary.catalog import dictionary_export
 from cohortloom.plans.dictionary.lint import CHECKS, dictionary_lint
+from cohortloom.plans.intake.staging import stage_dictionary
 from cohortloom.sources.dictionaries import load_domains, load_forms, load_variables
 from cohortloom.sources.releases import read_release_csv
 from tests.cohort import read_rows
@@ -333,12 +335,27 @@ def test_export_writes_options_forms_and_unloadable_files(spark, odd_dictionarie
     assert_rows(left_out.select("file_path"), [(file.file_path,) for file in unloadable])
 
 
-def test_loading_a_dictionary_from_a_folder(spark, tmp_path):
+@pytest.fixture
+def root(tmp_path):
+    """The odd dictionary as a folder, with two files that are no part of it."""
     root = tmp_path / "my dictionary"
     for path, body in {**ODD_DICTIONARY, "package.json": "{}", "variables/notes.txt": "{}"}.items():
         file = root / path.replace("é", "50%")
         file.parent.mkdir(parents=True, exist_ok=True)
         file.write_text(body, encoding="utf-8")
+    return root
+
+
+def test_a_staged_dictionary_labels_data(spark, table, root, tmp_path):
+    (root / "variables" / "smoke.json").write_text('{"type": "choices", "domain": "yesNo"}')
+    codebook = stage_dictionary(spark, root, tmp_path / "data", "demo", "0.1.0")
+    assert sorted(codebook.toPandas().var_id) == ["age", "bmi", "long", "sex", "smoke"]
+    visits = table("smoke int, age int", (1, 50), (7, 60))
+    decoded = decode_choices(visits, ["age"], declarations(codebook, visits.columns))
+    assert_rows(decoded, [(50, "smoke", "1", "yes", True), (60, "smoke", "7", None, False)])
+
+
+def test_loading_a_dictionary_from_a_folder(spark, root):
     variables = load_variables(spark, str(root)).collect()
     assert len(variables) == 6
     (age,) = (variable for variable in variables if variable.var_id == "age")
