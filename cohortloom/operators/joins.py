@@ -23,6 +23,7 @@ ROWS_PER_TASK = 100_000
 # under 1/MAX_HOT_KEYS of the rows, and is joined like any other.
 MAX_HOT_KEYS = 10_000
 
+_DEALT = "_dealt"
 _MATCHED = "_matched"
 _SALT = "_salt"
 _SPLITS = "_splits"
@@ -46,6 +47,10 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) ->
     small, and otherwise splits the hot partitions. It splits only where both sides come straight
     from a shuffle, which a null-safe join ensures even for a freshly aggregated right side.
     """
+    for key in set(keys) & set(PACKED_KEY):
+        types = sorted({side.schema[key].dataType.simpleString() for side in (left, right)})
+        if len(types) > 1:
+            raise ValueError(f"packed keys of different types never match: {' and '.join(types)}")
     aliases = {key: f"_right_key_{place}" for place, key in enumerate(keys)}
     tests = [
         column(key) == F.col(alias) if key in PACKED_KEY else column(key).eqNullSafe(F.col(alias))
@@ -88,11 +93,11 @@ def fan_out_join(
         _SALT, F.explode(F.sequence(F.lit(0), F.col(_SPLITS) - 1))
     )
     dealt = with_splits(right).withColumns(
-        {_SALT: F.pmod(F.xxhash64(spread_by), F.col(_SPLITS)), "_dealt": F.lit(True)}
+        {_SALT: F.pmod(F.xxhash64(spread_by), F.col(_SPLITS)), _DEALT: F.lit(True)}
     )
     joined = join_on(repeated, dealt.drop(_SPLITS), [*keys, _SALT], "left")
     # A hot key has partners, so a share that received none of them is no unmatched row.
-    return joined.where(F.col("_dealt") | (F.col(_SPLITS) == 1)).drop(_SPLITS, _SALT, "_dealt")
+    return joined.where(F.col(_DEALT) | (F.col(_SPLITS) == 1)).drop(_SPLITS, _SALT, _DEALT)
 
 
 def left_merge(

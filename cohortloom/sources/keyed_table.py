@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from cohortloom.operators.dedup import dedup_first
 from cohortloom.sources.storage import (
+    RECEIPT,
     child,
     list_names,
     make_way,
@@ -20,7 +21,6 @@ from cohortloom.sources.storage import (
 
 COMMIT = "commit"
 _COMMIT_FOLDER = re.compile(rf"{COMMIT}=([0-9]+)")
-_RECEIPT = "_receipt.json"
 
 
 class _Receipt(NamedTuple):
@@ -99,7 +99,7 @@ class KeyedTable:
             [*before.sizes[:keeping], size_in_bytes(self.spark, folder)],
             rows.schema.jsonValue(),
         )
-        write_note(self.spark, child(folder, _RECEIPT), receipt._asdict())
+        write_note(self.spark, child(folder, RECEIPT), receipt._asdict())
         return receipt
 
     def _folder(self, number: int) -> str:
@@ -111,6 +111,6 @@ class KeyedTable:
 
     def _receipt(self) -> _Receipt:
         for number in reversed(self._numbers()):
-            if note := read_note(self.spark, child(self._folder(number), _RECEIPT)):
+            if note := read_note(self.spark, child(self._folder(number), RECEIPT)):
                 return _Receipt(**note)
         return _NOTHING

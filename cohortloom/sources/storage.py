@@ -8,7 +8,9 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
-# Where output goes that a later run has replaced. Spark skips folders that begin with "_".
+# The note that is written into a folder last, and so marks its contents as complete.
+RECEIPT = "_receipt.json"
+# Where output goes that a later run has replaced. Spark skips names that begin with "_".
 REPLACED = "_replaced"
 
 _PLAIN_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9._=-]*")

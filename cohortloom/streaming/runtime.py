@@ -11,7 +11,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cohortloom.sources.keyed_table import KeyedTable
-from cohortloom.sources.storage import child, exists, is_folder, make_way, size_in_bytes
+from cohortloom.sources.storage import (
+    RECEIPT,
+    child,
+    is_folder,
+    make_way,
+    read_note,
+    size_in_bytes,
+    write_note,
+)
 from cohortloom.sources.tables import constant_table, table_path
 
 # A batch takes at most this share of a table, and at most this many bytes, which limits the work
@@ -32,6 +40,17 @@ _STATE_DEFAULTS = {
 _STARTING = threading.Lock()
 
 
+def _cut_into_pieces(rows: DataFrame, work_dir: str, name: str) -> str:
+    """Store ``rows`` as several files, unless an earlier run has, and return their folder."""
+    spark, folder = rows.sparkSession, child(work_dir, "pieces", name)
+    if read_note(spark, child(folder, RECEIPT)) is None:
+        n_rows = rows.count()
+        writer = rows.write.option("maxRecordsPerFile", math.ceil(n_rows / _PIECES))
+        writer.parquet(make_way(spark, work_dir, "pieces", name))
+        write_note(spark, child(folder, RECEIPT), {"rows": n_rows})
+    return folder
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, schema: str, work_dir: str
 ) -> DataFrame:
@@ -43,13 +62,7 @@ def stream_table(
     """
     source = table_path(data_dir, name)
     if not is_folder(spark, source):
-        pieces = child(work_dir, "pieces", name)
-        if not exists(spark, child(pieces, "_SUCCESS")):
-            rows = spark.read.schema(schema).parquet(source)
-            per_file = math.ceil(rows.count() / _PIECES)
-            writer = rows.write.option("maxRecordsPerFile", per_file)
-            writer.parquet(make_way(spark, work_dir, "pieces", name))
-        source = pieces
+        source = _cut_into_pieces(spark.read.schema(schema).parquet(source), work_dir, name)
     per_batch = min(MAX_BATCH_SHARE * size_in_bytes(spark, source), MAX_BATCH_BYTES)
     reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", int(per_batch) + 1)
     # By default a file that is a week older than the newest one would be ignored.

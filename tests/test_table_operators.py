@@ -116,6 +116,16 @@ def test_spreading_hot_keys_changes_no_row(table, rows_per_task):
     assert_rows(joins.fan_out_join(left, right, ["k"], "n", rows_per_task), expected)
 
 
+def test_packed_keys_match_nulls_by_place_and_need_equal_types(table):
+    left = joins.pack_key(table("s int, v int", (1, None), (None, 1)), ["s", "v"])
+    right = joins.pack_key(table("s int, v int", (None, 1)), ["s", "v"])
+    matched = joins.join_on(left, right, joins.PACKED_KEY, "left_semi")
+    assert_rows(matched.select("s", "v"), [(None, 1)])
+    wider = joins.pack_key(table("s bigint, v int", (None, 1)), ["s", "v"])
+    with pytest.raises(ValueError, match="different types"):
+        joins.join_on(left, wider, joins.PACKED_KEY, "left_semi")
+
+
 def test_lookup_anti_and_full_joins(table):
     left = table("k int, v int", (1, None), (2, 3))
     right = table("k int, v int, sex string, age int", (1, None, "F", 50), (2, 4, "M", 60))
