@@ -40,6 +40,29 @@ def _pool(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.vstack([n, means, left[3:] + right[3:] + between])
 
 
+def _pearson(moments: DataFrame) -> DataFrame:
+    """``n`` and ``r`` per ``pair``, from one row of ``_MOMENTS`` per pair and task."""
+    by_pair = Window.partitionBy("pair")
+    offsets = {
+        f"offset_{side}": F.col(f"mean_{side}") - F.min(f"mean_{side}").over(by_pair)
+        for side in "ab"
+    }
+    n, (a, b) = F.col("n"), map(F.col, offsets)
+
+    def scatter(within_tasks: str, x: Column, y: Column) -> Column:
+        return F.sum(F.col(within_tasks) + n * x * y) - F.sum(n * x) * F.sum(n * y) / F.sum(n)
+
+    spread = F.sqrt(scatter("scatter_a", a, a)) * F.sqrt(scatter("scatter_b", b, b))
+    return (
+        moments.withColumns(offsets)
+        .groupBy("pair")
+        .agg(
+            F.coalesce(F.sum(n), F.lit(0)).cast("bigint").alias("n"),
+            F.try_divide(scatter("scatter_ab", a, b), spread).alias("r"),
+        )
+    )
+
+
 def correlations(df: DataFrame, names: Sequence[str]) -> DataFrame:
     """Pearson's ``r`` for each pair of named columns, over the ``n`` rows that have both.
 
@@ -63,33 +86,12 @@ def correlations(df: DataFrame, names: Sequence[str]) -> DataFrame:
     partial = numbers.mapInArrow(fold, schema).where("n > 0")
     partial = partial.unionByName(every_pair, allowMissingColumns=True)
 
-    # A pair has one row per task from here on.
-    by_pair = Window.partitionBy("pair")
-    offsets = {
-        f"offset_{side}": F.col(f"mean_{side}") - F.min(f"mean_{side}").over(by_pair)
-        for side in "ab"
-    }
-    n = F.col("n")
-
-    def scatter(within: str, first: str, second: str) -> Column:
-        a, b = F.col(f"offset_{first}"), F.col(f"offset_{second}")
-        return F.sum(F.col(within) + n * a * b) - F.sum(n * a) * F.sum(n * b) / F.sum(n)
-
-    spread = F.sqrt(scatter("scatter_a", "a", "a")) * F.sqrt(scatter("scatter_b", "b", "b"))
     place = F.col("pair").cast("int")
-    return (
-        partial.withColumns(offsets)
-        .groupBy("pair")
-        .agg(
-            F.coalesce(F.sum(n), F.lit(0)).cast("bigint").alias("n"),
-            F.try_divide(scatter("scatter_ab", "a", "b"), spread).alias("r"),
-        )
-        .select(
-            text_array(names[a] for a, _ in pairs)[place].alias("variable_a"),
-            text_array(names[b] for _, b in pairs)[place].alias("variable_b"),
-            "n",
-            "r",
-        )
+    return _pearson(partial).select(
+        text_array(names[a] for a, _ in pairs)[place].alias("variable_a"),
+        text_array(names[b] for _, b in pairs)[place].alias("variable_b"),
+        "n",
+        "r",
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cohortloom.sources.deliveries import typed_cells, with_extension
+from cohortloom.sources.deliveries import typed_cell, with_extension
 
 _RECORD = r'(?:"[^"]*+"?+|[^"\r\n]++)++'
 _FIELD_AND_COMMA = r'\G((?:"[^"]*+"|[^",]++)*+),'
@@ -39,6 +39,6 @@ def parse_records(files: DataFrame, schema: StructType) -> DataFrame:
             "record_no",
             F.size("fields").alias("n_fields"),
             F.when(F.size("fields") != len(schema), F.col("record")).alias("malformed"),
-            *typed_cells(F.col("fields"), schema),
+            *(typed_cell(F.get("fields", place), field) for place, field in enumerate(schema)),
         )
     )

@@ -1,8 +1,8 @@
 """Loading a delivery of many small spreadsheet-like files as one table.
 
 ``files`` is a DataFrame with ``file_path`` and the file's bytes in ``body``. Spark spreads the
-files over its tasks, a decoder turns one file into a header and rows of text, and matching of
-types and missing values is left to Spark again, so that it is the same for every format.
+files over its tasks, and a decoder turns one file into columns of text. Types and missing values
+are left to Spark again, so that their rules are the same for every format.
 """
 
 import struct
@@ -10,26 +10,30 @@ import zipfile
 import zlib
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
+from itertools import accumulate
 from typing import NamedTuple
 from xml.etree.ElementTree import ParseError
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from cohortloom.concurrency import run_together
+from cohortloom.functions.names import column, quoted
 from cohortloom.functions.numbers import convert, parse_number
 from cohortloom.functions.recode import null_if_empty
+from cohortloom.operators.reshape import to_long
 from cohortloom.sources.tables import store_table
 from cohortloom.sources.workspace import cached
 
 
 class Sheet(NamedTuple):
-    """A decoded file: its column names, and each row's number with its cells by column place."""
+    """A decoded file: the number of each row, and each named column as an Arrow array of text."""
 
-    names: dict[int, str]
-    rows: list[tuple[int, dict[int, str | None]]]
+    row_numbers: pa.Array
+    names: list[str]
+    columns: list[pa.Array]
 
 
 Decoder = Callable[[bytes], Sheet]
@@ -49,9 +53,8 @@ _DAMAGE = (
 )
 # As many columns as a worksheet can have.
 MAX_COLUMNS = 16_384
-_ROWS_PER_BATCH = 10_000
-_TEXTS = pa.list_(pa.string())
-_ENTRY_TYPES = {"names": _TEXTS, "problem": pa.string(), "row_no": pa.int64(), "cells": _TEXTS}
+_ROWS_PER_PIECE = 10_000
+_DECODED = ("names", "problem", "rows")
 
 
 def read_files(spark: SparkSession, path: str) -> DataFrame:
@@ -70,25 +73,38 @@ def with_extension(files: DataFrame, *extensions: str) -> DataFrame:
     return files.where(extension(F.col("file_path")).isin(*extensions))
 
 
-def _entries(body: bytes, decoder: Decoder, wanted: Sequence[str]) -> Iterator[tuple]:
-    """One entry that describes the file, then one for each of its rows."""
-    try:
-        sheet = decoder(body) if body else None
-    except _DAMAGE as error:
-        yield None, f"cannot be decoded: {error}", None, None
-        return
-    if sheet is None:
-        yield None, "the file is empty", None, None
-        return
-    names = list(sheet.names.values())
-    place_of = {name.lower(): place for place, name in sheet.names.items()}
-    if len(place_of) < len(names):
-        yield names, "two column names are equal ignoring case", None, None
-        return
-    yield names, None, None, None
-    places = [place_of.get(name.lower()) for name in wanted]
-    for row_no, cells in sheet.rows if wanted else ():
-        yield None, None, row_no, [cells.get(place) for place in places]
+def _pieces(body: bytes, decoder: Decoder, wanted: Sequence[str]) -> Iterator[tuple]:
+    """The ``_DECODED`` values of one file, with its rows in as many pieces as they need."""
+    sheet = Sheet(pa.array([], pa.int64()), [], [])
+    names, problem = None, "the file is empty"
+    if body:
+        try:
+            sheet = decoder(body)
+            names, problem = sheet.names, None
+        except _DAMAGE as error:
+            problem = f"cannot be decoded: {error}"
+    by_name = {name.lower(): cells for name, cells in zip(sheet.names, sheet.columns)}
+    if len(by_name) < len(sheet.names):
+        problem = "two column names are equal ignoring case"
+
+    absent = pa.nulls(len(sheet.row_numbers), pa.string())
+    cells = (by_name.get(name.lower(), absent) for name in wanted)
+    rows = pa.StructArray.from_arrays([sheet.row_numbers, *cells], ["row_no", *wanted])
+    rows = rows[:0] if problem else rows
+    yield names, problem, rows[:_ROWS_PER_PIECE]
+    for start in range(_ROWS_PER_PIECE, len(rows), _ROWS_PER_PIECE):
+        yield None, None, rows[start : start + _ROWS_PER_PIECE]
+
+
+def _as_batch(files: pa.RecordBatch, pieces: list[tuple]) -> pa.RecordBatch:
+    places, names, problems, rows = zip(*pieces)
+    offsets = list(accumulate(map(len, rows), initial=0))
+    return (
+        files.take(list(places))
+        .append_column("names", pa.array(names, pa.list_(pa.string())))
+        .append_column("problem", pa.array(problems, pa.string()))
+        .append_column("rows", pa.ListArray.from_arrays(offsets, pa.concat_arrays(rows)))
+    )
 
 
 def decode_files(
@@ -96,57 +112,47 @@ def decode_files(
 ) -> DataFrame:
     """Decode the files that have one of the extensions in ``decoders``.
 
-    The other columns of ``files`` are passed on. Each file gives one entry without a ``row_no``,
-    which has its column ``names`` if it could be decoded and a ``problem`` if it is rejected. An
-    accepted file also gives an entry per row, with the ``wanted`` columns as text in ``cells``.
+    In place of its ``body``, a file gets its column ``names`` if it could be decoded, a
+    ``problem`` if it is rejected, and otherwise its ``rows``: structs of ``row_no`` and the
+    ``wanted`` columns as text. A long file goes on in further entries that have only ``rows``.
     """
-    files = with_extension(files, *decoders)
-    passed_on = [field for field in files.schema if field.name != "body"]
-    passed_names = [field.name for field in passed_on]
-
-    def as_batch(source: pa.RecordBatch, entries: list[tuple]) -> pa.RecordBatch:
-        origins, *values = zip(*entries)
-        result = source.select(passed_names).take(list(origins))
-        for (name, arrow_type), column in zip(_ENTRY_TYPES.items(), values):
-            result = result.append_column(name, pa.array(column, arrow_type))
-        return result
+    passed_on = files.drop("body").schema
+    passed_names = passed_on.names
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            pending = []
-            for origin, (body, kind) in enumerate(zip(batch["body"], batch["_extension"])):
-                for entry in _entries(body.as_py(), decoders[kind.as_py()], wanted):
-                    pending.append((origin, *entry))
-                    if len(pending) == _ROWS_PER_BATCH:
-                        yield as_batch(batch, pending)
-                        pending = []
+            pending, n_rows = [], 0
+            for place, (body, kind) in enumerate(zip(batch["body"], batch["_extension"])):
+                for piece in _pieces(body.as_py(), decoders[kind.as_py()], wanted):
+                    pending.append((place, *piece))
+                    n_rows += len(piece[-1])
+                    if n_rows >= _ROWS_PER_PIECE:
+                        yield _as_batch(batch.select(passed_names), pending)
+                        pending, n_rows = [], 0
             if pending:
-                yield as_batch(batch, pending)
+                yield _as_batch(batch.select(passed_names), pending)
 
-    texts = ArrayType(StringType())
-    schema = StructType(passed_on).add("names", texts).add("problem", "string")
-    schema = schema.add("row_no", "long").add("cells", texts)
-    return files.withColumn("_extension", extension(F.col("file_path"))).mapInArrow(decode, schema)
+    row = ", ".join(["row_no: bigint", *(f"{quoted(name)}: string" for name in wanted)])
+    schema = f"{passed_on.toDDL()}, names array<string>, problem string, rows array<struct<{row}>>"
+    known = with_extension(files, *decoders)
+    return known.withColumn("_extension", extension(F.col("file_path"))).mapInArrow(decode, schema)
 
 
-def typed_cells(cells: Column, schema: StructType) -> list[Column]:
-    """An array of texts as the columns of ``schema``; empty or unfitting text gives null."""
-    return [
-        convert(null_if_empty(F.get(cells, place)), StringType(), field.dataType).alias(field.name)
-        for place, field in enumerate(schema)
-    ]
+def typed_cell(text: Column, field: StructField) -> Column:
+    """A cell's text as the column ``field``; empty or unfitting text gives null."""
+    return convert(null_if_empty(text), StringType(), field.dataType).alias(field.name)
 
 
 def loaded_rows(decoded: DataFrame, schema: StructType) -> DataFrame:
-    """The data rows of :func:`decode_files`: their file's columns, ``row_no`` and ``schema``."""
-    origin = [name for name in decoded.columns if name not in _ENTRY_TYPES]
-    rows = decoded.where("row_no IS NOT NULL")
-    return rows.select(*origin, "row_no", *typed_cells(F.col("cells"), schema))
+    """The rows of :func:`decode_files`: their file's columns, ``row_no`` and ``schema``."""
+    origin = [name for name in decoded.columns if name not in _DECODED]
+    cells = (typed_cell(column(field.name), field) for field in schema)
+    return decoded.select(*origin, F.inline("rows")).select(*origin, "row_no", *cells)
 
 
 def rejected_files(decoded: DataFrame) -> DataFrame:
     """The files that :func:`decode_files` rejected, each with its ``problem``."""
-    return decoded.where("problem IS NOT NULL").drop("names", "row_no", "cells")
+    return decoded.where("problem IS NOT NULL").drop("names", "rows")
 
 
 def infer_schema(files: DataFrame, decoders: dict[str, Decoder]) -> StructType:
@@ -165,13 +171,13 @@ def infer_schema(files: DataFrame, decoders: dict[str, Decoder]) -> StructType:
     if not 0 < len(found) <= MAX_COLUMNS:
         raise ValueError(f"the readable files must have between 1 and {MAX_COLUMNS} columns")
     names = [row.name for row in found]
-    rows = decode_files(files, decoders, names)
-    cells = rows.select(F.posexplode("cells").alias("place", "cell"))
+    rows = decode_files(files, decoders, names).select(F.inline("rows"))
+    cells = to_long(rows, [], "name", "cell", names)
     texts = cells.where((F.col("cell") != "") & parse_number(F.col("cell")).isNull())
-    holds_text = {row.place for row in texts.select("place").distinct().collect()}
+    holds_text = {row.name for row in texts.select("name").distinct().collect()}
     schema = StructType()
-    for place, name in enumerate(names):
-        schema.add(name, "string" if place in holds_text else "double")
+    for name in names:
+        schema.add(name, "string" if name in holds_text else "double")
     return schema
 
 

@@ -54,7 +54,10 @@ _LINK = ":([A-Za-z][A-Za-z0-9_]*+):"
 
 
 def read_dictionary_files(spark: SparkSession, path: str) -> DataFrame:
-    """The JSON files of the dictionary in the folder ``path``, as ``file_path`` and ``body``."""
+    """The JSON files of the dictionary in the folder ``path``, as ``file_path`` and ``body``.
+
+    Like every file source, this skips files and folders whose name begins with ``_`` or ``.``.
+    """
     root = absolute(spark, path)
     reader = spark.read.format("binaryFile").options(recursiveFileLookup=True)
     files = reader.load(root, pathGlobFilter="*.json").select(

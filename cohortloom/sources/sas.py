@@ -4,7 +4,10 @@ import io
 import math
 import struct
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -18,7 +21,7 @@ _HEADER_CARDS = {0: b"LIBRARY", 3: b"MEMBER", 4: b"DSCRPTR", 7: b"NAMESTR"}
 _DESCRIPTION = ">H2xH2x8s68xI"
 _NUMERIC = 1
 # A missing number is one of these bytes, followed by zeros.
-_MISSING_MARKS = b"._ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+_MARKS_MISSING = np.isin(np.arange(256), list(b"._ABCDEFGHIJKLMNOPQRSTUVWXYZ"))
 
 
 def _header_card(body: bytes, number: int, title: bytes) -> bytes:
@@ -28,13 +31,23 @@ def _header_card(body: bytes, number: int, title: bytes) -> bytes:
     return card
 
 
-def _number(raw: bytes) -> str | None:
-    """An IBM hexadecimal floating-point number, as text that loses no digit."""
-    fraction = int.from_bytes(raw[1:], "big")
-    if fraction == 0 and raw[0] in _MISSING_MARKS:
-        return None
-    size = math.ldexp(fraction, 4 * ((raw[0] & 0x7F) - 64) - 8 * (len(raw) - 1))
-    return repr(-size if raw[0] & 0x80 else size)
+def _numbers(cells: np.ndarray) -> pa.Array:
+    """IBM hexadecimal floating-point numbers of up to eight bytes, as text that loses no digit."""
+    padded = np.zeros((len(cells), 8), np.uint8)
+    padded[:, 1 : cells.shape[1]] = cells[:, 1:]
+    lead, fraction = cells[:, 0].astype(int), padded.view(">u8").ravel()
+    size = np.ldexp(fraction.astype(float), 4 * (lead % 128 - 64) - 56)
+    missing = (fraction == 0) & _MARKS_MISSING[lead]
+    return pa.array(np.where(lead < 128, size, -size), mask=missing).cast(pa.string())
+
+
+def _texts(cells: np.ndarray) -> pa.Array:
+    buffers = [None, pa.py_buffer(cells.tobytes())]
+    raw = pa.Array.from_buffers(pa.binary(cells.shape[1]), len(cells), buffers)
+    try:
+        return pc.ascii_rtrim(raw.cast(pa.string()), " ")
+    except pa.ArrowInvalid:
+        return pa.array(map(_text, raw.to_pylist()), pa.string())
 
 
 def _text(raw: bytes) -> str:
@@ -60,21 +73,20 @@ def decode_transport(body: bytes) -> Sheet:
 
     data = body[(last_header + 1) * _CARD :]
     row_width = sum(width for _, width, _, _ in columns)
-    if row_width == 0:
-        raise ValueError("the dataset has no columns")
+    if not columns or not all(0 < width <= row_width - offset for _, width, _, offset in columns):
+        raise ValueError("the columns do not make up an observation")
     # Up to 79 spaces fill the last card, and are no observation.
     n_rows = math.ceil(max(len(data.rstrip(b" ")), len(data) - _CARD + 1) / row_width)
     if len(body) % _CARD or n_rows * row_width > len(data):
         raise ValueError("the observations are cut short")
 
-    def cells(start: int) -> dict[int, str | None]:
-        return {
-            place: (_number if kind == _NUMERIC else _text)(data[start + at : start + at + width])
-            for place, (kind, width, _, at) in enumerate(columns)
-        }
-
-    names = {place: _text(name) for place, (_, _, name, _) in enumerate(columns)}
-    return Sheet(names, [(row + 1, cells(row * row_width)) for row in range(n_rows)])
+    rows = np.frombuffer(data, np.uint8, n_rows * row_width).reshape(n_rows, row_width)
+    cells = [
+        (_numbers if kind == _NUMERIC else _texts)(rows[:, offset : offset + width])
+        for kind, width, _, offset in columns
+    ]
+    names = [_text(name) for _, _, name, _ in columns]
+    return Sheet(pa.array(np.arange(n_rows) + 1), names, cells)
 
 
 def decode_dataset(body: bytes) -> Sheet:
@@ -86,8 +98,8 @@ def decode_dataset(body: bytes) -> Sheet:
             return _text(value)
         return None if pd.isna(value) else str(value)
 
-    rows = (dict(enumerate(map(cell, values))) for values in frame.itertuples(index=False))
-    return Sheet(dict(enumerate(map(cell, frame.columns))), list(enumerate(rows, start=1)))
+    cells = [pa.array(map(cell, values), pa.string()) for _, values in frame.items()]
+    return Sheet(pa.array(np.arange(len(frame)) + 1), list(map(cell, frame.columns)), cells)
 
 
 SAS_DECODERS: dict[str, Decoder] = {"xpt": decode_transport, "sas7bdat": decode_dataset}

@@ -9,6 +9,7 @@ from functools import reduce
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -90,7 +91,9 @@ def decode_workbook(body: bytes) -> Sheet:
             row_no = int(row.get("r", row_no + 1))
             if cells := _filled_cells(row, shared):
                 rows[row_no] = cells
-    return Sheet(rows.pop(1, {}), list(rows.items()))
+    header = rows.pop(1, {})
+    columns = [pa.array([row.get(place) for row in rows.values()], pa.string()) for place in header]
+    return Sheet(pa.array(list(rows), pa.int64()), list(header.values()), columns)
 
 
 WORKBOOK_DECODERS: dict[str, Decoder] = {"xlsx": decode_workbook}
