@@ -14,9 +14,6 @@ from pyspark.sql import functions as F
 from cohortloom.functions.names import struct_of
 from cohortloom.operators.joins import join_on
 
-# Ordinals that agree in all but this many low bits share a block: 8,192 rows at most.
-BLOCK_BITS = 13
-
 _BLOCK = "_block"
 _ENDS_BLOCK = "_ends_block"
 _CARRIED = "_carried"
@@ -30,20 +27,23 @@ class OrderedGroups:
     group: Sequence[str]
     order: Sequence[str]
 
+    @classmethod
+    def by_value(cls, df: DataFrame, group: Sequence[str], *order: str) -> "OrderedGroups":
+        """Order by any columns; a range shuffle finds blocks of even size, whatever the values."""
+        ranged = df.repartitionByRange(*group, *order)
+        return cls(ranged.withColumn(_BLOCK, F.spark_partition_id()), group, order)
+
     @classmethod
     def by_ordinal(
-        cls, df: DataFrame, group: Sequence[str], ordinal: str, block_bits: int = BLOCK_BITS
+        cls, df: DataFrame, group: Sequence[str], ordinal: str, block_bits: int
     ) -> "OrderedGroups":
-        """Order by a counter such as a visit number, from which blocks follow at no cost."""
+        """Order by a counter with few gaps, which saves the range shuffle.
+
+        Ordinals that differ only in their ``block_bits`` lowest bits share a block.
+        """
         block = F.shiftright(F.col(ordinal).cast("bigint"), block_bits)
         return cls(df.withColumn(_BLOCK, block), group, [ordinal])
 
-    @classmethod
-    def by_value(cls, df: DataFrame, group: Sequence[str], *order: str) -> "OrderedGroups":
-        """Order by any columns; a range shuffle finds blocks of even size."""
-        ranged = df.repartitionByRange(*group, *order)
-        return cls(ranged.withColumn(_BLOCK, F.spark_partition_id()), group, order)
-
     def with_previous(self, names: Sequence[str], alias: str = "previous") -> DataFrame:
         """Add a struct of the named columns of the row before; null in a group's first row."""
         values = struct_of(names)
@@ -112,7 +112,7 @@ def cumulative_count(
     since_first = F.col(visit) >= F.col("_first_visit")
     step = F.when(F.col(visit) == F.col("_first_visit"), F.col(initial))
     step = step.when(since_first, F.col(added))
-    summed = OrderedGroups.by_ordinal(reported, [subject], visit).with_running_sum(step, alias)
+    summed = OrderedGroups.by_value(reported, [subject], visit).with_running_sum(step, alias)
     return summed.withColumn(alias, F.when(since_first, F.col(alias))).drop("_first_visit")
 
 
@@ -125,7 +125,7 @@ def merge_touching(
     have the same number of uncovered ordinals below them, which becomes the key to group by.
     """
     length = F.col(last) - F.col(first) + 1
-    covered = OrderedGroups.by_ordinal(runs, group, first).with_running_sum(length, "_covered")
+    covered = OrderedGroups.by_value(runs, group, first).with_running_sum(length, "_covered")
     return (
         covered.groupBy(*group, (F.col(last) - F.col("_covered")).alias("_uncovered"))
         .agg(F.min(first).alias(first), F.max(last).alias(last), *aggregates)

@@ -18,7 +18,7 @@ def visit_to_visit_change(spark: SparkSession, data_dir: str) -> DataFrame:
     years = years_between(F.col("previous.study_date"), F.col("study_date"))
     ahi_change = F.col("ahi") - F.col("previous.ahi")
     return (
-        OrderedGroups.by_ordinal(visits, [SUBJECT], VISIT)
+        OrderedGroups.by_value(visits, [SUBJECT], VISIT)
         .with_previous(compared)
         .where("previous IS NOT NULL")
         .select(
@@ -45,7 +45,7 @@ def subject_consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         *VISIT_KEY, "age", "sex", "race", "smoke", F.col("age").isNull().alias("lacks_age")
     )
     # An age is below some earlier age only if, somewhere, one is below the last age given.
-    ages = OrderedGroups.by_ordinal(visits, [SUBJECT, "lacks_age"], VISIT).with_previous(["age"])
+    ages = OrderedGroups.by_value(visits, [SUBJECT, "lacks_age"], VISIT).with_previous(["age"])
     first_smoked = F.min(F.when(F.col("smoke") == "Y", F.col(VISIT)))
     last_denied = F.max(F.when(F.col("smoke") == "N", F.col(VISIT)))
     contradictions = {

@@ -11,8 +11,8 @@ from cohortloom.concurrency import run_together
 from cohortloom.functions.names import struct_of
 from cohortloom.operators.columns import with_constants
 from cohortloom.sources.keyed_table import COMMIT, KeyedTable
-from cohortloom.sources.storage import child, make_way
-from cohortloom.sources.tables import read_table
+from cohortloom.sources.storage import child
+from cohortloom.sources.tables import read_table, store_table
 from cohortloom.sources.workspace import output_folder
 from cohortloom.study import SUBJECT, VISIT, VISIT_KEY, first_rows
 
@@ -22,6 +22,15 @@ DELIVERY = "delivered_at"
 INTERIM_MERGES = (date(2025, 7, 1),)
 
 
+def _latest_rows(candidates: DataFrame) -> DataFrame:
+    """Each visit's row from its latest delivery, with the sum of all its ``n_deliveries``."""
+    row = struct_of(name for name in candidates.columns if name not in (*VISIT_KEY, "n_deliveries"))
+    winners = candidates.groupBy(*VISIT_KEY).agg(
+        F.max_by(row, DELIVERY).alias("latest"), F.sum("n_deliveries").alias("n_deliveries")
+    )
+    return winners.select(*VISIT_KEY, "latest.*", "n_deliveries")
+
+
 class CovariateStore:
     """The current covariate row of each visit, the deliveries merged, and the rows set aside.
 
@@ -50,34 +59,27 @@ class CovariateStore:
         """
         started = self.table.exists()
         if started:
-            covariates = covariates.join(self.merged_deliveries(), DELIVERY, "left_anti").select(
-                *covariates.columns
-            )
+            unmerged = covariates.join(self.merged_deliveries(), DELIVERY, "left_anti")
+            covariates = unmerged.select(*covariates.columns)
         keyed = F.col(SUBJECT).isNotNull() & F.col(VISIT).isNotNull()
-        deliveries = covariates.groupBy(DELIVERY).agg(F.count("*").alias("n_rows"))
-        run_together(
+        sizes = covariates.groupBy(DELIVERY).agg(F.count("*").alias("n_rows"))
+        deliveries, _ = run_together(
             self.spark,
-            partial(self._write_log, "deliveries", deliveries),
+            partial(self._write_log, "deliveries", sizes),
             partial(self._write_log, "quarantine", covariates.where(~keyed)),
         )
 
-        candidates = first_rows(covariates.where(keyed), [*VISIT_KEY, DELIVERY])
-        candidates = with_constants(candidates, {"n_deliveries": 1, "arrived": True})
+        incoming = covariates.where(keyed)
+        candidates = first_rows(incoming, [*VISIT_KEY, DELIVERY])
+        candidates = with_constants(candidates, {"n_deliveries": 1})
         if started:
-            stored = with_constants(self.table.read(), {"arrived": False})
+            n_rows = deliveries.agg(F.sum("n_rows")).first()[0] or 0
+            stored = self.table.lookup(incoming, n_rows)
             candidates = candidates.unionByName(stored, allowMissingColumns=True)
-        bookkeeping = (*VISIT_KEY, "n_deliveries", "arrived")
-        row = struct_of(name for name in candidates.columns if name not in bookkeeping)
-        winners = candidates.groupBy(*VISIT_KEY).agg(
-            F.max_by(row, DELIVERY).alias("latest"),
-            F.sum("n_deliveries").alias("n_deliveries"),
-            F.bool_or("arrived").alias("arrived"),
-        )
-        self.table.upsert(winners.where("arrived").select(*VISIT_KEY, "latest.*", "n_deliveries"))
+        self.table.upsert(_latest_rows(candidates))
 
-    def _write_log(self, name: str, rows: DataFrame) -> None:
-        commit = f"{COMMIT}={self.table.next_commit()}"
-        rows.write.parquet(make_way(self.spark, self.folder, name, commit))
+    def _write_log(self, name: str, rows: DataFrame) -> DataFrame:
+        return store_table(rows, child(self.folder, name), f"{COMMIT}={self.table.next_commit()}")
 
     def _read_log(self, name: str) -> DataFrame:
         entries = self.spark.read.parquet(child(self.folder, name))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cohortloom.operators.dedup import dedup_first
+from cohortloom.operators.joins import join_on
 from cohortloom.sources.storage import (
     RECEIPT,
     child,
@@ -19,6 +20,8 @@ from cohortloom.sources.storage import (
     write_note,
 )
 
+MAX_BROADCAST_KEYS = 1_000_000
+
 COMMIT = "commit"
 _COMMIT_FOLDER = re.compile(rf"{COMMIT}=([0-9]+)")
 
@@ -63,17 +66,24 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        receipt = self._receipt()
-        if not receipt.live:
-            raise FileNotFoundError(f"nothing has been stored at {self.path}")
-        return self._latest_rows(receipt.live, receipt.schema)
+        return self._latest_rows(self._receipt())
+
+    def lookup(self, wanted: DataFrame, at_most: int) -> DataFrame:
+        """The current rows of the keys in ``wanted``, which is known to have ``at_most`` rows.
+
+        Few keys are broadcast, and filter the table as it is read. More are joined by shuffle.
+        """
+        keys = wanted.select(*self.keys).distinct()
+        if at_most <= MAX_BROADCAST_KEYS:
+            keys = F.broadcast(keys)
+        return self._latest_rows(self._receipt(), keys)
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert the new keys of ``rows`` and replace the known ones; no key may come twice."""
         receipt = self._commit(rows, self._receipt())
         if len(receipt.live) > self.compact_after:
             untouched = 1 if receipt.sizes[0] > sum(receipt.sizes[1:]) else 0
-            folded = self._latest_rows(receipt.live[untouched:], receipt.schema)
+            folded = self._latest_rows(receipt._replace(live=receipt.live[untouched:]))
             self._commit(folded, receipt, untouched)
 
     def superseded(self) -> list[str]:
@@ -82,10 +92,14 @@ class KeyedTable:
         obsolete = (n for n in self._numbers() if n < max(live, default=0) and n not in live)
         return [self._folder(number) for number in obsolete]
 
-    def _latest_rows(self, commits: Sequence[int], schema: dict) -> DataFrame:
-        reader = self.spark.read.schema(StructType.fromJson(schema).add(COMMIT, "long"))
-        rows = reader.option("basePath", self.path).parquet(*map(self._folder, commits))
-        if len(commits) > 1:
+    def _latest_rows(self, receipt: _Receipt, keys: DataFrame | None = None) -> DataFrame:
+        if not receipt.live:
+            raise FileNotFoundError(f"nothing has been stored at {self.path}")
+        reader = self.spark.read.schema(StructType.fromJson(receipt.schema).add(COMMIT, "long"))
+        rows = reader.option("basePath", self.path).parquet(*map(self._folder, receipt.live))
+        if keys is not None:
+            rows = join_on(rows, keys, self.keys, "left_semi")
+        if len(receipt.live) > 1:
             rows = dedup_first(rows, self.keys, F.desc(COMMIT))
         return rows.drop(COMMIT)
 

@@ -51,13 +51,14 @@ def largest_share(df: DataFrame) -> float:
 
 
 def as_epochs(rows: DataFrame) -> DataFrame:
-    """Sixteen epochs per row, since the blocks of a night are sixteen times as long."""
+    """Sixteen epochs per row, which makes the hot night a dozen blocks long."""
     stage = "if(hash(id) % 4 = 0, 'W', 'N2') AS stage"
     return rows.selectExpr("k", "explode(sequence(16 * n, 16 * n + 15)) AS epoch_no", stage)
 
 
 def in_order(rows: DataFrame) -> OrderedGroups:
-    return OrderedGroups.by_ordinal(rows, ["k"], "n")
+    """In an order whose values lie far apart, so that only their ranks can tell the blocks."""
+    return OrderedGroups.by_value(rows.withColumn("n", F.xxhash64("n")), ["k"], "n")
 
 
 SPREADING = {
