@@ -85,5 +85,9 @@ def apnea_progression_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sleep_phenotype_clusters(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
-    """Group the fully summarized nights into sleep types, numbered from the shortest sleepers."""
+    """Group the fully summarized nights into sleep types, numbered from the shortest sleepers.
+
+    The types describe duration, continuity and stage shares together. ``distance`` tells how
+    untypical a night is of its own type.
+    """
     return cluster_rows(identified_visits(spark, data_dir), VISIT_KEY, PHENOTYPE_MEASURES, k)

@@ -89,7 +89,11 @@ def apnea_screening_model(
 
 
 def impute_missing_bmi(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill in each missing body mass index from girths, age and sex, and mark it as imputed."""
+    """Fill in each missing body mass index from girths, age and sex, and mark it as imputed.
+
+    An analysis that adjusts for body mass would otherwise lose these visits. Recorded values are
+    never changed.
+    """
     visits = _split_visits(spark, data_dir)
     model = fit_predictor(visits.where("split = 'train'"), "bmi", BODY_SHAPE, "gaussian", PRIOR_BMI)
     return model.transform(visits).select(

@@ -50,12 +50,19 @@ def dictionary_export(
 
 
 def load_dictionary_domains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The options of every code list, numbered in their listed order."""
+    """The options of every code list, numbered in their listed order.
+
+    The order is the one in which a questionnaire offers its answers, which need not be that of the
+    codes.
+    """
     return options_of(parse_files(dictionary_files(spark, data_dir)))
 
 
 def load_dictionary_forms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every questionnaire form, with the number of variables that it collects."""
+    """Every questionnaire form, with the number of variables that it collects.
+
+    A variable names its forms, in any case. A count of 0 points to a form that was never linked up.
+    """
     parsed = parse_files(dictionary_files(spark, data_dir))
     form = [*DICTIONARY, "name"]
     collected = (

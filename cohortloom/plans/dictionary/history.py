@@ -79,7 +79,11 @@ def variable_changes(files: DataFrame) -> DataFrame:
 
 
 def dictionary_version_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each study's change log: the variables that differ between consecutive versions."""
+    """Each study's change log: the variables that differ between consecutive versions.
+
+    A variable is ``added``, ``removed``, ``edited`` in one of its defining fields, or merely
+    ``moved`` to another folder. The layout of the JSON does not matter.
+    """
     return variable_changes(dictionary_files(spark, data_dir))
 
 
@@ -106,7 +110,11 @@ def dictionary_version_policy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def variable_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every variable, all the variables it draws on through links, and in how few ``hops``."""
+    """For every variable, all the variables it draws on through links, and in how few ``hops``.
+
+    It answers which variables are affected when one turns out to be wrong. Links may form chains of
+    any length, and cycles.
+    """
     files = dictionary_files(spark, data_dir)
     links = description_links(files).select(
         *DICTIONARY, F.lower("file_stem").alias("variable"), F.col("target").alias("ancestor")

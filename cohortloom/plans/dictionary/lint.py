@@ -116,7 +116,11 @@ def verdicts(files: DataFrame, findings: DataFrame) -> DataFrame:
 
 
 def dictionary_lint(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Run all standard checks, store the ``findings`` and ``verdicts``, and return the findings."""
+    """Run all standard checks, store the ``findings`` and ``verdicts``, and return the findings.
+
+    This is the gate before a dictionary is published: files must be valid JSON, well and uniquely
+    named, of a known type, and point only to code lists and forms that exist.
+    """
     folder = output_folder(spark, output, "dictionary-lint")
     files = dictionary_files(spark, data_dir)
     findings = store_table(lint(files), folder, "findings")
@@ -125,7 +129,10 @@ def dictionary_lint(spark: SparkSession, data_dir: str, output: str | None = Non
 
 
 def dictionary_optional_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The variables that fail a house rule: a long name, or a number without units or labels."""
+    """The variables that fail a house rule: a long name, or a number without units or labels.
+
+    These rules are stricter than most dictionaries can meet, so they play no part in a verdict.
+    """
     numeric = F.col("var_type").isin("numeric", "integer")
     broken = {
         "name_length": rules.out_of_bounds(F.length("display_name"), high=LONGEST_DISPLAY_NAME),
@@ -149,7 +156,11 @@ def variable_names(files: DataFrame) -> DataFrame:
 
 
 def dictionary_dangling_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The links in descriptions that lead to no variable of the same dictionary."""
+    """The links in descriptions that lead to no variable of the same dictionary.
+
+    A description points to another variable as ``:name:``, and renaming or removing that variable
+    leaves the link behind.
+    """
     files = dictionary_files(spark, data_dir)
     links, names = description_links(files), variable_names(files)
     return (
@@ -160,7 +171,10 @@ def dictionary_dangling_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dictionary_formula_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The names that each variable's calculation uses, and whether its dictionary defines them."""
+    """The names that each variable's calculation uses, and whether its dictionary defines them.
+
+    A reader cannot reproduce a derived variable whose inputs are not documented.
+    """
     files = dictionary_files(spark, data_dir)
     words = F.regexp_extract_all(F.lower("calculation"), F.lit(_FORMULA_NAME), 0)
     used = F.explode(F.array_except(words, F.lit(list(FORMULA_WORDS)))).alias("name")
@@ -170,7 +184,10 @@ def dictionary_formula_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dictionary_unused_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The code lists and forms to which no variable of their dictionary points."""
+    """The code lists and forms to which no variable of their dictionary points.
+
+    Each is either left over and can go, or a sign that some variable misspells its name.
+    """
     files = dictionary_files(spark, data_dir)
     used = variables_of(parse_files(files)).select(
         *DICTIONARY, F.explode(_entries_used(F.col("domain_id"))).alias("entry")

@@ -66,12 +66,20 @@ def kaplan_meier(subjects: DataFrame, stratum: str, days: str, event: str) -> Da
 
 
 def incident_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each subject and condition: present at entry, developed later, or never reported."""
+    """For each subject and condition: present at entry, developed later, or never reported.
+
+    This is the outcome table of incidence studies, with the days of follow-up. A later N does not
+    undo a Y.
+    """
     return follow_up(identified_visits(spark, data_dir), DIAGNOSES)
 
 
 def hypertension_free_survival(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long subjects stay free of hypertension, by the severity of their apnea at entry."""
+    """How long subjects stay free of hypertension, by the severity of their apnea at entry.
+
+    The curves are Kaplan-Meier estimates, in which those who leave the study count for as long as
+    they were followed.
+    """
     limits = {MILD_AHI: "none", MODERATE_AHI: "mild", SEVERE_AHI: "moderate"}
     followed = follow_up(identified_visits(spark, data_dir), ["hypertension"], at_entry=["ahi"])
     subjects = followed.where("ahi IS NOT NULL AND follow_up_days > 0").withColumns(
@@ -81,7 +89,10 @@ def hypertension_free_survival(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def apnea_prevalence_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sleep apnea at each subject's first scored night, by sex, age and body mass, with totals."""
+    """Sleep apnea at each subject's first scored night, by sex, age and body mass, with totals.
+
+    Each subject counts once, however many visits they have. ``all`` marks a subtotal.
+    """
     ahi = F.col("ahi")
     scored = identified_visits(spark, data_dir).where(ahi.isNotNull())
     unknown = "unknown"

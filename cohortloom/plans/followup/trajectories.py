@@ -12,7 +12,10 @@ from cohortloom.study import SUBJECT, VISIT, VISIT_KEY, identified_visits
 
 
 def visit_to_visit_change(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How body mass and apnea changed since the subject's visit before, and over how many years."""
+    """How body mass and apnea changed since the subject's visit before, and over how many years.
+
+    A change is null if either of the two visits lacks the value; no older one stands in.
+    """
     compared = [VISIT, "study_date", "bmi", "ahi"]
     visits = identified_visits(spark, data_dir).select(SUBJECT, *compared)
     years = years_between(F.col("previous.study_date"), F.col("study_date"))
@@ -33,14 +36,21 @@ def visit_to_visit_change(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cumulative_pregnancies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of pregnancies at each visit: the first report plus those reported since."""
+    """The number of pregnancies at each visit: the first report plus those reported since.
+
+    Later visits ask only for new pregnancies, so the total has to be carried forward.
+    """
     reports = identified_visits(spark, data_dir).select(*VISIT_KEY, "preg_initial", "preg_added")
     counted = cumulative_count(reports, *VISIT_KEY, "preg_initial", "preg_added", "num_pregnancies")
     return counted.select(*VISIT_KEY, "num_pregnancies")
 
 
 def subject_consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The subjects whose sex or race changes, whose age falls, or who take back having smoked."""
+    """The subjects whose sex or race changes, whose age falls, or who take back having smoked.
+
+    No check of a single row can find these. They are entry errors, or visits filed under the wrong
+    person.
+    """
     visits = identified_visits(spark, data_dir).select(
         *VISIT_KEY, "age", "sex", "race", "smoke", F.col("age").isNull().alias("lacks_age")
     )
@@ -60,7 +70,10 @@ def subject_consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of the subjects who entered in each year were seen at each visit."""
+    """How many of the subjects who entered in each year were seen at each visit.
+
+    Loss to follow-up can bias every result over time, and this shows where it is heavy.
+    """
     visits = identified_visits(spark, data_dir)
     entries = materialize(
         visits.groupBy(SUBJECT).agg(F.min_by("vst_year", VISIT).alias("entry_year"))

@@ -15,12 +15,20 @@ from cohortloom.study import SUBJECT, VISIT_KEY, first_rows, released_age, relea
 
 
 def harmonize_clinic_visits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each subject's record at each clinic visit, in the 28 standard columns."""
+    """Each subject's record at each clinic visit, in the 28 standard columns.
+
+    This is the clinic half of the harmonized release, for use without publishing anything. Codes
+    must match exactly, and one that is missing or unknown gives null.
+    """
     return harmonize_visits(released_visits(spark, data_dir))
 
 
 def harmonize_survey_waves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One standard row per subject and answered wave, with a top-coded age beside the exact one."""
+    """One standard row per subject and answered wave, with a top-coded age beside the exact one.
+
+    This is the mailed half of the harmonized release. A wave counts as answered if it has any of
+    age, sex, smoking, height and weight.
+    """
     waves = harmonize_survey(first_rows(read_table(spark, data_dir, "mailed_surveys"), [SUBJECT]))
     capped = waves.withColumn("age_capped", released_age(F.col("std_age")))
     return relocate_column(capped, "age_capped", after="std_age")

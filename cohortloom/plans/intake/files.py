@@ -44,14 +44,22 @@ _WORKBOOK = {"xlsx": decode_workbook}
 
 
 def ingest_sas_extracts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Load the blood panels in SAS transport files as one table, and list the rejected files."""
+    """Load the blood panels in SAS transport files as one table, and list the rejected files.
+
+    Labs vary the case, order and number of columns, so columns are matched by name. Each row keeps
+    its file and place. A damaged file, or one with colliding names, never stops the job.
+    """
     folder = output_folder(spark, output, "blood-panels")
     files = delivered_files(spark, data_dir)
     return ingest(files, _TRANSPORT, BLOOD_PANEL, folder).drop("file_path")
 
 
 def ingest_workbooks(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Load the cognitive test scores in workbooks as one table, and list the rejected files."""
+    """Load the cognitive test scores in workbooks as one table, and list the rejected files.
+
+    Only the first sheet counts, with its header in row 1. Scores that were typed as text become
+    numbers where they are ones. A damaged file, or one with colliding names, never stops the job.
+    """
     folder = output_folder(spark, output, "cognitive-tests")
     files = delivered_files(spark, data_dir)
     return ingest(files, _WORKBOOK, COGNITIVE_TESTS, folder).drop("file_path")
@@ -60,7 +68,11 @@ def ingest_workbooks(spark: SparkSession, data_dir: str, output: str | None = No
 def read_earlier_release(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Read the earlier release back, and quarantine records with the wrong number of fields."""
+    """Read the earlier release back, and quarantine records with the wrong number of fields.
+
+    The earlier release is the yardstick for the next one. Text that is no number, such as ``NA``,
+    gives null in a number column, and the record stays.
+    """
     folder = output_folder(spark, output, "earlier-release")
     records = materialize(parse_records(delivered_files(spark, data_dir), EARLIER_RELEASE))
     set_aside = records.where("malformed IS NOT NULL").drop(*EARLIER_RELEASE.names)
@@ -69,7 +81,11 @@ def read_earlier_release(
 
 
 def delivery_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per file format and column: the files with and without it, its spellings and collisions."""
+    """Per file format and column: the files with and without it, its spellings and collisions.
+
+    Loading by name hides a column that a lab has renamed or dropped; this shows it. ``declared``
+    tells whether the codebook knows the column.
+    """
     decoded = decode_files(delivered_files(spark, data_dir), _TRANSPORT | _WORKBOOK)
     headers = materialize(
         decoded.where("names IS NOT NULL")

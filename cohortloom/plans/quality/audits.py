@@ -51,14 +51,20 @@ def _declared_extracts(
 
 
 def check_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per column of the visit extracts: whether it is declared, and how many values break that."""
+    """Per column of the visit extracts: whether it is declared, and how many values break that.
+
+    A release promises that its data match its dictionary, and this is the test of that promise.
+    """
     extracts, declared = _declared_extracts(spark, data_dir)
     reports = {table: codebook.check_conformance(df, declared) for table, df in extracts.items()}
     return stack_labelled("table_name", reports)
 
 
 def code_list_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each code of the visit extracts occurs, with unused and unlisted codes."""
+    """How often each code of the visit extracts occurs, with unused and unlisted codes.
+
+    Where ``check_conformance`` counts the bad values of a column, this says which they are.
+    """
     extracts, declared = _declared_extracts(spark, data_dir)
     usage = {table: codebook.code_usage(df, declared) for table, df in extracts.items()}
     return stack_labelled("table_name", usage)
@@ -99,7 +105,11 @@ def quarantine_invalid_visits(
 
 
 def repeated_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keys that repeat in each extract, and whether their rows differ or are mere copies."""
+    """The keys that repeat in each extract, and whether their rows differ or are mere copies.
+
+    A release keeps the first row of a key. That is harmless where ``n_versions`` is 1, and discards
+    information elsewhere.
+    """
     extracts = {table: read_table(spark, data_dir, table) for table in VISIT_EXTRACTS}
     surveys = read_table(spark, data_dir, "mailed_surveys")
     extracts["mailed_surveys"] = surveys.withColumn(VISIT, F.lit(MAILED_VISIT))
@@ -111,20 +121,30 @@ def repeated_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def discarded_visit_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The visit rows that a release drops although they are no copy of the row it keeps."""
+    """The visit rows that a release drops although they are no copy of the row it keeps.
+
+    Such a row may be a correction that the clinic sent later, so each deserves a look.
+    """
     visits = blank_to_null(read_table(spark, data_dir, "clinic_visits"))
     return anti_join_natural(visits, first_rows(visits).drop(*ARRIVAL_COLUMNS))
 
 
 def join_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orphans, gaps and fan-out between the visits and each table that is merged with them."""
+    """Orphans, gaps and fan-out between the visits and each table that is merged with them.
+
+    A left merge silently drops the rows that have no visit, and multiplies the visits that have
+    several rows. This gives the size of both effects beforehand.
+    """
     partners = ("drug_flags", "late_covariates", "mslt_diaries", "sleep_epochs", "breathing_events")
     tables = {table: read_table(spark, data_dir, table) for table in partners}
     return key_coverage(read_table(spark, data_dir, "clinic_visits"), tables, SUBJECT, VISIT)
 
 
 def coercion_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The year and bedtime texts that a release turns into nulls, and how often each occurs."""
+    """The year and bedtime texts that a release turns into nulls, and how often each occurs.
+
+    Many of them, such as ``1994?`` or ``23:30``, can be repaired at the source.
+    """
     diaries = first_rows(read_table(spark, data_dir, "mslt_diaries"))
     years = value_counts(released_visits(spark, data_dir), TEXT_YEARS)
     bedtimes = value_counts(diaries, [f"bedtime{day}" for day in DIARY_DAYS])
@@ -138,7 +158,11 @@ def coercion_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def small_cell_risk(spark: SparkSession, data_dir: str, fewest_subjects: int = 5) -> DataFrame:
-    """The combinations of released demographics that so few people share as to identify them."""
+    """The combinations of released demographics that so few people share as to identify them.
+
+    Visits are grouped by five-year age band, sex, race and decade. Groups with fewer than
+    ``fewest_subjects`` people are listed for a disclosure review.
+    """
     cell = [
         (5 * F.floor(released_age(F.col("age")) / 5)).alias("age_band"),
         null_if_empty(F.col("sex")).alias("sex"),

@@ -36,17 +36,27 @@ RANGE_CHECK_PERCENTS = (1, 5, 25, 50, 75, 95, 99)
 
 
 def qc_numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, mean, spread and extremes of each continuous harmonized measure."""
+    """Count, mean, spread and extremes of each continuous harmonized measure.
+
+    An impossible minimum or maximum is the quickest sign of an entry error, so no value is left
+    out.
+    """
     return numeric_summary(harmonize_legacy(released_visits(spark, data_dir)), CONTINUOUS_COLUMNS)
 
 
 def qc_frequency_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Frequencies of the labels in each categorical column of the older profile."""
+    """Frequencies of the labels in each categorical column of the older profile.
+
+    A code that the harmonization does not know shows up in the row of the null label.
+    """
     return frequency_table(harmonize_legacy(released_visits(spark, data_dir)), CATEGORICAL_COLUMNS)
 
 
 def dataset_contents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The columns of the merged visit and nap test tables: place, type, label and fill."""
+    """The columns of the merged visit and nap test tables: place, type, label and fill.
+
+    This table of contents goes with a release, and shows a column that arrived empty or mistyped.
+    """
     visits, drugs, diaries, codebook = (
         read_table(spark, data_dir, table)
         for table in ("clinic_visits", "drug_flags", "mslt_diaries", "codebook")
@@ -63,7 +73,11 @@ def dataset_contents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extreme_value_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The measures that lie over three interquartile ranges outside their quartiles."""
+    """The measures that lie over three interquartile ranges outside their quartiles.
+
+    Each row names a visit and a value for someone to check against the source. The quartiles are
+    exact.
+    """
     return outside_fences(released_visits(spark, data_dir), VISIT_KEY, CONTINUOUS_MEASURES)
 
 
@@ -75,33 +89,50 @@ def _declared_numbers(visits: DataFrame, codebook: DataFrame) -> list[str]:
 
 
 def variable_stats_by_visit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each numeric variable of the codebook and each visit number: counts, centre and range."""
+    """For each numeric variable of the codebook and each visit number: counts, centre and range.
+
+    These are the figures that a data portal shows beside a variable's definition. Medians are
+    exact.
+    """
     visits = released_visits(spark, data_dir)
     names = _declared_numbers(visits, read_table(spark, data_dir, "codebook"))
     return group_statistics(numbers_to_long(visits, [VISIT], names), ["variable", VISIT], "value")
 
 
 def variable_histograms(spark: SparkSession, data_dir: str, bins: int = 12) -> DataFrame:
-    """The chart data shown with each numeric variable: its counts per visit, in shared bins."""
+    """The chart data shown with each numeric variable: its counts per visit, in shared bins.
+
+    The bins divide a variable's whole range evenly, so that its visits can be compared.
+    """
     visits = released_visits(spark, data_dir)
     names = _declared_numbers(visits, read_table(spark, data_dir, "codebook"))
     return histograms(visits, names, [VISIT], bins)
 
 
 def measure_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The correlation of every two continuous release measures, over the visits that have both."""
+    """The correlation of every two continuous release measures, over the visits that have both.
+
+    Measures that should go together and do not, or the reverse, point to swapped or shifted
+    columns.
+    """
     visits = released_visits(spark, data_dir).withColumn("age", released_age(F.col("age")))
     return correlations(visits, CONTINUOUS_MEASURES)
 
 
 def approx_measure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated percentiles of the continuous release measures, for a quick range check."""
+    """Estimated percentiles of the continuous release measures, for a quick range check.
+
+    It takes one pass, and each estimate is a value that occurs.
+    """
     visits = released_visits(spark, data_dir)
     return approx_quantiles(visits, CONTINUOUS_MEASURES, RANGE_CHECK_PERCENTS)
 
 
 def approx_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct values of each raw column, which shows keys, code lists and constants."""
+    """Estimated distinct values of each raw column, which shows keys, code lists and constants.
+
+    It is a first look at a new extract, from one scan of each table and no shuffle of its rows.
+    """
     tables = ("clinic_visits", "late_covariates", "mslt_diaries", "mailed_surveys")
     profiles = {table: approx_distinct(read_table(spark, data_dir, table)) for table in tables}
     return stack_labelled("table_name", profiles)

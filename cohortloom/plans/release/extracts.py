@@ -28,7 +28,11 @@ OVERLAPPING = ("weightkg", "sleepiness")
 
 
 def baseline_visit_extract(spark: SparkSession, data_dir: str, visit: int = 1) -> DataFrame:
-    """One row per subject at one visit, by default the first, with the drugs taken then."""
+    """One row per subject at one visit, by default the first, with the drugs taken then.
+
+    Cross-sectional studies start from this cut. ``drugs`` joins the names by ``;``: it is empty if
+    no drug was taken, and null if there is no drug row.
+    """
     visits, flags = (
         filter_visit(read_table(spark, data_dir, table), visit)
         for table in ("clinic_visits", "drug_flags")
@@ -41,7 +45,11 @@ def baseline_visit_extract(spark: SparkSession, data_dir: str, visit: int = 1) -
 
 
 def release_row_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every visit row's place in a stable sort by key, with missing keys last and first."""
+    """Every visit row's place in a stable sort by key, with missing keys last and first.
+
+    The current profile sorts missing keys last and the older one first, so these places line up the
+    rows of the two.
+    """
     rows = read_table(spark, data_dir, "clinic_visits").select(SOURCE_ORDER, *VISIT_KEY)
     for name, nulls in (("place_current", "last"), ("place_legacy", "first")):
         rows = number_rows(stable_sort(rows, VISIT_KEY, [SOURCE_ORDER], nulls), name)
@@ -49,14 +57,22 @@ def release_row_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decode_choice_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every coded value in the visit rows, with its label from the codebook."""
+    """Every coded value in the visit rows, with its label from the codebook.
+
+    The same code means different things in different variables, so a label is looked up by both. A
+    code that is not listed has a null label.
+    """
     visits = read_table(spark, data_dir, "clinic_visits")
     declared = declarations(read_table(spark, data_dir, "codebook"), visits.columns)
     return decode_choices(visits, [SOURCE_ORDER, *VISIT_KEY], declared).drop("listed")
 
 
 def merge_overlapping_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The columns that visits and covariates share: side by side, and with the later winning."""
+    """The columns that visits and covariates share: side by side, and with the later winning.
+
+    It shows what choosing either merge rule would publish. ``_x`` is the visit's value and ``_y``
+    the covariate row's, which wins wherever a row matched, even if it is null.
+    """
     visits = released_visits(spark, data_dir).select(*VISIT_KEY, *OVERLAPPING)
     covariates = read_table(spark, data_dir, "late_covariates")
     covariates = covariates.select(*VISIT_KEY, SOURCE_ORDER, *OVERLAPPING)
@@ -72,7 +88,11 @@ def merge_overlapping_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def diff_against_earlier_release(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The visits that were added or removed since the earlier release, and the cells changed."""
+    """The visits that were added or removed since the earlier release, and the cells changed.
+
+    Read it before publishing, to be sure that every correction is a wanted one. Numbers that differ
+    only in their last digits count as equal.
+    """
     records = parse_records(delivered_files(spark, data_dir), EARLIER_RELEASE)
     old = materialize(records.where("malformed IS NULL").select(*EARLIER_RELEASE.names))
     new = blank_to_null(released_visits(spark, data_dir).select(*EARLIER_RELEASE.names))

@@ -60,7 +60,11 @@ def _export(rows: DataFrame, root: str, dataset: str, version: str) -> DataFrame
 def legacy_harmonized_dataset(
     spark: SparkSession, data_dir: str, output: str | None = None, version: str = LEGACY_VERSION
 ) -> DataFrame:
-    """Publish the older 22-column layout, with its labels for no answer and its fixed decimals."""
+    """Publish the older 22-column layout, with its labels for no answer and its fixed decimals.
+
+    It is kept so that analyses written against earlier releases can be repeated. Measures are text,
+    rounded as they were then, and missing keys sort first.
+    """
     (visits,) = read_extracts(spark, data_dir, {"clinic_visits": _VISIT_COLUMNS}).values()
     rows = format_legacy(harmonize_legacy(first_rows(visits)))
     return _export(rows, output_folder(spark, output, "release"), "harmonized", version)

@@ -16,7 +16,11 @@ def _week(prefix: str) -> list[Column]:
 
 
 def diary_sleep_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per diary: its nights with both times, mean minutes in bed and asleep, and minutes napped."""
+    """Per diary: its nights with both times, mean minutes in bed and asleep, and minutes napped.
+
+    A nap test can only be read against the sleep of the week before. Time in bed runs across
+    midnight.
+    """
     diaries = first_rows(read_table(spark, data_dir, "mslt_diaries"))
     clocks = matching_columns(diaries, TRUE_CLOCK_COLUMNS)
     in_seconds = map_matching_columns(

@@ -27,48 +27,78 @@ def _scored_nights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sleep_architecture(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each night's total, REM and non-REM sleep, and the share of each stage."""
+    """Each night's total, REM and non-REM sleep, and the share of each stage.
+
+    These are the stage figures of a visit's night summary, computed from the scored epochs.
+    """
     return sleep.sleep_architecture(_epochs(spark, data_dir), VISIT_KEY)
 
 
 def sleep_timing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each night's time in bed, latencies, wake after sleep onset and sleep efficiency."""
+    """Each night's time in bed, latencies, wake after sleep onset and sleep efficiency.
+
+    Together they tell trouble falling asleep from trouble staying asleep. Times are in minutes.
+    """
     return sleep.sleep_timing(_epochs(spark, data_dir), VISIT_KEY)
 
 
 def sleep_fragmentation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How broken each night's sleep is: its bouts, awakenings and stage shifts."""
+    """How broken each night's sleep is: its bouts, awakenings and stage shifts.
+
+    Two nights with the same total sleep can differ widely in this, and in how restful they are.
+    """
     return sleep.sleep_fragmentation(_epochs(spark, data_dir), VISIT_KEY)
 
 
 def oxygen_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each night's mean and lowest saturation in sleep, and the share of sleep under 90%."""
+    """Each night's mean and lowest saturation in sleep, and the share of sleep under 90%.
+
+    They measure how much disordered breathing costs in oxygen. Readings of a loose probe are left
+    out.
+    """
     return sleep.oxygen_summary(_epochs(spark, data_dir), VISIT_KEY)
 
 
 def approx_subject_oxygen(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimates of each subject's low and typical saturation over all their sleep."""
+    """Estimates of each subject's low and typical saturation over all their sleep.
+
+    The fifth percentile is a steadier sign of low oxygen than a night's single lowest reading.
+    """
     return sleep.oxygen_percentiles(_epochs(spark, data_dir), SUBJECT, VISIT)
 
 
 def recording_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each night's resent, lost and unscored epochs, and its oxygen dropouts."""
+    """Each night's resent, lost and unscored epochs, and its oxygen dropouts.
+
+    The night summaries use whatever epochs there are, and this tells how far to trust them.
+    """
     return sleep.recording_quality(_epochs(spark, data_dir), VISIT_KEY)
 
 
 def respiratory_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each night's apneas and hypopneas per hour of sleep, under the 3% and the 4% rule."""
+    """Each night's apneas and hypopneas per hour of sleep, under the 3% and the 4% rule.
+
+    This index defines sleep apnea and its severity. Every apnea counts, and a hypopnea if
+    saturation fell by at least the rule's percentage.
+    """
     return _scored_nights(spark, data_dir).drop("tst", "min_spo2")
 
 
 def respiratory_index_by_stage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each night's apnea-hypopnea index in REM and non-REM sleep, on the back and otherwise."""
+    """Each night's apnea-hypopnea index in REM and non-REM sleep, on the back and otherwise.
+
+    Apnea that is confined to REM sleep or to one position is hidden in the index of a whole night.
+    """
     events, epochs = _events(spark, data_dir), _epochs(spark, data_dir)
     return sleep.respiratory_index_by_state(events, epochs, VISIT_KEY)
 
 
 def stage_transition_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each stage leads to each other, for men, women and subjects of unknown sex."""
+    """How often each stage leads to each other, for men, women and subjects of unknown sex.
+
+    This is the night as a Markov chain. Only neighbouring scored epochs count, and a subject's sex
+    is the first M or F on record.
+    """
     sexes = (
         read_table(spark, data_dir, "clinic_visits")
         .where(F.col("sex").isin("M", "F"))

@@ -35,7 +35,11 @@ def _answered(wave: str) -> Column:
 
 
 def survey_answers_long(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per questionnaire row and question, tagged with its wave and standard measure."""
+    """One row per questionnaire row and question, tagged with its wave and standard measure.
+
+    Question numbers shift between waves, and in this form answers can be picked by what they mean.
+    Null responses stay.
+    """
     surveys = read_table(spark, data_dir, "mailed_surveys")
     ids, questions = [SOURCE_ORDER, SUBJECT], matching_columns(surveys, r"\Aq")
     question = F.col("question")
@@ -51,14 +55,20 @@ def survey_answers_long(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def survey_waves_wide(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sleep questions per subject and wave; answers that contradict each other are counted."""
+    """The sleep questions per subject and wave; answers that contradict each other are counted.
+
+    All rows of a subject count. A cell to which they give different answers is null.
+    """
     surveys = read_table(spark, data_dir, "mailed_surveys").where(F.col(SUBJECT).isNotNull())
     answers = by_wave(surveys, SLEEP_QUESTIONS)
     return collapse_rows(answers, [SUBJECT, "wave"], list(SLEEP_QUESTIONS), "n_conflicts")
 
 
 def survey_nonresponse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of each agency's subjects answered which waves; ``110`` is all but the third."""
+    """How many of each agency's subjects answered which waves; ``110`` is all but the third.
+
+    If dropping out differs between agencies, the later waves no longer represent the first.
+    """
     pattern = F.concat(*(F.when(_answered(wave), "1").otherwise("0") for wave in WAVES))
     # An agency has at most eight patterns.
     agency_size = F.sum("n_subjects").over(Window.partitionBy("agency"))
@@ -108,7 +118,11 @@ def survey_clinic_agreement(spark: SparkSession, data_dir: str, max_gap: int = 2
 
 
 def survey_raking_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weights with which the last wave's respondents match the first by sex, age and smoking."""
+    """Weights with which the last wave's respondents match the first by sex, age and smoking.
+
+    They correct estimates from the last wave for who dropped out. If no positive weights can match
+    all margins, all are null.
+    """
     first_wave = wave_questions(CORE_QUESTIONS)[WAVES[0]]
     age, sex, smoker = (F.col(first_wave[name]) for name in ("age", "sex", "current_smoker"))
     frame = (

@@ -64,14 +64,21 @@ def unknown_codes_by_month(visits: DataFrame, declared: Declarations) -> DataFra
 
 
 def stream_visit_intake(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Keep a deduplicated, disclosure-safe table of visits current as their rows arrive."""
+    """Keep a deduplicated, disclosure-safe table of visits current as their rows arrive.
+
+    The table shows what the next release will hold, without waiting for its build. A visit's
+    earliest row in extract order counts, even if it arrives last.
+    """
     work_dir = output_folder(spark, output, "visit-intake")
     visits = stream_table(spark, data_dir, "clinic_visits", VISIT_SCHEMA, work_dir)
     return catch_up(current_visits(visits), VISIT_KEY, work_dir)
 
 
 def stream_file_ledger(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Register files as they arrive, so that a content that is sent twice is loaded once."""
+    """Register files as they arrive, so that a content that is sent twice is loaded once.
+
+    Contents are compared byte for byte, by their SHA-256, whatever the files are called.
+    """
     work_dir = output_folder(spark, output, "file-ledger")
     files = stream_table(spark, data_dir, "delivered_files", FILE_SCHEMA, work_dir)
     return catch_up(file_ledger(files), ["sha256"], work_dir)
@@ -80,7 +87,11 @@ def stream_file_ledger(spark: SparkSession, data_dir: str, output: str | None =
 def stream_conformance_monitor(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Watch arriving visits for codes outside their declared lists, by month of arrival."""
+    """Watch arriving visits for codes outside their declared lists, by month of arrival.
+
+    A rise in unknown codes shows that a site has changed its forms, long before the next release
+    would.
+    """
     work_dir = output_folder(spark, output, "conformance-monitor")
     layout = read_table(spark, data_dir, "clinic_visits")
     declared = declarations(read_table(spark, data_dir, "codebook"), layout.columns)

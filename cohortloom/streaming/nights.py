@@ -137,7 +137,11 @@ def events_with_stage(events: DataFrame, epochs: DataFrame) -> DataFrame:
 def stream_hourly_vitals(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Keep hourly sleep, oxygen and pulse figures for each night as its epochs arrive."""
+    """Keep hourly sleep, oxygen and pulse figures for each night as its epochs arrive.
+
+    The lab can follow a night while it is being scored. Late epochs update their hour, and resent
+    ones count once.
+    """
     work_dir = output_folder(spark, output, "hourly-vitals")
     epochs = stream_table(spark, data_dir, "sleep_epochs", VITALS_SCHEMA, work_dir)
     return catch_up(hourly_vitals(epochs), [*VISIT_KEY, "hour_start"], work_dir)
@@ -146,7 +150,11 @@ def stream_hourly_vitals(
 def stream_low_oxygen_episodes(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Detect spells of at least a minute under 90% saturation, while epochs arrive in any order."""
+    """Detect spells of at least a minute under 90% saturation, while epochs arrive in any order.
+
+    A sustained spell matters clinically where a single low reading does not. A late epoch that
+    fills a gap joins the spells around it.
+    """
     work_dir = output_folder(spark, output, "low-oxygen")
     epochs = stream_table(spark, data_dir, "sleep_epochs", OXYGEN_SCHEMA, work_dir)
     return episodes(catch_up(low_oxygen_spells(epochs), [*VISIT_KEY, "block"], work_dir))
@@ -155,7 +163,11 @@ def stream_low_oxygen_episodes(
 def stream_events_with_stage(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Give each breathing event its sleep stage and position, whichever stream comes first."""
+    """Give each breathing event its sleep stage and position, whichever stream comes first.
+
+    Events and epochs are scored apart and arrive apart. An event waits for its epoch for as long as
+    it takes.
+    """
     work_dir = output_folder(spark, output, "events-with-stage")
     events = stream_table(spark, data_dir, "breathing_events", EVENT_SCHEMA, work_dir)
     epochs = stream_table(spark, data_dir, "sleep_epochs", STAGE_SCHEMA, work_dir)

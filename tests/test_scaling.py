@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from cohortloom.operators.checks import check_references, check_unique
 from cohortloom.operators.dedup import dedup_first
 from cohortloom.operators.joins import fan_out_join
+from cohortloom.operators.ordering import number_rows, stable_sort
 from cohortloom.operators.quantiles import group_statistics
 from cohortloom.operators.sequences import OrderedGroups
 from cohortloom.operators.sleep import sleep_fragmentation, sleep_timing
@@ -18,7 +19,7 @@ from cohortloom.plans.measures.scores import smoking_history
 from cohortloom.plans.release.current import RECIPES
 from cohortloom.plans.release.extracts import baseline_visit_extract
 from cohortloom.sources.tables import read_table
-from tests.support import final_plan, many_partitions, settings
+from tests.support import assert_rows, final_plan, many_partitions, settings
 
 N_ROWS = 300_000
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
@@ -81,6 +82,30 @@ def test_a_hot_key_is_spread_over_the_tasks(skewed, name):
     assert largest_share(SPREADING[name](skewed)) < 0.16
 
 
+@pytest.mark.parametrize(
+    "operator",
+    [
+        SPREADING["running sum"],
+        SPREADING["fan-out"],
+        lambda rows: number_rows(stable_sort(rows, ["k"], ["id"]), "place"),
+    ],
+    ids=["running sum", "fan-out", "row numbers"],
+)
+def test_losing_all_shuffle_files_half_way_changes_no_row(spark, skewed, operator):
+    context, rows = spark.sparkContext, skewed.where("id < 30000")
+    result = operator(rows).rdd.map(tuple)
+    partitions = list(range(result.getNumPartitions()))
+    before = context.runJob(result, list, partitions[::2])
+
+    environment = context._jsc.sc().env()
+    host = environment.blockManager().blockManagerId().host()
+    environment.mapOutputTracker().removeOutputsOnHost(host)
+
+    after = context.runJob(result, list, partitions[1::2])
+    assert before and after
+    assert_rows(operator(rows), before + after)
+
+
 @pytest.mark.parametrize(
     "check",
     [
