@@ -55,7 +55,7 @@ def parse_document(text: Column, fields: Sequence[str]) -> Column:
 
 def opens_with(text: Column, bracket: Column | str) -> Column:
     """Whether the first character of ``text`` after white space is ``bracket``."""
-    return F.ltrim(text, F.lit(" \t\r\n")).startswith(bracket)
+    return F.btrim(text, F.lit(" \t\r\n")).startswith(bracket)
 
 
 def member(document: Column, name: str) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cohortloom.functions.names import quoted
 from cohortloom.models.scaling import Scale, number
-from cohortloom.sources.workspace import materialize
+from cohortloom.sources.workspace import cached, materialize
 
 SUMMARY_POINTS = 5_000
 STARTS = 16
@@ -108,6 +108,7 @@ def _refine(
         emptied = sorted(set(range(len(centres))) - {cluster.place for cluster in clusters})
         settled = not emptied
         if emptied:
+            # A cluster that has lost all its rows starts again at the worst-served point.
             remoteness = F.expr(f"{_nearest_sql(axes, centres)}.squared")
             centres[emptied[0]] = scores.orderBy(remoteness.desc(), *axes).select(*axes).first()
     return assigning, centres
@@ -129,7 +130,8 @@ def cluster_rows(df: DataFrame, ids: Sequence[str], names: Sequence[str], k: int
     points, weights = _summary(rows, scale)
     starts = (_one_start(points, weights, min(k, len(points)), seed) for seed in range(STARTS))
     _, centres = min(starts, key=lambda start: start[0])
-    assigning, means = _refine(scores, axes, centres, scale.n)
+    with cached(scores.select(*axes)) as kept:
+        assigning, means = _refine(kept, axes, centres, scale.n)
 
     numbers = np.argsort(np.lexsort(means.T[::-1]))
     own = F.expr(f"{_nearest_sql(axes, assigning)}.place")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from cohortloom.functions.names import quoted
 from cohortloom.models.newton import Surface, maximize
 from cohortloom.models.scaling import Scale, number
-from cohortloom.sources.workspace import cached
+from cohortloom.sources.workspace import cached, materialize
 
 
 class LogisticFit(NamedTuple):
@@ -49,7 +49,7 @@ def _likelihood(scores: DataFrame, axes: Sequence[str], weights: np.ndarray) ->
 
 def fit_logistic(df: DataFrame, outcome: str, terms: Sequence[str]) -> LogisticFit:
     """Fit the boolean ``outcome`` by maximum likelihood, on the rows that have every value."""
-    with cached(df.select(outcome, *terms).dropna()) as rows:
+    with cached(materialize(df.select(outcome, *terms).dropna())) as rows:
         scale = Scale.of(rows, terms)
         if scale.n == 0:
             return LogisticFit(0, None, None)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cohortloom.functions.names import quoted
 from cohortloom.models.scaling import number
 from cohortloom.operators.sequences import OrderedGroups
-from cohortloom.sources.workspace import cached
+from cohortloom.sources.workspace import cached, materialize
 
 PREDICTION = "prediction"
 # Just enough of a ridge penalty to settle collinear terms and rarely missing measures.
@@ -56,7 +56,7 @@ def fit_predictor(
         family=family, featuresCol="_terms", labelCol="_label", regParam=_PENALTY, tol=1e-3
     )
     prepared = assembler.transform(scorer.transform(examples))
-    with cached(prepared.selectExpr(f"{target} AS _label", "_terms")) as rows:
+    with cached(materialize(prepared.selectExpr(f"{target} AS _label", "_terms"))) as rows:
         return PipelineModel([scorer, assembler, regression.fit(rows)])
 
 

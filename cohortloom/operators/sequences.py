@@ -59,6 +59,7 @@ class OrderedGroups:
 
         ``total`` names a further column for the sum over the whole group.
         """
+        # Sum within each block, add up the blocks on their last rows, and hand that back to all.
         so_far = self._in_block().rowsBetween(Window.unboundedPreceding, Window.currentRow)
         local = self.rows.withColumns(
             {

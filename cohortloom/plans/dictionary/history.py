@@ -23,7 +23,7 @@ def _version_numbers(version: Column) -> Column:
     """The numbers of a version in a form that sorts by value, however many digits they have."""
 
     def magnitude(digits: Column) -> Column:
-        significant = F.ltrim(digits, F.lit("0"))
+        significant = F.regexp_replace(digits, r"\A0+", "")
         return F.struct(F.length(significant), significant)
 
     return F.transform(F.split(version, r"\."), magnitude)

@@ -18,7 +18,7 @@ from cohortloom.study import SUBJECT, VISIT, VISIT_KEY, first_rows
 
 # All rows with one value of this column are one delivery.
 DELIVERY = "delivered_at"
-# An interim merge took the deliveries before each of these days.
+# By default, the deliveries before this day are merged in a run of their own.
 INTERIM_MERGES = (date(2025, 7, 1),)
 
 

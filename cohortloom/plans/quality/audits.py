@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortloom.concurrency import run_together
 from cohortloom.functions import rules
-from cohortloom.functions.clock import hhmm_to_text, is_clock
+from cohortloom.functions.clock import hhmm_to_text, parse_clock
 from cohortloom.functions.numbers import parse_number
 from cohortloom.functions.recode import null_if_empty
 from cohortloom.operators import codebook
@@ -151,7 +151,7 @@ def coercion_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
     value = F.col("value")
     return (
         years.where(parse_number(value).isNull())
-        .union(bedtimes.where(~is_clock(hhmm_to_text(value))))
+        .union(bedtimes.where(parse_clock(hhmm_to_text(value)).isNull()))
         .where(value != "")
         .withColumnRenamed("value", "raw_value")
     )

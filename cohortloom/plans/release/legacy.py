@@ -47,7 +47,7 @@ from cohortloom.study import (
 )
 
 LEGACY_VERSION = "0.7.0"
-# The study's data freezes. The latest was taken twice, and its second run replaces the first.
+# The default runs. The last date comes twice, and its second run replaces the first.
 FREEZE_DATES = (date(2010, 1, 1), date(2020, 1, 1), date(2026, 1, 1), date(2026, 1, 1))
 
 _VISIT_COLUMNS = (*KEYED, *LEGACY.source_columns())

@@ -21,7 +21,7 @@ def write_snapshot(df: DataFrame, folder: str, name: str, run_date: date) -> Dat
     """
     spark, table = df.sparkSession, child(folder, plain_name(name))
     stamp, incoming = f"{run_date:%Y%m%d}", child(folder, "_incoming", uuid.uuid4().hex)
-    copies = df.withColumn(SNAPSHOT, F.lit(stamp)).union(df.withColumn(SNAPSHOT, F.lit(CURRENT)))
+    copies = df.withColumn(SNAPSHOT, F.explode(F.lit([stamp, CURRENT])))
     copies.write.partitionBy(SNAPSHOT).parquet(incoming)
     for partition in (f"{SNAPSHOT}={stamp}", f"{SNAPSHOT}={CURRENT}"):
         written = child(incoming, partition)

@@ -75,6 +75,7 @@ def low_oxygen_spells(epochs: DataFrame) -> DataFrame:
     """
 
     def extended(spells: Column, low: Column) -> Column:
+        """Let ``low`` prolong the latest spell, which is kept in front, or begin a new one."""
         latest = F.get(spells, 0)
         goes_on = latest["last_epoch"].eqNullSafe(low[EPOCH] - 1)
         so_far = F.when(goes_on, latest)
