@@ -133,6 +133,6 @@ def co_occurrences(df: DataFrame, basket: str, items: Sequence[str]) -> DataFram
             "n_both",
             "n_a",
             "n_b",
-            F.expr("(n_both / n_a) * (n_rows / n_b)").alias("lift"),
+            F.expr("double(n_both) * n_rows / (double(n_a) * n_b)").alias("lift"),
         )
     )

@@ -17,7 +17,7 @@ from xml.etree.ElementTree import ParseError
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from cohortloom.concurrency import run_together
 from cohortloom.functions.names import column, quoted
@@ -156,7 +156,7 @@ def rejected_files(decoded: DataFrame) -> DataFrame:
 
 
 def infer_schema(files: DataFrame, decoders: dict[str, Decoder]) -> StructType:
-    """The lower-cased columns of all accepted files: double if all their cells are numbers.
+    """The lower-cased columns of all accepted files, as bigint or double where every cell fits.
 
     This decodes the files twice, so a delivery that recurs is better given a declared schema.
     """
@@ -172,12 +172,20 @@ def infer_schema(files: DataFrame, decoders: dict[str, Decoder]) -> StructType:
         raise ValueError(f"the readable files must have between 1 and {MAX_COLUMNS} columns")
     names = [row.name for row in found]
     rows = decode_files(files, decoders, names).select(F.inline("rows"))
-    cells = to_long(rows, [], "name", "cell", names)
-    texts = cells.where((F.col("cell") != "") & parse_number(F.col("cell")).isNull())
-    holds_text = {row.name for row in texts.select("name").distinct().collect()}
-    schema = StructType()
+    cell = F.col("cell")
+    fitting = (
+        to_long(rows, [], "name", "cell", names)
+        .where(cell != "")
+        .groupBy("name")
+        .agg(
+            F.when(F.every(convert(cell, StringType(), LongType()).isNotNull()), "long")
+            .when(F.every(parse_number(cell).isNotNull()), "double")
+            .otherwise("string")
+        )
+    )
+    types, schema = dict(fitting.collect()), StructType()
     for name in names:
-        schema.add(name, "string" if name in holds_text else "double")
+        schema.add(name, types.get(name, "string"))
     return schema
 
 
