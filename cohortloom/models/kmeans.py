@@ -81,7 +81,7 @@ def _nearest_sql(axes: Sequence[str], centres: np.ndarray) -> str:
     return f"array_min(array({', '.join(options)}))"
 
 
-def _refine(
+def refine_centres(
     scores: DataFrame, axes: Sequence[str], centres: np.ndarray, n_rows: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """Lloyd's algorithm in Spark: the centres that assign the rows, and their clusters' means."""
@@ -131,7 +131,7 @@ def cluster_rows(df: DataFrame, ids: Sequence[str], names: Sequence[str], k: int
     starts = (_one_start(points, weights, min(k, len(points)), seed) for seed in range(STARTS))
     _, centres = min(starts, key=lambda start: start[0])
     with cached(scores.select(*axes)) as kept:
-        assigning, means = _refine(kept, axes, centres, scale.n)
+        assigning, means = refine_centres(kept, axes, centres, scale.n)
 
     numbers = np.argsort(np.lexsort(means.T[::-1]))
     own = F.expr(f"{_nearest_sql(axes, assigning)}.place")

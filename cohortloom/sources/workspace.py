@@ -7,7 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortloom.sources.storage import child
+from cohortloom.sources.storage import absolute, child
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -23,7 +23,9 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="cohortloom-")
-    if context.getCheckpointDir() is None:
+    # The session may name another folder than the one its context was started with.
+    in_use = context.getCheckpointDir()
+    if in_use is None or not child(in_use, "").startswith(child(absolute(spark, folder), "")):
         context.setCheckpointDir(folder)
     return folder
 

@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 from pyspark.ml import PipelineModel
 
-from cohortloom.models.kmeans import SUMMARY_POINTS, cluster_rows
+from cohortloom.models.kmeans import SUMMARY_POINTS, cluster_rows, refine_centres
 from cohortloom.models.logistic import fit_logistic
 from cohortloom.models.prediction import fit_predictor
 from cohortloom.models.raking import rake
@@ -185,6 +185,12 @@ def test_clusters_beyond_the_summary_do_not_depend_on_partitioning(table):
     assert_rows(cluster_rows(df.repartition(3), ["n"], ["x", "y"], 4), found.collect())
 
 
+def test_a_cluster_without_rows_is_started_again(table):
+    points = table("z double", (0.0,), (1.0,), (10.0,))
+    _, means = refine_centres(points, ["z"], np.array([[3.0], [500.0]]), n_rows=3)
+    assert means.tolist() == [[0.5], [10.0]]
+
+
 def test_fewer_distinct_points_than_clusters(table):
     df = table("n int, x double, flat double", (1, 9.0, 0.1), (2, 2.0, 0.1), (3, 9.0, 0.1))
     assert_rows(cluster_rows(df, ["n"], ["x", "flat"], 4), [(1, 1, 0.0), (2, 0, 0.0), (3, 1, 0.0)])

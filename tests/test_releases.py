@@ -3,6 +3,7 @@
 import csv
 import math
 import random
+import shutil
 from datetime import date
 from pathlib import Path
 
@@ -140,16 +141,26 @@ def test_whole_release_is_written_in_order(spark, odd_dir, tmp_path):
     assert [row["agency"] or "None" for row in written] == [str(row["agency"]) for row in surveys]
 
 
-def test_a_stopped_build_is_completed_and_a_finished_one_replaced(
-    spark, odd_dir, tmp_path, monkeypatch
-):
-    write_release_csv(spark.range(3), tmp_path, "main-dataset", "0.7.0")
-    older = stamps(tmp_path / "0.7.0")
+def build_and_stop(spark, data_dir, root):
+    """A build that finishes three datasets and fails on the mailed one."""
     recipe = current.RECIPES["survey"]
-    with monkeypatch.context() as patch, pytest.raises(JOB_FAILURE):
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(JOB_FAILURE):
         broken = recipe._replace(build=lambda surveys: failing(recipe.build(surveys)))
         patch.setitem(current.RECIPES, "survey", broken)
-        current.release_build_all(spark, odd_dir, tmp_path)
+        current.release_build_all(spark, data_dir, root)
+
+
+def test_a_restart_on_changed_inputs_builds_everything_anew(spark, odd_dir, small_dir, tmp_path):
+    data_dir = str(shutil.copytree(odd_dir, tmp_path / "input"))
+    build_and_stop(spark, data_dir, tmp_path)
+    shutil.copyfile(f"{small_dir}/mslt_diaries.parquet", f"{data_dir}/mslt_diaries.parquet")
+    assert_rows(current.release_build_all(spark, data_dir, tmp_path), release_by_hand(data_dir))
+
+
+def test_a_stopped_build_is_completed_and_a_finished_one_replaced(spark, odd_dir, tmp_path):
+    write_release_csv(spark.range(3), tmp_path, "main-dataset", "0.7.0")
+    older = stamps(tmp_path / "0.7.0")
+    build_and_stop(spark, odd_dir, tmp_path)
     with pytest.raises(UnfinishedDataset):
         read_release_csv(spark, tmp_path, "survey-dataset", "0.8.0")
     main_folder = tmp_path / "0.8.0" / "main-dataset-0.8.0"
