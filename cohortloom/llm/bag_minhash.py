@@ -18,8 +18,9 @@ import pyarrow as pa
 from cohortloom.llm.batches import bounds_of, hash_each, mix, owners, ranges
 from cohortloom.llm.words import split_words
 
-# Times are whole ticks, so that they add up exactly however the points are drawn.
-_TICKS = 2.0**46
+# Times are whole ticks, so that they add up exactly however the points are drawn. In so many
+# ticks, one level sends a point to each slot on average.
+_TICKS = 2.0**55
 _NEVER = np.iinfo(np.int64).max
 # The odd step of SplitMix64, from one random number of a stream to the next.
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -90,7 +91,7 @@ def _point(random: np.ndarray, slots: int) -> tuple[np.ndarray, np.ndarray]:
     """From 64 random bits, an exponential waiting time at rate 1 and a slot."""
     uniform = ((random >> 24).view(np.int64) + 0.5) * 2.0**-40
     slot = ((random & 0xFFFFFF).view(np.int64) * slots) >> 24
-    return (np.log(uniform) * -_TICKS).astype(np.int64), slot
+    return (np.log(uniform) * (-_TICKS / slots)).astype(np.int64), slot
 
 
 def _split(live: _Ranges, signature: np.ndarray) -> _Ranges:
