@@ -38,7 +38,7 @@ _BUCKETS = 1 << _BUCKET_BITS
 _POOLED_SHARE = 0.01
 # The most that one word can count against a language, and the gain at which EM stops, in nats.
 _WORD_EVIDENCE = 10.0
-_TOLERANCE = 0.01
+_TOLERANCE = 0.002
 # Bytes of text times languages that a task scores at once.
 _WORKING_SIZE = 4 << 20
 _PREDICTION = "lang_pred string, score double, mixture array<struct<lang: string, share: double>>"
