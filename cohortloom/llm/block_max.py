@@ -15,8 +15,9 @@ from cohortloom.llm.batches import bounds_of, owners, ranges, run_bounds
 # equal documents tie in whichever shard they lie.
 SCORE_UNIT = 2.0**-24
 
-# Documents of like length share a block until it holds so many postings.
+# Documents of like length share a block until it holds so many postings, or so many documents.
 _BLOCK_POSTINGS = 500
+_BLOCK_DOCS = 4
 # A list gets block maxima if one document in so many is on it, as far as the table has room.
 _LONG_LIST_ONE_IN = 25
 _TABLE_CELLS = 1 << 24
@@ -45,7 +46,8 @@ class ShardSearcher:
         self.scored = 0
 
         by_length = np.argsort(norms, kind="stable")
-        filled = np.bincount(docs, minlength=len(norms))[by_length].cumsum()
+        loads = np.bincount(docs, minlength=len(norms)).clip(_BLOCK_POSTINGS // _BLOCK_DOCS)
+        filled = loads[by_length].cumsum()
         self.block_of = np.empty(len(norms), np.int64)
         self.block_of[by_length] = owners(run_bounds(filled // _BLOCK_POSTINGS))
 
