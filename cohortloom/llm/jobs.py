@@ -13,7 +13,7 @@ from cohortloom.llm.licences import known_licences, scan_licences
 from cohortloom.llm.near_duplicates import near_duplicate_classes
 from cohortloom.llm.packing import write_packed
 from cohortloom.llm.phrase_index import PhraseIndex
-from cohortloom.llm.pieces import PieceModel, decoded, encode
+from cohortloom.llm.pieces import PieceModel, encode
 from cohortloom.llm.search import SearchIndex
 from cohortloom.llm.sharding import shuffle_into_shards
 from cohortloom.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls
@@ -140,12 +140,11 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def round_trip(docs: DataFrame) -> DataFrame:
     """Each document's piece ``ids``, with their number and digests of them and of their decoding."""
-    model = PieceModel(docs.sparkSession)
-    return encode(docs, model).select(
+    return encode(docs, PieceModel(docs.sparkSession), decode=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(decoded("ids", model), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
         "ids",
     )
 

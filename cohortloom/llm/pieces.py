@@ -13,6 +13,7 @@ shuffled is packed into compressed arrays, a fraction of the size of one row per
 """
 
 import os
+import zlib
 from array import array
 from collections.abc import Iterator
 from functools import partial
@@ -21,10 +22,12 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from sentencepiece import SentencePieceProcessor
 
 from cohortloom.llm.batches import (
@@ -40,7 +43,6 @@ from cohortloom.llm.batches import (
 )
 from cohortloom.llm.frames import text_rows
 from cohortloom.llm.words import split_words
-from cohortloom.sources.workspace import materialize
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 MAX_MODEL_BYTES = 64 << 20
@@ -49,10 +51,10 @@ _MARKER = "\N{LOWER ONE EIGHTH BLOCK}"
 _PROBE = f" Two  words,\tone \t line\n and   a{_MARKER} marker: 12 é 語 "
 # The lane of the row that holds a block's layout.
 _LAYOUT = -1
-_PACKED = "block long, lane int, sizes binary, items binary, lanes binary, doc_ids array<long>"
-_PACKED_ARROW = pa.schema(
+_PACKED = pa.schema(
     {
         "block": pa.int64(),
+        "seal": pa.int64(),
         "lane": pa.int32(),
         "sizes": pa.binary(),
         "items": pa.binary(),
@@ -130,29 +132,26 @@ def _unpack(packed: bytes) -> np.ndarray:
     return np.stack(list(planes), axis=1).view("<i4").ravel()
 
 
-def _split_blocks(batches: Batches, block_bytes: int, lane_count: int) -> Batches:
-    for block, batch in numbered(bounded(batches, block_bytes)):
-        chunks = split_words(batch["text"], _cut_chunks)
-        # Numbered from common to rare, and then in byte order, codes and chunks both pack well.
-        ranked = pa.table(
-            {
-                "uses": np.bincount(chunks.codes),
-                "chunk": chunks.vocabulary,
-                "code": np.arange(len(chunks.vocabulary)),
-            }
-        ).sort_by([("uses", "descending"), ("chunk", "ascending")])
-        vocabulary = ranked["chunk"].combine_chunks()
-        rank = np.argsort(ranked["code"].to_numpy()).astype(np.int32)
-        lanes = (hash_each(vocabulary) % lane_count).astype(np.int32)
-        layout = {
-            "lane": _LAYOUT,
-            "sizes": _pack(np.diff(chunks.bounds)),
-            "items": _pack(rank[chunks.codes]),
-            "lanes": _pack(lanes),
-            "doc_ids": batch["doc_id"].to_pylist(),
-        }
-        rows = [layout, *_requests(vocabulary, lanes)]
-        yield pa.RecordBatch.from_pylist([{"block": block, **row} for row in rows], _PACKED_ARROW)
+def _split_block(block: int, batch: pa.RecordBatch, lane_count: int) -> pa.RecordBatch:
+    chunks = split_words(batch["text"], _cut_chunks)
+    # Numbered from common to rare, and then in byte order, codes and chunks both pack well.
+    order = pc.sort_indices(
+        pa.table({"uses": np.bincount(chunks.codes), "chunk": chunks.vocabulary}),
+        [("uses", "descending"), ("chunk", "ascending")],
+    )
+    vocabulary, rank = chunks.vocabulary.take(order), np.argsort(order.to_numpy()).astype(np.int32)
+    hashes = hash_each(vocabulary)
+    lanes = (hashes % lane_count).astype(np.int32)
+    layout = {
+        "lane": _LAYOUT,
+        "sizes": _pack(np.diff(chunks.bounds)),
+        "items": _pack(rank[chunks.codes]),
+        "lanes": _pack(lanes),
+        "doc_ids": batch["doc_id"].to_pylist(),
+    }
+    origin = {"block": block, "seal": zlib.crc32(hashes)}
+    rows = [origin | row for row in (layout, *_requests(vocabulary, lanes))]
+    return pa.RecordBatch.from_pylist(rows, _PACKED)
 
 
 def _requests(vocabulary: pa.BinaryArray, lanes: np.ndarray) -> Iterator[dict]:
@@ -169,20 +168,29 @@ def _requests(vocabulary: pa.BinaryArray, lanes: np.ndarray) -> Iterator[dict]:
 def _answer_lane(requests: Batches, model: PieceModel) -> Batches:
     processor, table = model.open(), {}
     for batch in requests:
-        rows = batch.to_pylist()
+        rows = batch.filter(pc.not_equal(batch["lane"], _LAYOUT)).to_pylist()
         for row in rows:
-            asked = binary_array(bounds_of(_unpack(row["sizes"])), zstandard.decompress(row["items"]))
-            asked = asked.to_numpy(zero_copy_only=False).tolist()
+            bounds, data = bounds_of(_unpack(row["sizes"])), zstandard.decompress(row["items"])
+            asked = binary_array(bounds, data).to_numpy(zero_copy_only=False).tolist()
             if new := [chunk for chunk in asked if chunk not in table]:
                 table.update(zip(new, (array("i", ids).tobytes() for ids in processor.encode(new))))
             answers = [table[chunk] for chunk in asked]
             row["sizes"] = _pack(np.fromiter(map(len, answers), np.int64) // 4)
             row["items"] = _pack(np.frombuffer(b"".join(answers), np.int32))
-        yield pa.RecordBatch.from_pylist(rows, _PACKED_ARROW)
+        yield pa.RecordBatch.from_pylist(rows, _PACKED)
+
 
+def _decode_rows(processor: SentencePieceProcessor, rows: pa.ListArray) -> pa.StringArray:
+    ids = (row.values.to_numpy().tolist() if row.is_valid else None for row in rows)
+    return pa.array((None if each is None else processor.decode(each) for each in ids), pa.string())
 
-def _assemble_block(rows: pa.Table) -> pa.Table:
-    layout, *answers = rows.sort_by("lane").to_pylist()
+
+def _assemble_block(own: pa.Table, answered: pa.Table, decoder: PieceModel | None) -> pa.Table:
+    if own["lane"][0].as_py() != _LAYOUT:
+        return pa.table({})
+    (layout,), answers = own.to_pylist(), answered.sort_by("lane").to_pylist()
+    if {answer["seal"] for answer in answers} != {layout["seal"]}:
+        raise RuntimeError("the documents changed when they were computed again; store them first")
     sizes = np.concatenate([_unpack(answer["sizes"]) for answer in answers])
     ids = np.concatenate([_unpack(answer["items"]) for answer in answers])
     place = np.argsort(np.argsort(_unpack(layout["lanes"]), kind="stable")).astype(np.int32)
@@ -191,26 +199,39 @@ def _assemble_block(rows: pa.Table) -> pa.Table:
         place[_unpack(layout["items"])],
         bounds_of(_unpack(layout["sizes"])),
     )
-    return pa.table({"doc_id": pa.array(layout["doc_ids"], pa.int64()), "ids": encoded})
+    rows = pa.table({"doc_id": pa.array(layout["doc_ids"], pa.int64()), "ids": encoded})
+    return rows.append_column("decoded", _decode_rows(decoder.open(), encoded)) if decoder else rows
 
 
-def encode(docs: DataFrame, model: PieceModel, block_bytes: int = 16 << 20) -> DataFrame:
+def encode(
+    docs: DataFrame, model: PieceModel, decode: bool = False, block_bytes: int = 16 << 20
+) -> DataFrame:
     """``doc_id`` and ``ids`` for each row: what the library gives, without begin or end ids.
 
-    Null and empty texts get no ids, and repeated rows are repeated. There is a lane for each
+    ``decode`` adds the text that the ids turn back into, as ``decoded``. Null and empty texts get
+    no ids, repeated rows are repeated, and an empty table stays empty. There is a lane for each
     shuffle partition, and a task holds one lane's share of the distinct chunks.
     """
     lanes = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    split = partial(_split_blocks, block_bytes=block_bytes, lane_count=lanes)
-    packed = materialize(text_rows(docs).mapInArrow(split, _PACKED))
+
+    def split(batches: Batches) -> Batches:
+        return (_split_block(*block, lanes) for block in numbered(bounded(batches, block_bytes)))
 
     def answer(requests: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _answer_lane(requests, model)
 
-    is_layout = F.col("lane") == _LAYOUT
-    answers = packed.where(~is_layout).groupBy("lane").applyInArrow(answer, _PACKED)
-    blocks = packed.where(is_layout).union(answers).groupBy("block")
-    return blocks.applyInArrow(_assemble_block, "doc_id long, ids array<int>")
+    def assemble(own: pa.Table, answered: pa.Table) -> pa.Table:
+        return _assemble_block(own, answered, model if decode else None)
+
+    # Sorting makes a retried task cut the same blocks. Layouts and requests share one shuffle,
+    # which takes a layout straight to the place where its answers will come.
+    route = F.when(F.col("lane") == _LAYOUT, F.col("block")).otherwise(-1 - F.col("lane"))
+    packed = from_arrow_schema(_PACKED)
+    blocks = text_rows(docs).sortWithinPartitions("doc_id", "text").mapInArrow(split, packed)
+    routed = blocks.withColumn("route", route).groupBy("route")
+    answers = routed.applyInArrow(answer, packed).groupBy("block")
+    schema = "doc_id long, ids array<int>" + (", decoded string" if decode else "")
+    return routed.cogroup(answers).applyInArrow(assemble, schema)
 
 
 def decoded(ids: Column | str, model: PieceModel) -> Column:
@@ -218,12 +239,6 @@ def decoded(ids: Column | str, model: PieceModel) -> Column:
 
     @F.arrow_udf("string")
     def decode_pieces(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        processor = model.open()
-        for rows in columns:
-            texts = (
-                processor.decode(row.values.to_numpy().tolist()) if row.is_valid else None
-                for row in rows
-            )
-            yield pa.array(texts, pa.string())
+        return map(partial(_decode_rows, model.open()), columns)
 
     return decode_pieces(ids)
