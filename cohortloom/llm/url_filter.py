@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortloom.llm.frames import broadcast_if_small
+from cohortloom.operators.joins import join_on
 from cohortloom.sources.workspace import materialize
 
 ALLOW, BLOCK = "allow", "block"
@@ -114,7 +115,7 @@ def _merges(steps: DataFrame, settings: TemplateSettings) -> DataFrame:
     alike = F.abs(gap) <= settings.z_score * F.sqrt(variance)
     merged = F.when(F.col("wildcard") == _ANY, F.col("size") >= settings.min_variants).otherwise(alike)
     return (
-        branches.join(pools, [*_PARENT, "wildcard"])
+        join_on(branches, pools.dropna(subset="wildcard"), [*_PARENT, "wildcard"], "inner")
         .where(merged & ~F.col("segment").isin(_ANY, _BAD, _GOOD))
         .select(*_PARENT, "segment", "wildcard")
     )
@@ -158,13 +159,10 @@ def learn_templates(urls: DataFrame, settings: TemplateSettings = TemplateSettin
         return (F.col("bad") + settings.smoothing * towards) / (F.col("labelled") + settings.smoothing)
 
     hosts = paths.groupBy("host").agg(*_sums()).select("host", smoothed(settings.prior).alias("rate"))
-    templates = (
-        paths.groupBy("host", "template")
-        .agg(*_sums())
-        .join(hosts, "host")
-        .select("host", "template", smoothed(F.col("rate")).alias("purity"))
-    )
-    return paths.join(templates, ["host", "template"]).select("host", "shape", "template", "purity")
+    key = ["host", "template"]
+    templates = join_on(paths.groupBy(key).agg(*_sums()), hosts, ["host"], "inner")
+    purities = templates.select(*key, smoothed(F.col("rate")).alias("purity"))
+    return join_on(paths.select("shape", *key), purities, key, "inner")
 
 
 def judge_urls(
