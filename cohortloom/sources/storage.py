@@ -3,7 +3,9 @@
 import json
 import re
 import uuid
-from datetime import datetime, timezone
+from collections.abc import Iterator
+from contextlib import contextmanager
+from datetime import datetime, timedelta, timezone
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -12,6 +14,8 @@ from pyspark.sql import SparkSession
 RECEIPT = "_receipt.json"
 # Where output goes that a later run has replaced. Spark skips names that begin with "_".
 REPLACED = "_replaced"
+# The setting that names another folder for it, on the same file system as the output.
+REPLACED_SETTING = "spark.cohortloom.replacedDir"
 
 _PLAIN_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9._=-]*")
 
@@ -66,6 +70,25 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def modified_at(spark: SparkSession, path: str) -> datetime:
+    """When the file at ``path`` was last written, in UTC and without a zone."""
+    file_system, location = _locate(spark, path)
+    milliseconds = file_system.getFileStatus(location).getModificationTime()
+    return datetime(1970, 1, 1) + timedelta(milliseconds=milliseconds)
+
+
+def hidden_files(spark: SparkSession, folder: str) -> list[str]:
+    """The files under ``folder`` that Spark's readers skip, for a ``_`` or ``.`` before a name."""
+    file_system, found, level = _locate(spark, folder)[0], set(), absolute(spark, folder)
+    while len(file_system.globStatus(_locate(spark, child(level, "*"))[1]) or ()):
+        for entry in file_system.globStatus(_locate(spark, child(level, "[_.]*"))[1]):
+            files = file_system.listFiles(entry.getPath(), True)
+            while files.hasNext():
+                found.add(files.next().getPath().toString())
+        level = child(level, "[^_.]*")
+    return sorted(found)
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder to a path that is still free."""
     (file_system, old), (_, new) = _locate(spark, source), _locate(spark, target)
@@ -74,19 +97,38 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+def _place_aside(spark: SparkSession, folder: str, name: str) -> str:
+    aside = spark.conf.get(REPLACED_SETTING, None) or child(folder, REPLACED)
+    return child(aside, f"{name}.{datetime.now(timezone.utc):%Y%m%dT%H%M%S}.{uuid.uuid4().hex[:8]}")
+
+
 def make_way(spark: SparkSession, folder: str, *names: str) -> str:
     """Free the path of ``names`` under ``folder`` for new output, and return it.
 
-    Whatever is there is kept under ``<folder>/_replaced``, so that a rerun, or a mistyped folder,
-    never destroys data.
+    Whatever is there is kept, so that a rerun, or a mistyped folder, never destroys data. It goes
+    to the folder that ``REPLACED_SETTING`` names, by default ``<folder>/_replaced``.
     """
     path = child(folder, *map(plain_name, names))
     if exists(spark, path):
-        kept_as = f"{names[-1]}.{datetime.now(timezone.utc):%Y%m%dT%H%M%S}.{uuid.uuid4().hex[:8]}"
-        move(spark, path, child(folder, REPLACED, kept_as))
+        move(spark, path, _place_aside(spark, folder, names[-1]))
     return path
 
 
+@contextmanager
+def replacing(spark: SparkSession, folder: str, *names: str) -> Iterator[str]:
+    """A free path at which to write what is to lie at ``names`` under ``folder``.
+
+    Earlier output stays readable in its place until the block has ended without an error.
+    """
+    path = child(folder, *map(plain_name, names))
+    if not exists(spark, path):
+        yield path
+        return
+    incoming = _place_aside(spark, folder, f"{names[-1]}.unfinished")
+    yield incoming
+    move(spark, incoming, make_way(spark, folder, *names))
+
+
 def write_note(spark: SparkSession, path: str, note: dict[str, Any]) -> None:
     """Store ``note`` as a small JSON file."""
     file_system, location = _locate(spark, path)
@@ -97,15 +139,19 @@ def write_note(spark: SparkSession, path: str, note: dict[str, Any]) -> None:
         stream.close()
 
 
-def read_note(spark: SparkSession, path: str) -> dict[str, Any] | None:
-    """The note at ``path``; None if there is none or its writer stopped half-way."""
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of one small file."""
     file_system, location = _locate(spark, path)
-    if not file_system.exists(location):
-        return None
     stream = file_system.open(location)
     try:
-        return json.loads(bytes(stream.readAllBytes()))
-    except ValueError:
-        return None
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
+
+
+def read_note(spark: SparkSession, path: str) -> dict[str, Any] | None:
+    """The note at ``path``; None if there is none or its writer stopped half-way."""
+    try:
+        return json.loads(read_bytes(spark, path)) if exists(spark, path) else None
+    except ValueError:
+        return None

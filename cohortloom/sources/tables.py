@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from cohortloom.sources.storage import child, make_way, size_in_bytes
+from cohortloom.sources.storage import child, exists, replacing, size_in_bytes
 
-# The usual size of a Parquet row group, the least that one task can read.
-_ROW_GROUP_BYTES = 128 << 20
+# The stored bytes of costly rows that one task is given.
+_TASK_BYTES = 32 << 20
 
 
 def table_file(name: str) -> str:
@@ -23,6 +23,11 @@ def table_path(data_dir: str, name: str) -> str:
     return child(data_dir, table_file(name))
 
 
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether the study has the input table ``name``."""
+    return exists(spark, table_path(data_dir, name))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the study's input tables."""
     return spark.read.parquet(table_path(data_dir, name))
@@ -31,20 +36,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_spread(spark: SparkSession, data_dir: str, name: str, row_id: str) -> DataFrame:
     """An input table whose rows cost much more to process than to move, such as whole files.
 
-    A table that is too small to give every core a row group of its own is dealt out by ``row_id``.
+    The rows are dealt out by ``row_id``, so that a run of heavy ones never falls to one task.
     """
-    table = read_table(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    if size_in_bytes(spark, table_path(data_dir, name)) >= cores * _ROW_GROUP_BYTES:
-        return table
-    return table.repartition(cores, row_id)
+    tasks = size_in_bytes(spark, table_path(data_dir, name)) // _TASK_BYTES
+    tasks = max(tasks, spark.sparkContext.defaultParallelism)
+    return read_table(spark, data_dir, name).repartition(tasks, row_id)
 
 
 def store_table(df: DataFrame, folder: str, name: str) -> DataFrame:
-    """Write ``df`` as the table ``name`` in ``folder``, and return the rows as stored."""
-    path = make_way(df.sparkSession, folder, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    """Write ``df`` as the table ``name`` in ``folder``, and return the rows as stored.
+
+    An earlier table of that name is replaced only once the new one is complete.
+    """
+    with replacing(df.sparkSession, folder, name) as path:
+        df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(child(folder, name))
 
 
 def constant_table(
