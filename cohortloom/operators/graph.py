@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from cohortloom.operators.joins import broadcast_if_small
 from cohortloom.sources.workspace import materialize
 
 # Strides grow only while a pass finds each new pair in fewer ways than this, on average.
@@ -35,11 +36,14 @@ def shortest_hops(links: DataFrame, graph: Sequence[str], source: str, target: s
         paths = frontier.join(onward, [*graph, "_via"]).where(different)
         paths = paths.select(*pair, (F.col("hops") + depth).alias("hops"))
 
-        # Taking the minimum together with the known pairs also tells which pairs are new.
+        # Taking the minimum together with the known pairs also tells which pairs are new. Only
+        # sources that are still on their way can find any.
+        travelling = broadcast_if_small(frontier.select(*graph, source).distinct())
+        rivals = known.join(travelling, [*graph, source], "semi")
         is_new = F.col("hops") > depth
         progress = Observation()
         found = materialize(
-            paths.union(known)
+            paths.union(rivals)
             .groupBy(*pair)
             .agg(F.min("hops").alias("hops"), F.count_if(is_new).alias("_ways"))
             .observe(

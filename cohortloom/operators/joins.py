@@ -7,6 +7,7 @@ from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from cohortloom.functions.names import column, struct_of
 from cohortloom.operators.columns import project_columns
@@ -19,9 +20,8 @@ PACKED_KEY = ("_key_hash", "_key")
 
 # A key with more rows than this is spread over several tasks.
 ROWS_PER_TASK = 100_000
-# The broadcast list of such keys has at most this many entries. A key that misses the list holds
-# under 1/MAX_HOT_KEYS of the rows, and is joined like any other.
-MAX_HOT_KEYS = 10_000
+# The most that a table may measure to be sent to every executor.
+BROADCAST_BYTES = 16 << 20
 
 _DEALT = "_dealt"
 _MATCHED = "_matched"
@@ -62,11 +62,20 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) ->
     return joined.drop(*aliases.values())
 
 
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """Compute a table, and mark it for broadcast only if it measures small."""
+    df = materialize(df)
+    unsized = (field.name for field in df.schema if not isinstance(field.dataType, NumericType))
+    lengths = (F.zeroifnull(F.octet_length(column(name).cast("string"))) for name in unsized)
+    row_bytes = sum(lengths, F.lit(16 * len(df.columns)))
+    size = df.agg(F.sum(row_bytes)).first()[0] or 0
+    return F.broadcast(df) if size <= BROADCAST_BYTES else df.hint("merge")
+
+
 def hot_keys(df: DataFrame, keys: Sequence[str], rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
-    """The keys with too many rows for one task, at most ``MAX_HOT_KEYS``, and their task counts."""
+    """The keys with too many rows for one task, and their task counts."""
     splits = F.ceil(F.count("*") / rows_per_task).alias(_SPLITS)
-    crowded = df.groupBy(*keys).agg(splits).where(F.col(_SPLITS) > 1)
-    return crowded.orderBy(F.desc(_SPLITS), *keys).limit(MAX_HOT_KEYS)
+    return df.groupBy(*keys).agg(splits).where(F.col(_SPLITS) > 1)
 
 
 def fan_out_join(
@@ -82,12 +91,12 @@ def fan_out_join(
     key are dealt out by a hash of their ``spread_by`` column, and its left rows are repeated for
     each share. Without hot keys this is a plain join.
     """
-    hot = materialize(hot_keys(right, keys, rows_per_task))
+    hot = broadcast_if_small(hot_keys(right, keys, rows_per_task))
     if hot.isEmpty():
         return join_on(left, right, keys, "left")
 
     def with_splits(df: DataFrame) -> DataFrame:
-        return join_on(df, F.broadcast(hot), keys, "left").fillna(1, [_SPLITS])
+        return join_on(df, hot, keys, "left").fillna(1, [_SPLITS])
 
     repeated = with_splits(left).withColumn(
         _SALT, F.explode(F.sequence(F.lit(0), F.col(_SPLITS) - 1))

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortloom.functions.names import column, text_array
+from cohortloom.sources.workspace import materialize
 
 _MOMENTS = ("n", "mean_a", "mean_b", "scatter_a", "scatter_b", "scatter_ab")
 
@@ -115,24 +116,23 @@ def co_occurrences(df: DataFrame, basket: str, items: Sequence[str]) -> DataFram
             holds[rows.to_numpy(), found.drop_null().to_numpy()] = 1
             together += (holds.T @ holds).astype(np.int64)
             n_rows += len(batch)
-        a, b = np.triu_indices(len(items), k=1)
-        columns = [a, b, together[a, b], together[a, a], together[b, b], np.full(len(a), n_rows)]
-        yield pa.record_batch(columns, ["a", "b", "n_both", "n_a", "n_b", "n_rows"])
-
-    counts = ("n_both", "n_a", "n_b", "n_rows")
-    schema = ", ".join(f"{name} bigint" for name in ("a", "b", *counts))
-    return (
-        df.select(basket)
-        .mapInArrow(fold, schema)
-        .groupBy("a", "b")
-        .agg(*(F.sum(name).alias(name) for name in counts))
-        .where("n_both > 0")
-        .select(
-            text_array(items)[F.col("a").cast("int")].alias("item_a"),
-            text_array(items)[F.col("b").cast("int")].alias("item_b"),
-            "n_both",
-            "n_a",
-            "n_b",
-            F.expr("double(n_both) * n_rows / (double(n_a) * n_b)").alias("lift"),
-        )
+        # The diagonal counts each item by itself, and a cell behind it counts the rows.
+        together = np.pad(together, (0, 1))
+        together[-1, -1] = n_rows
+        a, b = np.nonzero(np.triu(together))
+        yield pa.record_batch([a, b, together[a, b]], ["a", "b", "n_both"])
+
+    cells = df.select(basket).mapInArrow(fold, "a bigint, b bigint, n_both bigint")
+    cells = materialize(cells.groupBy("a", "b").agg(F.sum("n_both").alias("n_both")))
+    diagonal = dict(cells.where("a = b").select("a", "n_both").collect())
+    *singles, n_rows = (diagonal.get(place, 0) for place in range(len(items) + 1))
+    totals = F.expr(f"CAST(array({', '.join(map(str, singles))}) AS ARRAY<BIGINT>)")
+    a, b = F.col("a").cast("int"), F.col("b").cast("int")
+    return cells.where(a < b).select(
+        text_array(items)[a].alias("item_a"),
+        text_array(items)[b].alias("item_b"),
+        "n_both",
+        totals[a].alias("n_a"),
+        totals[b].alias("n_b"),
+        (F.col("n_both") * float(n_rows) / (totals[a].cast("double") * totals[b])).alias("lift"),
     )

@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -82,10 +82,11 @@ def value_counts(df: DataFrame, names: Sequence[str]) -> DataFrame:
     return reduce(DataFrame.union, counted)
 
 
-def frequency_table(df: DataFrame, names: Sequence[str]) -> DataFrame:
+def frequency_table(df: DataFrame, names: Sequence[str], recoded: bool = False) -> DataFrame:
     """Per ``variable`` and ``label``: ``n`` and ``pct``, and their running totals in value order.
 
     Nulls are counted in a row of their own and left out of the percentages and running totals.
+    Columns that were ``recoded`` to a fixed list of labels need no distributed running sum.
     """
     texts = [name for name, kind in df.dtypes if kind == "string"]
     counts = (
@@ -98,8 +99,13 @@ def frequency_table(df: DataFrame, names: Sequence[str]) -> DataFrame:
     counts = counts.withColumns({"label": label, "number": as_number})
 
     present = F.col("label").isNotNull()
-    ordered = OrderedGroups.by_value(counts, ["variable"], "number", "label")
-    running = ordered.with_running_sum(F.when(present, F.col("n")), "cum_n", total="total")
+    counted, variable = F.when(present, F.col("n")), Window.partitionBy("variable")
+    if recoded:
+        so_far = F.sum(counted).over(variable.orderBy("number", "label"))
+        running = counts.withColumns({"cum_n": so_far, "total": F.sum(counted).over(variable)})
+    else:
+        ordered = OrderedGroups.by_value(counts, ["variable"], "number", "label")
+        running = ordered.with_running_sum(counted, "cum_n", total="total")
     return running.select(
         "variable",
         "label",

@@ -13,10 +13,25 @@ from pyspark.sql import functions as F
 
 from cohortloom.functions.names import struct_of
 from cohortloom.operators.joins import join_on
+from cohortloom.sources.workspace import materialize
 
 _BLOCK = "_block"
 _ENDS_BLOCK = "_ends_block"
 _CARRIED = "_carried"
+_OFFSET = "_offset"
+_TOTAL = "_total"
+
+
+def _so_far(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def _earlier(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _whole(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
 @dataclass(frozen=True)
@@ -26,12 +41,13 @@ class OrderedGroups:
     rows: DataFrame
     group: Sequence[str]
     order: Sequence[str]
+    ranged: bool = False
 
     @classmethod
     def by_value(cls, df: DataFrame, group: Sequence[str], *order: str) -> "OrderedGroups":
         """Order by any columns; a range shuffle finds blocks of even size, whatever the values."""
         ranged = df.repartitionByRange(*group, *order)
-        return cls(ranged.withColumn(_BLOCK, F.spark_partition_id()), group, order)
+        return cls(ranged.withColumn(_BLOCK, F.spark_partition_id()), group, order, ranged=True)
 
     @classmethod
     def by_ordinal(
@@ -59,34 +75,58 @@ class OrderedGroups:
 
         ``total`` names a further column for the sum over the whole group.
         """
-        # Sum within each block, add up the blocks on their last rows, and hand that back to all.
-        so_far = self._in_block().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        local = self.rows.withColumns(
-            {
-                alias: F.coalesce(F.sum(amount).over(so_far), F.lit(0)),
-                _ENDS_BLOCK: self._ends_block(),
-            }
-        )
-        block_ends = self._among(F.col(_ENDS_BLOCK)).orderBy(_BLOCK)
-        earlier = block_ends.rowsBetween(Window.unboundedPreceding, -1)
-        carried = {_CARRIED: F.coalesce(F.sum(alias).over(earlier), F.lit(0))}
+        in_block, blocks = self._in_block(), self._blocks()
+        local = {alias: F.zeroifnull(F.sum(amount).over(_so_far(in_block)))}
+        carried = {_CARRIED: F.sum(alias).over(_earlier(blocks))}
+        final = {alias: F.col(alias) + F.zeroifnull(_CARRIED)}
         if total:
-            all_ends = block_ends.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-            carried[total] = F.sum(alias).over(all_ends)
-        whole_block = Window.partitionBy(*self.group, _BLOCK)
-        handed_down = {
-            name: F.max(F.when(F.col(_ENDS_BLOCK), F.col(name))).over(whole_block)
-            for name in carried
-        }
+            local[total] = F.zeroifnull(F.sum(amount).over(_whole(in_block)))
+            carried[_TOTAL] = F.sum(alias).over(_whole(blocks))
+            final[total] = F.coalesce(_TOTAL, total)
+        summed = self._across_blocks(self.rows.withColumns(local), carried)
+        return summed.withColumns(final).drop(*carried)
+
+    def with_running_count(self, start: Column, amount: Column, alias: str) -> DataFrame:
+        """Add a group's first ``start`` that is not null, plus the ``amount`` of each later row.
+
+        The count is null before that row.
+        """
+        so_far, earlier = _so_far(self._in_block()), _earlier(self._blocks())
+        # A count is the running sum of all amounts plus an offset, which the first start fixes.
+        local = self.rows.withColumn(_TOTAL, F.zeroifnull(F.sum(amount).over(so_far)))
+        local = local.withColumn(_OFFSET, F.first(start - F.col(_TOTAL), True).over(so_far))
+        before = F.zeroifnull(F.sum(_TOTAL).over(earlier))
+        carried = {_CARRIED: before + F.first(F.col(_OFFSET) - before, True).over(earlier)}
         return (
-            local.withColumns(carried)
-            .withColumns(handed_down)
-            .withColumn(alias, F.col(alias) + F.col(_CARRIED))
-            .drop(_BLOCK, _ENDS_BLOCK, _CARRIED)
+            self._across_blocks(local, carried)
+            .withColumn(alias, F.coalesce(_CARRIED, _OFFSET) + F.col(_TOTAL))
+            .drop(_CARRIED, _OFFSET, _TOTAL)
         )
 
+    def _across_blocks(self, local: DataFrame, carried: dict[str, Column]) -> DataFrame:
+        """Give a block's rows the ``carried`` values of its last row; null if it is a whole group.
+
+        The checkpoint pins the blocks, so that both readers, and any retry, see the same ones.
+        """
+        pinned = materialize(local.withColumn(_ENDS_BLOCK, self._ends_block()))
+        seams = (
+            pinned.where(_ENDS_BLOCK)
+            .withColumns({**carried, "_blocks": F.count("*").over(_whole(self._blocks()))})
+            .where("_blocks > 1")
+            .select(*self._block(), *carried)
+        )
+        # At most two groups reach beyond a range partition, whatever the size of the table.
+        seams = F.broadcast(seams) if self.ranged else seams
+        return join_on(pinned, seams, self._block(), "left").drop(_BLOCK, _ENDS_BLOCK)
+
+    def _block(self) -> list[str]:
+        return [*self.group, _BLOCK]
+
+    def _blocks(self) -> WindowSpec:
+        return Window.partitionBy(*self.group).orderBy(_BLOCK)
+
     def _in_block(self) -> WindowSpec:
-        return Window.partitionBy(*self.group, _BLOCK).orderBy(*self.order)
+        return Window.partitionBy(self._block()).orderBy(*self.order)
 
     def _ends_block(self) -> Column:
         return F.lead(F.lit(1)).over(self._in_block()).isNull()
@@ -104,17 +144,8 @@ def cumulative_count(
     The first report is the ``initial`` value of the lowest visit that has one; the count is null
     before it. A null ``added`` counts as 0. ``df`` has one row per subject and visit.
     """
-    first_reports = (
-        df.where(F.col(initial).isNotNull())
-        .groupBy(subject)
-        .agg(F.min(visit).alias("_first_visit"))
-    )
-    reported = join_on(df, first_reports, [subject], "left")
-    since_first = F.col(visit) >= F.col("_first_visit")
-    step = F.when(F.col(visit) == F.col("_first_visit"), F.col(initial))
-    step = step.when(since_first, F.col(added))
-    summed = OrderedGroups.by_value(reported, [subject], visit).with_running_sum(step, alias)
-    return summed.withColumn(alias, F.when(since_first, F.col(alias))).drop("_first_visit")
+    visits = OrderedGroups.by_value(df, [subject], visit)
+    return visits.with_running_count(F.col(initial), F.col(added), alias)
 
 
 def merge_touching(

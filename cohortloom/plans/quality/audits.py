@@ -14,13 +14,13 @@ from cohortloom.operators import codebook
 from cohortloom.operators.checks import failed_checks
 from cohortloom.operators.columns import blank_to_null
 from cohortloom.operators.coverage import key_coverage
-from cohortloom.operators.dedup import repeated_keys
-from cohortloom.operators.joins import anti_join_natural
+from cohortloom.operators.dedup import content_digest, repeated_keys
+from cohortloom.operators.joins import anti_join_natural, broadcast_if_small
 from cohortloom.operators.profile import value_counts
 from cohortloom.operators.reshape import stack_labelled
 from cohortloom.plans.harmonize.layouts import MAILED_VISIT
 from cohortloom.sources.tables import read_table, store_table
-from cohortloom.sources.workspace import output_folder
+from cohortloom.sources.workspace import materialize, output_folder
 from cohortloom.study import (
     ARRIVAL_COLUMNS,
     DIARY_DAYS,
@@ -123,10 +123,14 @@ def repeated_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def discarded_visit_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visit rows that a release drops although they are no copy of the row it keeps.
 
-    Such a row may be a correction that the clinic sent later, so each deserves a look.
+    Such a row may be a correction that the clinic sent later, so each deserves a look. Rows are
+    compared by their digests, and only those that differ are fetched whole.
     """
     visits = blank_to_null(read_table(spark, data_dir, "clinic_visits"))
-    return anti_join_natural(visits, first_rows(visits).drop(*ARRIVAL_COLUMNS))
+    content = content_digest(visits, content_columns(visits)).alias("content")
+    digests = materialize(visits.select(SOURCE_ORDER, *VISIT_KEY, content))
+    unlike = anti_join_natural(digests, first_rows(digests).select("content")).select(SOURCE_ORDER)
+    return visits.join(broadcast_if_small(unlike), SOURCE_ORDER, "semi").select(visits.columns)
 
 
 def join_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,7 +49,8 @@ def qc_frequency_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A code that the harmonization does not know shows up in the row of the null label.
     """
-    return frequency_table(harmonize_legacy(released_visits(spark, data_dir)), CATEGORICAL_COLUMNS)
+    harmonized = harmonize_legacy(released_visits(spark, data_dir))
+    return frequency_table(harmonized, CATEGORICAL_COLUMNS, recoded=True)
 
 
 def dataset_contents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,21 +8,29 @@ from pyspark.sql import functions as F
 
 from cohortloom.operators.checks import check_references, check_unique
 from cohortloom.operators.dedup import dedup_first
-from cohortloom.operators.joins import fan_out_join
+from cohortloom.operators.graph import shortest_hops
+from cohortloom.operators.joins import fan_out_join, hot_keys
 from cohortloom.operators.ordering import number_rows, stable_sort
 from cohortloom.operators.quantiles import group_statistics
 from cohortloom.operators.sequences import OrderedGroups
 from cohortloom.operators.sleep import sleep_fragmentation, sleep_timing
 from cohortloom.plans.dictionary.catalog import load_dictionary_domains
+from cohortloom.plans.followup.trajectories import cohort_retention, cumulative_pregnancies
 from cohortloom.plans.harmonize.layouts import harmonize_survey
 from cohortloom.plans.measures.scores import smoking_history
+from cohortloom.plans.quality.audits import discarded_visit_rows
 from cohortloom.plans.release.current import RECIPES
 from cohortloom.plans.release.extracts import baseline_visit_extract
+from cohortloom.sources import tables
 from cohortloom.sources.tables import read_table
 from tests.support import assert_rows, final_plan, many_partitions, settings
 
 N_ROWS = 300_000
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
+TINY_SKEW = {
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+}
 
 
 @pytest.fixture
@@ -36,19 +44,48 @@ def skewed(spark):
             yield rows
 
 
-def largest_share(df: DataFrame) -> float:
-    """Run ``df``; of the bytes of its largest shuffle, the most that any one task had to read."""
-    execution = df._jdf.queryExecution()
-    execution.toRdd().count()
-    shuffles, pending = [], [execution.executedPlan().executedPlan()]
+@pytest.fixture
+def steps(spark, monkeypatch):
+    """Runs a DataFrame, and lists it after those that were checkpointed on the way to it."""
+    kind, checkpointed = type(spark.range(0)), []
+    checkpoint = kind.checkpoint
+    monkeypatch.setattr(kind, "checkpoint", lambda df: checkpointed.append(df) or checkpoint(df))
+
+    def run(df: DataFrame) -> list[DataFrame]:
+        df._jdf.queryExecution().toRdd().count()
+        return [*checkpointed, df]
+
+    return run
+
+
+def shuffles(steps: list[DataFrame]) -> list:
+    """The shuffle stages that the finished ``steps`` have run."""
+    found, pending = [], [df._jdf.queryExecution().executedPlan() for df in steps]
     while pending:
         node = pending.pop()
         if node.nodeName() == "ShuffleQueryStage":
-            shuffles.append(list(node.mapStats().get().bytesByPartitionId()))
+            found.append(node)
+        if node.nodeName() == "AdaptiveSparkPlan":
+            pending.append(node.executedPlan())
         if node.nodeName().endswith("QueryStage"):
             pending.append(node.plan())
         pending += [node.children().apply(place) for place in range(node.children().size())]
-    return max(map(max, shuffles)) / max(map(sum, shuffles))
+    return found
+
+
+def shuffled_rows(steps: list[DataFrame]) -> list[int]:
+    return [int(str(stage.getRuntimeStatistics().rowCount().get())) for stage in shuffles(steps)]
+
+
+def plan_text(steps: list[DataFrame]) -> str:
+    plans = (df._jdf.queryExecution().executedPlan().toString() for df in steps)
+    return "".join(plan.split("== Initial Plan ==")[0] for plan in plans)
+
+
+def largest_share(steps: list[DataFrame]) -> float:
+    """Of the bytes of the largest shuffle, the most that any one task had to read."""
+    sizes = [list(stage.mapStats().get().bytesByPartitionId()) for stage in shuffles(steps)]
+    return max(map(max, sizes)) / max(map(sum, sizes))
 
 
 def as_epochs(rows: DataFrame) -> DataFrame:
@@ -66,6 +103,7 @@ SPREADING = {
     "first row": lambda rows: dedup_first(rows, ["k"], "id"),
     "previous row": lambda rows: in_order(rows).with_previous(["id"]),
     "running sum": lambda rows: in_order(rows).with_running_sum(F.col("id"), "total"),
+    "running count": lambda rows: in_order(rows).with_running_count(F.col("k"), F.col("id"), "c"),
     "median": lambda rows: group_statistics(rows, ["k"], "id"),
     "fan-out": lambda rows: fan_out_join(rows.select("k").distinct(), rows, ["k"], "id", 2_500),
     "sleep timing": lambda rows: sleep_timing(as_epochs(rows), ["k"]),
@@ -73,13 +111,63 @@ SPREADING = {
 }
 
 
-def test_a_plain_window_would_pile_up_the_hot_key(skewed):
-    assert largest_share(skewed.selectExpr("lag(id) OVER (PARTITION BY k ORDER BY n)")) > 0.3
+def test_a_plain_window_would_pile_up_the_hot_key(skewed, steps):
+    lagged = skewed.selectExpr("lag(id) OVER (PARTITION BY k ORDER BY n)")
+    assert largest_share(steps(lagged)) > 0.3
 
 
 @pytest.mark.parametrize("name", SPREADING)
-def test_a_hot_key_is_spread_over_the_tasks(skewed, name):
-    assert largest_share(SPREADING[name](skewed)) < 0.16
+def test_a_hot_key_is_spread_over_the_tasks(skewed, steps, name):
+    assert largest_share(steps(SPREADING[name](skewed))) < 0.16
+
+
+def test_pregnancies_are_counted_in_one_scan_and_three_full_shuffles(spark, sample_dir, steps):
+    with settings(spark, NO_BROADCAST), many_partitions(spark):
+        done = steps(cumulative_pregnancies(spark, sample_dir))
+    assert plan_text(done).count("FileScan") == 1
+    n_visits = done[-1].count()
+    assert sum(n_rows > n_visits / 2 for n_rows in shuffled_rows(done)) == 3
+
+
+def test_discarded_rows_are_found_without_shuffling_whole_visits(spark, sample_dir, steps):
+    with settings(spark, NO_BROADCAST):
+        done = steps(discarded_visit_rows(spark, sample_dir))
+    assert max(stage.output().size() for stage in shuffles(done)) <= 4
+
+
+def test_every_hot_key_is_listed(spark):
+    pairs = spark.range(40_000).selectExpr("id DIV 2 AS k")
+    assert hot_keys(pairs, ["k"], rows_per_task=1).count() == 20_000
+
+
+def test_file_tables_of_any_size_have_the_same_plan(spark, small_dir, monkeypatch):
+    plans = []
+    for task_bytes in (1 << 30, 1_000):
+        monkeypatch.setattr(tables, "_TASK_BYTES", task_bytes)
+        plans.append(
+            final_plan(tables.read_spread(spark, small_dir, "dictionary_files", "file_id"))
+        )
+    (few,), (many,) = (re.findall(r"hashpartitioning\(file_id\S* (\d+)", plan) for plan in plans)
+    assert int(few) < int(many)
+
+
+def test_paths_through_a_hub_are_split_over_tasks(spark, skewed, steps):
+    spokes = skewed.where("id < 90000").selectExpr(
+        "id + 1000 AS source", "if(k = 0, 0, -id) AS target"
+    )
+    with settings(spark, TINY_SKEW):
+        done = steps(
+            shortest_hops(spokes.union(spark.sql("VALUES (0, 1), (1, 2)")), [], "source", "target")
+        )
+    assert "skew=true" in plan_text(done)
+    assert_rows(done[-1].groupBy("hops").count(), [(1, 90_002), (2, 30_001), (3, 30_000)])
+
+
+def test_the_hot_subject_is_split_in_the_retention_join(spark, skewed, steps, tmp_path):
+    visits = skewed.selectExpr("id AS src_row", "k AS subj_id", "n AS visit_no", "2000 AS vst_year")
+    visits.write.parquet(str(tmp_path / "clinic_visits.parquet"))
+    with settings(spark, TINY_SKEW):
+        assert "skew=true" in plan_text(steps(cohort_retention(spark, str(tmp_path))))
 
 
 @pytest.mark.parametrize(
@@ -115,11 +203,7 @@ def test_losing_all_shuffle_files_half_way_changes_no_row(spark, skewed, operato
     ids=["inner", "anti"],
 )
 def test_adaptive_execution_can_split_a_join_with_an_aggregate(spark, skewed, check):
-    tiny = {
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-    }
-    with settings(spark, tiny):
+    with settings(spark, TINY_SKEW):
         assert "skew=true" in final_plan(check(skewed))
 
 

@@ -55,6 +55,17 @@ def test_running_sum_crosses_blocks(ordered):
     assert_rows(ordered.with_running_sum(F.col("x"), "so_far", total="total"), expected)
 
 
+def test_running_count_crosses_blocks(ordered):
+    expected = []
+    for group, series in _groups().items():
+        count = None
+        for place, x in series:
+            count = (place if place % 37 == 0 else None) if count is None else count + (x or 0)
+            expected.append((group, place, x, count))
+    start = F.when(F.col("place") % 37 == 0, F.col("place"))
+    assert_rows(ordered.with_running_count(start, F.col("x"), "count"), expected)
+
+
 def test_exact_medians_of_groups_that_span_partitions(spark, table):
     chance = random.Random(2)
     groups = {size: [float(chance.randrange(40)) for _ in range(size)] for size in (1, 2, 75, 150)}
