@@ -1,117 +1,125 @@
 """Reproducible k-means on standardized columns.
 
 Spark ML starts once, from points that depend on how the rows happen to be partitioned. Here many
-starts are tried on a small weighted summary of the data (a lightweight coreset, after Bachem,
-Lucic and Krause, 2018), which is drawn by hash and so is the same for any partitioning. The best
-start is then refined by Lloyd's algorithm over all rows.
+starts run side by side over all rows, so a pass is one aggregate for all of them, and only their
+centres are collected. Starting points are drawn by hash, and are the same for any partitioning.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortloom.functions.names import quoted
+from cohortloom.models.newton import NotConverged
 from cohortloom.models.scaling import Scale, number
 from cohortloom.sources.workspace import cached, materialize
 
-SUMMARY_POINTS = 5_000
 STARTS = 16
-# Refinement ends when no more than this share of the rows would still change cluster.
+# A start has settled when no more than this share of the rows would still change cluster.
 SETTLED_SHARE = 0.003
-_MAX_PASSES = 200
+MAX_PASSES = 500
 
 
-def _summary(rows: DataFrame, scale: Scale) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct points and their weights, by priority sampling that favours far and common ones."""
-    axes = scale.axes()
-    remoteness = " + ".join(f"{axis} * {axis}" for axis in axes)
-    # The raw values are hashed, since the last bits of a score depend on the order of summation.
-    digest = f"xxhash64({', '.join(map(quoted, scale.names))})"
-    luck = f"(shiftrightunsigned({digest}, 11) + 1) / {number(2**53)}"
-    drawn = np.array(
-        rows.groupBy(*scale.names)
-        .agg(F.count("*").alias("_copies"))
-        .selectExpr(*scale.scores(), "_copies", f"{luck} AS luck")
-        .selectExpr("*", f"_copies * ({len(axes)} + {remoteness}) AS importance")
-        .selectExpr(*axes, "_copies", "importance", "importance / luck AS priority")
-        .orderBy(F.desc("priority"), *axes)
-        .take(SUMMARY_POINTS + 1)
-    )
-    threshold = drawn[-1, -1] if len(drawn) > SUMMARY_POINTS else 0.0
-    points, (counts, importance) = drawn[:SUMMARY_POINTS, :-3], drawn[:SUMMARY_POINTS, -3:-1].T
-    return points, counts * np.maximum(1, threshold / importance)
-
-
-def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return np.array([((points - centre) ** 2) @ np.ones(points.shape[1]) for centre in centres])
-
-
-def _one_start(
-    points: np.ndarray, weights: np.ndarray, k: int, seed: int
-) -> tuple[float, np.ndarray]:
-    """The cost and centres that k-means++ and Lloyd's algorithm reach on the summary."""
-    random = np.random.default_rng(seed)
-    chosen, chances = [], weights
-    for _ in range(k):
-        chosen.append(random.choice(len(points), p=chances / chances.sum()))
-        chances = weights * _squared_distances(points, points[chosen]).min(axis=0)
-    centres, cost = points[chosen], np.inf
-    while True:
-        distances = _squared_distances(points, centres)
-        members = (distances.argmin(axis=0) == np.arange(k)[:, None]) * weights
-        cost, earlier_cost = (members * distances).sum(), cost
-        if cost >= earlier_cost * (1 - 1e-5) or not members.any(axis=1).all():
-            return cost, centres
-        centres = members @ points / members.sum(axis=1, keepdims=True)
-
-
-def _distance_sql(axes: Sequence[str], centre: np.ndarray) -> str:
-    gaps = (f"({axis} - {number(value)})" for axis, value in zip(axes, centre))
+class Clustering(NamedTuple):
+    """The centres that assign the rows, their clusters' means, and the summed squared errors."""
+
+    assigning: np.ndarray
+    means: np.ndarray
+    cost: float
+
+
+def _centres_sql(centres: np.ndarray) -> str:
+    """SQL for the coordinates of all centres in one array."""
+    return f"CAST(split('{' '.join(map(repr, centres.ravel().tolist()))}', ' ') AS ARRAY<DOUBLE>)"
+
+
+def _distance_sql(axes: Sequence[str], centres: str, place: int | str) -> str:
+    gaps = (f"({axis} - {centres}[{place} * {len(axes)} + {at}])" for at, axis in enumerate(axes))
     return " + ".join(f"{gap} * {gap}" for gap in gaps)
 
 
-def _nearest_sql(axes: Sequence[str], centres: np.ndarray) -> str:
-    """SQL for ``struct(squared, place)`` of the nearest centre."""
-    options = [
-        f"struct({_distance_sql(axes, centre)} AS squared, {place} AS place)"
-        for place, centre in enumerate(centres)
-    ]
-    return f"array_min(array({', '.join(options)}))"
+def _distances_sql(axes: Sequence[str], centres: str, k: int) -> str:
+    return f"array({', '.join(_distance_sql(axes, centres, place) for place in range(k))})"
+
+
+def _least_sql(distances: str) -> str:
+    return f"int(array_position({distances}, array_min({distances}))) - 1"
+
+
+def _for_each_start(points: DataFrame, **centres: Mapping[int, np.ndarray]) -> DataFrame:
+    """Every point once for each ``start``, with that start's centres under the given names."""
+    settings = (
+        ", ".join(f"{_centres_sql(of[start])} AS {name}" for name, of in centres.items())
+        + f", {start} AS start"
+        for start in centres["now"]
+    )
+    return points.selectExpr("*", f"inline(array({', '.join(map('struct({})'.format, settings))}))")
+
+
+def draw_starts(points: DataFrame, axes: Sequence[str], k: int) -> dict[int, np.ndarray]:
+    """k-means++ for every start: a point's chance is its squared distance to the centres so far.
+
+    Such a draw is the point whose chance is greatest against an exponential time of its own.
+    """
+    centres = {start: np.empty((0, len(axes))) for start in range(STARTS)}
+    for drawn in range(k):
+        chance, rows = "1", points.selectExpr("*", f"explode(sequence(0, {STARTS - 1})) AS start")
+        if drawn:
+            chance = f"array_min({_distances_sql(axes, 'now', drawn)})"
+            rows = _for_each_start(points, now=centres)
+        luck = f"(shiftrightunsigned(xxhash64(seed, start, {drawn}), 12) + 0.5D) / {number(2**52)}"
+        pick = F.max_by(F.array(*axes), F.expr(f"copies * {chance} / -ln({luck})"))
+        for start, point in rows.groupBy("start").agg(pick).collect():
+            centres[start] = np.vstack([centres[start], point])
+    return centres
 
 
 def refine_centres(
-    scores: DataFrame, axes: Sequence[str], centres: np.ndarray, n_rows: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Lloyd's algorithm in Spark: the centres that assign the rows, and their clusters' means."""
-    assigning, settled = centres, False
-    for _ in range(_MAX_PASSES):
+    points: DataFrame, axes: Sequence[str], starts: Mapping[int, np.ndarray]
+) -> dict[int, Clustering]:
+    """Lloyd's algorithm from all ``starts`` at once. A point stands for its ``copies``."""
+    k, now, before = len(starts[0]), dict(starts), dict(starts)
+    settled, at_means = {}, set()
+    for _ in range(MAX_PASSES):
         clusters = (
-            scores.selectExpr(
-                *axes,
-                f"{_nearest_sql(axes, centres)} AS now",
-                f"{_nearest_sql(axes, assigning)} AS before",
-            )
-            .groupBy("now.place")
+            _for_each_start(points, now=now, before=before)
+            .selectExpr("*", f"{_distances_sql(axes, 'now', k)} AS to_now")
+            .selectExpr("*", f"{_distances_sql(axes, 'before', k)} AS to_old")
+            .selectExpr("*", f"{_least_sql('to_now')} AS place", f"{_least_sql('to_old')} AS was")
+            .groupBy("start", "place")
             .agg(
-                F.array(*map(F.avg, axes)).alias("mean"),
-                F.expr("count_if(now.place <> before.place) AS moved"),
+                F.expr(f"array({', '.join(f'sum(copies * {axis})' for axis in axes)}) AS sums"),
+                F.expr("sum(copies) AS n"),
+                F.expr("sum(if(place = was, 0, copies)) AS moved"),
+                F.expr("sum(copies * to_now[was]) AS cost"),
             )
             .collect()
         )
-        if settled and sum(cluster.moved for cluster in clusters) <= SETTLED_SHARE * n_rows:
-            break
-        assigning, centres = centres, centres.copy()
-        for cluster in clusters:
-            centres[cluster.place] = cluster.mean
-        emptied = sorted(set(range(len(centres))) - {cluster.place for cluster in clusters})
-        settled = not emptied
-        if emptied:
-            # A cluster that has lost all its rows starts again at the worst-served point.
-            remoteness = F.expr(f"{_nearest_sql(axes, centres)}.squared")
-            centres[emptied[0]] = scores.orderBy(remoteness.desc(), *axes).select(*axes).first()
-    return assigning, centres
+        for start, centres in list(now.items()):
+            own = [cluster for cluster in clusters if cluster.start == start]
+            n, moved, cost = np.sum([(each.n, each.moved, each.cost) for each in own], axis=0)
+            if start in at_means and moved <= SETTLED_SHARE * n:
+                settled[start] = Clustering(before[start], now.pop(start), cost)
+                continue
+            before[start], now[start] = centres, centres.copy()
+            for cluster in own:
+                now[start][cluster.place] = np.divide(cluster.sums, cluster.n)
+            at_means.add(start)
+            if emptied := set(range(k)) - {cluster.place for cluster in own}:
+                now[start][min(emptied)] = _worst_served(points, axes, now[start])
+                at_means.remove(start)
+        if not now:
+            return settled
+    raise NotConverged(f"k-means has not settled after {MAX_PASSES} passes")
+
+
+def _worst_served(points: DataFrame, axes: Sequence[str], centres: np.ndarray) -> Sequence[float]:
+    """The point farthest from all centres, where a cluster that has lost its rows starts again."""
+    remoteness = F.expr(f"array_min({_distances_sql(axes, _centres_sql(centres), len(centres))})")
+    return points.orderBy(remoteness.desc(), *axes).select(*axes).first()
 
 
 def cluster_rows(df: DataFrame, ids: Sequence[str], names: Sequence[str], k: int) -> DataFrame:
@@ -125,16 +133,25 @@ def cluster_rows(df: DataFrame, ids: Sequence[str], names: Sequence[str], k: int
     scale = Scale.of(rows, names)
     if scale.n == 0:
         return rows.selectExpr(*ids, "0 AS cluster_id", "0D AS distance")
-    scores, axes = rows.selectExpr(*ids, *scale.scores()), scale.axes()
-
-    points, weights = _summary(rows, scale)
-    starts = (_one_start(points, weights, min(k, len(points)), seed) for seed in range(STARTS))
-    _, centres = min(starts, key=lambda start: start[0])
-    with cached(scores.select(*axes)) as kept:
-        assigning, means = refine_centres(kept, axes, centres, scale.n)
-
-    numbers = np.argsort(np.lexsort(means.T[::-1]))
-    own = F.expr(f"{_nearest_sql(axes, assigning)}.place")
-    squared = F.expr(f"array({', '.join(_distance_sql(axes, mean) for mean in means)})")
-    cluster_id = F.lit(numbers.tolist())[own].alias("cluster_id")
-    return scores.select(*ids, cluster_id, F.sqrt(squared[own]).alias("distance"))
+
+    # The raw values are hashed, since the last bits of a score depend on the order of summation.
+    axes, seed = scale.axes(), f"xxhash64({', '.join(map(quoted, names))}) AS seed"
+    distinct = rows.groupBy(*names).agg(F.count("*").alias("_copies"))
+    points = materialize(distinct.selectExpr(*scale.scores(), "_copies AS copies", seed))
+    with cached(points):
+        k = min(k, points.count())
+        reached = refine_centres(points, axes, draw_starts(points, axes, k))
+    best = reached[min(sorted(reached), key=lambda start: float(f"{reached[start].cost:.9g}"))]
+
+    numbers = np.argsort(np.lexsort(best.means.T[::-1]))
+    squared = F.expr(_distance_sql(axes, _centres_sql(best.means), "_place"))
+    return (
+        rows.selectExpr(*ids, *scale.scores())
+        .withColumn("_distances", F.expr(_distances_sql(axes, _centres_sql(best.assigning), k)))
+        .withColumn("_place", F.expr(_least_sql("_distances")))
+        .select(
+            *ids,
+            F.lit(numbers.tolist())[F.col("_place")].alias("cluster_id"),
+            F.sqrt(squared).alias("distance"),
+        )
+    )

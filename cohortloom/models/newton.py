@@ -11,6 +11,10 @@ _SETTLED_STEP = 1e-7
 _SINGULAR = 1e-12
 
 
+class NotConverged(ArithmeticError):
+    """A solver ran out of steps. That says nothing about whether a solution exists."""
+
+
 class Surface(NamedTuple):
     """An objective at one point; ``information`` is its negated second derivative."""
 
@@ -36,7 +40,8 @@ def maximize(evaluate: Callable[[np.ndarray], Surface], start: np.ndarray) -> Ma
     """The maximum of a concave objective, or None if it has no unique finite one.
 
     Near a maximum the steps shrink quadratically. If the objective only approaches its bound at
-    infinity they do not, and the information fades until it is singular.
+    infinity they do not, and the information fades until it is singular. If neither has happened
+    after a hundred evaluations, ``NotConverged`` is raised.
     """
     point, here, damping = start, evaluate(start), 1.0
     faded = _SINGULAR * np.trace(here.information)
@@ -52,4 +57,4 @@ def maximize(evaluate: Callable[[np.ndarray], Surface], start: np.ndarray) -> Ma
             point, here, damping = point + damping * step, there, 1.0
         else:
             damping /= 2
-    return None
+    raise NotConverged(f"Newton's method has not settled after {_MAX_EVALUATIONS} evaluations")

@@ -14,10 +14,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortloom.functions.names import quoted
-from cohortloom.models.newton import is_singular
+from cohortloom.models.newton import NotConverged, is_singular
 
 # The ratios of subject variance to residual variance between which a maximum is looked for.
 _RATIOS = (0.0, *np.logspace(-9, 9, 145))
+# The share of a sum of squares that rounding errors can make up.
+_ROUNDING = 1e-14
 
 
 class RandomInterceptFit(NamedTuple):
@@ -52,6 +54,12 @@ class _Sums(NamedTuple):
         n_rows = self.sizes @ self.groups
         return n_rows * np.log(squares) + self.groups @ np.log1p(self.sizes * ratio)
 
+    def exact_within_groups(self) -> bool:
+        """Whether the terms explain all that varies within groups, apart from rounding."""
+        terms, response = self.within[1:-1, 1:-1], self.within[1:-1, -1]
+        explained = response @ np.linalg.lstsq(terms, response, rcond=None)[0]
+        return self.within[-1, -1] - explained <= _ROUNDING * self.products(0.0)[-1, -1]
+
     def deviance_rises(self, ratio: float) -> bool:
         weights, squares = self.residual(ratio)
         shrink = 1 / (1 + self.sizes * ratio)
@@ -85,7 +93,9 @@ def _best_ratio(sums: _Sums) -> float | None:
     """The variance ratio of the least deviance; None if the deviance falls without end."""
     rising = [sums.deviance_rises(ratio) for ratio in _RATIOS]
     if not rising[-1]:
-        return None
+        if sums.exact_within_groups():
+            return None
+        raise NotConverged(f"the variances differ by a factor of over {_RATIOS[-1]:g}")
     minima = [0.0] if rising[0] else []
     for (low, high), turn in zip(pairwise(_RATIOS), pairwise(rising)):
         if turn == (False, True):

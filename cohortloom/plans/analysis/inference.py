@@ -1,15 +1,22 @@
-"""Models that describe the cohort: odds of hypertension, course of apnea, and types of sleep."""
+"""Models that describe the cohort: risks that go with apnea, its course, and types of sleep."""
+
+from functools import partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortloom.concurrency import run_together
+from cohortloom.models.cox import fit_cox
 from cohortloom.models.kmeans import cluster_rows
 from cohortloom.models.logistic import fit_logistic
 from cohortloom.models.random_intercept import fit_random_intercept
 from cohortloom.operators.dedup import dedup_first
+from cohortloom.plans.followup.outcomes import follow_up
 from cohortloom.sources.tables import constant_table
+from cohortloom.sources.workspace import materialize
 from cohortloom.study import (
+    DIAGNOSES,
     MILD_AHI,
     MODERATE_AHI,
     SUBJECT,
@@ -31,6 +38,14 @@ def _adjustments() -> dict[str, Column]:
     }
 
 
+def _apnea_bands() -> dict[str, Column]:
+    ahi = F.col("ahi")
+    return {
+        "ahi_5_to_15": ((ahi >= MILD_AHI) & (ahi < MODERATE_AHI)).cast("double"),
+        "ahi_15_up": (ahi >= MODERATE_AHI).cast("double"),
+    }
+
+
 def _complete_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     visits = identified_visits(spark, data_dir).dropna(subset=["ahi", "age", "bmi"])
     return visits.where(F.col("sex").isin("M", "F"))
@@ -42,12 +57,7 @@ def apnea_hypertension_odds(spark: SparkSession, data_dir: str) -> DataFrame:
     Each subject counts once, with their first complete visit. Estimates are null if the data
     determine none.
     """
-    ahi, answer = F.col("ahi"), F.col("hypertension_ynd")
-    terms = {
-        "ahi_5_to_15": ((ahi >= MILD_AHI) & (ahi < MODERATE_AHI)).cast("double"),
-        "ahi_15_up": (ahi >= MODERATE_AHI).cast("double"),
-        **_adjustments(),
-    }
+    answer, terms = F.col("hypertension_ynd"), _apnea_bands() | _adjustments()
     answered = _complete_visits(spark, data_dir).where(answer.isin("Y", "N"))
     subjects = dedup_first(answered, [SUBJECT], VISIT).withColumns({**terms, "case": answer == "Y"})
     fit = fit_logistic(subjects, "case", list(terms))
@@ -63,6 +73,38 @@ def apnea_hypertension_odds(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def incident_hazard_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much apnea at entry raises the hazard of each later condition, by Cox regression.
+
+    Unlike odds at one visit, this puts the apnea before the condition, and counts those who leave
+    the study for as long as they were followed. It adjusts for age, body mass and sex at entry.
+    Estimates are null if the data determine none.
+    """
+    terms, at_entry = _adjustments() | _apnea_bands(), ["ahi", "age", "bmi", "sex"]
+    followed = follow_up(identified_visits(spark, data_dir), DIAGNOSES, at_entry)
+    subjects = materialize(
+        followed.where("follow_up_days > 0 AND sex IN ('M', 'F')").withColumns(
+            {**terms, "event": F.col("outcome") == "incident"}
+        )
+    )
+    cohorts = (subjects.where(F.col("diagnosis") == diagnosis) for diagnosis in DIAGNOSES)
+    fits = (partial(fit_cox, cohort, "follow_up_days", "event", list(terms)) for cohort in cohorts)
+
+    rows = []
+    for diagnosis, fit in zip(DIAGNOSES, run_together(spark, *fits)):
+        estimates = [(None, None, None)] * len(terms)
+        if fit.coefficients is not None:
+            estimates = zip(fit.coefficients, fit.std_errors, np.exp(fit.coefficients))
+        for term, values in zip(terms, estimates):
+            rows.append((diagnosis, term, *values, fit.n_subjects, fit.n_events))
+    return constant_table(
+        spark,
+        rows,
+        "diagnosis string, term string, coefficient double, std_error double, "
+        "hazard_ratio double, n_subjects bigint, n_events bigint",
+    )
+
+
 def apnea_progression_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """A mixed model of ln(1 + AHI), which tells differences between subjects from those within.
 

@@ -5,7 +5,9 @@ import pandas as pd
 import pytest
 from pyspark.ml import PipelineModel
 
-from cohortloom.models.kmeans import SUMMARY_POINTS, cluster_rows, refine_centres
+from cohortloom.models import kmeans, newton
+from cohortloom.models.cox import fit_cox
+from cohortloom.models.kmeans import cluster_rows, refine_centres
 from cohortloom.models.logistic import fit_logistic
 from cohortloom.models.prediction import fit_predictor
 from cohortloom.models.raking import rake
@@ -176,8 +178,8 @@ def test_sleep_types_are_as_tight_as_the_best_of_many_runs(spark, request, cohor
     assert_good_clusters(nights.merge(found, on=KEY), inference.PHENOTYPE_MEASURES)
 
 
-def test_clusters_beyond_the_summary_do_not_depend_on_partitioning(table):
-    points = np.random.default_rng(0).gamma(2, size=(3 * SUMMARY_POINTS, 2))
+def test_clusters_of_many_points_do_not_depend_on_partitioning(table):
+    points = np.random.default_rng(0).gamma(2, size=(15_000, 2))
     points[0] = 900
     df = table("n int, x double, y double", *((n, *point) for n, point in enumerate(points)))
     found = cluster_rows(df, ["n"], ["x", "y"], 4)
@@ -186,9 +188,74 @@ def test_clusters_beyond_the_summary_do_not_depend_on_partitioning(table):
 
 
 def test_a_cluster_without_rows_is_started_again(table):
-    points = table("z double", (0.0,), (1.0,), (10.0,))
-    _, means = refine_centres(points, ["z"], np.array([[3.0], [500.0]]), n_rows=3)
-    assert means.tolist() == [[0.5], [10.0]]
+    points = table("z double, copies int", (0.0, 1), (1.0, 1), (10.0, 1))
+    reached = refine_centres(points, ["z"], {0: np.array([[3.0], [500.0]])})[0]
+    assert (reached.means.tolist(), reached.cost) == ([[0.5], [10.0]], 0.5)
+
+
+def test_a_solver_that_runs_out_of_steps_says_so(table, monkeypatch):
+    rows = table("n int, y boolean, x double", *((n, n % 3 == 0, n**0.5) for n in range(20)))
+    monkeypatch.setattr(kmeans, "MAX_PASSES", 1)
+    with pytest.raises(newton.NotConverged, match="k-means"):
+        cluster_rows(rows, ["n"], ["x"], 2)
+    monkeypatch.setattr(newton, "_MAX_EVALUATIONS", 1)
+    with pytest.raises(newton.NotConverged, match="Newton"):
+        fit_logistic(rows, "y", ["x"])
+    barely_noisy = [
+        (s, x, 1_000.0 * s * s + 0.01 * (s * x % 3)) for s in range(5) for x in range(3)
+    ]
+    with pytest.raises(newton.NotConverged, match="variances"):
+        fit_random_intercept(table("s int, x int, y double", *barely_noisy), "y", ["x"], "s")
+
+
+def test_hazard_ratios_solve_the_partial_likelihood_equations(spark, sample_dir):
+    fits = inference.incident_hazard_ratios(spark, sample_dir).toPandas()
+    assert len(fits) == 20
+    for diagnosis, fit in fits.groupby("diagnosis"):
+        visits = kept(sample_dir).dropna(subset="study_date").set_index("subj_id")
+        visits = visits.assign(said=visits[f"{diagnosis}_ynd"]).query("said in ['Y', 'N']")
+        onset = visits[visits.said == "Y"].groupby("subj_id").study_date.first()
+        end = onset.combine_first(visits.groupby("subj_id").study_date.last())
+        entry = visits[~visits.index.duplicated()].dropna(subset=["ahi", "age", "bmi"])
+        entry = entry.assign(
+            days=(pd.to_datetime(end) - pd.to_datetime(entry.study_date)).dt.days,
+            event=entry.index.isin(onset.index),
+            age=entry.age.mask(entry.age > 89, 90),
+            male=entry.sex == "M",
+            ahi_5_to_15=entry.ahi.between(5, 15, inclusive="left"),
+            ahi_15_up=entry.ahi >= 15,
+        ).query("days > 0 and sex in ['M', 'F']")
+        assert set(zip(fit.n_subjects, fit.n_events)) == {(len(entry), entry.event.sum())}
+        design, days = entry[fit.term].to_numpy(float), entry.days.to_numpy()
+        if fit.coefficient.isna().all():
+            assert (np.ptp(design[entry.event], axis=0) == 0).any()
+            continue
+        score, information = np.zeros(5), np.zeros((5, 5))
+        for case in np.flatnonzero(entry.event):
+            at_risk = design[days >= days[case]]
+            hazards = np.exp(at_risk @ fit.coefficient.to_numpy())
+            score += design[case] - np.average(at_risk, axis=0, weights=hazards)
+            information += np.cov(at_risk.T, aweights=hazards, ddof=0)
+        assert np.abs(np.linalg.solve(information, score)).max() < 1e-9
+        np.testing.assert_allclose(fit.std_error**2, np.diag(np.linalg.inv(information)), rtol=1e-6)
+        np.testing.assert_allclose(fit.hazard_ratio, np.exp(fit.coefficient))
+
+
+@pytest.mark.parametrize(
+    ("rows", "hazard_ratio"),
+    [
+        ([(5, True, 1), (5, False, 1), (5, True, 0), *[(7, False, 0)] * 5], 3),
+        ([(1, True, 1), (2, True, 0), (3, False, 0)], None),
+        ([(1, True, 900), (2, True, 2), (3, True, 1), (4, False, 0)], None),
+        ([(1, True, 1), (2, False, 1)], None),
+        ([(1, False, 1), (2, False, 0)], None),
+    ],
+    ids=["tied events", "separable", "in perfect order", "constant", "no events"],
+)
+def test_hazard_ratios_worked_by_hand(table, rows, hazard_ratio):
+    fit = fit_cox(table("d int, e boolean, x int", *rows).coalesce(1), "d", "e", ["x"])
+    found = None if fit.coefficients is None else np.exp(fit.coefficients[0])
+    assert found == pytest.approx(hazard_ratio)
 
 
 def test_fewer_distinct_points_than_clusters(table):
