@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cohortloom.functions.recode import recode_values
 from cohortloom.operators.codebook import Declarations, declarations, decode_choices
@@ -9,7 +10,7 @@ from cohortloom.plans.harmonize.layouts import CLINIC_SEX
 from cohortloom.sources.tables import read_table
 from cohortloom.sources.workspace import output_folder
 from cohortloom.streaming.runtime import catch_up, stream_table
-from cohortloom.study import SOURCE_ORDER, VISIT_KEY, released_age
+from cohortloom.study import CLINIC_SCHEMA, SOURCE_ORDER, VISIT_KEY, released_age
 
 VISIT_SCHEMA = """
     src_row BIGINT, subj_id BIGINT, visit_no BIGINT, received_at TIMESTAMP_NTZ,
@@ -85,19 +86,18 @@ def stream_file_ledger(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def stream_conformance_monitor(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, schema: str = CLINIC_SCHEMA
 ) -> DataFrame:
     """Watch arriving visits for codes outside their declared lists, by month of arrival.
 
     A rise in unknown codes shows that a site has changed its forms, long before the next release
-    would.
+    would. Of the columns that ``schema`` declares, those with a code list are read and watched.
     """
     work_dir = output_folder(spark, output, "conformance-monitor")
-    layout = read_table(spark, data_dir, "clinic_visits")
-    declared = declarations(read_table(spark, data_dir, "codebook"), layout.columns)
+    layout = StructType.fromDDL(schema)
+    declared = declarations(read_table(spark, data_dir, "codebook"), layout.names)
     watched = {name: entry for name, entry in declared.items() if entry.coded and entry.labels}
-    # The codebook decides which columns are watched, so it also decides the stream's schema.
-    schema = layout.select(*dict.fromkeys(["received_at", *sorted(watched)])).schema.toDDL()
-    visits = stream_table(spark, data_dir, "clinic_visits", schema, work_dir)
+    needed = StructType([field for field in layout if field.name in ("received_at", *watched)])
+    visits = stream_table(spark, data_dir, "clinic_visits", needed.toDDL(), work_dir)
     tallies = unknown_codes_by_month(visits, watched)
     return catch_up(tallies, ["arrival_month", "variable"], work_dir)

@@ -13,9 +13,8 @@ from cohortloom.functions.scoring import (
 )
 from cohortloom.operators.sequences import merge_touching
 from cohortloom.operators.sleep import EPOCH
-from cohortloom.operators.spans import START, span_start
 from cohortloom.sources.workspace import output_folder
-from cohortloom.streaming.runtime import bundle_locally, catch_up, stream_table
+from cohortloom.streaming.runtime import catch_up, stream_table
 from cohortloom.study import VISIT_KEY
 
 _EPOCH_KEY = "subj_id BIGINT, visit_no BIGINT, epoch_no BIGINT"
@@ -106,32 +105,15 @@ def episodes(spells: DataFrame) -> DataFrame:
 def events_with_stage(events: DataFrame, epochs: DataFrame) -> DataFrame:
     """Each event with the stage, position and saturation of the epoch in which it starts.
 
-    Every epoch has to be remembered for events that are still to come. They are bundled by span
-    first, which leaves the join a fraction of the entries to store. An event comes again, with
-    the same values, if its epoch is resent in another bundle.
+    Every epoch has to be remembered for events that are still to come. Epochs are deduplicated by
+    the key that they are joined on, so the larger stream is shuffled once for both steps.
     """
-    span = [*VISIT_KEY, START]
-    scored = ("stage", "body_position", "spo2")
-    bundles = bundle_locally(
-        epochs.select(*VISIT_KEY, span_start(F.col(EPOCH)).alias(START), EPOCH, *scored), span
-    )
-    at = epoch_at(F.col("start_sec"))
-    timed = events.where("start_sec IS NOT NULL").select(
-        "event_id", *VISIT_KEY, span_start(at).alias(START), at.alias("at"), "kind", "desat_pct"
-    )
-    unseen = bundle_locally(timed, timed.columns).dropDuplicates(["event_id"])
-    place = F.array_position(EPOCH, F.col("at")).cast("int") - 1
+    epoch = [*VISIT_KEY, EPOCH]
+    timed = events.where("start_sec IS NOT NULL").dropDuplicates(["event_id"])
     return (
-        unseen.join(bundles, span)
-        .where(place >= 0)
-        .select(
-            "event_id",
-            *VISIT_KEY,
-            F.col("at").alias(EPOCH),
-            "kind",
-            "desat_pct",
-            *(F.get(name, place).alias(name) for name in scored),
-        )
+        epochs.dropDuplicates(epoch)
+        .join(timed.withColumn(EPOCH, epoch_at(F.col("start_sec"))), epoch)
+        .select("event_id", *epoch, "kind", "desat_pct", "stage", "body_position", "spo2")
     )
 
 

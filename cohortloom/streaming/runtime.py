@@ -5,17 +5,17 @@ import threading
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cohortloom.sources.keyed_table import KeyedTable
 from cohortloom.sources.storage import (
     RECEIPT,
+    absolute,
     child,
     is_folder,
     make_way,
+    modified_at,
     read_note,
     size_in_bytes,
     write_note,
@@ -40,6 +40,26 @@ _STATE_DEFAULTS = {
 _STARTING = threading.Lock()
 
 
+class SourceReplaced(RuntimeError):
+    """A table is not the one that a stream's saved progress belongs to."""
+
+
+def _require_same_source(spark: SparkSession, source: str, work_dir: str, name: str) -> None:
+    """Note which folder, or which version of a file, a stream reads; refuse any other later."""
+    identity = {"path": absolute(spark, source)}
+    if not is_folder(spark, source):
+        identity |= {"bytes": size_in_bytes(spark, source), "at": str(modified_at(spark, source))}
+    note = child(work_dir, "sources", f"{name}.json")
+    if (noted := read_note(spark, note)) is None:
+        write_note(spark, note, identity)
+    elif noted != identity:
+        raise SourceReplaced(
+            f"{source} has been replaced since the stream in {work_dir} began, so its new rows "
+            "cannot be told from the old; start again with a new output folder, or let rows "
+            "arrive as further files in a folder"
+        )
+
+
 def _cut_into_pieces(rows: DataFrame, work_dir: str, name: str) -> str:
     """Store ``rows`` as several files, unless an earlier run has, and return their folder."""
     spark, folder = rows.sparkSession, child(work_dir, "pieces", name)
@@ -58,9 +78,10 @@ def stream_table(
 
     A table that is a folder is read where it lies, and files added later arrive as new rows. A
     stream cannot take a single file in steps, so such a table is first cut into pieces under
-    ``work_dir``, once.
+    ``work_dir``, once. If that file changes afterwards, ``SourceReplaced`` is raised.
     """
     source = table_path(data_dir, name)
+    _require_same_source(spark, source, work_dir, name)
     if not is_folder(spark, source):
         source = _cut_into_pieces(spark.read.schema(schema).parquet(source), work_dir, name)
     per_batch = min(MAX_BATCH_SHARE * size_in_bytes(spark, source), MAX_BATCH_BYTES)
@@ -69,28 +90,6 @@ def stream_table(
     return reader.option("maxFileAge", "36500d").parquet(source)
 
 
-def bundle_locally(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Combine the rows with equal ``keys`` that a task reads together, without any shuffle.
-
-    Copies are dropped, and every other column becomes an array; the arrays of a row line up.
-    Spark combines rows before the shuffle of a streaming aggregate, but not before that of a
-    streaming join or deduplication. A bundle has at most the rows of one Arrow batch.
-    """
-    keys = list(keys)
-    others = [name for name in rows.columns if name not in keys]
-
-    def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            distinct = pa.table(batch).group_by(keys + others, use_threads=False).aggregate([])
-            groups = distinct.group_by(keys, use_threads=False)
-            lists = groups.aggregate([(name, "list") for name in others])
-            in_order = lists.select([*keys, *(f"{name}_list" for name in others)])
-            yield from in_order.rename_columns(keys + others).to_batches()
-
-    schema = rows.select(*keys, *(F.array(name).alias(name) for name in others)).schema
-    return rows.mapInArrow(bundle, schema)
-
-
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Fill in the state settings that the session leaves open, while a query copies them."""
@@ -114,7 +113,7 @@ def start_upserts(
 ) -> StreamingQuery:
     """Start upserting each batch of ``changes`` into ``table``, from the saved progress on.
 
-    A batch holds the whole new row of each key, never an increment. So a batch that is repeated
+    A batch holds each of its keys once, with the whole new row. So a batch that is repeated
     after a stop stores the same rows again, and nothing is lost or doubled.
     """
     spark = changes.sparkSession
@@ -122,8 +121,7 @@ def start_upserts(
         table.upsert(constant_table(spark, [], changes.schema))
 
     def store(batch: DataFrame, _batch_id: int) -> None:
-        # Only an aggregate, which runs in update mode, is sure to emit each key once per batch.
-        table.upsert(batch if mode == "update" else batch.distinct())
+        table.upsert(batch)
 
     writer = changes.writeStream.outputMode(mode).foreachBatch(store)
     writer = writer.option("checkpointLocation", checkpoint)

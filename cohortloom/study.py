@@ -3,6 +3,7 @@
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortloom.functions.recode import top_code
 from cohortloom.operators.columns import matching_columns
@@ -20,6 +21,28 @@ ARRIVAL_COLUMNS = (SOURCE_ORDER, "received_at", "delivered_at")
 # The columns that tell which data dictionary a file belongs to.
 DICTIONARY = ("study", "dict_version")
 
+# The columns of the table clinic_visits.
+CLINIC_SCHEMA = """
+    src_row BIGINT, subj_id BIGINT, visit_no BIGINT, received_at TIMESTAMP_NTZ, study_date DATE,
+    vst_year INT, age DOUBLE, sex STRING, race INT, heightcm DOUBLE, weightkg DOUBLE, bmi DOUBLE,
+    hip_girth1 DOUBLE, hip_girth2 DOUBLE, neck_girth1 DOUBLE, neck_girth2 DOUBLE,
+    waist_girth1 DOUBLE, waist_girth2 DOUBLE, sbp_mean DOUBLE, dbp_mean DOUBLE,
+    smoke STRING, smoke_curr STRING, packs_week DOUBLE, smoke_years DOUBLE, nondrinker STRING,
+    beer_week DOUBLE, hard_week DOUBLE, wine_week DOUBLE, cups_coffee DOUBLE, cans_cola DOUBLE,
+    depression_score DOUBLE, eval_health INT, snore_freq INT, type_shift INT, sleepiness STRING,
+    periods STRING, last_period_date DATE, reproductive_surg STRING,
+    preg_initial INT, preg_added INT,
+    hypertension_ynd STRING, hypertension_year INT, hypertension_years_ago INT,
+    diabetes_ynd STRING, diabetes_year INT, diabetes_years_ago INT,
+    coronary_ynd STRING, coronary_year INT, coronary_years_ago INT,
+    stroke_ynd STRING, stroke_year INT, stroke_years_ago INT,
+    apnea STRING, apnea_year STRING, apnea_treatment_year STRING, reproductive_surg_year STRING,
+    apnea_treatment1 STRING, ahi DOUBLE, ahi3 DOUBLE, tst DOUBLE, se DOUBLE,
+    sleep_latency DOUBLE, rem_latency DOUBLE, waso DOUBLE,
+    pcttststagen1 DOUBLE, pcttststagen2 DOUBLE, pcttststage34 DOUBLE, pcttstrem DOUBLE,
+    mean_desat_dur DOUBLE, ptstl90 DOUBLE, avgo2sattst DOUBLE, minsao2tst DOUBLE
+"""
+
 # Ages over the first figure could identify someone, and are released as the second.
 OLDEST_EXACT_AGE = 89
 TOP_CODED_AGE = 90
@@ -98,6 +121,12 @@ def identified_rows(extract: DataFrame, keys: Sequence[str] = VISIT_KEY) -> Data
     return first_rows(extract.where(" AND ".join(f"{key} IS NOT NULL" for key in keys)), keys)
 
 
+def latest_rows(deliveries: DataFrame) -> DataFrame:
+    """The row of each complete visit key that came with the latest delivery, and first in it."""
+    keyed = deliveries.dropna(subset=list(VISIT_KEY))
+    return dedup_first(keyed, VISIT_KEY, F.desc("delivered_at"), SOURCE_ORDER)
+
+
 def released_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clinic visits that go into a release."""
     return first_rows(read_table(spark, data_dir, "clinic_visits"))
@@ -114,10 +143,10 @@ def dictionary_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.select("file_id", *DICTIONARY, "file_path", "body")
 
 
-def delivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The files that were handed over, as bytes."""
+def delivered_files(spark: SparkSession, data_dir: str, *more: str) -> DataFrame:
+    """The files that were handed over, as bytes, and ``more`` of their columns."""
     files = read_spread(spark, data_dir, "delivered_files", "file_id")
-    return files.select("file_id", "file_path", "body")
+    return files.select("file_id", "file_path", *more, "body")
 
 
 def wave_questions(crosswalk: Mapping[str, Sequence[str]]) -> dict[str, dict[str, str]]:

@@ -1,5 +1,6 @@
 """Streams give the batch result whatever the order of rows, the batches and the restarts."""
 
+import re
 import shutil
 from pathlib import Path
 
@@ -9,8 +10,14 @@ from pyspark.errors import StreamingQueryException
 
 from cohortloom.jobs import all_jobs, sql_definitions
 from cohortloom.sources.keyed_table import KeyedTable
-from cohortloom.streaming.intake import FILE_SCHEMA, file_ledger, stream_file_ledger
-from cohortloom.streaming.runtime import bundle_locally, start_upserts
+from cohortloom.streaming.intake import (
+    FILE_SCHEMA,
+    file_ledger,
+    stream_file_ledger,
+    stream_visit_intake,
+)
+from cohortloom.streaming.nights import EVENT_SCHEMA, STAGE_SCHEMA, events_with_stage
+from cohortloom.streaming.runtime import SourceReplaced, start_upserts
 from tests.support import assert_matches_sql, assert_rows, settings
 
 # The tables that each job reads as streams.
@@ -90,8 +97,35 @@ def test_a_running_stream_keeps_its_table_current(spark, odd_dir, tmp_path):
     assert_matches_sql(ledger.read(), odd_dir, sql_definitions()["stream_file_ledger"])
 
 
-def test_bundles_drop_copies_and_keep_nulls_in_line(table):
-    rows = [(1, 5, None), (1, 5, None), (1, 6, "R"), (None, 7, "W")]
-    bundles = bundle_locally(table("k int, n int, stage string", *rows).coalesce(1), ["k"])
-    assert bundles.count() == 2
-    assert_rows(bundles.selectExpr("k", "inline(arrays_zip(n, stage))"), set(rows))
+def test_a_single_file_that_has_grown_is_refused(spark, tables, tmp_path):
+    visits = [{"src_row": n, "subj_id": n, "visit_no": 1} for n in range(5)]
+    assert stream_visit_intake(
+        spark, tables(clinic_visits=visits[:2]), tmp_path / "work"
+    ).count() == 2
+    with pytest.raises(SourceReplaced, match="new output folder"):
+        stream_visit_intake(spark, tables(clinic_visits=visits), tmp_path / "work")
+    assert stream_visit_intake(spark, tables(clinic_visits=visits), tmp_path / "anew").count() == 5
+
+
+@pytest.mark.parametrize("name", SOURCES)
+def test_a_stream_starts_on_an_empty_folder(spark, odd_dir, tmp_path, name):
+    for table in SOURCES[name]:
+        (tmp_path / f"{table}.parquet").mkdir()
+    shutil.copy(Path(odd_dir, "codebook.parquet"), tmp_path)
+    assert all_jobs()[name](spark, str(tmp_path)).collect() == []
+
+
+def test_events_meet_their_exact_epoch_without_python(spark, odd_dir, tmp_path):
+    deliver(odd_dir, tmp_path, SOURCES["stream_events_with_stage"], 0)
+    events, epochs = (
+        spark.readStream.schema(schema).parquet(str(tmp_path / f"{name}.parquet"))
+        for name, schema in (("breathing_events", EVENT_SCHEMA), ("sleep_epochs", STAGE_SCHEMA))
+    )
+    joined, stored = events_with_stage(events, epochs), KeyedTable(
+        spark, tmp_path / "out", ["event_id"]
+    )
+    query = start_upserts(joined, stored, str(tmp_path / "progress"), "append", availableNow=True)
+    query.awaitTermination()
+    plan = query._jsq.explainInternal(False)
+    assert "Arrow" not in plan and "Python" not in plan
+    assert len(re.findall(r"Exchange hashpartitioning\(subj_id\S* visit_no\S* epoch_no", plan)) == 2
