@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, IntegerType, LongType, StringType, StructType
 
 from cohortloom.sources.csv_records import parse_records
-from cohortloom.sources.deliveries import decode_files, extension, ingest
+from cohortloom.sources.deliveries import decode_files, ingest
+from cohortloom.sources.folders import extension
 from cohortloom.sources.sas import decode_transport
 from cohortloom.sources.tables import read_table, store_table
 from cohortloom.sources.workbooks import decode_workbook
@@ -39,8 +40,8 @@ EARLIER_RELEASE = _keyed_schema(
     apnea_treatment1=StringType(),
 )
 
-_TRANSPORT = {"xpt": decode_transport}
-_WORKBOOK = {"xlsx": decode_workbook}
+TRANSPORT = {"xpt": decode_transport}
+WORKBOOK = {"xlsx": decode_workbook}
 
 
 def ingest_sas_extracts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -51,7 +52,7 @@ def ingest_sas_extracts(spark: SparkSession, data_dir: str, output: str | None =
     """
     folder = output_folder(spark, output, "blood-panels")
     files = delivered_files(spark, data_dir)
-    return ingest(files, _TRANSPORT, BLOOD_PANEL, folder).drop("file_path")
+    return ingest(files, TRANSPORT, BLOOD_PANEL, folder).drop("file_path")
 
 
 def ingest_workbooks(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -62,7 +63,7 @@ def ingest_workbooks(spark: SparkSession, data_dir: str, output: str | None = No
     """
     folder = output_folder(spark, output, "cognitive-tests")
     files = delivered_files(spark, data_dir)
-    return ingest(files, _WORKBOOK, COGNITIVE_TESTS, folder).drop("file_path")
+    return ingest(files, WORKBOOK, COGNITIVE_TESTS, folder).drop("file_path")
 
 
 def read_earlier_release(
@@ -86,7 +87,7 @@ def delivery_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     Loading by name hides a column that a lab has renamed or dropped; this shows it. ``declared``
     tells whether the codebook knows the column.
     """
-    decoded = decode_files(delivered_files(spark, data_dir), _TRANSPORT | _WORKBOOK)
+    decoded = decode_files(delivered_files(spark, data_dir), TRANSPORT | WORKBOOK)
     headers = materialize(
         decoded.where("names IS NOT NULL")
         .groupBy(extension(F.col("file_path")).alias("file_kind"), "names")

@@ -3,15 +3,17 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 from cohortloom.operators.columns import alias_columns, coerce_types, with_constants
 from cohortloom.operators.ordering import number_rows, stable_sort
-from cohortloom.sources.deliveries import infer_schema, ingest, read_files
+from cohortloom.sources.deliveries import infer_schema, ingest
 from cohortloom.sources.dictionaries import codebook_of, parse_files, read_dictionary_files
+from cohortloom.sources.folders import read_files
 from cohortloom.sources.sas import SAS_DECODERS
 from cohortloom.sources.storage import child, plain_name
-from cohortloom.sources.tables import store_table, table_file
+from cohortloom.sources.tables import has_table, read_table, store_table, table_file
 from cohortloom.sources.workbooks import WORKBOOK_DECODERS
 from cohortloom.study import DICTIONARY, SOURCE_ORDER, VISIT_KEY
 
@@ -23,14 +25,21 @@ def stage_extract(
     table: str,
     schema: str | None = None,
     rename: Mapping[str, str] | None = None,
+    arrival: str | None = None,
 ) -> DataFrame:
     """Store the SAS files and workbooks of a folder as one of the input tables.
 
     Rows get their ``src_row`` by file name and place in the file. ``schema`` is DDL in the files'
     own names, and is inferred if omitted; ``rename`` then maps those names, in lower case, to the
     study's. Rejected files are listed under ``<data_dir>/staging/<table>/rejected``.
+
+    Columns that ``schema`` declares as dates or timestamps are converted from the files' serial
+    numbers. ``arrival`` names a column for the time at which each row's file was written: snapshots
+    need ``received_at`` in the visits, and upserts ``delivered_at`` in the covariates.
     """
-    files, decoders = read_files(spark, source), SAS_DECODERS | WORKBOOK_DECODERS
+    decoders = SAS_DECODERS | WORKBOOK_DECODERS
+    stamp = [F.col("delivered_at").alias(arrival)] if arrival else []
+    files = read_files(spark, source, decoders).select("file_path", *stamp, "body")
     columns = StructType.fromDDL(schema) if schema else infer_schema(files, decoders)
     rows = ingest(files, decoders, columns, child(data_dir, "staging", plain_name(table)))
     rows = number_rows(stable_sort(rows, ["file_path", "row_no"]), SOURCE_ORDER)
@@ -43,11 +52,18 @@ def stage_extract(
 def stage_dictionary(
     spark: SparkSession, source: str, data_dir: str, study: str, version: str
 ) -> DataFrame:
-    """Store a dictionary folder as the tables ``dictionary_files`` and ``codebook``.
+    """Add a dictionary folder to the table ``dictionary_files``, and make it the ``codebook``.
 
+    Other studies and versions stay in the table; this one is replaced if it was staged before.
     Returns the codebook, against which the study's extracts are then checked and labelled.
     """
     files = stable_sort(read_dictionary_files(spark, source), ["file_path"])
     files = with_constants(number_rows(files, "file_id"), dict(zip(DICTIONARY, (study, version))))
-    files = store_table(files, data_dir, table_file("dictionary_files"))
+    staged = files
+    if has_table(spark, data_dir, "dictionary_files"):
+        earlier = read_table(spark, data_dir, "dictionary_files")
+        last_id = earlier.agg(F.max("file_id")).first()[0] or 0
+        others = earlier.where((F.col("study") != study) | (F.col("dict_version") != version))
+        staged = others.unionByName(files.withColumn("file_id", F.col("file_id") + last_id))
+    store_table(staged, data_dir, table_file("dictionary_files"))
     return store_table(codebook_of(parse_files(files)), data_dir, table_file("codebook"))

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cohortloom.sources.deliveries import typed_cell, with_extension
+from cohortloom.sources.deliveries import typed_cell
+from cohortloom.sources.folders import with_extension
 
 _RECORD = r'(?:"[^"]*+"?+|[^"\r\n]++)++'
 _FIELD_AND_COMMA = r'\G((?:"[^"]*+"|[^",]++)*+),'

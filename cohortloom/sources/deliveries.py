@@ -1,39 +1,58 @@
 """Loading a delivery of many small spreadsheet-like files as one table.
 
 ``files`` is a DataFrame with ``file_path`` and the file's bytes in ``body``. Spark spreads the
-files over its tasks, and a decoder turns one file into columns of text. Types and missing values
-are left to Spark again, so that their rules are the same for every format.
+files over its tasks, and a decoder turns one file into columns of text or numbers. Types and
+missing values are left to Spark again, so that their rules are the same for every format.
 """
 
 import struct
 import zipfile
 import zlib
 from collections.abc import Callable, Iterator, Sequence
+from datetime import date
 from functools import partial
 from itertools import accumulate
 from typing import NamedTuple
 from xml.etree.ElementTree import ParseError
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import (
+    DateType,
+    DoubleType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+    TimestampType,
+)
 
 from cohortloom.concurrency import run_together
-from cohortloom.functions.names import column, quoted
-from cohortloom.functions.numbers import convert, parse_number
+from cohortloom.functions.names import quoted
+from cohortloom.functions.numbers import convert
 from cohortloom.functions.recode import null_if_empty
 from cohortloom.operators.reshape import to_long
+from cohortloom.sources.folders import extension, with_extension
 from cohortloom.sources.tables import store_table
 from cohortloom.sources.workspace import cached
 
 
+class Calendar(NamedTuple):
+    """How a file stores time: dates in days from ``day_zero``, moments in units of some seconds."""
+
+    day_zero: date
+    moment_seconds: int
+
+
 class Sheet(NamedTuple):
-    """A decoded file: the number of each row, and each named column as an Arrow array of text."""
+    """A decoded file: the number of each row, and each named column as text or as doubles."""
 
     row_numbers: pa.Array
     names: list[str]
     columns: list[pa.Array]
+    calendar: Calendar | None = None
 
 
 Decoder = Callable[[bytes], Sheet]
@@ -54,23 +73,18 @@ _DAMAGE = (
 # As many columns as a worksheet can have.
 MAX_COLUMNS = 16_384
 _ROWS_PER_PIECE = 10_000
-_DECODED = ("names", "problem", "rows")
-
-
-def read_files(spark: SparkSession, path: str) -> DataFrame:
-    """Every file under ``path``, as ``file_path`` and ``body``."""
-    found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(str(path))
-    return found.select(F.col("path").alias("file_path"), F.col("content").alias("body"))
-
+_DAY_SECONDS = 86_400
+# A number that lies further than this from a file's day zero is no date.
+_MAX_DAYS = 500_000
+_DECODED = ("names", "problem", "calendar", "rows")
+_CALENDAR = pa.struct({"day_zero": pa.date32(), "moment_seconds": pa.int32()})
 
-def extension(file_path: Column) -> Column:
-    """What follows the last dot of a path, in lower case; empty without a dot."""
-    return F.lower(F.regexp_extract(file_path, r"\.([^.]*)\z", 1))
 
-
-def with_extension(files: DataFrame, *extensions: str) -> DataFrame:
-    """The files whose path ends in one of the lower-case ``extensions``, in any case."""
-    return files.where(extension(F.col("file_path")).isin(*extensions))
+def _cells(values: pa.Array) -> pa.StructArray:
+    """A column as pairs of a ``number`` and a ``text``, of which it fills one."""
+    kinds = (pa.float64(), pa.string())
+    halves = [values if values.type == kind else pa.nulls(len(values), kind) for kind in kinds]
+    return pa.StructArray.from_arrays(halves, ["number", "text"])
 
 
 def _pieces(body: bytes, decoder: Decoder, wanted: Sequence[str]) -> Iterator[tuple]:
@@ -88,21 +102,22 @@ def _pieces(body: bytes, decoder: Decoder, wanted: Sequence[str]) -> Iterator[tu
         problem = "two column names are equal ignoring case"
 
     absent = pa.nulls(len(sheet.row_numbers), pa.string())
-    cells = (by_name.get(name.lower(), absent) for name in wanted)
+    cells = (_cells(by_name.get(name.lower(), absent)) for name in wanted)
     rows = pa.StructArray.from_arrays([sheet.row_numbers, *cells], ["row_no", *wanted])
     rows = rows[:0] if problem else rows
-    yield names, problem, rows[:_ROWS_PER_PIECE]
+    yield names, problem, sheet.calendar, rows[:_ROWS_PER_PIECE]
     for start in range(_ROWS_PER_PIECE, len(rows), _ROWS_PER_PIECE):
-        yield None, None, rows[start : start + _ROWS_PER_PIECE]
+        yield None, None, sheet.calendar, rows[start : start + _ROWS_PER_PIECE]
 
 
 def _as_batch(files: pa.RecordBatch, pieces: list[tuple]) -> pa.RecordBatch:
-    places, names, problems, rows = zip(*pieces)
+    places, names, problems, calendars, rows = zip(*pieces)
     offsets = list(accumulate(map(len, rows), initial=0))
     return (
         files.take(list(places))
         .append_column("names", pa.array(names, pa.list_(pa.string())))
         .append_column("problem", pa.array(problems, pa.string()))
+        .append_column("calendar", pa.array(calendars, _CALENDAR))
         .append_column("rows", pa.ListArray.from_arrays(offsets, pa.concat_arrays(rows)))
     )
 
@@ -114,7 +129,7 @@ def decode_files(
 
     In place of its ``body``, a file gets its column ``names`` if it could be decoded, a
     ``problem`` if it is rejected, and otherwise its ``rows``: structs of ``row_no`` and the
-    ``wanted`` columns as text. A long file goes on in further entries that have only ``rows``.
+    ``wanted`` columns' cells. A long file goes on in further entries without names or a problem.
     """
     passed_on = files.drop("body").schema
     passed_names = passed_on.names
@@ -132,8 +147,12 @@ def decode_files(
             if pending:
                 yield _as_batch(batch.select(passed_names), pending)
 
-    row = ", ".join(["row_no: bigint", *(f"{quoted(name)}: string" for name in wanted)])
-    schema = f"{passed_on.toDDL()}, names array<string>, problem string, rows array<struct<{row}>>"
+    cells = "".join(f", {quoted(name)}: struct<number: double, text: string>" for name in wanted)
+    schema = (
+        f"{passed_on.toDDL()}, names array<string>, problem string, "
+        "calendar struct<day_zero: date, moment_seconds: int>, "
+        f"rows array<struct<row_no: bigint{cells}>>"
+    )
     known = with_extension(files, *decoders)
     return known.withColumn("_extension", extension(F.col("file_path"))).mapInArrow(decode, schema)
 
@@ -143,16 +162,30 @@ def typed_cell(text: Column, field: StructField) -> Column:
     return convert(null_if_empty(text), StringType(), field.dataType).alias(field.name)
 
 
+def _typed_value(cell: Column, calendar: Column, field: StructField) -> Column:
+    """A decoded cell as the column ``field``. Numbers become dates by their file's calendar."""
+    kind, from_text = field.dataType, typed_cell(cell["text"], field)
+    if not isinstance(kind, (DateType, TimestampNTZType, TimestampType)):
+        return F.coalesce(convert(cell["number"], DoubleType(), kind), from_text).alias(field.name)
+    serial = _typed_value(cell, calendar, StructField("serial", DoubleType()))
+    seconds = serial * (_DAY_SECONDS if isinstance(kind, DateType) else calendar["moment_seconds"])
+    milliseconds = F.when(F.abs(seconds) < _MAX_DAYS * _DAY_SECONDS, F.rint(1_000 * seconds))
+    start = calendar["day_zero"].cast("timestamp_ntz")
+    moment = F.timestamp_add("millisecond", milliseconds.cast("long"), start)
+    return F.when(serial.isNull(), from_text).otherwise(moment.cast(kind)).alias(field.name)
+
+
 def loaded_rows(decoded: DataFrame, schema: StructType) -> DataFrame:
     """The rows of :func:`decode_files`: their file's columns, ``row_no`` and ``schema``."""
     origin = [name for name in decoded.columns if name not in _DECODED]
-    cells = (typed_cell(column(field.name), field) for field in schema)
-    return decoded.select(*origin, F.inline("rows")).select(*origin, "row_no", *cells)
+    row, calendar = F.col("row"), F.col("calendar")
+    cells = (_typed_value(row[field.name], calendar, field) for field in schema)
+    return decoded.withColumn("row", F.explode("rows")).select(*origin, "row.row_no", *cells)
 
 
 def rejected_files(decoded: DataFrame) -> DataFrame:
     """The files that :func:`decode_files` rejected, each with its ``problem``."""
-    return decoded.where("problem IS NOT NULL").drop("names", "rows")
+    return decoded.where("problem IS NOT NULL").drop("names", "calendar", "rows")
 
 
 def infer_schema(files: DataFrame, decoders: dict[str, Decoder]) -> StructType:
@@ -172,16 +205,15 @@ def infer_schema(files: DataFrame, decoders: dict[str, Decoder]) -> StructType:
         raise ValueError(f"the readable files must have between 1 and {MAX_COLUMNS} columns")
     names = [row.name for row in found]
     rows = decode_files(files, decoders, names).select(F.inline("rows"))
-    cell = F.col("cell")
+    whole, numeric = (
+        F.every(_typed_value(F.col("cell"), F.lit(None), StructField("cell", kind)).isNotNull())
+        for kind in (LongType(), DoubleType())
+    )
     fitting = (
         to_long(rows, [], "name", "cell", names)
-        .where(cell != "")
+        .where("cell.number IS NOT NULL OR cell.text <> ''")
         .groupBy("name")
-        .agg(
-            F.when(F.every(convert(cell, StringType(), LongType()).isNotNull()), "long")
-            .when(F.every(parse_number(cell).isNotNull()), "double")
-            .otherwise("string")
-        )
+        .agg(F.when(whole, "long").when(numeric, "double").otherwise("string"))
     )
     types, schema = dict(fitting.collect()), StructType()
     for name in names:

@@ -25,6 +25,7 @@ from cohortloom.functions.documents import (
 from cohortloom.functions.recode import first_match
 from cohortloom.operators.dedup import dedup_first
 from cohortloom.operators.joins import join_on
+from cohortloom.sources.folders import read_files
 from cohortloom.sources.releases import write_release_csv
 from cohortloom.sources.storage import absolute
 
@@ -54,15 +55,11 @@ _LINK = ":([A-Za-z][A-Za-z0-9_]*+):"
 
 
 def read_dictionary_files(spark: SparkSession, path: str) -> DataFrame:
-    """The JSON files of the dictionary in the folder ``path``, as ``file_path`` and ``body``.
-
-    Like every file source, this skips files and folders whose name begins with ``_`` or ``.``.
-    """
+    """The JSON files of the dictionary in the folder ``path``, as ``file_path`` and ``body``."""
     root = absolute(spark, path)
-    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True)
-    files = reader.load(root, pathGlobFilter="*.json").select(
-        F.substr("path", F.lit(len(root) + 2)).alias("file_path"),
-        F.col("content").cast("string").alias("body"),
+    files = read_files(spark, root, ["json"]).select(
+        F.substr("file_path", F.lit(len(root) + 2)).alias("file_path"),
+        F.col("body").cast("string").alias("body"),
     )
     return files.where(file_kind().isin(VARIABLES, DOMAINS, FORMS))
 

@@ -3,6 +3,7 @@
 import io
 import math
 import struct
+from datetime import date
 
 import numpy as np
 import pandas as pd
@@ -11,7 +12,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from cohortloom.sources.deliveries import Decoder, Sheet, decode_files, loaded_rows, read_files
+from cohortloom.sources.deliveries import Calendar, Decoder, Sheet, decode_files, loaded_rows
+from cohortloom.sources.folders import read_files
+
+# SAS counts dates in days and moments in seconds, both from the start of 1960.
+_CALENDAR = Calendar(date(1960, 1, 1), moment_seconds=1)
 
 # The transport layout is that of SAS technical paper TS-140. A file is a series of 80-byte cards:
 # eight of headers, then the column descriptions, one more header, and the observations.
@@ -32,22 +37,25 @@ def _header_card(body: bytes, number: int, title: bytes) -> bytes:
 
 
 def _numbers(cells: np.ndarray) -> pa.Array:
-    """IBM hexadecimal floating-point numbers of up to eight bytes, as text that loses no digit."""
+    """IBM hexadecimal floating-point numbers of up to eight bytes, as doubles."""
     padded = np.zeros((len(cells), 8), np.uint8)
     padded[:, 1 : cells.shape[1]] = cells[:, 1:]
     lead, fraction = cells[:, 0].astype(int), padded.view(">u8").ravel()
     size = np.ldexp(fraction.astype(float), 4 * (lead % 128 - 64) - 56)
     missing = (fraction == 0) & _MARKS_MISSING[lead]
-    return pa.array(np.where(lead < 128, size, -size), mask=missing).cast(pa.string())
+    return pa.array(np.where(lead < 128, size, -size), mask=missing)
 
 
 def _texts(cells: np.ndarray) -> pa.Array:
     buffers = [None, pa.py_buffer(cells.tobytes())]
-    raw = pa.Array.from_buffers(pa.binary(cells.shape[1]), len(cells), buffers)
+    return _decoded_texts(pa.Array.from_buffers(pa.binary(cells.shape[1]), len(cells), buffers))
+
+
+def _decoded_texts(raw: pa.Array) -> pa.Array:
     try:
         return pc.ascii_rtrim(raw.cast(pa.string()), " ")
     except pa.ArrowInvalid:
-        return pa.array(map(_text, raw.to_pylist()), pa.string())
+        return pa.array([cell and _text(cell) for cell in raw.to_pylist()], pa.string())
 
 
 def _text(raw: bytes) -> str:
@@ -86,20 +94,21 @@ def decode_transport(body: bytes) -> Sheet:
         for kind, width, _, offset in columns
     ]
     names = [_text(name) for _, _, name, _ in columns]
-    return Sheet(pa.array(np.arange(n_rows) + 1), names, cells)
+    return Sheet(pa.array(np.arange(n_rows) + 1), names, cells, _CALENDAR)
 
 
-def decode_dataset(body: bytes) -> Sheet:
-    """A native SAS dataset, as pandas reads it."""
-    frame = pd.read_sas(io.BytesIO(body), format="sas7bdat")
+def _native_column(values: pd.Series) -> pa.Array:
+    cells = pa.array(values, from_pandas=True)
+    if pa.types.is_binary(cells.type):
+        return _decoded_texts(cells)
+    return cells if cells.type == pa.float64() else cells.cast(pa.string())
 
-    def cell(value: object) -> str | None:
-        if isinstance(value, bytes):
-            return _text(value)
-        return None if pd.isna(value) else str(value)
 
-    cells = [pa.array(map(cell, values), pa.string()) for _, values in frame.items()]
-    return Sheet(pa.array(np.arange(len(frame)) + 1), list(map(cell, frame.columns)), cells)
+def decode_dataset(body: bytes) -> Sheet:
+    """A native SAS dataset, as pandas reads it; columns with a date format come as ISO text."""
+    frame = pd.read_sas(io.BytesIO(body), format="sas7bdat")
+    cells = [_native_column(values) for _, values in frame.items()]
+    return Sheet(pa.array(np.arange(len(frame)) + 1), list(frame.columns), cells, _CALENDAR)
 
 
 SAS_DECODERS: dict[str, Decoder] = {"xpt": decode_transport, "sas7bdat": decode_dataset}
@@ -111,4 +120,5 @@ def read_sas_files(spark: SparkSession, path: str, schema: StructType) -> DataFr
     Columns are matched by name in any case. Files that cannot be loaded give no rows;
     :func:`cohortloom.sources.deliveries.ingest` lists them as well.
     """
-    return loaded_rows(decode_files(read_files(spark, path), SAS_DECODERS, schema.names), schema)
+    files = read_files(spark, path, SAS_DECODERS).drop("delivered_at")
+    return loaded_rows(decode_files(files, SAS_DECODERS, schema.names), schema)

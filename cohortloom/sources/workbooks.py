@@ -5,6 +5,7 @@ import posixpath
 import re
 import zipfile
 from collections.abc import Iterator
+from datetime import date
 from functools import reduce
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
@@ -13,7 +14,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from cohortloom.sources.deliveries import Decoder, Sheet, decode_files, loaded_rows, read_files
+from cohortloom.sources.deliveries import Calendar, Decoder, Sheet, decode_files, loaded_rows
+from cohortloom.sources.folders import read_files
+
+# The two date systems, both in days. The usual one is right from March 1900 on.
+_FROM_1900 = Calendar(date(1899, 12, 30), moment_seconds=86_400)
+_FROM_1904 = Calendar(date(1904, 1, 1), moment_seconds=86_400)
 
 # How a workbook spells a character that XML cannot hold, such as _x000D_ for a carriage return.
 _ESCAPE = re.compile(r"_x(?![Dd][89A-Fa-f])([0-9A-Fa-f]{4})_")
@@ -83,6 +89,7 @@ def decode_workbook(body: bytes) -> Sheet:
             for name, value in sheet.attrib.items()
             if _local_name(name) == "id"
         ]
+        systems = {entry.get("date1904") for entry in _elements(archive, workbook, "workbookPr")}
         shared = []
         if "sharedStrings" in parts:
             shared = [_text(item) for item in _elements(archive, parts["sharedStrings"], "si")]
@@ -93,7 +100,8 @@ def decode_workbook(body: bytes) -> Sheet:
                 rows[row_no] = cells
     header = rows.pop(1, {})
     columns = [pa.array([row.get(place) for row in rows.values()], pa.string()) for place in header]
-    return Sheet(pa.array(list(rows), pa.int64()), list(header.values()), columns)
+    calendar = _FROM_1904 if systems & {"1", "true"} else _FROM_1900
+    return Sheet(pa.array(list(rows), pa.int64()), list(header.values()), columns, calendar)
 
 
 WORKBOOK_DECODERS: dict[str, Decoder] = {"xlsx": decode_workbook}
@@ -106,5 +114,5 @@ def read_excel_files(spark: SparkSession, path: str, schema: StructType) -> Data
     Files that cannot be loaded give no rows; :func:`cohortloom.sources.deliveries.ingest` lists
     them as well.
     """
-    decoded = decode_files(read_files(spark, path), WORKBOOK_DECODERS, schema.names)
-    return loaded_rows(decoded, schema)
+    files = read_files(spark, path, WORKBOOK_DECODERS).drop("delivered_at")
+    return loaded_rows(decode_files(files, WORKBOOK_DECODERS, schema.names), schema)

@@ -58,7 +58,7 @@ def transport_file(columns: Sequence[tuple[str, int | None]], rows: Sequence[Seq
     )
 
 
-def workbook_of_xml(rows: str, shared: str = "") -> bytes:
+def workbook_of_xml(rows: str, shared: str = "", properties: str = "") -> bytes:
     """A workbook whose first sheet holds ``rows``, and is not the one called sheet1.xml."""
 
     def links(**targets: tuple[str, str]) -> str:
@@ -73,7 +73,7 @@ def workbook_of_xml(rows: str, shared: str = "") -> bytes:
 
     parts = {
         "_rels/.rels": links(root=("officeDocument", "xl/workbook.xml")),
-        "xl/workbook.xml": f'<workbook xmlns="{_MAIN}" xmlns:r="{_LINKS}"><sheets>'
+        "xl/workbook.xml": f'<workbook xmlns="{_MAIN}" xmlns:r="{_LINKS}">{properties}<sheets>'
         '<sheet name="data" sheetId="2" r:id="b"/><sheet name="about" sheetId="1" r:id="a"/>'
         "</sheets></workbook>",
         "xl/_rels/workbook.xml.rels": links(
@@ -92,7 +92,7 @@ def workbook_of_xml(rows: str, shared: str = "") -> bytes:
     return content.getvalue()
 
 
-def workbook(*rows: Sequence) -> bytes:
+def workbook(*rows: Sequence, properties: str = "") -> bytes:
     """A workbook with ``rows`` from row 1 on. Nulls are left out, and texts are shared strings."""
     texts, xml = [], ""
     for number, row in enumerate(rows, start=1):
@@ -104,4 +104,4 @@ def workbook(*rows: Sequence) -> bytes:
             elif value is not None:
                 xml += f'<c r="{letter}{number}"><v>{value!r}</v></c>'
         xml += "</row>"
-    return workbook_of_xml(xml, "".join(texts))
+    return workbook_of_xml(xml, "".join(texts), properties)
