@@ -13,23 +13,27 @@ from pyspark.sql import functions as F
 from cohortloom.functions.names import quoted
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_END_MARK = "cohortloom: end of document"
+
+
+def _end_mark(text: Column) -> Column:
+    """A string that ``text`` cannot be made to contain: its own digest."""
+    return F.md5(text)
 
 
 def _enclosed(text: Column) -> Column:
     """``[text, "end mark"]``, which a parser can only finish by reading all of ``text``."""
-    return F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]'))
+    return F.concat(F.lit("["), text, F.lit(',"'), _end_mark(text), F.lit('"]'))
 
 
 def is_json(text: Column) -> Column:
     """Whether ``text`` is exactly one valid JSON value."""
     values = F.from_json(_enclosed(text), "array<string>", _STRICT)
-    return F.get(values, 1).eqNullSafe(_END_MARK)
+    return F.get(values, 1).eqNullSafe(_end_mark(text)) & text.isNotNull()
 
 
 def _only_value(text: Column) -> Column:
     def unwrapped(pair: Column) -> Column:
-        complete = F.try_variant_get(pair, "$[1]", "string") == _END_MARK
+        complete = F.try_variant_get(pair, "$[1]", "string") == _end_mark(text)
         return F.when(complete, F.try_variant_get(pair, "$[0]", "variant"))
 
     # Passing the parsed pair through a lambda lets it be used twice but parsed once.

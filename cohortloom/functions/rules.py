@@ -48,7 +48,9 @@ def not_allowed(value: Column, allowed: Iterable[Any], where: Column | None = No
     return ~listed if where is None else _holds(where) & ~listed
 
 
-def out_of_bounds(size: Column, low: int | None = None, high: int | None = None) -> Column:
+def out_of_bounds(
+    size: Column, low: Column | int | None = None, high: Column | int | None = None
+) -> Column:
     """A size is below ``low`` or above ``high``; a missing value has size 0."""
     size = F.coalesce(size, F.lit(0))
     return _holds(size < F.lit(low)) | _holds(size > F.lit(high))

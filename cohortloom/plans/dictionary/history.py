@@ -10,6 +10,8 @@ from cohortloom.operators.reshape import stack_by_name
 from cohortloom.operators.sequences import OrderedGroups
 from cohortloom.plans.dictionary.lint import description_links, variable_names
 from cohortloom.sources.dictionaries import VARIABLES, of_kind, parse_files
+from cohortloom.sources.tables import read_table
+from cohortloom.sources.workspace import materialize
 from cohortloom.study import DICTIONARY, dictionary_files
 
 # A change in one of these fields is an edit of the variable.
@@ -29,32 +31,34 @@ def _version_numbers(version: Column) -> Column:
     return F.transform(F.split(version, r"\."), magnitude)
 
 
-def version_steps(files: DataFrame) -> DataFrame:
-    """Each study's steps from an ``old_version`` to the next higher ``new_version``."""
-    versions = (
+def numbered_versions(files: DataFrame) -> DataFrame:
+    """The dictionaries with a three-part version, to be ordered by ``numbers``, then by text."""
+    return (
         files.select(*DICTIONARY)
         .distinct()
         .where(F.col("dict_version").rlike(_THREE_NUMBERS))
         .withColumn("numbers", _version_numbers(F.col("dict_version")))
     )
+
+
+def version_steps(files: DataFrame) -> DataFrame:
+    """Each study's steps from an ``old_version`` to the next higher ``new_version``."""
     return (
-        OrderedGroups.by_value(versions, ["study"], "numbers", "dict_version")
+        OrderedGroups.by_value(numbered_versions(files), ["study"], "numbers", "dict_version")
         .with_previous(["dict_version"])
         .where("previous IS NOT NULL")
         .selectExpr("study", "previous.dict_version AS old_version", "dict_version AS new_version")
     )
 
 
-def variable_changes(files: DataFrame) -> DataFrame:
+def variable_changes(files: DataFrame, steps: DataFrame) -> DataFrame:
     """Per version step and variable that differs: ``added``, ``removed``, ``edited`` or ``moved``.
 
     Each variable file is sent to the one or two steps that its version takes part in, where a
     single aggregate picks the first file of either side and compares the two.
     """
     step = ["study", "old_version", "new_version"]
-    sides = version_steps(files).withColumn(
-        "dict_version", F.explode(F.array("old_version", "new_version"))
-    )
+    sides = steps.withColumn("dict_version", F.explode(F.array("old_version", "new_version")))
     definition = F.sha2(F.to_json(F.array(*DEFINING_FIELDS)), 256).alias("definition")
     file = F.struct("file_id", definition, "file_path").alias("file")
     variables = parse_files(of_kind(files, VARIABLES)).where("loadable")
@@ -84,7 +88,8 @@ def dictionary_version_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     A variable is ``added``, ``removed``, ``edited`` in one of its defining fields, or merely
     ``moved`` to another folder. The layout of the JSON does not matter.
     """
-    return variable_changes(dictionary_files(spark, data_dir))
+    steps = version_steps(read_table(spark, data_dir, "dictionary_files"))
+    return variable_changes(dictionary_files(spark, data_dir), steps)
 
 
 def dictionary_version_policy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +98,7 @@ def dictionary_version_policy(spark: SparkSession, data_dir: str) -> DataFrame:
     Data released as 0.1.0 must work with every dictionary 0.1.x. So a step that adds or removes a
     variable must raise the minor or major number; a ``patch`` step that does so is ``breaking``.
     """
-    files = dictionary_files(spark, data_dir)
+    steps = materialize(version_steps(read_table(spark, data_dir, "dictionary_files")))
     step = ["study", "old_version", "new_version"]
     counts = {
         f"n_{kind}": F.count_if(F.col("change_kind") == kind)
@@ -102,7 +107,7 @@ def dictionary_version_policy(spark: SparkSession, data_dir: str) -> DataFrame:
     old, new = (_version_numbers(F.col(name)) for name in ("old_version", "new_version"))
     level = first_match([(old[0] != new[0], "major"), (old[1] != new[1], "minor")], "patch")
     return (
-        stack_by_name(version_steps(files), variable_changes(files))
+        stack_by_name(steps, variable_changes(dictionary_files(spark, data_dir), steps))
         .groupBy(*step)
         .agg(level.alias("level"), *(count.alias(name) for name, count in counts.items()))
         .withColumn("breaking", F.expr("level = 'patch' AND n_added + n_removed > 0"))

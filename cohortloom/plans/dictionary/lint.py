@@ -1,6 +1,6 @@
 """Checks of the dictionaries. Each dictionary is checked by itself, and all of them at once."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -41,7 +41,7 @@ CHECKS = (
     "form_exists",
 )
 
-# Limits of the optional checks.
+# Default limits of the optional checks.
 LONGEST_DISPLAY_NAME = 255
 VALID_UNITS = ("minutes", "hours")
 FEWEST_LABELS = 2
@@ -128,17 +128,32 @@ def dictionary_lint(spark: SparkSession, data_dir: str, output: str | None = Non
     return findings
 
 
-def dictionary_optional_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+def needs_units() -> Column:
+    """Whether a parsed variable is a quantity, which the house rules ask more of."""
+    return F.col("var_type").isin("numeric", "integer")
+
+
+def size_rules(longest_name: Column | int, fewest_labels: Column | int) -> dict[str, Column]:
+    """The house rules on a parsed variable's display name and its number of labels."""
+    return {
+        "name_length": rules.out_of_bounds(F.length("display_name"), high=longest_name),
+        "two_labels": needs_units() & rules.out_of_bounds(F.col("n_labels"), low=fewest_labels),
+    }
+
+
+def dictionary_optional_checks(
+    spark: SparkSession,
+    data_dir: str,
+    valid_units: Sequence[str] = VALID_UNITS,
+    longest_name: int = LONGEST_DISPLAY_NAME,
+    fewest_labels: int = FEWEST_LABELS,
+) -> DataFrame:
     """The variables that fail a house rule: a long name, or a number without units or labels.
 
     These rules are stricter than most dictionaries can meet, so they play no part in a verdict.
     """
-    numeric = F.col("var_type").isin("numeric", "integer")
-    broken = {
-        "name_length": rules.out_of_bounds(F.length("display_name"), high=LONGEST_DISPLAY_NAME),
-        "units": rules.not_allowed(F.col("units"), VALID_UNITS, where=numeric),
-        "two_labels": numeric & rules.out_of_bounds(F.col("n_labels"), low=FEWEST_LABELS),
-    }
+    broken = size_rules(longest_name, fewest_labels)
+    broken["units"] = rules.not_allowed(F.col("units"), valid_units, where=needs_units())
     variables = parse_files(of_kind(dictionary_files(spark, data_dir), VARIABLES)).where("loadable")
     return variables.select(*_FILE, F.explode(failed_checks(broken)).alias("check_name"))
 

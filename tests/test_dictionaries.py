@@ -366,3 +366,63 @@ def test_loading_a_dictionary_from_a_folder(spark, root):
         load_forms(spark, str(root)),
         [("intake", "intake", "Intake", ""), ("INTAKE", "intake", None, None)],
     )
+
+
+def test_staged_versions_add_up_and_no_file_is_skipped(spark, tmp_path):
+    source, data_dir = tmp_path / "dictionary", str(tmp_path / "data")
+    (source / "variables").mkdir(parents=True)
+    for version, name, body in [("0.1.0", "a", None), ("0.2.0", "b", None), ("0.2.0", "_bad", "{")]:
+        (source / "variables" / f"{name}.json").write_text(
+            body or json.dumps({"id": name, "type": "text"})
+        )
+        stage_dictionary(spark, str(source), data_dir, "demo", version)
+    ids = [row["file_id"] for row in read_rows(data_dir, "dictionary_files")]
+    assert len(ids) == len(set(ids)) == 4
+    changes = all_jobs()["dictionary_version_changes"](spark, data_dir)
+    assert_rows(changes, [("demo", "0.1.0", "0.2.0", "b", "added")])
+    findings = dictionary_lint(spark, data_dir).select("file_path", "check_name")
+    assert_rows(findings, [("variables/_bad.json", check) for check in ("json", "name_format")])
+
+
+def test_the_gate_tells_new_findings_from_known_and_mended_ones(spark, tables, table, tmp_path):
+    def quantity(name, units, labels="ab"):
+        return json.dumps({"id": name, "type": "numeric", "units": units, "labels": list(labels)})
+
+    # The broken files are made up for the test.
+    files = [
+        ("a", "0.2.0", "variables/w.json", '{"type": "text", "units": "kg"}'),
+        ("a", "0.2.0", "variables/e.json", quantity("e", "")),
+        ("a", "0.9.0", "variables/h.json", quantity("h", "cm")),
+        ("a", "0.9.0", "forms/gone.json", "{"),
+        ("a", "0.10.0", "variables/Moved/h.json", quantity("h", "cm")),
+        ("a", "0.10.0", "variables/w.json", quantity("w", "kg", labels="a")),
+        ("a", "0.10.0", "variables/e.json", quantity("e", "")),
+        ("a", "draft", "variables/x.json", "{"),
+        ("b", "1.0.0", "domains/Bad.json", "[]"),
+        ("c", "1.0.0", "variables/h.json", quantity("h", "cm")),
+        ("d", "draft", "variables/x.json", "{"),
+    ]
+    fields = ("file_id", "study", "dict_version", "file_path", "body")
+    data_dir = tables(
+        dictionary_files=[dict(zip(fields, (n, *file))) for n, file in enumerate(files)]
+    )
+    always = [
+        ("a", "0.10.0", "forms", "gone", "json", "mended"),
+        ("b", "1.0.0", "domains", "Bad", "name_format", "new"),
+    ]
+    by_default = [
+        ("a", "0.10.0", "variables", "h", "units", "known"),
+        ("a", "0.10.0", "variables", "w", "two_labels", "new"),
+        ("a", "0.10.0", "variables", "e", "units", "new"),
+    ]
+    gate, verdicts = all_jobs()["dictionary_release_gate"], str(tmp_path / "verdicts")
+    assert_rows(gate(spark, data_dir, tmp_path), always + by_default)
+    assert_rows(
+        spark.read.parquet(verdicts).select("study", "verdict"),
+        zip("abcd", ["fail", "fail", "pass", "pass"]),
+    )
+
+    layout = "study string, valid_units array<string>, longest_name int, fewest_labels int"
+    table(layout, ("a", ["kg", "cm", ""], 10, 1)).write.parquet(str(tmp_path / "settings"))
+    assert_rows(gate(spark, data_dir, tmp_path, str(tmp_path / "settings")), always)
+    assert_rows(spark.read.parquet(verdicts).where("verdict = 'fail'").select("study"), [("b",)])

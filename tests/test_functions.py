@@ -1,5 +1,6 @@
 """Column functions on hand-picked values, with and without ANSI mode."""
 
+import hashlib
 from datetime import date
 
 import pytest
@@ -203,6 +204,7 @@ def test_json_must_be_strict_and_complete(check):
     # The broken texts are made up for the test.
     valid = ["{}", " [1]\n", "null", '"text"', '{"a": 1, "a": 2}', '[{"a": 1, "a": 2}, 3]']
     broken = ["", "{} x", "{}{}", "1, 2", "{}]", "[1,]", "{'a': 1}", "NaN", '"a\tb"', '{"a": 01}']
+    broken.append(f'{{}},"{hashlib.md5(b"{}").hexdigest()}"')
     cases = [(text, text in valid) for text in valid + broken]
     check(documents.is_json, ["string"], cases)
     check(lambda text: documents.parse_document(text, ["a"]).isNotNull(), ["string"], cases)
