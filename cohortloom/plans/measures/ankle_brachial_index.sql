@@ -1,28 +1,35 @@
--- Ankle over arm pressure, from each visit's latest delivery.
-WITH readings AS (
-    SELECT src_row, split_part(take, '_', 1) AS limb, take, x FROM late_covariates
-    UNPIVOT (x FOR take IN (COLUMNS('^(arm|ankle)_left')))
+-- The lower ankle over the higher arm pressure, from each side's latest delivery.
+WITH latest AS (
+    SELECT * FROM (
+        SELECT 'left' AS side, * FROM late_covariates
+        UNION ALL BY NAME SELECT 'right' AS side, * FROM right_pressures
+    )
+    WHERE subj_id IS NOT NULL AND visit_no IS NOT NULL
+    QUALIFY row_number() OVER (
+        PARTITION BY side, subj_id, visit_no ORDER BY delivered_at DESC, src_row
+    ) = 1
+),
+readings AS (
+    SELECT side, src_row, split_part(take, '_', 1) AS limb, take, x FROM latest
+    UNPIVOT (x FOR take IN (COLUMNS('^(arm|ankle)_')))
     WHERE x > 0
 ),
 closest AS (
-    SELECT src_row, limb, (a.x + b.x) / 2 AS pressure
-    FROM readings a JOIN readings b USING (src_row, limb)
+    SELECT side, src_row, limb, (a.x + b.x) / 2 AS pressure
+    FROM readings a JOIN readings b USING (side, src_row, limb)
     WHERE a.take < b.take
-    QUALIFY row_number() OVER (PARTITION BY src_row, limb ORDER BY abs(a.x - b.x), a.x + b.x) = 1
-),
-latest AS (
-    SELECT src_row, subj_id, visit_no FROM late_covariates
-    WHERE subj_id IS NOT NULL AND visit_no IS NOT NULL
     QUALIFY row_number() OVER (
-        PARTITION BY subj_id, visit_no ORDER BY delivered_at DESC, src_row
+        PARTITION BY side, src_row, limb ORDER BY abs(a.x - b.x), a.x + b.x
     ) = 1
 ),
 pressures AS (
     SELECT
         subj_id, visit_no,
-        min(coalesce(pressure, x)) FILTER (limb = 'arm') AS arm_pressure,
+        max(coalesce(pressure, x)) FILTER (limb = 'arm') AS arm_pressure,
         min(coalesce(pressure, x)) FILTER (limb = 'ankle') AS ankle_pressure
-    FROM latest LEFT JOIN readings USING (src_row) LEFT JOIN closest USING (src_row, limb)
+    FROM latest
+    LEFT JOIN readings USING (side, src_row)
+    LEFT JOIN closest USING (side, src_row, limb)
     GROUP BY ALL
 )
 SELECT

@@ -16,6 +16,7 @@ TABLES = (
     "clinic_visits",
     "drug_flags",
     "late_covariates",
+    "right_pressures",
     "covariate_manifest",
     "mslt_diaries",
     "mailed_surveys",
@@ -189,6 +190,7 @@ def write_odd_cohort(folder: Path, sample_dir: str, seed: int = 7) -> None:
     tables["sleep_epochs"] = _epochs(chance)
     tables["breathing_events"] = _events(chance, tables["sleep_epochs"])
     tables["delivered_files"] = _deliveries(chance)
+    tables["right_pressures"] = _extract(chance, schemas["right_pressures"], 200)
     tables |= {name: read_rows(sample_dir, name) for name in TABLES if name not in tables}
 
     tables["covariate_manifest"] += [{"id": None}, {"id": "WeightKG"}]
