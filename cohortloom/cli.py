@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 
 from cohortloom.jobs import Job, all_jobs
 from cohortloom.plans.intake.staging import stage_dictionary, stage_extract
+from cohortloom.plans.release.verification import check_release
 
 _PARSERS = {str: str, int: int, float: float, date: date.fromisoformat}
 
@@ -62,9 +63,8 @@ def build_parser() -> argparse.ArgumentParser:
     """The parser of the whole command line."""
     parser = argparse.ArgumentParser(prog="cohortloom", description="Run a cohort data job.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    jobs = {"stage_extract": stage_extract, "stage_dictionary": stage_dictionary, **all_jobs()}
-    for name, job in jobs.items():
-        _add_command(commands, name, job)
+    for job in (stage_extract, stage_dictionary, check_release, *all_jobs().values()):
+        _add_command(commands, job.__name__, job)
     return parser
 
 

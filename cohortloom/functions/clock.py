@@ -27,6 +27,17 @@ def clock_text(text: Column) -> Column:
     return F.when(is_clock(text), F.concat(text, F.lit(":00")))
 
 
+def is_hhmm(text: Column) -> Column:
+    """Whether ``text`` is a time of day as diaries record it."""
+    return (F.length(text) <= 4) & is_clock(hhmm_to_text(text))
+
+
+def is_published_clock(text: Column) -> Column:
+    """Whether ``text`` is ``HH:MM:SS``, from 00:00:00 to 24:00:00."""
+    has_seconds = text.rlike(r"\A.{5}:[0-5][0-9]\z")
+    return is_clock(F.left(text, F.lit(5))) & has_seconds & (text <= "24:00:00")
+
+
 def clock_seconds(text: Column) -> Column:
     """``HH:MM`` as seconds since midnight; null unless it is a time of day."""
     hours, minutes = (F.substring(text, start, 2).try_cast("int") for start in (1, 4))

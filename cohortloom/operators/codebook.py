@@ -1,15 +1,15 @@
 """Holding data against its codebook: labels for codes, and conformance to declared types."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StructField
+from pyspark.sql.types import DoubleType, NumericType, StructField
 
-from cohortloom.functions.clock import hhmm_to_text, is_clock
+from cohortloom.functions.clock import is_hhmm
 from cohortloom.functions.names import quoted, text_array
-from cohortloom.functions.numbers import is_whole, parse_number
+from cohortloom.functions.numbers import is_whole, parse_number, plain_text
 from cohortloom.functions.recode import first_match
 from cohortloom.operators.columns import text_of
 from cohortloom.operators.profile import value_counts
@@ -95,7 +95,9 @@ def code_usage(df: DataFrame, declared: Declarations) -> DataFrame:
     )
 
 
-def conforms(text: Column, var_type: Column, codes: Column) -> Column:
+def conforms(
+    text: Column, var_type: Column, codes: Column, is_time: Callable[[Column], Column] = is_hhmm
+) -> Column:
     """Whether a value, as plain text, fits its declared type. Unknown types accept anything."""
     number = parse_number(text)
     return first_match(
@@ -103,7 +105,7 @@ def conforms(text: Column, var_type: Column, codes: Column) -> Column:
             (var_type == "choices", F.array_contains(codes, text)),
             (var_type == "numeric", number.isNotNull()),
             (var_type.isin(*_WHOLE_TYPES), is_whole(number)),
-            (var_type == "time", (F.length(text) <= 4) & is_clock(hhmm_to_text(text))),
+            (var_type == "time", is_time(text)),
         ],
         otherwise=True,
     ).eqNullSafe(True)
@@ -130,14 +132,20 @@ def _status(variable: Variable | None) -> str:
     return "no_domain" if variable.coded and not variable.labels else "checked"
 
 
-def check_conformance(df: DataFrame, declared: Declarations) -> DataFrame:
+def check_conformance(
+    df: DataFrame,
+    declared: Declarations,
+    is_time: Callable[[Column], Column] = is_hhmm,
+    printed_numbers: Collection[str] = (),
+) -> DataFrame:
     """Per ``column_name``: its ``status``, its ``n_values`` and the ``n_bad`` among them.
 
     The status is ``undefined`` without a declaration and ``no_domain`` for a coded column without
     a code list; ``n_bad`` is null for both. Otherwise it is ``checked``, and a value is bad if it
     is no listed code, or does not fit the declared type. Nulls and empty strings are no values.
 
-    Values are counted first, so that each distinct one is judged once.
+    ``printed_numbers`` names text columns that were written from numbers, in which ``1.0`` is
+    the code ``1``. Values are counted first, so that each distinct one is judged once.
     """
     entries = {name: declared.get(name, Variable(None)) for name in df.columns}
     rules = constant_table(
@@ -149,11 +157,14 @@ def check_conformance(df: DataFrame, declared: Declarations) -> DataFrame:
         "variable string, status string, var_type string, codes array<string>",
     )
     reduced = df.selectExpr(*(_stand_in(item, entries[item.name].var_type) for item in df.schema))
+    printed = F.array_contains(text_array(printed_numbers), F.col("variable"))
+    plain = F.when(printed, plain_text(parse_number(F.col("value")), DoubleType()))
+    fits = conforms(F.coalesce(plain, "value"), F.col("var_type"), F.col("codes"), is_time)
     judged = (
         value_counts(reduced, df.columns)
         .where("value <> ''")
         .join(rules, "variable")
-        .select("variable", "status", "n", conforms(*map(F.col, ("value", "var_type", "codes"))))
+        .select("variable", "status", "n", fits)
     )
     # A count of 0 for every column keeps those that have no values at all.
     return (

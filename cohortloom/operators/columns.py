@@ -46,13 +46,18 @@ def blank_to_null(df: DataFrame) -> DataFrame:
     return df.withColumns({name: F.expr(f"nullif({quoted(name)}, '')") for name in texts})
 
 
-def lowercase_columns(df: DataFrame) -> DataFrame:
-    """Lower-case all column names; names that differ only in case raise ``ValueError``."""
-    counts = Counter(name.lower() for name in df.columns)
+def _require_distinct(names: Iterable[str]) -> None:
+    counts = Counter(name.lower() for name in names)
     colliding = sorted(name for name, count in counts.items() if count > 1)
     if colliding:
         raise ValueError(f"column names collide when lower-cased: {', '.join(colliding)}")
-    return df if list(counts) == df.columns else df.toDF(*counts)
+
+
+def lowercase_columns(df: DataFrame) -> DataFrame:
+    """Lower-case all column names; names that differ only in case raise ``ValueError``."""
+    _require_distinct(df.columns)
+    names = [name.lower() for name in df.columns]
+    return df if names == df.columns else df.toDF(*names)
 
 
 def coerce_types(df: DataFrame, types: Mapping[str, DataType | str]) -> DataFrame:
@@ -116,11 +121,16 @@ def matching_columns(df: DataFrame, pattern: str) -> list[str]:
 def alias_columns(
     df: DataFrame, mapping: Mapping[str, str], keep_source: bool = False
 ) -> DataFrame:
-    """Rename columns by ``{old: new}``, or with ``keep_source`` append copies under new names."""
+    """Rename columns by ``{old: new}``, or with ``keep_source`` append copies under new names.
+
+    An unknown name, or a renaming that leaves two names equal ignoring case, raises ``ValueError``.
+    """
     require_columns(df, mapping)
     if keep_source:
         return df.withColumns({new: column(old) for old, new in mapping.items()})
-    return df.toDF(*(mapping.get(name, name) for name in df.columns))
+    names = [mapping.get(name, name) for name in df.columns]
+    _require_distinct(names)
+    return df.toDF(*names)
 
 
 def with_constants(df: DataFrame, values: Mapping[str, Any]) -> DataFrame:

@@ -63,8 +63,13 @@ def read_extracts(
     return extracts
 
 
-def _one_per_visit(extract: DataFrame) -> DataFrame:
-    """The first row of each visit, left partitioned by its packed key for the merge to come."""
+def one_per_visit(extract: DataFrame) -> DataFrame:
+    """The first row of each visit, left partitioned by its packed key for the merge to come.
+
+    A table that has been through here is passed on as it is, so datasets can share one.
+    """
+    if set(PACKED_KEY) <= set(extract.columns):
+        return extract
     return first_rows(pack_key(blank_to_null(extract), VISIT_KEY), PACKED_KEY)
 
 
@@ -75,8 +80,8 @@ def _flag_folding(drugs: DataFrame, *partners: DataFrame) -> Folding:
 
 
 def _with_drugs(visits: DataFrame, drugs: DataFrame) -> DataFrame:
-    flags = _one_per_visit(drugs).drop(*VISIT_KEY, *ARRIVAL_COLUMNS)
-    return left_merge(_one_per_visit(visits), flags, PACKED_KEY)
+    flags = one_per_visit(drugs).drop(*VISIT_KEY, *ARRIVAL_COLUMNS)
+    return left_merge(one_per_visit(visits), flags, PACKED_KEY)
 
 
 def visits_with_drugs(visits: DataFrame, drugs: DataFrame) -> DataFrame:
@@ -87,7 +92,7 @@ def visits_with_drugs(visits: DataFrame, drugs: DataFrame) -> DataFrame:
 
 def diaries_with_demographics(diaries: DataFrame, visits: DataFrame) -> DataFrame:
     """The first row of each diary, with the sex and race recorded at the same visit."""
-    diaries, visits = _one_per_visit(diaries), _one_per_visit(visits)
+    diaries, visits = one_per_visit(diaries), one_per_visit(visits)
     found = attach_columns(diaries, visits, PACKED_KEY, ["sex", "race"])
     return found.drop(*PACKED_KEY, *ARRIVAL_COLUMNS)
 
@@ -133,7 +138,7 @@ def build_harmonized(
     visits: DataFrame, surveys: DataFrame, cap_survey_age: bool = False
 ) -> DataFrame:
     """Clinic visits and answered waves in one layout: by subject, visits by number, then waves."""
-    clinic = harmonize_visits(first_rows(visits))
+    clinic = harmonize_visits(one_per_visit(visits))
     mailed = harmonize_survey(first_rows(surveys, [SUBJECT]), cap_survey_age)
     stacked = stack_by_name(
         with_constants(clinic, {"mailed": False}), with_constants(mailed, {"mailed": True})

@@ -1,6 +1,6 @@
 """The older release profile: three datasets, dated archive copies and quality reports."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date
 from functools import partial, reduce
 
@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from cohortloom.concurrency import run_together
-from cohortloom.operators.columns import coerce_types
+from cohortloom.operators.codebook import declarations
+from cohortloom.operators.columns import LABEL, coerce_types
 from cohortloom.operators.compare import diff_releases
 from cohortloom.operators.medications import drugs_taken
 from cohortloom.operators.ordering import stable_sort
@@ -30,13 +31,14 @@ from cohortloom.plans.release.current import (
 )
 from cohortloom.plans.release.datasets import (
     diaries_with_demographics,
+    one_per_visit,
     read_extracts,
     visits_with_drugs,
 )
 from cohortloom.sources.snapshots import SNAPSHOT, read_snapshots, write_snapshot
 from cohortloom.sources.storage import child, plain_name
-from cohortloom.sources.tables import store_table
-from cohortloom.sources.workspace import materialize, output_folder
+from cohortloom.sources.tables import has_table, read_table, store_table
+from cohortloom.sources.workspace import cached, output_folder
 from cohortloom.study import (
     ARRIVAL_COLUMNS,
     SOURCE_ORDER,
@@ -57,6 +59,18 @@ def _export(rows: DataFrame, root: str, dataset: str, version: str) -> DataFrame
     return publish(stable_sort(rows, VISIT_KEY, nulls="first"), root, dataset, version)
 
 
+def _labels(spark: SparkSession, data_dir: str, tables: Iterable[str]) -> dict[str, str | None]:
+    """Each column's label in its extract, or else its display name in the study's codebook."""
+    fields = [field for table in tables for field in read_table(spark, data_dir, table).schema]
+    labels = {}
+    if has_table(spark, data_dir, "codebook"):
+        names = (field.name.lower() for field in fields)
+        declared = declarations(read_table(spark, data_dir, "codebook"), names)
+        labels = {name: entry.display_name for name, entry in declared.items()}
+    labelled = (field for field in fields if LABEL in field.metadata)
+    return labels | {field.name.lower(): field.metadata[LABEL] for field in labelled}
+
+
 def legacy_harmonized_dataset(
     spark: SparkSession, data_dir: str, output: str | None = None, version: str = LEGACY_VERSION
 ) -> DataFrame:
@@ -96,13 +110,13 @@ def legacy_release_build(
         partial(keep, visits_with_drugs(visits, drugs).drop(*ARRIVAL_COLUMNS), name="main"),
         partial(keep, diaries_with_demographics(diaries, visits), name="mslt"),
     )
-    harmonized = harmonize_legacy(main)
+    harmonized, labels = harmonize_legacy(main), _labels(spark, data_dir, needs)
     datasets = {"main": main, "mslt": mslt, "harmonized": format_legacy(harmonized)}
     reports = {
-        "main-contents": describe_dataset(main),
-        "mslt-contents": describe_dataset(mslt),
+        "main-contents": describe_dataset(main, labels),
+        "mslt-contents": describe_dataset(mslt, labels),
         "numeric-summary": numeric_summary(harmonized, CONTINUOUS_COLUMNS),
-        "frequency-tables": frequency_table(harmonized, CATEGORICAL_COLUMNS),
+        "frequency-tables": frequency_table(harmonized, CATEGORICAL_COLUMNS, recoded=True),
     }
     written = run_together(
         spark,
@@ -152,12 +166,12 @@ def snapshot_with_archive(
     visits, drugs = read_extracts(spark, data_dir, needs).values()
     flags = drug_columns(drugs)
     counted = drugs.withColumn("n_drugs", F.size(drugs_taken(flags)).cast("bigint"))
-    # Every run takes all drug rows, so they are read and deduplicated only once.
+    # Every run takes all drug rows, so they are read, deduplicated and shuffled only once.
     folding = Folding(drugs, flags)
-    drug_rows = materialize(first_rows(folding.fold(counted)))
-    for run_date in run_dates:
-        received = visits.where(F.col("received_at") < F.lit(run_date).cast("timestamp_ntz"))
-        frozen = folding.unfold(visits_with_drugs(received, drug_rows))
-        write_snapshot(frozen, folder, "visits", run_date)
+    with cached(one_per_visit(folding.fold(counted))) as drug_rows:
+        for run_date in run_dates:
+            received = visits.where(F.col("received_at") < F.lit(run_date).cast("timestamp_ntz"))
+            frozen = folding.unfold(visits_with_drugs(received, drug_rows))
+            write_snapshot(frozen, folder, "visits", run_date)
     copies = read_snapshots(spark, folder, "visits")
     return copies.select(SNAPSHOT, *VISIT_KEY, SOURCE_ORDER, "age", "bmi", "n_drugs")

@@ -3,6 +3,7 @@
 import csv
 import math
 import random
+import re
 import shutil
 from datetime import date
 from pathlib import Path
@@ -16,9 +17,19 @@ from cohortloom.plans.quality.audits import discarded_visit_rows, quarantine_inv
 from cohortloom.plans.release import current, legacy
 from cohortloom.sources.releases import UnfinishedDataset, read_release_csv, write_release_csv
 from cohortloom.sources.snapshots import read_snapshots
+from cohortloom.sources.storage import REPLACED_SETTING
+from cohortloom.sources.tables import store_table
 from cohortloom.study import TEXT_YEARS
 from tests.cohort import read_rows
-from tests.support import JOB_FAILURE, assert_rows, connect, failing, many_partitions, stamps
+from tests.support import (
+    JOB_FAILURE,
+    assert_rows,
+    connect,
+    failing,
+    many_partitions,
+    settings,
+    stamps,
+)
 
 NUMERIC_YEARS = {"1994": 1994.0, "1994.0": 1994.0, " 2001 ": 2001.0, "1e3": 1000.0, "+.5": 0.5}
 
@@ -87,13 +98,31 @@ def test_any_text_survives_csv(spark, table, tmp_path):
 
 
 def test_a_half_written_dataset_is_not_readable(spark, tmp_path):
-    write_release_csv(spark.range(5), tmp_path, "t", "1.0")
     with pytest.raises(JOB_FAILURE):
         write_release_csv(failing(spark.range(5)), tmp_path, "t", "1.0")
     with pytest.raises(UnfinishedDataset):
         read_release_csv(spark, tmp_path, "t", "1.0", "id bigint")
 
 
+def test_a_failed_rerun_leaves_the_earlier_output_in_place(spark, tmp_path):
+    write_release_csv(spark.range(5), tmp_path, "t", "1.0")
+    store_table(spark.range(5), tmp_path, "stored")
+    with pytest.raises(JOB_FAILURE):
+        write_release_csv(failing(spark.range(2)), tmp_path, "t", "1.0")
+    with pytest.raises(JOB_FAILURE):
+        store_table(failing(spark.range(2)), tmp_path, "stored")
+    assert read_release_csv(spark, tmp_path, "t", "1.0").count() == 5
+    assert spark.read.parquet(str(tmp_path / "stored")).count() == 5
+
+
+def test_replaced_output_can_be_kept_out_of_the_published_folder(spark, tmp_path):
+    with settings(spark, {REPLACED_SETTING: tmp_path / "private"}):
+        for size in (5, 2):
+            write_release_csv(spark.range(size), tmp_path / "public", "t", "1.0")
+    assert [entry.name for entry in (tmp_path / "public").iterdir()] == ["1.0"]
+    assert [len(records(folder)) for folder in (tmp_path / "private").iterdir()] == [5]
+
+
 def test_replaced_output_is_kept_outside_the_release(spark, tmp_path):
     for size in (5, 2):
         write_release_csv(spark.range(size), tmp_path, "t", "1.0")
@@ -141,6 +170,19 @@ def test_whole_release_is_written_in_order(spark, odd_dir, tmp_path):
     assert [row["agency"] or "None" for row in written] == [str(row["agency"]) for row in surveys]
 
 
+def test_a_whole_release_reads_the_visits_once(spark, small_dir, monkeypatch):
+    plans = []
+
+    def write(rows, *place):
+        plans.append(rows._jdf.queryExecution().withCachedData().collectLeaves().toString())
+        write_release_csv(rows, *place)
+
+    monkeypatch.setattr(current, "write_release_csv", write)
+    current.release_build_all(spark, small_dir)
+    assert sum("InMemoryRelation" in plan for plan in plans) == 3
+    assert not any(re.search(r"\bRelation \[.*received_at", plan) for plan in plans)
+
+
 def build_and_stop(spark, data_dir, root):
     """A build that finishes three datasets and fails on the mailed one."""
     recipe = current.RECIPES["survey"]
@@ -207,6 +249,13 @@ def test_mailed_ages_are_capped_only_on_request(spark, tables, cap, age):
     assert_rows(found, [("S1", age, "yes"), ("S2", None, "not reported")])
 
 
+def test_the_caller_may_name_the_harmonized_columns(spark, small_dir):
+    published = current.release_harmonized_dataset(
+        spark, small_dir, rename={"subj_id": "pooled_id"}
+    )
+    assert published.columns[:2] == ["pooled_id", "std_visit"]
+
+
 def test_legacy_release_with_its_archive_and_reports(spark, odd_dir, small_dir, tmp_path):
     legacy.legacy_release_build(spark, small_dir, tmp_path, run_date=date(2024, 7, 1))
     described = legacy.legacy_release_build(spark, odd_dir, tmp_path, run_date=date(2024, 7, 1))
@@ -221,10 +270,13 @@ def test_legacy_release_with_its_archive_and_reports(spark, odd_dir, small_dir,
     assert_rows(described, expected)
 
     reports = tmp_path / "0.7.0" / "reports"
+    labels = {entry["var_id"]: entry["display_name"] for entry in read_rows(odd_dir, "codebook")}
     for name, keys, width in layouts[:2]:
         copies = read_snapshots(spark, tmp_path / "tables", name).groupBy("snapshot").count()
         assert_rows(copies, [("current", len(keys)), ("20240701", len(keys))])
-        assert spark.read.parquet(str(reports / f"{name}-contents")).count() == width
+        contents = spark.read.parquet(str(reports / f"{name}-contents")).collect()
+        assert len(contents) == width
+        assert all(row.label == labels.get(row.column_name) for row in contents)
     assert spark.read.parquet(str(reports / "numeric-summary")).count() == 15
     frequencies = spark.read.parquet(str(reports / "frequency-tables"))
     assert frequencies.agg(F.sum("n")).first()[0] == 5 * len(visits)
