@@ -10,6 +10,8 @@ from cohortloom.llm.batches import ROW_BYTES
 from cohortloom.sources.workspace import materialize
 
 BROADCAST_BYTES = 16 << 20
+# Beyond so many partitions a shuffle's own bookkeeping dominates, so tasks grow instead.
+MAX_PARTITIONS = 100_000
 # A row that makes up more than one part in so many of a table is spread over several groups.
 _HEAVY_PARTS = 1_000
 
@@ -63,6 +65,6 @@ def deal_into_groups(docs: DataFrame, group_bytes: int) -> DataFrame:
     groups = math.ceil(total / group_bytes)
     return (
         docs.withColumn("group", F.pmod(F.xxhash64(row_hash, salt), F.lit(groups)).cast("int"))
-        .repartitionById(groups, "group")
+        .repartitionById(min(groups, MAX_PARTITIONS), "group")
         .sortWithinPartitions("group", "doc_id", "text")
     )

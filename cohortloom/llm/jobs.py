@@ -93,12 +93,16 @@ def packed_sequences(spark: SparkSession, data_dir: str, output: str | None = No
 
 
 def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Shuffle the documents into 16 equal shards; list each one's place, size and checksum."""
+    """Shuffle the documents into 16 equal shards; list each one's place, size and checksum.
+
+    The size counts a separator after the text. A null text has no bytes.
+    """
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    text = F.coalesce("text", F.lit(""))
     return shuffle_into_shards(docs, SHARDS).select(
         "doc_id",
-        (F.zeroifnull(F.octet_length("text")).cast("long") + 1).alias("size"),
-        F.crc32("text").alias("text_crc32"),
+        (F.octet_length(text).cast("long") + 1).alias("size"),
+        F.crc32(text).alias("text_crc32"),
         F.lit("rows").alias("law"),
         "shard",
         "slot",
@@ -125,7 +129,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document lie in 13-word windows of the benchmark, and of which items."""
+    """How many words of each document lie in 13-word windows of which benchmark items."""
     index = PhraseIndex.build(read_table(spark, data_dir, "documents"))
     items = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
     return contamination(index, read_table(spark, data_dir, "benchmark")).select(
@@ -139,7 +143,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def round_trip(docs: DataFrame) -> DataFrame:
-    """Each document's piece ``ids``, with their number and digests of them and of their decoding."""
+    """Each document's piece ``ids``, their number, and digests of them and of their decoding."""
     return encode(docs, PieceModel(docs.sparkSession), decode=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),

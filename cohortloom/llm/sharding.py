@@ -3,7 +3,7 @@
 Under a uniform permutation, the numbers of rows that go from each source partition to each target
 follow a multivariate hypergeometric law. Drawing that matrix, permuting each source, exchanging and
 permuting each target therefore is a uniform permutation (Gustedt, "Efficient sampling of random
-permutations", 2008). A shard is cut into targets of bounded size, so no task holds a whole shard.
+permutations", 2008). A shard is cut into many targets, so no task holds a whole shard.
 """
 
 import math
@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortloom.llm.batches import ROW_BYTES, bounds_of, owners, run_bounds
+from cohortloom.llm.frames import MAX_PARTITIONS
 from cohortloom.sources.workspace import materialize
 
 # A source is a run of at most 2 ** 22 rows of one input partition.
@@ -83,9 +84,9 @@ def shuffle_into_shards(
     """All rows of ``docs`` with a ``shard`` and a ``slot``, which replace columns so named.
 
     Shard sizes differ by at most one row, the lower shards being the larger, and slots run from 0
-    without gaps. Values play no part, so nulls and repeated rows are dealt like any others. The same
-    seed gives the same result for the same partitioning of the input, which is checkpointed first
-    so that a retried task sees the rows that were counted.
+    without gaps. Values play no part, so nulls and repeated rows are dealt like any others, and an
+    empty table stays empty. The same seed gives the same result for the same partitioning of the
+    input, which is checkpointed first so that a retried task sees the rows that were counted.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
@@ -102,12 +103,14 @@ def shuffle_into_shards(
         .sort_by("source")
     )
     each, larger = divmod(int(sources["rows"].to_numpy().sum()), shards)
-    parts = max(math.ceil(sources["bytes"].to_numpy().sum() / (shards * target_bytes)), 1)
+    wanted = math.ceil(sources["bytes"].to_numpy().sum() / (shards * target_bytes))
+    parts = max(min(wanted, MAX_PARTITIONS // shards), 1)
     first_slots = np.outer(each + (np.arange(shards) < larger), np.arange(parts + 1)) // parts
     target = _target_of(F.col("row_no"), sources, np.diff(first_slots).ravel(), seed)
 
     shard = F.expr(f"int(target div {parts})")
-    first_slot = F.expr(f"({each}L + int(target div {parts} < {larger})) * (target % {parts}) div {parts}")
+    shard_size = f"({each}L + int(target div {parts} < {larger}))"
+    first_slot = F.expr(f"{shard_size} * (target % {parts}) div {parts}")
     anew = Window.partitionBy("target").orderBy(F.xxhash64(F.lit(seed), "row_no"), "row_no")
     placed = F.col("row").withField("shard", shard).withField("slot", F.col("slot"))
     return (
