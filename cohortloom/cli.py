@@ -59,18 +59,18 @@ def _add_command(commands: Any, name: str, job: Job) -> None:
     )
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser of the whole command line."""
-    parser = argparse.ArgumentParser(prog="cohortloom", description="Run a cohort data job.")
+def build_parser(jobs: Sequence[Job] = ()) -> argparse.ArgumentParser:
+    """The parser of a command line for ``jobs``, by default those of the cohort study."""
+    parser = argparse.ArgumentParser(prog="cohortloom", description="Run a data job.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for job in (stage_extract, stage_dictionary, check_release, *all_jobs().values()):
+    for job in jobs or (stage_extract, stage_dictionary, check_release, *all_jobs().values()):
         _add_command(commands, job.__name__, job)
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, jobs: Sequence[Job] = ()) -> int:
     """Run one job, save its result or show its first rows, and return the exit status."""
-    options = vars(build_parser().parse_args(argv))
+    options = vars(build_parser(jobs).parse_args(argv))
     job, save, expect_empty = (options.pop(name) for name in ("job", "save", "expect_empty"))
     spark = SparkSession.builder.appName(f"cohortloom {job.__name__}").getOrCreate()
     result = job(spark, **options)
