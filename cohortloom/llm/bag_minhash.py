@@ -112,7 +112,9 @@ def _split(live: _Ranges, signature: np.ndarray) -> _Ranges:
     return parts.take(parts.low < parts.weight)
 
 
-def _run_levels(bag: np.ndarray, state: np.ndarray, time: np.ndarray, signature: np.ndarray) -> None:
+def _run_levels(
+    bag: np.ndarray, state: np.ndarray, time: np.ndarray, signature: np.ndarray
+) -> None:
     """Run processes of single levels until none of them can lower a slot any more."""
     slots = signature.shape[1]
     while len(bag):

@@ -54,9 +54,8 @@ def one_list(values: np.ndarray | pa.Array) -> pa.ListArray:
 def raw_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """A string or binary column without nulls as a ragged array of bytes, with no copy."""
     _, offsets, data = strings.buffers()
-    large = strings.type in (pa.large_string(), pa.large_binary())
-    ends = np.frombuffer(offsets, np.int64 if large else np.int32, strings.offset + len(strings) + 1)
-    ends = ends[strings.offset :]
+    width = np.int64 if strings.type in (pa.large_string(), pa.large_binary()) else np.int32
+    ends = np.frombuffer(offsets, width, strings.offset + len(strings) + 1)[strings.offset :]
     return np.frombuffer(data or b"", np.uint8)[ends[0] : ends[-1]], ends - ends[0]
 
 

@@ -10,7 +10,7 @@ from cohortloom.llm.words import words_of
 
 def benchmark_windows(benchmark: DataFrame, width: int) -> DataFrame:
     """Every run of ``width`` words of each item as a query. A shorter item is one window."""
-    items = benchmark.select(F.col("item_id").alias("query_id"), words_of(F.col("text")).alias("words"))
+    items = benchmark.select("item_id", words_of(F.col("text"))).toDF("query_id", "words")
     starts = F.sequence(F.lit(1), F.greatest(F.size("words") - width + 1, F.lit(1)))
     return items.withColumn("start", F.explode(starts)).select(
         "query_id", F.slice("words", F.col("start"), width).alias("terms")
@@ -30,7 +30,11 @@ def _covered_words(spans: Column) -> Column:
 
 
 def contamination(
-    index: PhraseIndex, benchmark: DataFrame, window_words: int = 13, one_in: int = 20, slop: int = 0
+    index: PhraseIndex,
+    benchmark: DataFrame,
+    window_words: int = 13,
+    one_in: int = 20,
+    slop: int = 0,
 ) -> DataFrame:
     """How much of each indexed document lies inside windows of the benchmark's items.
 
@@ -38,6 +42,7 @@ def contamination(
     ``item_ids`` of the matches, and ``contaminated``: at least one word, and at least one in
     ``one_in``, is hit. Each indexed row gets a row. Null and empty texts have no words, on either
     side. Repeated items count once, and one with a null ``item_id`` hits words but is not listed.
+    An empty benchmark hits nothing, and an empty index gives no rows.
     """
     row = ["segment", "ordinal"]
     hits = (

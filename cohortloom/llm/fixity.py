@@ -7,7 +7,7 @@ other branches equal. The audit compares roots and reads only the branches that
 
 import hashlib
 import struct
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import reduce
 from itertools import groupby
 
@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from cohortloom.functions.names import text_array
 from cohortloom.llm.batches import Batches
 from cohortloom.llm.frames import broadcast_if_small
-from cohortloom.llm.warc import extents
+from cohortloom.llm.warc import Extent, extents
 from cohortloom.sources.workspace import materialize, output_folder
 
 # Leaves of 64 KiB under three levels of 32 cover 2 GiB, the most that Spark holds in one value.
@@ -39,10 +39,9 @@ _COPY = ["archive", "replica"]
 def read_replicas(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
     """``replica``, ``archive`` and ``content`` of the WARC files in each replica's folder."""
     reader = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}")
+    archive = F.col("_metadata.file_name").alias("archive")
     copies = (
-        reader.load(folder).select(
-            F.lit(replica).alias("replica"), F.col("_metadata.file_name").alias("archive"), "content"
-        )
+        reader.load(folder).select(F.lit(replica).alias("replica"), archive, "content")
         for replica, folder in folders.items()
     )
     return reduce(DataFrame.union, copies)
@@ -54,25 +53,30 @@ def _node(level: int, number: int, children: list[tuple[int, bytes]], flawed: bo
     return {"level": level, "node": number, "digest": digest, "flawed": flawed}
 
 
+def _leaf(number: int, found: Iterable[Extent], content: memoryview) -> dict:
+    records = []
+    for extent in found:
+        digest = hashlib.sha256(content[extent.offset : extent.offset + extent.length]).digest()
+        records.append({**extent._asdict(), "digest": digest})
+    children = [(record["offset"], record["digest"]) for record in records]
+    flawed = not all(record["intact"] for record in records)
+    return {**_node(0, number, children, flawed), "extents": records}
+
+
+def _branch(level: int, number: int, nodes: list[dict]) -> dict:
+    children = [(node["node"], node["digest"]) for node in nodes]
+    return _node(level, number, children, any(node["flawed"] for node in nodes))
+
+
 def tree_nodes(content: bytes) -> Iterator[dict]:
     """The nodes of one file's tree from the leaves up. ``flawed`` ones cover unreadable bytes."""
-    nodes, view = [], memoryview(content)
-    for number, found in groupby(extents(content), lambda extent: extent.offset // RANGE_BYTES):
-        records = [
-            {**extent._asdict(), "digest": hashlib.sha256(view[extent.offset :][: extent.length]).digest()}
-            for extent in found
-        ]
-        children = [(record["offset"], record["digest"]) for record in records]
-        flawed = not all(record["intact"] for record in records)
-        nodes.append({**_node(0, number, children, flawed), "extents": records})
+    by_range = groupby(extents(content), lambda extent: extent.offset // RANGE_BYTES)
+    nodes = [_leaf(number, found, memoryview(content)) for number, found in by_range]
     nodes = nodes or [_node(0, 0, [], flawed=False)]
     for level in range(1, _ROOT_LEVEL + 1):
         yield from nodes
-        families = [(n, list(kin)) for n, kin in groupby(nodes, lambda each: each["node"] >> _FAN_BITS)]
-        nodes = [
-            _node(level, n, [(c["node"], c["digest"]) for c in kin], any(c["flawed"] for c in kin))
-            for n, kin in families
-        ]
+        by_parent = groupby(nodes, lambda node: node["node"] >> _FAN_BITS)
+        nodes = [_branch(level, number, list(children)) for number, children in by_parent]
     yield from nodes
 
 
@@ -93,15 +97,15 @@ def build_trees(files: DataFrame, path: str | None = None) -> DataFrame:
                 yield pa.RecordBatch.from_pylist(nodes, schema)
 
     path = output_folder(files.sparkSession, path, "fixity-trees")
-    named = files.select(F.col("replica").cast("string"), F.col("archive").cast("string"), "content")
+    named = files.selectExpr("string(replica)", "string(archive)", "content")
     named.mapInArrow(hash_files, _TREES).write.partitionBy("level").parquet(path)
     return files.sparkSession.read.schema(_TREES).parquet(path)
 
 
 def suspect_leaves(trees: DataFrame, holders: DataFrame) -> DataFrame:
     """The leaves that differ between replicas or are flawed, found from the roots down."""
-    suspects = holders.select("archive", F.lit(0).alias("parent"), F.size("holders").alias("copies"))
-    differs = (F.size(F.collect_set("digest")) > 1) | (F.size(F.collect_set("replica")) < F.col("copies"))
+    suspects = holders.selectExpr("archive", "0L AS parent", "size(holders) AS copies")
+    differs = F.expr("size(collect_set(digest)) > 1 OR size(collect_set(replica)) < copies")
     for level in range(_ROOT_LEVEL, -1, -1):
         suspects = broadcast_if_small(
             trees.where(F.col("level") == level)
@@ -183,7 +187,7 @@ def audit_replicas(trees: DataFrame, replicas: Sequence[str]) -> DataFrame:
     have is taken as right. Against it a copy is ``damaged`` (unreadable, or failing its own
     checksum), ``altered``, ``missing``, ``moved`` or ``extra``; readable versions that tie are all
     ``disputed``. Damage is found even if all copies share it. An archive that one of ``replicas``
-    lacks is ``absent`` there. A file that was hashed twice counts once.
+    lacks is ``absent`` there. A file that was hashed twice counts once; no files give no rows.
     """
     roots = trees.where(F.col("level") == _ROOT_LEVEL).groupBy(_COPY)
     roots = materialize(roots.agg(F.min(F.lower(F.hex("digest"))).alias("root")))

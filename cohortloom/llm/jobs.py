@@ -4,10 +4,13 @@ The tables are ``documents`` (doc_id, text, lang), ``pages`` (page_id, url) and
 (item_id, text).
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortloom.llm.decontamination import contamination
+from cohortloom.llm.fixity import audit_replicas, build_trees, read_replicas
 from cohortloom.llm.language import LanguageModel, fit_languages, identify_languages
 from cohortloom.llm.licences import known_licences, scan_licences
 from cohortloom.llm.near_duplicates import near_duplicate_classes
@@ -92,6 +95,12 @@ def packed_sequences(spark: SparkSession, data_dir: str, output: str | None = No
     return write_packed(read_table(spark, data_dir, "documents"), PieceModel(spark), output)
 
 
+def archive_audit(spark: SparkSession, replicas: Sequence[str]) -> DataFrame:
+    """Compare folders that should hold the same WARC files, and say which records need repair."""
+    files = read_replicas(spark, {folder: folder for folder in replicas})
+    return audit_replicas(build_trees(files), replicas)
+
+
 def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shuffle the documents into 16 equal shards; list each one's place, size and checksum.
 

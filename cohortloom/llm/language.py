@@ -82,7 +82,9 @@ def _count_ngrams(batches: Batches) -> Batches:
     for lang, counts in totals.items():
         # Bucket 0 always goes along, so that a language with only empty texts is still learned.
         used = np.union1d([0], np.flatnonzero(counts))
-        yield pa.record_batch({"lang": pa.repeat(lang, len(used)), "bucket": used, "n": counts[used]})
+        yield pa.record_batch(
+            {"lang": pa.repeat(lang, len(used)), "bucket": used, "n": counts[used]}
+        )
 
 
 def _require_few(languages: int) -> None:
@@ -122,7 +124,7 @@ def estimate_shares(
     """Expectation-maximisation for many documents at once: their shares and log-likelihoods.
 
     ``likelihoods`` has a row per language, and ``sizes[d]`` columns for the distinct words of
-    document ``d``, which occur ``counts`` times. A document with no ``allowed`` language is skipped.
+    document ``d``, which occur ``counts`` times. One with no ``allowed`` language is skipped.
     """
     shares, fit = allowed / np.maximum(allowed.sum(axis=0), 1), np.full(len(sizes), -np.inf)
     active, going = np.arange(len(sizes)), allowed.any(axis=0)
@@ -185,7 +187,8 @@ def _predict(texts: pa.Array, model: LanguageModel, penalty: float) -> pa.Struct
     names = pa.array([*model.languages, UNDETERMINED])
     text, lang = np.nonzero(shares)
     lang = lang[np.lexsort((-shares[text, lang], text))]
-    parts = pc.make_struct(names.take(lang), shares[text, lang].round(6), field_names=["lang", "share"])
+    fields = [names.take(lang), shares[text, lang].round(6)]
+    parts = pa.StructArray.from_arrays(fields, ["lang", "share"])
     mixture = list_array(bounds_of(np.count_nonzero(shares, axis=1)), parts)
     return pa.StructArray.from_arrays(
         [names.take(leading), score.round(6), mixture], ["lang_pred", "score", "mixture"]
@@ -213,7 +216,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = 1
     costs ``penalty`` nats plus half the logarithm of the number of words.
 
     Only the whole text decides, so repeated rows get equal results. A text that is null or has no
-    letter, and any text under an empty model, gets ``und``, score 0 and an empty mixture.
+    letter, and any text under an empty model, gets ``und``, score 0 and an empty mixture. An empty
+    table stays empty.
     """
     found = _prediction(docs.sparkSession, model, penalty)
     return docs.withColumns({name: found[name] for name in ("lang_pred", "score", "mixture")})
@@ -222,6 +226,6 @@ def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = 1
 def drop_unidentified(
     docs: DataFrame, model: LanguageModel, min_score: float = 0.5, penalty: float = 10.0
 ) -> DataFrame:
-    """The rows of ``docs``, unchanged, that have a language with a score of ``min_score`` or more."""
+    """The rows of ``docs``, unchanged, whose language has a score of ``min_score`` or more."""
     score = _prediction(docs.sparkSession, model, penalty)["score"]
     return docs.where((score > 0) & (score >= min_score))

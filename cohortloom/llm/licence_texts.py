@@ -35,6 +35,9 @@ THIS SOFTWARE.
 """,
 }
 
+# What may stand above such a text.
+_TITLES = ("", "{0} License", "The {0} License", "The {0} License ({0})")
+
 # Notices that stand as a paragraph or a line of their own.
 _NOTICES = (
     (
@@ -85,13 +88,11 @@ _MENTIONS = ("{}", "the {}", "the {} License", "a {} License", "a {} Internation
 
 def _names() -> Iterator[tuple[str, str]]:
     yield from ((licence, licence) for licence in _UNVERSIONED)
-    commons = (
-        (f"CC-BY{use}{change}", (f"Creative Commons Attribution{used}{changed}",), _COMMONS_VERSIONS)
-        for (use, used), (change, changed) in product(_COMMONS_USES.items(), _COMMONS_CHANGES.items())
-    )
-    for stem, names, versions in commons:
-        for name, version in product((stem, *names), versions):
-            yield f"{stem}-{version}", f"{name} {version}"
+    for use, change, version in product(_COMMONS_USES, _COMMONS_CHANGES, _COMMONS_VERSIONS):
+        licence = f"CC-BY{use}{change}-{version}"
+        terms = _COMMONS_USES[use] + _COMMONS_CHANGES[change]
+        yield licence, licence
+        yield licence, f"Creative Commons Attribution{terms} {version}"
     for stem, names, versions in _FAMILIES:
         for name, version, word in product((stem, *names), versions, ("", "v", "version ")):
             for number in sorted({version, version.removesuffix(".0")}):
@@ -101,8 +102,7 @@ def _names() -> Iterator[tuple[str, str]]:
 def standard_licences() -> Iterator[tuple[str, str]]:
     """Pairs of an identifier and a text that states that licence."""
     for licence, text in _FULL_TEXTS.items():
-        titles = ("", f"{licence} License", f"The {licence} License", f"The {licence} License ({licence})")
-        yield from ((licence, title + text) for title in titles)
+        yield from ((licence, title.format(licence) + text) for title in _TITLES)
     yield from _NOTICES
     names = list(_names())
     for licence in dict(names):

@@ -65,7 +65,7 @@ def canonical_digest(text: Column) -> Column:
 
 
 def known_licences(spark: SparkSession, folder: str | None = None) -> DataFrame:
-    """``licence`` and ``text`` of the built-in licences, and of each ``<licence>.txt`` in ``folder``."""
+    """``licence`` and ``text`` of those built in, and of each ``<licence>.txt`` in ``folder``."""
     known = constant_table(spark, list(standard_licences()), "licence string, text string")
     if folder is None:
         return known
@@ -80,6 +80,7 @@ def scan_licences(docs: DataFrame, known: DataFrame) -> DataFrame:
     any, the sorted ``licences`` of the text and of its paragraphs and lines, and ``copies``:
     repeated rows come once, with their number. Where several licences share a text, ``licence`` is
     the least. Null and empty texts match nothing; known texts that are so, or unnamed, are ignored.
+    An empty table gives no rows.
     """
     digests = known.select("licence", canonical_digest(F.col("text")).alias("digest")).dropna()
     digests = broadcast_if_small(digests.where(F.col("digest") != _digest(F.lit(""))).distinct())
@@ -91,9 +92,10 @@ def scan_licences(docs: DataFrame, known: DataFrame) -> DataFrame:
     )
     whole = F.array("lines")
     parts = F.array_except(F.concat(F.split("lines", "\n\n+"), F.split("lines", "\n")), whole)
+    units = F.posexplode(F.concat(whole, parts)).alias("place", "unit")
     is_whole = F.col("place") == 0
     return (
-        texts.select("doc_id", "version", F.posexplode(F.concat(whole, parts)).alias("place", "unit"))
+        texts.select("doc_id", "version", units)
         .withColumn("digest", _digest(F.col("unit")))
         .drop("unit")
         .join(digests, "digest", "left")

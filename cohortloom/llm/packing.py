@@ -109,6 +109,7 @@ def _fill_pack(pack: int, doc_ids: pa.Array, encoded: pa.ListArray, layout: dict
 
     order = np.lexsort((start, row))
     bounds, stops = run_bounds(row[order]), (start + sizes)[order].astype(np.int32)
+    cu_seqlens = list_array(bounds + np.arange(len(bounds)), np.insert(stops, bounds[:-1], 0))
     return pa.record_batch(
         {
             "pack": np.full(len(input_ids), pack),
@@ -116,7 +117,7 @@ def _fill_pack(pack: int, doc_ids: pa.Array, encoded: pa.ListArray, layout: dict
             "n_tokens": stops[bounds[1:] - 1],
             "input_ids": _matrix_rows(input_ids),
             "position_ids": _matrix_rows(position_ids),
-            "cu_seqlens": list_array(bounds + np.arange(len(bounds)), np.insert(stops, bounds[:-1], 0)),
+            "cu_seqlens": cu_seqlens,
             "doc_ids": list_array(bounds, doc_ids.take(doc[order])),
             "doc_offsets": list_array(bounds, offset[order]),
         }

@@ -1,8 +1,8 @@
 """Judging URLs by explicit rules, and by what the labelled URLs of the same kind on a host were.
 
 The paths of each host form a tree. Variable segments become wildcards and sibling branches with
-like labels are merged, which leaves a few templates with enough labelled URLs to be judged. The tree
-is grown from counts per distinct path shape, so a large host is spread like any other rows.
+like labels are merged, which leaves a few templates with enough labelled URLs to be judged. The
+tree is grown from counts per distinct path shape, so a large host is spread like any other rows.
 """
 
 import string
@@ -57,7 +57,8 @@ class TemplateSettings:
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
     """What follows the first ``://``: the host with A-Z lower-cased, and the path; else empty."""
-    host, path = (F.regexp_extract(F.coalesce(url, F.lit("")), "://([^/?#]*)([^?#]*)", n) for n in (1, 2))
+    text = F.coalesce(url, F.lit(""))
+    host, path = (F.regexp_extract(text, "://([^/?#]*)([^?#]*)", group) for group in (1, 2))
     return F.translate(host, string.ascii_uppercase, string.ascii_lowercase), path
 
 
@@ -68,7 +69,9 @@ def longest_rule(host: Column, path: Column, rules: Sequence[UrlRule]) -> Column
     fitting = [
         F.when(
             ((host == rule.host) | host.endswith("." + rule.host)) & path.startswith(rule.path),
-            F.struct(F.lit(rule.host + rule.path).alias("rule"), F.lit(rule.verdict).alias("verdict")),
+            F.struct(
+                F.lit(rule.host + rule.path).alias("rule"), F.lit(rule.verdict).alias("verdict")
+            ),
         )
         for rule in sorted(rules, key=lambda r: (-len(r.host + r.path), r.verdict != BLOCK, r))
     ]
@@ -111,9 +114,10 @@ def _merges(steps: DataFrame, settings: TemplateSettings) -> DataFrame:
     # A two-proportion test of each branch against the rest of its pool.
     others, rate = F.col("pool_labelled") - labelled, F.try_divide("pool_bad", "pool_labelled")
     gap = F.try_divide(bad, labelled) - F.try_divide(F.col("pool_bad") - bad, others)
-    variance = rate * (1 - rate) * (F.try_divide(F.lit(1), labelled) + F.try_divide(F.lit(1), others))
+    variance = F.try_divide(rate * (1 - rate) * F.col("pool_labelled"), 1.0 * labelled * others)
     alike = F.abs(gap) <= settings.z_score * F.sqrt(variance)
-    merged = F.when(F.col("wildcard") == _ANY, F.col("size") >= settings.min_variants).otherwise(alike)
+    varied = F.col("size") >= settings.min_variants
+    merged = F.when(F.col("wildcard") == _ANY, varied).otherwise(alike)
     return (
         join_on(branches, pools.dropna(subset="wildcard"), [*_PARENT, "wildcard"], "inner")
         .where(merged & ~F.col("segment").isin(_ANY, _BAD, _GOOD))
@@ -134,10 +138,8 @@ def _generalise(paths: DataFrame, settings: TemplateSettings) -> DataFrame:
             .groupBy("path_no")
             .agg(F.min(F.struct("depth", "wildcard")).alias("first"))
         )
-        segments = F.transform(
-            "segments",
-            lambda old, at: F.when(at == F.col("first.depth"), F.col("first.wildcard")).otherwise(old),
-        )
+        depth, new = F.col("first.depth"), F.col("first.wildcard")
+        segments = F.transform("segments", lambda old, at: F.when(at == depth, new).otherwise(old))
         changed = paths.join(first, "path_no", "left").withColumn("segments", segments)
         paths = materialize(changed.drop("first"))
     return paths
@@ -149,16 +151,20 @@ def learn_templates(urls: DataFrame, settings: TemplateSettings = TemplateSettin
     The boolean ``label`` is true for a bad URL, and null where nothing is known.
     """
     paths = urls.groupBy("host", "shape").agg(
-        F.count("*").alias("urls"), F.count("label").alias("labelled"), F.count_if("label").alias("bad")
+        F.count("*").alias("urls"),
+        F.count("label").alias("labelled"),
+        F.count_if("label").alias("bad"),
     )
     numbered = {"path_no": F.monotonically_increasing_id(), "segments": F.split("shape", "/")}
     paths = _generalise(materialize(paths.withColumns(numbered)), settings)
     paths = paths.withColumn("template", F.array_join("segments", "/"))
 
     def smoothed(towards: Column | float) -> Column:
-        return (F.col("bad") + settings.smoothing * towards) / (F.col("labelled") + settings.smoothing)
+        weight = settings.smoothing
+        return (F.col("bad") + weight * towards) / (F.col("labelled") + weight)
 
-    hosts = paths.groupBy("host").agg(*_sums()).select("host", smoothed(settings.prior).alias("rate"))
+    hosts = paths.groupBy("host").agg(*_sums())
+    hosts = hosts.select("host", smoothed(settings.prior).alias("rate"))
     key = ["host", "template"]
     templates = join_on(paths.groupBy(key).agg(*_sums()), hosts, ["host"], "inner")
     purities = templates.select(*key, smoothed(F.col("rate")).alias("purity"))
@@ -177,12 +183,13 @@ def judge_urls(
     URLs are blocked if their template's purity reaches ``settings.reject_from``. The labels are
     ``is_bad``, and the rules' verdicts where that is null or not given; with none, nothing is
     blocked. A null URL, or one without ``://``, has an empty host and path. Repeated rows are
-    repeated, and each of them counts.
+    repeated, and each of them counts. An empty table stays empty.
     """
     host, path = host_and_path(F.col("url").cast("string"))
     given = (F.lit(None) if is_bad is None else is_bad).cast("boolean")
     urls = (
-        pages.select(F.struct("*").alias("row"), host.alias("host"), path.alias("path"), given.alias("label"))
+        pages.select(F.struct("*"), host, path, given)
+        .toDF("row", "host", "path", "label")
         .withColumn("shape", path_shape(F.col("path")))
         .withColumn("ruled", longest_rule(F.col("host"), F.col("path"), rules))
         .withColumn("label", F.coalesce("label", F.col("ruled.verdict") == BLOCK))

@@ -41,7 +41,8 @@ def _matches_digest(block: memoryview, stated: str) -> bool:
     if algorithm not in ("md5", "sha1", "sha256", "sha512"):
         return True
     digest = hashlib.new(algorithm, block).digest()
-    return value.rstrip("=") in (digest.hex(), base64.b32encode(digest).decode().lower().rstrip("="))
+    base32 = base64.b32encode(digest).decode().lower()
+    return value in (digest.hex(), base32, base32.rstrip("="))
 
 
 def _record(start: int, end: int, intact: bool, fields: dict[bytes, str]) -> Extent:

@@ -34,8 +34,8 @@ class Words(NamedTuple):
 
 def words_of(text: Column) -> Column:
     """The words of ``text`` as an array; null has none."""
-    lowered = F.translate(F.coalesce(text, F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
-    return F.regexp_extract_all(lowered, F.lit(WORD_PATTERN), 0)
+    lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.regexp_extract_all(F.coalesce(lowered, F.lit("")), F.lit(WORD_PATTERN), 0)
 
 
 def _cut_words(data: np.ndarray, bounds: np.ndarray) -> tuple[pa.BinaryArray, np.ndarray]:

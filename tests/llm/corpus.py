@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 DOCS = "doc_id long, text string"
 
 # Names that the operators use for columns of their own.
-CLASHING = "row id digest listed node root group shard slot target score host verdict _rank a.b".split()
+CLASHING = "row id digest listed node group shard slot target score host verdict _rank a.b".split()
 
 _WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -60,4 +60,6 @@ def with_clashes(df: DataFrame) -> DataFrame:
 
 
 def runs_python(df: DataFrame) -> bool:
-    return bool(re.search("Python|Pandas|Arrow", df._jdf.queryExecution().executedPlan().toString()))
+    return bool(
+        re.search("Python|Pandas|Arrow", df._jdf.queryExecution().executedPlan().toString())
+    )

@@ -32,7 +32,9 @@ def test_sql_splits_words_by_the_pattern(table):
 @given(st.lists(st.lists(st.integers(0, 900), max_size=9), max_size=9))
 @settings(deadline=None)
 def test_bounded_batches_keep_every_text_whole_and_in_order(sizes):
-    batches = [pa.record_batch({"text": pa.array(["x" * n for n in each], pa.string())}) for each in sizes]
+    batches = [
+        pa.record_batch({"text": pa.array(["x" * n for n in each], pa.string())}) for each in sizes
+    ]
     cut = [list(map(len, batch["text"].to_pylist())) for batch in bounded(batches, 1_000)]
     assert sum(cut, []) == sum(sizes, [])
     assert all(0 < sum(each) + ROW_BYTES * len(each) < 1_250 + 900 + ROW_BYTES for each in cut)

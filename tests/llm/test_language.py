@@ -7,7 +7,12 @@ import numpy as np
 import pytest
 
 from cohortloom.llm.jobs import document_languages
-from cohortloom.llm.language import drop_unidentified, estimate_shares, fit_languages, identify_languages
+from cohortloom.llm.language import (
+    drop_unidentified,
+    estimate_shares,
+    fit_languages,
+    identify_languages,
+)
 from cohortloom.sources.tables import constant_table
 from tests.llm.corpus import odd_rows
 from tests.support import assert_rows
@@ -25,7 +30,9 @@ def speak(seed: int = 0, **n_words: int) -> str:
 @pytest.fixture(scope="module")
 def model(spark):
     rows = [(speak(seed, **{lang: 300}), lang) for seed in range(1, 4) for lang in SYLLABLES]
-    return fit_languages(constant_table(spark, [*rows, (None, "aa"), (speak(cc=9_000), None)], LABELLED))
+    return fit_languages(
+        constant_table(spark, [*rows, (None, "aa"), (speak(cc=9_000), None)], LABELLED)
+    )
 
 
 def test_shares_maximise_the_likelihood():
@@ -46,7 +53,10 @@ def test_mixtures_have_the_right_languages_and_shares(corpus, model):
         assert [part.lang for part in row.mixture] == sorted(mix, key=mix.get, reverse=True)
         shares = {lang: count / sum(mix.values()) for lang, count in mix.items()}
         assert dict(row.mixture) == pytest.approx(shares, abs=0.02)
-        assert (row.lang_pred, row.score) == (row.mixture[0].lang, pytest.approx(row.mixture[0].share))
+        assert (row.lang_pred, row.score) == (
+            row.mixture[0].lang,
+            pytest.approx(row.mixture[0].share),
+        )
 
 
 def test_the_penalty_keeps_a_stray_word_from_counting_as_a_language(corpus, model):
@@ -61,7 +71,11 @@ def test_texts_without_a_letter_are_undetermined(corpus, model):
     assert len(rows) == docs.count()
     for row in rows:
         lettered = any(character.isalpha() for character in row.text or "")
-        assert (row.lang_pred in SYLLABLES, 0 < row.score <= 1, bool(row.mixture)) == (lettered,) * 3
+        assert (
+            row.lang_pred in SYLLABLES,
+            0 < row.score <= 1,
+            bool(row.mixture),
+        ) == (lettered,) * 3
         assert lettered or (row.lang_pred, row.score) == ("und", 0)
 
 
@@ -85,7 +99,9 @@ def test_a_tie_goes_to_the_language_with_more_text(table, corpus):
 
 def test_accuracy_on_held_out_documents(spark, sample_dir):
     docs = spark.read.parquet(f"{sample_dir}/documents.parquet")
-    rows = document_languages(spark, sample_dir).join(docs.select("doc_id", "lang"), "doc_id").collect()
+    rows = document_languages(spark, sample_dir).join(
+        docs.select("doc_id", "lang"), "doc_id"
+    ).collect()
     assert len(rows) == docs.count()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 4 == 2) for row in rows)
     assert np.mean([row.lang_pred == row.lang for row in rows if row.held_out]) > 0.95

@@ -23,17 +23,33 @@ def test_equivalent_forms_match_and_changed_terms_do_not(spark, corpus):
         (MIT.replace("hereby granted", "hereby not granted"), None, []),
         (MIT + "Use it for good, not evil.", None, []),
         ("Intro.\n \nLicensed under\nCC BY-NC 4.0.\n\nBye.", None, ["CC-BY-NC-4.0"]),
-        ("x\nReleased under the MIT License.\n# SPDX-License-Identifier: ISC", None, ["ISC", "MIT"]),
+        (
+            "x\nReleased under the MIT License.\n# SPDX-License-Identifier: ISC",
+            None,
+            ["ISC", "MIT"],
+        ),
         ("This is not released under the MIT License.", None, []),
         ("Copyright 2020 Acme. All rights reserved.", None, []),
     ]
-    found = scan_licences(corpus(list(enumerate(row[0] for row in expected))), known_licences(spark))
-    assert_rows(found.select("doc_id", "licence", "licences"), [(n, *row[1:]) for n, row in enumerate(expected)])
+    found = scan_licences(
+        corpus(list(enumerate(row[0] for row in expected))), known_licences(spark)
+    )
+    assert_rows(
+        found.select("doc_id", "licence", "licences"),
+        [(n, *row[1:]) for n, row in enumerate(expected)],
+    )
     assert not runs_python(found)
 
 
 def test_odd_rows_match_nothing_and_shared_texts_name_the_least(corpus, table):
-    known = [("B", "Share it."), ("A", "share it"), ("A", "SHARE IT"), ("C", "?"), ("D", None), (None, "x")]
+    known = [
+        ("B", "Share it."),
+        ("A", "share it"),
+        ("A", "SHARE IT"),
+        ("C", "?"),
+        ("D", None),
+        (None, "x"),
+    ]
     rows = [*odd_rows(), (1, "Share, it!"), (1, "Share, it!")]
     found = scan_licences(corpus(rows), table("licence string, text string", *known)).collect()
     assert sum(row.copies for row in found) == len(rows)
@@ -43,7 +59,9 @@ def test_odd_rows_match_nothing_and_shared_texts_name_the_least(corpus, table):
 
 
 def test_further_licences_come_from_a_folder(spark, corpus, tmp_path):
-    (tmp_path / "Custom-1.0.txt").write_text("The copyright holder\nauthorizes this.\n\nNo warranty.")
+    (tmp_path / "Custom-1.0.txt").write_text(
+        "The copyright holder\nauthorizes this.\n\nNo warranty."
+    )
     docs = corpus([(1, "The Copyright\nOwner authorises this; no warranty")])
     assert scan_licences(docs, known_licences(spark, str(tmp_path))).first().licence == "Custom-1.0"
 
@@ -57,6 +75,8 @@ def test_the_job_finds_every_licence_line(spark, sample_dir):
         "Released under the MIT License.": "MIT",
     }
     docs = spark.read.parquet(f"{sample_dir}/documents.parquet").collect()
-    expected = [(d.doc_id, [lines[line] for line in lines if line in d.text.split("\n")]) for d in docs]
+    expected = [
+        (d.doc_id, [lines[line] for line in lines if line in d.text.split("\n")]) for d in docs
+    ]
     assert any(licences for _, licences in expected)
     assert_rows(document_licences(spark, sample_dir).select("doc_id", "licences"), expected)

@@ -35,7 +35,9 @@ def bags_of(*weights: list[int]) -> Bags:
 def test_slots_agree_as_often_as_the_weighted_similarity_says(one, other):
     slots, expected = 20_000, np.minimum(one, other).sum() / np.maximum(one, other).sum()
     first, second = signatures(bags_of(one, other), slots)
-    assert abs((first == second).mean() - expected) <= 4 * np.sqrt(expected * (1 - expected) / slots)
+    assert abs((first == second).mean() - expected) <= 4 * np.sqrt(
+        expected * (1 - expected) / slots
+    )
 
 
 def test_a_signature_does_not_depend_on_the_other_texts_of_its_batch():

@@ -38,12 +38,23 @@ def test_the_written_matrices_hold_every_token_once(corpus, piece_model, tmp_pat
         bounds = row["cu_seqlens"]
         assert (bounds[0], bounds[-1]) == (0, row["n_tokens"])
         assert set(tokens[bounds[-1] :]) <= {receipt["pad_id"]}
-        for doc_id, offset, start, stop in zip(row["doc_ids"], row["doc_offsets"], bounds, bounds[1:]):
+        for doc_id, offset, start, stop in zip(
+            row["doc_ids"], row["doc_offsets"], bounds, bounds[1:]
+        ):
             assert places[start:stop] == list(range(stop - start))
             segments.append((doc_id, offset, tokens[start:stop]))
     processor = piece_model.open()
-    encoded = [(doc_id, processor.encode(text or "") + [receipt["eos_id"]]) for doc_id, text in rows]
-    assert_rows(segments, [(n, at, all_ids[at : at + 128]) for n, all_ids in encoded for at in range(0, len(all_ids), 128)])
+    encoded = [
+        (doc_id, processor.encode(text or "") + [receipt["eos_id"]]) for doc_id, text in rows
+    ]
+    assert_rows(
+        segments,
+        [
+            (n, at, all_ids[at : at + 128])
+            for n, all_ids in encoded
+            for at in range(0, len(all_ids), 128)
+        ],
+    )
 
 
 def test_partitioning_does_not_change_the_sequences(corpus, piece_model):

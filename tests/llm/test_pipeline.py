@@ -24,12 +24,16 @@ def test_every_stage_takes_effect(spark, table, piece_model, tmp_path):
     encoded = run_on(spark, table, tmp_path, clean + leaked + copies + unreadable)
 
     source = spark.read.parquet(str(tmp_path / "documents.parquet"))
-    for (stage, _), rows in zip(corpus_pipeline.STAGES, [clean + leaked + copies, clean + leaked, clean]):
+    for (stage, _), rows in zip(
+        corpus_pipeline.STAGES, [clean + leaked + copies, clean + leaked, clean]
+    ):
         kept = spark.read.parquet(str(tmp_path / "out" / stage))
         assert kept.dtypes == source.dtypes
         assert_rows(kept.select("doc_id", "text", "lang"), rows)
     processor = piece_model.open()
-    assert_rows(encoded.select("doc_id", "ids"), [(n, processor.encode(text)) for n, text, _ in clean])
+    assert_rows(
+        encoded.select("doc_id", "ids"), [(n, processor.encode(text)) for n, text, _ in clean]
+    )
 
 
 def test_no_documents_give_no_ids(spark, table, tmp_path):
