@@ -29,6 +29,8 @@ URL_RULES = (
     UrlRule(ALLOW, "com", "/fr/"),
     UrlRule(BLOCK, "com", "/de/"),
 )
+# Words of gambling, drug and adult spam.
+SPAM_WORDS = ("bets", "betting", "casino", "payday", "pills", "poker", "porn", "viagra", "xxx")
 SHARDS = 16
 QUERY_EVERY = 20
 
@@ -68,9 +70,14 @@ WHERE NOT is_item
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block every page by its URL, before any work is spent on its content."""
+    """Allow or block every page by its URL, before any work is spent on its content.
+
+    Where no rule fits, a spam word in the URL serves as a weak label. It blocks a page only if the
+    URLs of that page's template nearly all have one, so an article about casinos stays.
+    """
     pages = read_table(spark, data_dir, "pages").select("page_id", "url")
-    return judge_urls(pages, URL_RULES).drop("url")
+    has_spam_word = F.col("url").rlike(f"(?i)(?<![a-z])(?:{'|'.join(SPAM_WORDS)})(?![a-z])")
+    return judge_urls(pages, URL_RULES, has_spam_word).drop("url")
 
 
 def related_documents(spark: SparkSession, data_dir: str) -> DataFrame:

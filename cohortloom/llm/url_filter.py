@@ -180,10 +180,10 @@ def judge_urls(
     """``pages`` with ``host``, ``path``, ``rule``, ``verdict``, ``template`` and ``purity``.
 
     These replace columns so named. The longest rule that fits a ``url`` gives its verdict. Other
-    URLs are blocked if their template's purity reaches ``settings.reject_from``. The labels are
-    ``is_bad``, and the rules' verdicts where that is null or not given; with none, nothing is
-    blocked. A null URL, or one without ``://``, has an empty host and path. Repeated rows are
-    repeated, and each of them counts. An empty table stays empty.
+    URLs are blocked if their template's purity reaches ``settings.reject_from``. A URL's label
+    is its rule's verdict, else ``is_bad``, which may be null; without labels nothing is blocked.
+    A null URL, or one without ``://``, has an empty host and path. Repeated rows are repeated, and
+    each of them counts. An empty table stays empty.
     """
     host, path = host_and_path(F.col("url").cast("string"))
     given = (F.lit(None) if is_bad is None else is_bad).cast("boolean")
@@ -192,7 +192,7 @@ def judge_urls(
         .toDF("row", "host", "path", "label")
         .withColumn("shape", path_shape(F.col("path")))
         .withColumn("ruled", longest_rule(F.col("host"), F.col("path"), rules))
-        .withColumn("label", F.coalesce("label", F.col("ruled.verdict") == BLOCK))
+        .withColumn("label", F.coalesce(F.col("ruled.verdict") == BLOCK, "label"))
     )
     learned = F.when(F.col("purity") >= settings.reject_from, BLOCK).otherwise(ALLOW)
     judged = (

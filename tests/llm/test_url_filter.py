@@ -70,6 +70,16 @@ def test_no_pages_give_no_verdicts(table):
     assert judge_urls(table("url string"), URL_RULES).collect() == []
 
 
+def test_a_spam_word_blocks_only_where_it_marks_a_whole_template(spark, table, tmp_path):
+    spam = [f"http://a.test/offer/{n}?go=Casino" for n in range(30)] + ["http://a.test/offer/77"]
+    news = [f"http://b.test/story/{n}?tag=alphabets" for n in range(30)]
+    news.append("http://b.test/story/77?tag=casino")
+    pages = table("page_id long, url string", *enumerate(spam + news))
+    pages.write.parquet(str(tmp_path / "pages.parquet"))
+    counted = url_verdicts(spark, str(tmp_path)).groupBy("host", "verdict").count()
+    assert_rows(counted, [("a.test", "block", 31), ("b.test", "allow", 31)])
+
+
 def test_the_job_judges_every_page(spark, small_dir):
     verdicts = url_verdicts(spark, small_dir)
     assert verdicts.columns[:5] == ["page_id", "host", "path", "rule", "verdict"]
