@@ -118,19 +118,23 @@ def matching_columns(df: DataFrame, pattern: str) -> list[str]:
     return [name for name in df.columns if re.search(pattern, name)]
 
 
+def renamed(names: Sequence[str], mapping: Mapping[str, str]) -> list[str]:
+    """``names`` under ``{old: new}``; unknown or colliding ones raise ``ValueError``."""
+    if unknown := sorted(set(mapping) - set(names)):
+        raise ValueError(f"the table lacks the columns {', '.join(unknown)}")
+    new_names = [mapping.get(name, name) for name in names]
+    _require_distinct(new_names)
+    return new_names
+
+
 def alias_columns(
     df: DataFrame, mapping: Mapping[str, str], keep_source: bool = False
 ) -> DataFrame:
-    """Rename columns by ``{old: new}``, or with ``keep_source`` append copies under new names.
-
-    An unknown name, or a renaming that leaves two names equal ignoring case, raises ``ValueError``.
-    """
-    require_columns(df, mapping)
+    """Rename columns by ``{old: new}``, or with ``keep_source`` append copies under new names."""
     if keep_source:
+        require_columns(df, mapping)
         return df.withColumns({new: column(old) for old, new in mapping.items()})
-    names = [mapping.get(name, name) for name in df.columns]
-    _require_distinct(names)
-    return df.toDF(*names)
+    return df.toDF(*renamed(df.columns, mapping))
 
 
 def with_constants(df: DataFrame, values: Mapping[str, Any]) -> DataFrame:

@@ -101,6 +101,21 @@ def failing(df: DataFrame) -> DataFrame:
     return df.where(F.assert_true(F.rand(0) < 0, "stopped for the test").isNull())
 
 
+def rows_across_a_loss(df: DataFrame) -> list[tuple]:
+    """The rows of ``df``, half of them fetched before and half after all shuffle files are lost."""
+    context, result = df.sparkSession.sparkContext, df.rdd.map(tuple)
+    partitions = list(range(result.getNumPartitions()))
+    before = context.runJob(result, list, partitions[::2])
+
+    environment = context._jsc.sc().env()
+    host = environment.blockManager().blockManagerId().host()
+    environment.mapOutputTracker().removeOutputsOnHost(host)
+
+    after = context.runJob(result, list, partitions[1::2])
+    assert before and after
+    return before + after
+
+
 def stamps(folder: Path) -> dict[Path, int]:
     """When each file under ``folder`` was written."""
     return {file: file.stat().st_mtime_ns for file in folder.rglob("*") if file.is_file()}

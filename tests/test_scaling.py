@@ -14,7 +14,8 @@ from cohortloom.operators.ordering import number_rows, stable_sort
 from cohortloom.operators.quantiles import group_statistics
 from cohortloom.operators.sequences import OrderedGroups
 from cohortloom.operators.sleep import sleep_fragmentation, sleep_timing
-from cohortloom.plans.dictionary.catalog import load_dictionary_domains
+from cohortloom.plans.dictionary.catalog import equivalent_code_lists, load_dictionary_domains
+from cohortloom.plans.dictionary.history import dictionary_version_changes
 from cohortloom.plans.followup.trajectories import cohort_retention, cumulative_pregnancies
 from cohortloom.plans.harmonize.layouts import harmonize_survey
 from cohortloom.plans.measures.scores import smoking_history
@@ -23,7 +24,7 @@ from cohortloom.plans.release.current import RECIPES
 from cohortloom.plans.release.extracts import baseline_visit_extract
 from cohortloom.sources import tables
 from cohortloom.sources.tables import read_table
-from tests.support import assert_rows, final_plan, many_partitions, settings
+from tests.support import assert_rows, final_plan, many_partitions, rows_across_a_loss, settings
 
 N_ROWS = 300_000
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
@@ -163,6 +164,23 @@ def test_paths_through_a_hub_are_split_over_tasks(spark, skewed, steps):
     assert_rows(done[-1].groupBy("hops").count(), [(1, 90_002), (2, 30_001), (3, 30_000)])
 
 
+@pytest.mark.parametrize("job", [dictionary_version_changes, equivalent_code_lists])
+def test_a_huge_dictionary_and_a_much_copied_code_list_are_split(
+    spark, skewed, steps, tmp_path, job
+):
+    option = "named_struct('value', string(k), 'display_name', 'Yes')"
+    files = skewed.where("id < 60000").selectExpr(
+        "id AS file_id",
+        "string(k) AS study",
+        "concat('1.0.', id % 5) AS dict_version",
+        "concat(if(id % 2 = 0, 'domains/', 'variables/'), id, '.json') AS file_path",
+        f"if(id % 2 = 0, to_json(array({option})), '{{}}') AS body",
+    )
+    files.write.parquet(str(tmp_path / "dictionary_files.parquet"))
+    with settings(spark, TINY_SKEW):
+        assert "skew=true" in plan_text(steps(job(spark, str(tmp_path))))
+
+
 def test_the_hot_subject_is_split_in_the_retention_join(spark, skewed, steps, tmp_path):
     visits = skewed.selectExpr("id AS src_row", "k AS subj_id", "n AS visit_no", "2000 AS vst_year")
     visits.write.parquet(str(tmp_path / "clinic_visits.parquet"))
@@ -179,19 +197,9 @@ def test_the_hot_subject_is_split_in_the_retention_join(spark, skewed, steps, tm
     ],
     ids=["running sum", "fan-out", "row numbers"],
 )
-def test_losing_all_shuffle_files_half_way_changes_no_row(spark, skewed, operator):
-    context, rows = spark.sparkContext, skewed.where("id < 30000")
-    result = operator(rows).rdd.map(tuple)
-    partitions = list(range(result.getNumPartitions()))
-    before = context.runJob(result, list, partitions[::2])
-
-    environment = context._jsc.sc().env()
-    host = environment.blockManager().blockManagerId().host()
-    environment.mapOutputTracker().removeOutputsOnHost(host)
-
-    after = context.runJob(result, list, partitions[1::2])
-    assert before and after
-    assert_rows(operator(rows), before + after)
+def test_losing_all_shuffle_files_half_way_changes_no_row(skewed, operator):
+    rows = skewed.where("id < 30000")
+    assert_rows(operator(rows), rows_across_a_loss(operator(rows)))
 
 
 @pytest.mark.parametrize(
