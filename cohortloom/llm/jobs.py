@@ -92,9 +92,12 @@ def duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_classes(read_table(spark, data_dir, "documents")).drop("digest")
 
 
-def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The licences that each document states, which decide whether it may be used."""
-    return scan_licences(read_table(spark, data_dir, "documents"), known_licences(spark))
+def document_licences(spark: SparkSession, data_dir: str, texts: str | None = None) -> DataFrame:
+    """The licences that each document states, which decide whether it may be used.
+
+    ``texts`` names a folder of further licence texts, such as those of the SPDX licence list.
+    """
+    return scan_licences(read_table(spark, data_dir, "documents"), known_licences(spark, texts))
 
 
 def packed_sequences(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
