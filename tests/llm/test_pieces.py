@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from cohortloom.llm.jobs import token_digests
 from cohortloom.llm.pieces import PieceModel, decoded, encode, encode_texts
 from tests.llm.corpus import odd_rows, prose
-from tests.support import assert_rows, final_plan
+from tests.support import assert_rows, final_plan, many_partitions, rows_across_a_loss
 
 SPACING = [" ", "  a", "a ", "a  ", "a" + " " * 40 + "b", "▁a ▁b▁ c", "a\n b\r\n\tc", "<s> </s>"]
 
@@ -39,6 +39,13 @@ def test_ids_are_joined_back_across_blocks_and_lanes(corpus, piece_model, proces
     assert "ReusedExchange" in final_plan(encoded)
 
 
+def test_losing_all_shuffle_files_half_way_changes_no_id(spark, corpus, piece_model, processor):
+    rows = [(n, prose(n, 30)) for n in range(200)]
+    with many_partitions(spark):
+        encoded = encode(corpus(rows).repartition(4, "text"), piece_model, block_bytes=3_000)
+        assert_rows(rows_across_a_loss(encoded), [(n, processor.encode(text)) for n, text in rows])
+
+
 def test_empty_tables_and_null_ids(corpus, table, piece_model):
     assert encode(corpus([]), piece_model).collect() == []
     assert_rows(encode(corpus([(1, None)]), piece_model), [(1, [])])
