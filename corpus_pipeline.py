@@ -2,6 +2,10 @@
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. Its result
 is stored as Parquet and read again, so a lost executor never repeats an earlier stage.
+
+The first three stages return whole rows unchanged, extra columns included. They tell documents
+apart by id and text together, so null and repeated ids do no harm. Every stage takes a null text
+for an empty one, reads long texts to their end, and turns an empty table into an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,12 +19,18 @@ from cohortloom.sources.workspace import output_folder
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are null, have no letter, or have no language that makes up half."""
+    """Drop the documents that are null, have no letter, or have no language that makes up half.
+
+    The languages are learned from the rows that have a ``lang``; if there are none, all rows go.
+    """
     return drop_unidentified(docs, corpus_language_model(docs))
 
 
 def keep_one_per_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, with the least id, of each class of exact or near copies."""
+    """Keep one row, with the least id, of each class of exact or near copies.
+
+    Null ids come last, and a row that is repeated stays once.
+    """
     return drop_near_duplicates(docs)
 
 
