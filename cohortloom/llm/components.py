@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortloom.operators.joins import join_on
 from cohortloom.sources.workspace import materialize
 
 
@@ -22,7 +23,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = _downhill(edges.toDF("one", "other"), F.col("one"), F.col("other"), F.lit(True))
     while not links.where("moved").isEmpty():
         parents = links.groupBy("node").agg(F.min("root").alias("parent"))
-        steps = links.join(parents, "node").join(parents.toDF("root", "above"), "root", "left")
+        above = parents.toDF("root", "above")
+        steps = join_on(links.join(parents, "node"), above, ["root"], "left")
         root, parent, ahead = F.col("root"), F.col("parent"), F.coalesce("above", "root")
         start = F.when(root == parent, F.col("node")).otherwise(parent)
         links = _downhill(steps, start, ahead, (root != parent) | (root != ahead))

@@ -18,6 +18,7 @@ from cohortloom.llm.batches import Batches, bounded, bounds_of, list_array, rang
 from cohortloom.llm.components import connected_components
 from cohortloom.llm.frames import broadcast_if_small, match_documents, text_digest, text_rows
 from cohortloom.operators.dedup import dedup_first
+from cohortloom.operators.joins import join_on
 from cohortloom.sources.workspace import materialize
 
 _SIGNING_BYTES = 1 << 20
@@ -109,7 +110,7 @@ def _outsider_tiles(followers: DataFrame, roots: DataFrame, tile_bytes: int) ->
     chunk = F.when(outside, _chunk("outer")).otherwise(outer + _chunk("inner"))
     partners = F.when(outside, outer + F.col("inner")).otherwise(outer)
     return (
-        members.join(plan, "leader")
+        join_on(members, plan, ["leader"], "inner")
         .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
         .select(
             "node",
@@ -170,7 +171,7 @@ def near_duplicate_classes(
 
     followers = _followers(nodes)
     chunks = followers.groupBy("leader").agg(F.ceil(F.sum("bytes") / tile_bytes).alias("chunks"))
-    followers = materialize(followers.join(chunks, "leader"))
+    followers = materialize(join_on(followers, chunks, ["leader"], "inner"))
     roots = connected_components(links(_leader_tiles(followers)))
     remaining = materialize(_outsider_tiles(followers.where("chunks > 1"), roots, tile_bytes))
     if not remaining.isEmpty():
@@ -185,7 +186,7 @@ def near_duplicate_classes(
     leads = F.col("doc_id").eqNullSafe(F.col("head.least_id"))
     return (
         signed.select("doc_id", "digest")
-        .join(members.join(classes, "root"), "digest")
+        .join(join_on(members, classes, ["root"], "inner"), "digest")
         .select(
             "doc_id",
             "digest",
