@@ -5,6 +5,7 @@ least node of that bucket, and the followers of a leader are compared exactly, i
 size. A tile returns a spanning forest, so no step lists the pairs of a group.
 """
 
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -39,6 +40,13 @@ def _sign(batches: Batches, width: int, bands: int, band_slots: int) -> Batches:
         )
 
 
+def _list_shingles(batches: Batches, width: int) -> Batches:
+    for batch in bounded(batches, _SIGNING_BYTES):
+        items, bounds = shingle_bags(batch["text"], width).occurrences()
+        listed = list_array(bounds, items.view(np.int64))
+        yield batch.select(["node", "root"]).append_column("items", listed)
+
+
 def _link_tile(tile: pa.Table, width: int, threshold: float) -> pa.Table:
     """Edges from each text of a tile to the least node that it reaches there by similar texts."""
     tile = tile.sort_by("node")
@@ -92,9 +100,8 @@ def _leader_tiles(followers: DataFrame) -> DataFrame:
     return dealt.select("node", "leader", F.col("chunk").alias("row"), F.col("chunk").alias("col"))
 
 
-def _outsider_tiles(followers: DataFrame, roots: DataFrame, tile_bytes: int) -> DataFrame:
-    """Tiles in which the followers outside a leader's largest class meet all its other followers."""
-    members = followers.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+def _outsider_tiles(members: DataFrame, tile_bytes: int) -> DataFrame:
+    """Tiles in which the followers outside a leader's largest class meet all its other ones."""
     plan = (
         members.groupBy("leader", "root")
         .agg(F.sum("bytes").alias("bytes"))
@@ -121,20 +128,68 @@ def _outsider_tiles(followers: DataFrame, roots: DataFrame, tile_bytes: int) ->
     )
 
 
-def _verified_links(
-    tiles: DataFrame, nodes: DataFrame, texts: DataFrame, width: int, threshold: float
-) -> DataFrame:
-    """Fetch one text for each node of ``tiles``, and link the similar texts of each tile."""
-    tiles = broadcast_if_small(tiles)
-    wanted = broadcast_if_small(nodes.select("digest", "node").join(tiles, "node", "semi"))
-    return (
-        texts.join(wanted, "digest")
-        .select("node", "text")
-        .distinct()
-        .join(tiles, "node")
-        .groupBy("leader", "row", "col")
-        .applyInArrow(lambda tile: _link_tile(tile, width, threshold), "node long, root long")
-    )
+@dataclass(frozen=True)
+class _Comparison:
+    """The exact steps, which fetch the texts of the nodes that they need."""
+
+    nodes: DataFrame
+    texts: DataFrame
+    width: int
+    threshold: float
+
+    def _with_texts(self, rows: DataFrame) -> DataFrame:
+        rows = broadcast_if_small(rows)
+        wanted = broadcast_if_small(self.nodes.select("digest", "node").join(rows, "node", "semi"))
+        one_each = self.texts.join(wanted, "digest").select("node", "text").distinct()
+        return one_each.join(rows, "node")
+
+    def links(self, tiles: DataFrame) -> DataFrame:
+        """Edges that connect the similar texts of each tile."""
+        width, threshold = self.width, self.threshold
+        return (
+            self._with_texts(tiles)
+            .groupBy("leader", "row", "col")
+            .applyInArrow(lambda tile: _link_tile(tile, width, threshold), "node long, root long")
+        )
+
+    def may_link(self, members: DataFrame) -> DataFrame:
+        """The ``members`` that have enough shingles in other classes to be similar to a text there.
+
+        This takes linear time, and rules out the many texts that only share some boilerplate.
+        """
+        listed = self._with_texts(members.select("node", "root").distinct()).mapInArrow(
+            partial(_list_shingles, width=self.width), "node long, root long, items array<long>"
+        )
+        items = materialize(listed).select(
+            "node", "root", F.size("items").alias("size"), F.explode("items").alias("item")
+        )
+        spread = items.groupBy("item").agg((F.min("root") < F.max("root")).alias("crosses"))
+        crossing = join_on(items, spread.where("crosses"), ["item"], "left_semi")
+        reach = crossing.groupBy("node", "size").agg(F.count("*").alias("shared"))
+        size, shared = F.col("size"), F.col("shared")
+        hopeful = materialize(members.join(reach.where(shared / size >= self.threshold), "node"))
+
+        # At best the partner holds all those shingles, and is as short as any that is left.
+        shortest = hopeful.groupBy("leader").agg(F.min("size").alias("shortest"))
+        at_best = shared / (size + F.greatest("shortest", shared) - shared)
+        return join_on(hopeful, shortest, ["leader"], "inner").where(at_best >= self.threshold)
+
+
+def _connect(followers: DataFrame, compare: _Comparison, tile_bytes: int) -> DataFrame:
+    """The components of all links between the followers of a leader."""
+    chunks = followers.groupBy("leader").agg(F.ceil(F.sum("bytes") / tile_bytes).alias("chunks"))
+    followers = materialize(join_on(followers, chunks, ["leader"], "inner"))
+    roots = connected_components(compare.links(_leader_tiles(followers)))
+
+    # That settles a leader whose followers were in one tile, or are now in one class.
+    members = followers.where("chunks > 1").join(roots, "node", "left")
+    members = members.withColumn("root", F.coalesce("root", "node"))
+    divided = members.groupBy("leader").agg((F.min("root") < F.max("root")).alias("divided"))
+    members = materialize(join_on(members, divided.where("divided"), ["leader"], "left_semi"))
+    if members.isEmpty():
+        return roots
+    tiles = _outsider_tiles(compare.may_link(members), tile_bytes)
+    return connected_components(roots.union(compare.links(tiles)))
 
 
 def near_duplicate_classes(
@@ -153,7 +208,8 @@ def near_duplicate_classes(
 
     A class is named by its least ``doc_id``, and that document represents it; the digest decides
     between equal ids, and a null id comes last. Equal texts always share a class, null being the
-    empty text. Repeated rows are repeated in the result and counted in ``class_size``.
+    empty text. Repeated rows are repeated in the result and counted in ``class_size``. An empty
+    table gives no rows.
     """
     texts = text_rows(docs).withColumn("digest", text_digest())
     sign = partial(_sign, width=shingle_words, bands=bands, band_slots=band_slots)
@@ -165,17 +221,8 @@ def near_duplicate_classes(
         .agg(F.min("doc_id").alias("least_id"), F.count("*").alias("copies"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    links = partial(
-        _verified_links, nodes=nodes, texts=texts, width=shingle_words, threshold=threshold
-    )
-
-    followers = _followers(nodes)
-    chunks = followers.groupBy("leader").agg(F.ceil(F.sum("bytes") / tile_bytes).alias("chunks"))
-    followers = materialize(join_on(followers, chunks, ["leader"], "inner"))
-    roots = connected_components(links(_leader_tiles(followers)))
-    remaining = materialize(_outsider_tiles(followers.where("chunks > 1"), roots, tile_bytes))
-    if not remaining.isEmpty():
-        roots = connected_components(roots.union(links(remaining)))
+    compare = _Comparison(nodes, texts, shingle_words, threshold)
+    roots = _connect(_followers(nodes), compare, tile_bytes)
 
     members = nodes.drop("buckets").join(roots, "node", "left")
     members = members.withColumn("root", F.coalesce("root", "node"))

@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from cohortloom.llm import near_duplicates
 from cohortloom.llm.bag_minhash import Bags, shingle_bags, signatures
 from cohortloom.llm.batches import bounds_of, mix
 from cohortloom.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
@@ -81,6 +82,19 @@ def test_classes_are_those_of_comparing_every_pair(corpus, tile_bytes):
     assert_rows(found.select("doc_id", "class_id", "class_size"), classes_by_all_pairs(rows))
 
 
+def test_texts_that_only_share_boilerplate_are_not_compared_across_tiles(corpus, monkeypatch):
+    rows = [(n, " ".join([prose(1, 104), *[f"own{n}"] * 20])) for n in range(300)]
+    left, outsider_tiles = [], near_duplicates._outsider_tiles
+    monkeypatch.setattr(
+        near_duplicates,
+        "_outsider_tiles",
+        lambda members, size: left.append(members.count()) or outsider_tiles(members, size),
+    )
+    found = near_duplicate_classes(corpus(rows), tile_bytes=10_000)
+    assert_rows(found.select("doc_id", "class_id"), [(n, n) for n in range(300)])
+    assert left == [0]
+
+
 def test_exactly_one_row_of_each_class_stays(corpus):
     text, other = prose(1, 200), prose(2, 50)
     kept = [(3, edited(text, 0, 1)), (7, other), (7, prose(3, 50)), (None, "alone"), (8, None)]
