@@ -7,11 +7,10 @@ from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
 
 from cohortloom.functions.names import column, struct_of
 from cohortloom.operators.columns import project_columns
-from cohortloom.sources.workspace import materialize
+from cohortloom.sources.workspace import materialize_measured
 
 Overlap = Literal["suffix", "right"]
 
@@ -64,12 +63,8 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) ->
 
 def broadcast_if_small(df: DataFrame) -> DataFrame:
     """Compute a table, and mark it for broadcast only if it measures small."""
-    df = materialize(df)
-    unsized = (field.name for field in df.schema if not isinstance(field.dataType, NumericType))
-    lengths = (F.zeroifnull(F.octet_length(column(name).cast("string"))) for name in unsized)
-    row_bytes = sum(lengths, F.lit(16 * len(df.columns)))
-    size = df.agg(F.sum(row_bytes)).first()[0] or 0
-    return F.broadcast(df) if size <= BROADCAST_BYTES else df.hint("merge")
+    df, measured = materialize_measured(df)
+    return F.broadcast(df) if measured["bytes"] <= BROADCAST_BYTES else df.hint("merge")
 
 
 def hot_keys(df: DataFrame, keys: Sequence[str], rows_per_task: int = ROWS_PER_TASK) -> DataFrame:

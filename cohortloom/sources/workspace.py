@@ -5,11 +5,15 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, NumericType, StructField
 
+from cohortloom.functions.names import column
 from cohortloom.sources.storage import absolute, child
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_TASK_BYTES = 32 << 20
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -43,6 +47,27 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def _value_bytes(field: StructField) -> Column:
+    value, kind = column(field.name), field.dataType
+    if isinstance(kind, NumericType):
+        return F.lit(16)
+    if isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
+        return 16 + 8 * F.zeroifnull(F.array_size(value)).cast("long")
+    return 16 + F.zeroifnull(F.octet_length(value.cast("string"))).cast("long")
+
+
+def materialize_measured(df: DataFrame, **totals: Column) -> tuple[DataFrame, dict[str, int]]:
+    """:func:`materialize`, with about how many ``bytes`` the rows take, and further ``totals``.
+
+    The figures cost no second pass. Partitions that turned out small are read together.
+    """
+    size, seen = F.zeroifnull(F.sum(sum(map(_value_bytes, df.schema)))), Observation()
+    figures = (total.alias(name) for name, total in {"bytes": size, **totals}.items())
+    stored = materialize(df.observe(seen, *figures))
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return stored.coalesce(max(seen.get["bytes"] // _TASK_BYTES, cores)), seen.get
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` on the executors for the actions of one block. Lost parts are recomputed."""

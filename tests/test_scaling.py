@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortloom.operators import joins
 from cohortloom.operators.checks import check_references, check_unique
 from cohortloom.operators.dedup import dedup_first
 from cohortloom.operators.graph import shortest_hops
@@ -136,6 +137,15 @@ def test_discarded_rows_are_found_without_shuffling_whole_visits(spark, sample_d
     assert max(stage.output().size() for stage in shuffles(done)) <= 4
 
 
+def test_only_a_table_that_measures_small_is_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 1_000)
+    plans = [
+        final_plan(spark.range(9).join(joins.broadcast_if_small(spark.range(n)), "id", "left"))
+        for n in (10, 1_000)
+    ]
+    assert ["Broadcast" in plan for plan in plans] == [True, False]
+
+
 def test_every_hot_key_is_listed(spark):
     pairs = spark.range(40_000).selectExpr("id DIV 2 AS k")
     assert hot_keys(pairs, ["k"], rows_per_task=1).count() == 20_000
