@@ -7,9 +7,12 @@ cursor at a time. A short list is its own bound. The pivots that pass are scored
 bound down, which raises the threshold soonest.
 """
 
+from collections.abc import Iterator
+from itertools import pairwise
+
 import numpy as np
 
-from cohortloom.llm.batches import bounds_of, owners, ranges, run_bounds
+from cohortloom.llm.batches import bounds_of, owners, run_bounds
 
 # Each term's contribution is rounded to a whole number of these units. Sums are then exact, and
 # equal documents tie in whichever shard they lie.
@@ -19,8 +22,11 @@ SCORE_UNIT = 2.0**-24
 _BLOCK_POSTINGS = 500
 _BLOCK_DOCS = 4
 # A list gets block maxima if one document in so many is on it, as far as the table has room.
-_LONG_LIST_ONE_IN = 25
-_TABLE_CELLS = 1 << 24
+_LONG_LIST_ONE_IN = 16
+_TABLE_CELLS = 1 << 23
+_QUERIES_AT_ONCE = 128
+# In place of its row in the table, what a term has whose list is short, or that has none.
+_SHORT, _ABSENT = -1, -2
 
 
 class ShardSearcher:
@@ -40,60 +46,90 @@ class ShardSearcher:
         norms: np.ndarray,
         precedence: np.ndarray,
     ) -> None:
-        self.sizes, self.starts, self.docs = sizes.astype(np.int64), bounds_of(sizes), docs
-        self.weights, self.norms, self.precedence = weights / SCORE_UNIT, norms, precedence
-        self.impacts = self._impacts(np.repeat(self.weights, sizes), counts, norms[docs])
-        self.scored = 0
+        self.norms, self.precedence, self.scored = norms, precedence, 0
+        starts, weights = bounds_of(sizes), weights / SCORE_UNIT
+        impacts = _impacts(np.repeat(weights, sizes), counts, norms[docs])
+        # With each document beside its impact, fetching a list is one copy of memory.
+        wide = impacts.max(initial=0) >= 2**31
+        postings = np.empty((len(docs), 2), np.int64 if wide else np.int32)
+        postings[:, 0], postings[:, 1] = docs, impacts
+        self.postings, self.starts = memoryview(postings.ravel()), 2 * starts
 
         by_length = np.argsort(norms, kind="stable")
         loads = np.bincount(docs, minlength=len(norms)).clip(_BLOCK_POSTINGS // _BLOCK_DOCS)
-        filled = loads[by_length].cumsum()
         self.block_of = np.empty(len(norms), np.int64)
-        self.block_of[by_length] = owners(run_bounds(filled // _BLOCK_POSTINGS))
-
-        longest = np.argsort(-sizes, kind="stable")[: _TABLE_CELLS // len(norms)]
-        longest = longest[sizes[longest] > max(len(norms) // _LONG_LIST_ONE_IN, 1)]
-        self.row_of = np.full(len(sizes), -1, np.int32)
-        self.row_of[longest] = np.arange(len(longest))
-        # Maxima are rounded up to one of 255 steps, so they stay bounds.
-        self.step = np.ceil((self.weights[longest].max(initial=0) + 1) / 255)
-        self.maxima = np.zeros((len(longest), self.block_of.max() + 1), np.uint8)
-        self.counts = np.zeros((len(norms), len(longest)), np.min_scalar_type(counts.max(initial=0)))
-        for row, term in enumerate(longest):
-            postings = slice(self.starts[term], self.starts[term + 1])
-            steps = np.ceil(self.impacts[postings] / self.step).astype(np.uint8)
-            np.maximum.at(self.maxima[row], self.block_of[docs[postings]], steps)
-            self.counts[docs[postings], row] = counts[postings]
-
-    @staticmethod
-    def _impacts(weights: np.ndarray, counts: np.ndarray, norms: np.ndarray) -> np.ndarray:
-        impacts = counts + norms
-        np.divide(counts, impacts, out=impacts)
-        impacts *= weights
-        return np.ceil(impacts, out=impacts)
-
-    def top(self, terms: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ``k`` best documents that hold any of the distinct ``terms``, and their scores."""
-        rows = self.row_of[terms]
-        is_long = rows >= 0
-        short, rows, weights = terms[~is_long], rows[is_long], self.weights[terms[is_long]]
-        postings = ranges(self.starts[short], self.sizes[short])
-        known = np.bincount(self.docs.take(postings), self.impacts.take(postings), len(self.norms))
-        # 257 maxima of at most 255 steps still add up within 16 bits.
-        steps = self.maxima[rows].sum(axis=0, dtype=np.uint16 if len(rows) <= 257 else np.uint32)
-        bounds = (steps * self.step).take(self.block_of)
-        bounds += known
+        self.block_of[by_length] = owners(run_bounds(loads[by_length].cumsum() // _BLOCK_POSTINGS))
+
+        long = np.flatnonzero(sizes > max(len(norms) // _LONG_LIST_ONE_IN, 1))
+        long = long[np.argsort(-sizes[long])[: _TABLE_CELLS // max(len(norms), _QUERIES_AT_ONCE)]]
+        self.weights, self.row_of = weights[long], np.append(np.full(len(sizes), _SHORT), _ABSENT)
+        self.row_of[long] = np.arange(len(long))
+        # Maxima are rounded up to steps so coarse that single precision adds them without error.
+        self.step = np.ceil((self.weights.sum() + len(long) + 1) / 2**23)
+        self.maxima = np.zeros((len(long), self.block_of.max() + 1), np.float32)
+        self.counts = np.zeros((len(norms), len(long)), np.min_scalar_type(counts.max(initial=0)))
+        for row, term in enumerate(long):
+            listed = slice(starts[term], starts[term + 1])
+            steps = np.ceil(impacts[listed] / self.step).astype(np.float32)
+            np.maximum.at(self.maxima[row], self.block_of[docs[listed]], steps)
+            self.counts[docs[listed], row] = counts[listed]
+
+    def search(
+        self, terms: np.ndarray, bounds: np.ndarray, k: int
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each query, the ``k`` best documents that hold any of its terms, and their scores.
+
+        The queries are a ragged array of distinct terms, with -1 for those that the shard lacks.
+        """
+        for first in range(0, len(bounds) - 1, _QUERIES_AT_ONCE):
+            cuts = bounds[first : first + _QUERIES_AT_ONCE + 1]
+            asked, cuts = terms[cuts[0] : cuts[-1]], cuts - cuts[0]
+            rows = self.row_of[asked]
+            long, short = np.flatnonzero(rows >= 0), np.flatnonzero(rows == _SHORT)
+            uses = np.zeros((len(cuts) - 1, len(self.maxima)), np.float32)
+            uses[owners(cuts)[long], rows[long]] = 1
+            for ceilings, long_rows, short_terms in zip(
+                uses @ self.maxima, _pieces(rows, long, cuts), _pieces(asked, short, cuts)
+            ):
+                yield self._top(ceilings * self.step, long_rows, self._sum_lists(short_terms), k)
+
+    def _sum_lists(self, terms: np.ndarray) -> np.ndarray:
+        spans = zip(self.starts[terms].tolist(), self.starts[terms + 1].tolist())
+        lists = b"".join([self.postings[start:stop] for start, stop in spans])
+        postings = np.frombuffer(lists, self.postings.format)
+        return np.bincount(postings[::2], postings[1::2], len(self.norms))
 
-        best, scores, stride = np.empty(0, np.int64), np.empty(0), 2 * k
-        pivots = np.flatnonzero(bounds > 0)
+    def _top(
+        self, ceilings: np.ndarray, rows: np.ndarray, known: np.ndarray, k: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        bounds, weights = ceilings.take(self.block_of), self.weights[rows]
+        bounds += known
+        # The first pivots are the highest bounds of a few stretches of the shard.
+        stride = min(3 * k, len(bounds))
+        stretches = bounds[: len(bounds) - len(bounds) % stride].reshape(stride, -1)
+        pivots = stretches.argmax(axis=1) + np.arange(0, stretches.size, stretches.shape[1])
+        best, scores = pivots[:0], bounds[:0]
         while len(pivots):
             if len(pivots) > stride:
-                pivots = pivots[np.argpartition(bounds.take(pivots), -stride)[-stride:]]
+                pivots = pivots[bounds[pivots].argpartition(-stride)[-stride:]]
             counts = self.counts[pivots].take(rows, axis=1)
-            exact = self._impacts(weights, counts, self.norms[pivots, None]).sum(axis=1)
-            best, scores = np.append(best, pivots), np.append(scores, exact + known[pivots])
+            exact = _impacts(weights, counts, self.norms[pivots, None]).sum(axis=1) + known[pivots]
+            best, scores = np.concatenate([best, pivots]), np.concatenate([scores, exact])
             kept = np.lexsort((self.precedence[best], -scores))[:k]
             best, scores, bounds[pivots] = best[kept], scores[kept], 0
             self.scored, stride = self.scored + len(pivots), 4 * stride
-            pivots = np.flatnonzero(bounds >= max(scores[-1], 1))
+            pivots = (bounds >= max(scores[-1], 1)).nonzero()[0]
         return best[scores > 0], scores[scores > 0] * SCORE_UNIT
+
+
+def _pieces(values: np.ndarray, chosen: np.ndarray, bounds: np.ndarray) -> Iterator[np.ndarray]:
+    """The rows of a ragged array, with only the items at the ``chosen`` places."""
+    kept = values[chosen]
+    return (kept[start:stop] for start, stop in pairwise(np.searchsorted(chosen, bounds).tolist()))
+
+
+def _impacts(weights: np.ndarray, counts: np.ndarray, norms: np.ndarray) -> np.ndarray:
+    impacts = counts + norms
+    np.divide(counts, impacts, out=impacts)
+    impacts *= weights
+    return np.ceil(impacts, out=impacts)

@@ -8,7 +8,6 @@ statistics, the merged result is that of a single index.
 
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -97,10 +96,8 @@ def _search_cell(cell: dict[str, pa.Scalar], k: int, k1: float, b: float, mean:
         norms=k1 * (1 - b + b * np.maximum(cell["lengths"].values.to_numpy(), 1) / mean),
         precedence=pc.rank(doc_ids).to_numpy(),
     )
-    codes, found = _integers(cell["codes"]), []
-    for start, stop in pairwise(bounds_of(cell["term_counts"].values.to_numpy()).tolist()):
-        terms = place[codes[start:stop]]
-        found.append(searcher.top(terms[terms >= 0], k))
+    queries = place[_integers(cell["codes"])], bounds_of(cell["term_counts"].values.to_numpy())
+    found = list(searcher.search(*queries, k))
     best, scores = zip(*found)
     ids = doc_ids.take(np.concatenate(best))
     hits = pa.StructArray.from_arrays(

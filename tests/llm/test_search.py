@@ -22,7 +22,11 @@ def exhaustive(docs, queries, k):
     idf = {term: math.log1p((len(bags) - n + 0.5) / (n + 0.5)) for term, n in holders.items()}
     for query_id, text in queries:
         hits = [
-            (-math.fsum(idf[t] * 2.2 * bag[t] / (bag[t] + norm) for t in shared), doc_id is None, doc_id)
+            (
+                -math.fsum(idf[t] * 2.2 * bag[t] / (bag[t] + norm) for t in shared),
+                doc_id is None,
+                doc_id,
+            )
             for (doc_id, _), bag, norm in zip(docs, bags, norms)
             if (shared := bag.keys() & set(words(text)))
         ]
@@ -31,7 +35,9 @@ def exhaustive(docs, queries, k):
 
 
 def assert_same_hits(found, expected):
-    found, expected = (sorted(map(tuple, rows), key=lambda row: repr(row[:3])) for rows in (found, expected))
+    found, expected = (
+        sorted(map(tuple, rows), key=lambda row: repr(row[:3])) for rows in (found, expected)
+    )
     assert [row[:3] for row in found] == [row[:3] for row in expected]
     assert [row[3] for row in found] == pytest.approx([row[3] for row in expected], rel=1e-6)
 
@@ -65,7 +71,8 @@ def test_most_documents_are_skipped_and_no_hit_is_lost():
     for n_terms in (1, 2, 5, 20):
         terms = random.choice(400, n_terms, replace=False)
         scores = (weights[terms, None] * matrix[terms] / (matrix[terms] + norms)).sum(axis=0)
-        assert searcher.top(terms, 10)[1] == pytest.approx(np.sort(scores)[::-1][:10], rel=1e-6)
+        ((_, found),) = searcher.search(terms, np.array([0, n_terms]), 10)
+        assert found == pytest.approx(np.sort(scores)[::-1][:10], rel=1e-6)
     assert searcher.scored < 4 * 5_000 / 5
 
 
