@@ -28,6 +28,7 @@ from cohortloom.llm.batches import (
 )
 from cohortloom.llm.frames import broadcast_if_small, text_digest, text_rows
 from cohortloom.llm.words import count_pairs, split_words
+from cohortloom.operators.joins import join_on
 from cohortloom.sources.workspace import materialize, output_folder
 
 _SCHEMA = (
@@ -176,9 +177,9 @@ class PhraseIndex:
         needed = phrases.select("lane", F.explode(F.array_append("terms", _DIRECTORY)).alias("term"))
         needed = broadcast_if_small(needed.distinct())
         present = materialize(self.postings.select("term", "segment", "n").join(needed, "term", "semi"))
+        totals = present.groupBy("term").agg(F.sum("n").alias("n"))
         rarest = (
-            phrases.select("no", F.explode("terms").alias("term"))
-            .join(present.groupBy("term").agg(F.sum("n").alias("n")), "term", "left")
+            join_on(phrases.select("no", F.explode("terms").alias("term")), totals, ["term"], "left")
             .groupBy("no")
             .agg(F.min(F.struct(F.zeroifnull("n"), "term"))["term"].alias("term"))
         )
