@@ -12,9 +12,8 @@ def benchmark_windows(benchmark: DataFrame, width: int) -> DataFrame:
     """Every run of ``width`` words of each item as a query. A shorter item is one window."""
     items = benchmark.select("item_id", words_of(F.col("text"))).toDF("query_id", "words")
     starts = F.sequence(F.lit(1), F.greatest(F.size("words") - width + 1, F.lit(1)))
-    return items.withColumn("start", F.explode(starts)).select(
-        "query_id", F.slice("words", F.col("start"), width).alias("terms")
-    )
+    windows = F.transform(starts, lambda start: F.slice("words", start, width))
+    return items.select("query_id", F.explode(windows).alias("terms"))
 
 
 def _covered_words(spans: Column) -> Column:
