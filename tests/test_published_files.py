@@ -6,39 +6,11 @@ from pyspark.sql import functions as F
 from cohortloom.jobs import sql_definitions
 from cohortloom.plans.measures.drugs import PUBLISHED_CLASSES
 from cohortloom.plans.release.current import RECIPES, publish
-from cohortloom.plans.release.derived import release_derived_dataset
+from cohortloom.plans.release.derived import DERIVED_DATASET_SQL, release_derived_dataset
 from cohortloom.plans.release.verification import check_published_release, check_release
 from cohortloom.sources.releases import read_release_csv
 from tests.support import assert_matches_sql, assert_rows, stamps
 
-# The analysis dataset as the join of the jobs that state its measures one by one.
-DERIVED_DATASET_SQL = """
-SELECT * EXCLUDE (time_in_bed, n_events3, n_events4, n_readings)
-    RENAME (efficiency AS sleep_efficiency, mean_duration AS mean_event_seconds)
-FROM ({questionnaire_scores})
-JOIN ({smoking_history}) USING (subj_id, visit_no)
-JOIN ({body_measures}) USING (subj_id, visit_no)
-JOIN ({menopause_measures}) USING (subj_id, visit_no)
-JOIN ({cumulative_pregnancies}) USING (subj_id, visit_no)
-JOIN (
-    SELECT subj_id, visit_no, concat_ws(';', {classes}) AS med_classes FROM ({medication_classes})
-) USING (subj_id, visit_no)
-LEFT JOIN (
-    SELECT subj_id, visit_no,
-        learning AS words_learned, retention AS words_retained_pct, pegboard_total
-    FROM ({cognitive_scores})
-    JOIN (SELECT src_row, delivered_at FROM late_covariates) USING (src_row)
-    QUALIFY row_number() OVER (
-        PARTITION BY subj_id, visit_no ORDER BY delivered_at DESC, src_row
-    ) = 1
-) USING (subj_id, visit_no)
-LEFT JOIN (SELECT subj_id, visit_no, abi FROM ({ankle_brachial_index})) USING (subj_id, visit_no)
-LEFT JOIN ({sleep_architecture}) USING (subj_id, visit_no)
-LEFT JOIN ({sleep_timing}) USING (subj_id, visit_no)
-LEFT JOIN ({respiratory_index}) USING (subj_id, visit_no)
-LEFT JOIN ({oxygen_summary}) USING (subj_id, visit_no)
-"""
-
 
 def entry(var_id, var_type, *codes):
     return {"var_id": var_id, "var_type": var_type, "choices": [{"code": code} for code in codes]}
