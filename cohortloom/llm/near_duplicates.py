@@ -25,6 +25,8 @@ from cohortloom.sources.workspace import materialize
 _SIGNING_BYTES = 1 << 20
 # The least that a text weighs in a tile, which bounds the number of texts there.
 _LEAST_BYTES = 1 << 10
+# The first tiles repeat only their leader, so they can be small enough to spread evenly.
+_FIRST_TILE_TEXTS = 200
 
 
 def _sign(batches: Batches, width: int, bands: int, band_slots: int) -> Batches:
@@ -177,7 +179,8 @@ class _Comparison:
 
 def _connect(followers: DataFrame, compare: _Comparison, tile_bytes: int) -> DataFrame:
     """The components of all links between the followers of a leader."""
-    chunks = followers.groupBy("leader").agg(F.ceil(F.sum("bytes") / tile_bytes).alias("chunks"))
+    needed = F.greatest(F.sum("bytes") / tile_bytes, F.count("*") / _FIRST_TILE_TEXTS)
+    chunks = followers.groupBy("leader").agg(F.ceil(needed).alias("chunks"))
     followers = materialize(join_on(followers, chunks, ["leader"], "inner"))
     roots = connected_components(compare.links(_leader_tiles(followers)))
 
