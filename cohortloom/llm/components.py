@@ -4,13 +4,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortloom.operators.joins import join_on
-from cohortloom.sources.workspace import materialize
+from cohortloom.sources.workspace import materialize_measured
 
 
-def _downhill(edges: DataFrame, one: Column, other: Column, moved: Column) -> DataFrame:
-    """The distinct edges, each pointing from its greater end to its lesser one."""
+def _downhill(edges: DataFrame, one: Column, other: Column, moved: Column) -> tuple[DataFrame, int]:
+    """The distinct edges, each from its greater end to its lesser one, and how many have moved."""
     ends = F.greatest(one, other).alias("node"), F.least(one, other).alias("root")
-    return materialize(edges.where(one != other).groupBy(*ends).agg(F.max(moved).alias("moved")))
+    distinct = edges.where(one != other).groupBy(*ends).agg(F.max(moved).alias("moved"))
+    links, measured = materialize_measured(distinct, moved=F.count_if("moved"))
+    return links.drop("moved"), measured["moved"]
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -20,12 +22,24 @@ def connected_components(edges: DataFrame) -> DataFrame:
     and skips ahead to that one's least neighbour, while its other edges are handed on. Paths halve
     each time, the edges never grow in number, and no step gathers the neighbours of a hub.
     """
-    links = _downhill(edges.toDF("one", "other"), F.col("one"), F.col("other"), F.lit(True))
-    while not links.where("moved").isEmpty():
+    links, moved = _downhill(edges.toDF("one", "other"), F.col("one"), F.col("other"), F.lit(True))
+    while moved:
         parents = links.groupBy("node").agg(F.min("root").alias("parent"))
         above = parents.toDF("root", "above")
         steps = join_on(links.join(parents, "node"), above, ["root"], "left")
         root, parent, ahead = F.col("root"), F.col("parent"), F.coalesce("above", "root")
         start = F.when(root == parent, F.col("node")).otherwise(parent)
-        links = _downhill(steps, start, ahead, (root != parent) | (root != ahead))
-    return links.select("node", "root")
+        links, moved = _downhill(steps, start, ahead, (root != parent) | (root != ahead))
+    return links
+
+
+def with_edges(components: DataFrame, edges: DataFrame) -> DataFrame:
+    """``components`` after further ``edges``. Only those between components take part in passes."""
+    ends = (
+        edges.toDF("one", "other")
+        .join(components.toDF("one", "one_root"), "one", "left")
+        .join(components.toDF("other", "other_root"), "other", "left")
+    )
+    merged = connected_components(ends.selectExpr("nvl(one_root, one)", "nvl(other_root, other)"))
+    members = components.join(merged.toDF("root", "new_root"), "root", "left")
+    return merged.union(members.selectExpr("node", "nvl(new_root, root)"))

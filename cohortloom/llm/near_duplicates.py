@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 
 from cohortloom.llm.bag_minhash import band_keys, shingle_bags, signatures
 from cohortloom.llm.batches import Batches, bounded, bounds_of, list_array, ranges
-from cohortloom.llm.components import connected_components
-from cohortloom.llm.frames import broadcast_if_small, match_documents, text_digest, text_rows
+from cohortloom.llm.components import connected_components, with_edges
+from cohortloom.llm.frames import match_documents, text_digest, text_rows
 from cohortloom.operators.dedup import dedup_first
-from cohortloom.operators.joins import join_on
-from cohortloom.sources.workspace import materialize
+from cohortloom.operators.joins import broadcast_if_small, join_on
+from cohortloom.sources.workspace import materialize_measured
 
 _SIGNING_BYTES = 1 << 20
 # The least that a text weighs in a tile, which bounds the number of texts there.
@@ -29,6 +29,10 @@ _LEAST_BYTES = 1 << 10
 _FIRST_TILE_TEXTS = 200
 
 
+def _pinned(df: DataFrame) -> DataFrame:
+    return materialize_measured(df)[0]
+
+
 def _sign(batches: Batches, width: int, bands: int, band_slots: int) -> Batches:
     for batch in bounded(batches, _SIGNING_BYTES):
         keys = band_keys(signatures(shingle_bags(batch["text"], width), bands * band_slots), bands)
@@ -162,37 +166,36 @@ class _Comparison:
         listed = self._with_texts(members.select("node", "root").distinct()).mapInArrow(
             partial(_list_shingles, width=self.width), "node long, root long, items array<long>"
         )
-        items = materialize(listed).select(
-            "node", "root", F.size("items").alias("size"), F.explode("items").alias("item")
-        )
+        sized = _pinned(listed).withColumn("size", F.size("items"))
+        items = sized.select("node", "root", "size", F.explode("items").alias("item"))
         spread = items.groupBy("item").agg((F.min("root") < F.max("root")).alias("crosses"))
         crossing = join_on(items, spread.where("crosses"), ["item"], "left_semi")
         reach = crossing.groupBy("node", "size").agg(F.count("*").alias("shared"))
         size, shared = F.col("size"), F.col("shared")
-        hopeful = materialize(members.join(reach.where(shared / size >= self.threshold), "node"))
+        hopeful = _pinned(members.join(reach.where(shared / size >= self.threshold), "node"))
 
         # At best the partner holds all those shingles, and is as short as any that is left.
         shortest = hopeful.groupBy("leader").agg(F.min("size").alias("shortest"))
         at_best = shared / (size + F.greatest("shortest", shared) - shared)
-        return join_on(hopeful, shortest, ["leader"], "inner").where(at_best >= self.threshold)
+        bounded_members = join_on(hopeful, shortest, ["leader"], "inner")
+        return _pinned(bounded_members.where(at_best >= self.threshold))
 
 
 def _connect(followers: DataFrame, compare: _Comparison, tile_bytes: int) -> DataFrame:
     """The components of all links between the followers of a leader."""
     needed = F.greatest(F.sum("bytes") / tile_bytes, F.count("*") / _FIRST_TILE_TEXTS)
     chunks = followers.groupBy("leader").agg(F.ceil(needed).alias("chunks"))
-    followers = materialize(join_on(followers, chunks, ["leader"], "inner"))
+    followers = _pinned(join_on(followers, chunks, ["leader"], "inner"))
     roots = connected_components(compare.links(_leader_tiles(followers)))
 
     # That settles a leader whose followers were in one tile, or are now in one class.
     members = followers.where("chunks > 1").join(roots, "node", "left")
     members = members.withColumn("root", F.coalesce("root", "node"))
     divided = members.groupBy("leader").agg((F.min("root") < F.max("root")).alias("divided"))
-    members = materialize(join_on(members, divided.where("divided"), ["leader"], "left_semi"))
-    if members.isEmpty():
+    members = _pinned(join_on(members, divided.where("divided"), ["leader"], "left_semi"))
+    if members.isEmpty() or (members := compare.may_link(members)).isEmpty():
         return roots
-    tiles = _outsider_tiles(compare.may_link(members), tile_bytes)
-    return connected_components(roots.union(compare.links(tiles)))
+    return with_edges(roots, compare.links(_outsider_tiles(members, tile_bytes)))
 
 
 def near_duplicate_classes(
@@ -216,10 +219,10 @@ def near_duplicate_classes(
     """
     texts = text_rows(docs).withColumn("digest", text_digest())
     sign = partial(_sign, width=shingle_words, bands=bands, band_slots=band_slots)
-    signed = materialize(
+    signed = _pinned(
         texts.mapInArrow(sign, "doc_id long, digest binary, bytes long, buckets array<long>")
     )
-    nodes = materialize(
+    nodes = _pinned(
         signed.groupBy("digest", "bytes", "buckets")
         .agg(F.min("doc_id").alias("least_id"), F.count("*").alias("copies"))
         .withColumn("node", F.monotonically_increasing_id())
@@ -249,7 +252,7 @@ def near_duplicate_classes(
 
 def drop_near_duplicates(docs: DataFrame, **settings: float) -> DataFrame:
     """``docs`` with exactly one row of each class, its representative, and all their columns."""
-    grouped = materialize(near_duplicate_classes(docs, **settings).where("class_size > 1"))
+    grouped = _pinned(near_duplicate_classes(docs, **settings).where("class_size > 1"))
     chosen = match_documents(docs, grouped.where("representative"), "semi")
     chosen = chosen.select(F.struct("*").alias("row"), text_digest())
     one_each = dedup_first(chosen, ["digest"], F.xxhash64(F.to_json("row"))).select("row.*")

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from cohortloom.llm import frames
 from cohortloom.llm.batches import ROW_BYTES, bounded
-from cohortloom.llm.components import connected_components
+from cohortloom.llm.components import connected_components, with_edges
 from cohortloom.llm.words import split_words, words_of
 from tests.llm.corpus import DOCS, odd_rows, words
-from tests.support import assert_rows, final_plan
+from tests.support import assert_rows
 
 
 @given(st.lists(st.text() | st.text("aZ9 _é"), min_size=1))
@@ -48,15 +48,6 @@ def test_a_row_that_is_a_third_of_the_table_is_spread_over_groups(spark):
     assert max(row["count"] for row in sizes) < 600
 
 
-def test_only_a_table_that_measures_small_is_broadcast(spark, monkeypatch):
-    monkeypatch.setattr(frames, "BROADCAST_BYTES", 1_000)
-    plans = [
-        final_plan(spark.range(9).join(frames.broadcast_if_small(spark.range(n)), "id", "left"))
-        for n in (10, 1_000)
-    ]
-    assert ["Broadcast" in plan for plan in plans] == [True, False]
-
-
 def test_components_of_a_shuffled_chain_a_hub_and_a_cycle(table):
     chain = random.Random(0).sample(range(40), 40)
     edges = [*pairwise(chain), *((150, n) for n in range(100, 130)), (7, 7), (300, 300)]
@@ -64,3 +55,9 @@ def test_components_of_a_shuffled_chain_a_hub_and_a_cycle(table):
     expected = [(n, 0) for n in range(1, 40)] + [(n, 100) for n in (*range(101, 130), 150)]
     found = connected_components(table("a long, b long", *edges))
     assert_rows(found, [*expected, (202, 201), (203, 201)])
+
+
+def test_further_edges_merge_components(table):
+    components = table("node long, root long", (2, 1), (4, 3), (5, 3), (9, 8))
+    found = with_edges(components, table("a long, b long", (5, 2), (4, 5), (7, 4), (9, 0)))
+    assert_rows(found, [*((n, 1) for n in (2, 3, 4, 5, 7)), (8, 0), (9, 0)])
