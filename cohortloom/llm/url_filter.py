@@ -13,8 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortloom.llm.frames import broadcast_if_small
-from cohortloom.operators.joins import join_on
+from cohortloom.operators.joins import broadcast_if_small, join_on
 from cohortloom.sources.workspace import materialize
 
 ALLOW, BLOCK = "allow", "block"
@@ -28,7 +27,8 @@ _SHAPES = (
     (r"[0-9]+", "{n}"),
 )
 _COUNTS = ("urls", "labelled", "bad")
-_PARENT = ["host", "depth", "parent"]
+# A node of the tree, by hashes of its host and of the path that leads to it.
+_PARENT = ["site", "depth", "parent"]
 
 
 class UrlRule(NamedTuple):
@@ -96,7 +96,8 @@ def _steps(paths: DataFrame) -> DataFrame:
         parent = F.xxhash64(F.slice("segments", 1, depth))
         return F.struct(depth.alias("depth"), parent.alias("parent"), segment.alias("segment"))
 
-    return paths.select("path_no", "host", *_COUNTS, F.inline(F.transform("segments", step)))
+    sited = paths.withColumn("site", F.xxhash64("host"))
+    return sited.select("path_no", "site", *_COUNTS, F.inline(F.transform("segments", step)))
 
 
 def _merges(steps: DataFrame, settings: TemplateSettings) -> DataFrame:
