@@ -84,15 +84,17 @@ def test_classes_are_those_of_comparing_every_pair(corpus, tile_bytes):
 
 def test_texts_that_only_share_boilerplate_are_not_compared_across_tiles(corpus, monkeypatch):
     rows = [(n, " ".join([prose(1, 104), *[f"own{n}"] * 20])) for n in range(300)]
-    left, outsider_tiles = [], near_duplicates._outsider_tiles
-    monkeypatch.setattr(
-        near_duplicates,
-        "_outsider_tiles",
-        lambda members, size: left.append(members.count()) or outsider_tiles(members, size),
-    )
+    counts, may_link = [], near_duplicates._Comparison.may_link
+
+    def counted(compare, members):
+        left = may_link(compare, members)
+        counts.extend([members.count(), left.count()])
+        return left
+
+    monkeypatch.setattr(near_duplicates._Comparison, "may_link", counted)
     found = near_duplicate_classes(corpus(rows), tile_bytes=10_000)
     assert_rows(found.select("doc_id", "class_id"), [(n, n) for n in range(300)])
-    assert left == [0]
+    assert counts[0] > 300 and counts[1] == 0
 
 
 def test_exactly_one_row_of_each_class_stays(corpus):
