@@ -3,7 +3,7 @@
 A ragged array is a flat array with ``bounds``: row ``i`` is ``flat[bounds[i]:bounds[i + 1]]``.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby, pairwise
 
 import numpy as np
@@ -107,9 +107,22 @@ def text_slices(texts: pa.Array, max_bytes: int) -> Iterator[pa.Array]:
     return (part["text"] for part in bounded([pa.record_batch({"text": texts})], max_bytes))
 
 
-def numbered(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
-    """Each batch with a number that no other batch of the running stage has."""
-    return enumerate(batches, TaskContext.get().partitionId() << 32)
+def per_block(
+    work: Callable[[int, pa.RecordBatch], pa.RecordBatch], max_bytes: int
+) -> Callable[[Batches], Batches]:
+    """A function for ``mapInArrow`` that does ``work`` on blocks of about ``max_bytes`` of text.
+
+    Each block comes with a number that no other block of the stage has.
+    """
+
+    def run(batches: Batches) -> Batches:
+        first = TaskContext.get().partitionId() << 32
+        for number, block in enumerate(bounded(batches, max_bytes), first):
+            yield work(number, block)
+            # Workers outlive their tasks, and Arrow would keep a block's scratch memory for itself.
+            pa.default_memory_pool().release_unused()
+
+    return run
 
 
 def runs(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[tuple[int, Batches]]:

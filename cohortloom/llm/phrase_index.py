@@ -1,13 +1,12 @@
 """A positional inverted index in Parquet, for exact phrase and proximity search.
 
 The corpus is indexed where it lies, in segments of bounded size, so building shuffles nothing and
-no word, however common, has an unbounded list. A row holds the positions of one term in one segment.
+no word, however common, has an unbounded list. A row holds one term's positions in one segment.
 A phrase is sent only to the segments that hold its rarest term.
 """
 
 import math
 from dataclasses import dataclass
-from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -16,19 +15,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortloom.llm.batches import (
-    Batches,
-    bounded,
-    bounds_of,
-    list_array,
-    numbered,
-    owners,
-    ranges,
-    run_bounds,
-)
-from cohortloom.llm.frames import broadcast_if_small, text_digest, text_rows
-from cohortloom.llm.words import count_pairs, split_words
-from cohortloom.operators.joins import join_on
+from cohortloom.llm.batches import bounds_of, list_array, owners, per_block, ranges, run_bounds
+from cohortloom.llm.frames import text_digest, text_rows
+from cohortloom.llm.words import count_pairs, sort_pairs, split_words
+from cohortloom.operators.joins import broadcast_if_small, join_on
 from cohortloom.sources.workspace import materialize, output_folder
 
 _SCHEMA = (
@@ -40,26 +30,23 @@ _DIRECTORY = ""
 _CANDIDATES_AT_ONCE = 1 << 19
 
 
-def _index_segments(batches: Batches, segment_bytes: int) -> Batches:
-    for segment, batch in numbered(bounded(batches, segment_bytes)):
-        words = split_words(batch["text"])
-        term, positions, _ = count_pairs(words.codes, np.arange(len(words.codes), dtype=np.int32))
-        sizes = np.concatenate([[len(words.bounds)], np.diff(run_bounds(term))])
-        documents = pa.StructArray.from_arrays(
-            [batch["doc_id"], batch["digest"], np.diff(words.bounds)],
-            ["doc_id", "digest", "n_words"],
-        )
-        terms = [pa.array([_DIRECTORY]), words.vocabulary.view(pa.string())]
-        positions = np.concatenate([words.bounds.astype(np.int32), positions])
-        yield pa.record_batch(
-            {
-                "segment": np.full(len(sizes), segment),
-                "term": pa.concat_arrays(terms),
-                "n": sizes.astype(np.int32),
-                "positions": list_array(bounds_of(sizes), positions),
-                "documents": list_array(np.sign(np.arange(len(sizes) + 1)) * len(batch), documents),
-            }
-        )
+def _index_segment(segment: int, batch: pa.RecordBatch) -> pa.RecordBatch:
+    words = split_words(batch["text"])
+    term, positions = sort_pairs(words.codes, np.arange(len(words.codes), dtype=np.int32))
+    sizes = np.concatenate([[len(words.bounds)], np.diff(run_bounds(term))])
+    positions = np.concatenate([words.bounds.astype(np.int32), positions])
+    documents = pa.StructArray.from_arrays(
+        [batch["doc_id"], batch["digest"], np.diff(words.bounds)], ["doc_id", "digest", "n_words"]
+    )
+    return pa.record_batch(
+        {
+            "segment": np.full(len(sizes), segment),
+            "term": pa.concat_arrays([pa.array([_DIRECTORY]), words.vocabulary.view(pa.string())]),
+            "n": sizes.astype(np.int32),
+            "positions": list_array(bounds_of(sizes), positions),
+            "documents": list_array(np.sign(np.arange(len(sizes) + 1)) * len(batch), documents),
+        }
+    )
 
 
 class _Segment:
@@ -74,7 +61,7 @@ class _Segment:
         self.starts = positions[self.terms.index(_DIRECTORY).as_py()].values.to_numpy()
 
     def seek(self, term: np.ndarray, position: np.ndarray) -> np.ndarray:
-        """Each term's first position from ``position`` on; one beyond the segment if it has none."""
+        """Each term's first position from ``position`` on, or else one beyond the segment."""
         base = term.astype(np.int64) << 33
         return np.minimum(self.keys[np.searchsorted(self.keys, base + position)] - base, 1 << 32)
 
@@ -145,7 +132,7 @@ class PhraseIndex:
         """
         path = output_folder(docs.sparkSession, path, "phrase-index")
         texts = text_rows(docs).withColumn("digest", text_digest())
-        postings = texts.mapInArrow(partial(_index_segments, segment_bytes=segment_bytes), _SCHEMA)
+        postings = texts.mapInArrow(per_block(_index_segment, segment_bytes), _SCHEMA)
         # Version 2 pages store the ascending positions as bit-packed differences.
         options = {"parquet.writer.version": "v2", "parquet.enable.dictionary": "false"}
         postings.write.options(**options).parquet(path, compression="zstd")
@@ -174,12 +161,13 @@ class PhraseIndex:
         lanes = math.ceil((phrases.agg(F.sum(F.size("terms"))).first()[0] or 1) / lane_terms)
         phrases = phrases.withColumn("lane", F.pmod(F.xxhash64("no"), F.lit(lanes)))
 
-        needed = phrases.select("lane", F.explode(F.array_append("terms", _DIRECTORY)).alias("term"))
-        needed = broadcast_if_small(needed.distinct())
-        present = materialize(self.postings.select("term", "segment", "n").join(needed, "term", "semi"))
+        term = F.explode(F.array_append("terms", _DIRECTORY)).alias("term")
+        needed = broadcast_if_small(phrases.select("lane", term).distinct())
+        present = materialize(self.postings["term", "segment", "n"].join(needed, "term", "semi"))
         totals = present.groupBy("term").agg(F.sum("n").alias("n"))
+        uses = phrases.select("no", F.explode("terms").alias("term"))
         rarest = (
-            join_on(phrases.select("no", F.explode("terms").alias("term")), totals, ["term"], "left")
+            join_on(uses, totals, ["term"], "left")
             .groupBy("no")
             .agg(F.min(F.struct(F.zeroifnull("n"), "term"))["term"].alias("term"))
         )
@@ -202,10 +190,10 @@ class PhraseIndex:
     def search(self, queries: DataFrame, slop: int = 0) -> DataFrame:
         """``query_id``, ``doc_id``, ``start`` and ``stop`` of every match, in words from 0.
 
-        ``queries`` has a ``query_id`` and an array of ``terms``, as ``words_of`` gives them. A match
-        begins at the first term, has the others in order with at most ``slop`` words in between in
-        total, and stops as early as it can. Repeated queries count once. A query without terms, or
-        with a null or empty one, matches nothing.
+        ``queries`` has a ``query_id`` and an array of ``terms``, as ``words_of`` gives them. A
+        match begins at the first term, has the others in order with at most ``slop`` words in
+        between in total, and stops as early as it can. Repeated queries count once. A query without
+        terms, or with a null or empty one, matches nothing.
         """
         matches = self.locate(queries, slop).join(self.documents(), ["segment", "ordinal"])
         return matches.select("query_id", "doc_id", "start", "stop")

@@ -31,13 +31,13 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from sentencepiece import SentencePieceProcessor
 
 from cohortloom.llm.batches import (
+    ROW_BYTES,
     Batches,
     binary_array,
-    bounded,
     bounds_of,
     hash_each,
     list_array,
-    numbered,
+    per_block,
     raw_bytes,
     run_bounds,
 )
@@ -51,6 +51,10 @@ _MARKER = "\N{LOWER ONE EIGHTH BLOCK}"
 _PROBE = f" Two  words,\tone \t line\n and   a{_MARKER} marker: 12 é 語 "
 # The lane of the row that holds a block's layout.
 _LAYOUT = -1
+# A lane whose table outgrows this starts a new one, which costs time and changes no id.
+_TABLE_BYTES = 256 << 20
+# ``sizes`` cuts ``items`` into rows: a layout's codes by document, a request's bytes and an
+# answer's ids by chunk. ``seal`` sums up the block's chunks. Only a layout has the last two fields.
 _PACKED = pa.schema(
     {
         "block": pa.int64(),
@@ -166,14 +170,17 @@ def _requests(vocabulary: pa.BinaryArray, lanes: np.ndarray) -> Iterator[dict]:
 
 
 def _answer_lane(requests: Batches, model: PieceModel) -> Batches:
-    processor, table = model.open(), {}
+    processor, table, table_bytes = model.open(), {}, 0
     for batch in requests:
         rows = batch.filter(pc.not_equal(batch["lane"], _LAYOUT)).to_pylist()
         for row in rows:
             bounds, data = bounds_of(_unpack(row["sizes"])), zstandard.decompress(row["items"])
             asked = binary_array(bounds, data).to_numpy(zero_copy_only=False).tolist()
+            if table_bytes > _TABLE_BYTES:
+                table, table_bytes = {}, 0
             if new := [chunk for chunk in asked if chunk not in table]:
                 table.update(zip(new, (array("i", ids).tobytes() for ids in processor.encode(new))))
+                table_bytes += 3 * sum(map(len, new)) + ROW_BYTES * len(new)
             answers = [table[chunk] for chunk in asked]
             row["sizes"] = _pack(np.fromiter(map(len, answers), np.int64) // 4)
             row["items"] = _pack(np.frombuffer(b"".join(answers), np.int32))
@@ -186,11 +193,12 @@ def _decode_rows(processor: SentencePieceProcessor, rows: pa.ListArray) -> pa.St
 
 
 def _assemble_block(own: pa.Table, answered: pa.Table, decoder: PieceModel | None) -> pa.Table:
-    if own["lane"][0].as_py() != _LAYOUT:
+    own = own.filter(pc.equal(own["lane"], _LAYOUT))
+    if own["seal"].unique() != answered["seal"].unique():
+        raise RuntimeError("the documents changed when they were computed again; store them first")
+    if not len(own):
         return pa.table({})
     (layout,), answers = own.to_pylist(), answered.sort_by("lane").to_pylist()
-    if {answer["seal"] for answer in answers} != {layout["seal"]}:
-        raise RuntimeError("the documents changed when they were computed again; store them first")
     sizes = np.concatenate([_unpack(answer["sizes"]) for answer in answers])
     ids = np.concatenate([_unpack(answer["items"]) for answer in answers])
     place = np.argsort(np.argsort(_unpack(layout["lanes"]), kind="stable")).astype(np.int32)
@@ -213,9 +221,7 @@ def encode(
     shuffle partition, and a task holds one lane's share of the distinct chunks.
     """
     lanes = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-    def split(batches: Batches) -> Batches:
-        return (_split_block(*block, lanes) for block in numbered(bounded(batches, block_bytes)))
+    split = per_block(partial(_split_block, lane_count=lanes), block_bytes)
 
     def answer(requests: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _answer_lane(requests, model)

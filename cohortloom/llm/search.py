@@ -17,12 +17,11 @@ from pyspark.sql import functions as F
 
 from cohortloom.llm.batches import (
     Batches,
-    bounded,
     bounds_of,
     list_array,
-    numbered,
     one_list,
     owners,
+    per_block,
     run_bounds,
 )
 from cohortloom.llm.block_max import ShardSearcher
@@ -35,7 +34,9 @@ _SHARD = (
     "shard long, doc_ids array<long>, lengths array<long>, n_words long, "
     "terms array<string>, sizes array<int>, docs binary, counts binary"
 )
-_BLOCK = "block long, query_ids array<long>, asked array<string>, term_counts array<int>, codes binary"
+_BLOCK = (
+    "block long, query_ids array<long>, asked array<string>, term_counts array<int>, codes binary"
+)
 # Hits sort best first: by falling score, then by id with nulls last.
 _HITS = (
     "block long, ordinal int, query_id long, shard long, "
@@ -83,7 +84,9 @@ def _query_block(block: int, batch: pa.RecordBatch) -> pa.RecordBatch:
     )
 
 
-def _search_cell(cell: dict[str, pa.Scalar], k: int, k1: float, b: float, mean: float) -> pa.RecordBatch:
+def _search_cell(
+    cell: dict[str, pa.Scalar], k: int, k1: float, b: float, mean: float
+) -> pa.RecordBatch:
     doc_ids, sizes = cell["doc_ids"].values, cell["sizes"].values.to_numpy()
     place = pc.index_in(cell["asked"].values, cell["terms"].values).fill_null(-1).to_numpy()
     weights = np.zeros(len(sizes))
@@ -118,6 +121,7 @@ def _search_cells(batches: Batches, **settings: float) -> Batches:
     for batch in batches:
         for row in range(len(batch)):
             yield _search_cell({name: batch[name][row] for name in batch.column_names}, **settings)
+            pa.default_memory_pool().release_unused()
 
 
 def _merge(found: DataFrame, shards: int, k: int) -> DataFrame:
@@ -144,12 +148,8 @@ class SearchIndex:
 
         Each row is a document, even if it is repeated. A null text is a document without words.
         """
-
-        def index(batches: Batches) -> Batches:
-            return (_index_shard(*shard) for shard in numbered(bounded(batches, shard_bytes)))
-
         path = output_folder(docs.sparkSession, path, "search-index")
-        writer = text_rows(docs).mapInArrow(index, _SHARD).write
+        writer = text_rows(docs).mapInArrow(per_block(_index_shard, shard_bytes), _SHARD).write
         options = {"maxRecordsPerFile": "1", "parquet.enable.dictionary": "false"}
         writer.options(**options).parquet(path, compression="zstd")
         return cls.load(docs.sparkSession, path)
@@ -161,10 +161,7 @@ class SearchIndex:
 
     def _weighted_blocks(self, queries: DataFrame, n_docs: int, block_bytes: int) -> DataFrame:
         """Blocks of queries, each with the inverse document frequencies of its terms."""
-
-        def gather(batches: Batches) -> Batches:
-            return (_query_block(*block) for block in numbered(bounded(batches, block_bytes)))
-
+        gather = per_block(_query_block, block_bytes)
         texts = text_rows(queries.select(F.col("query_id").alias("doc_id"), "text"))
         blocks = materialize(deal_into_groups(texts, block_bytes).mapInArrow(gather, _BLOCK))
         frequencies = (
@@ -173,11 +170,12 @@ class SearchIndex:
             .agg(F.sum("size").alias("df"))
         )
         idf = F.log1p((n_docs - F.zeroifnull("df") + 0.5) / (F.zeroifnull("df") + 0.5))
+        in_order = F.sort_array(F.collect_list(F.struct("code", idf.alias("idf"))))
         weights = (
             blocks.select("block", F.posexplode("asked").alias("code", "term"))
             .join(frequencies.hint("shuffle_hash"), "term", "left")
             .groupBy("block")
-            .agg(F.sort_array(F.collect_list(F.struct("code", idf.alias("idf"))))["idf"].alias("idf"))
+            .agg(in_order["idf"].alias("idf"))
         )
         return materialize(blocks.hint("merge").join(weights, "block"))
 
@@ -194,7 +192,8 @@ class SearchIndex:
         ``queries`` has an integer ``query_id`` and a ``text`` of any length, whose distinct words
         count once each. A term's weight is ``ln(1 + (N - df + 0.5) / (df + 0.5))``. Equal scores
         rank by ``doc_id``, nulls last. Only documents that share a word with the query are hits,
-        so a null or empty query has none. A repeated query row is answered each time.
+        so a null or empty query has none. A repeated query row is answered each time. An empty
+        index, or an empty table of queries, gives no rows.
         """
         if k < 1 or k1 <= 0 or not 0 <= b <= 1:
             raise ValueError("k and k1 must be positive, and b between 0 and 1")

@@ -63,14 +63,18 @@ def split_words(texts: pa.Array, cut: Callable = _cut_words) -> Words:
     return Words(coded[-1].dictionary, np.concatenate([part.indices for part in coded]), bounds)
 
 
-def count_pairs(major: np.ndarray, minor: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct pairs of two arrays of codes in ascending order, and how often each occurs."""
+def sort_pairs(major: np.ndarray, minor: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Two arrays of non-negative 32-bit codes, sorted as pairs."""
     pairs = np.empty((len(major), 2), "<i4")
     pairs[:, 1], pairs[:, 0] = major, minor
-    keys = pairs.view("<i8").ravel()
-    keys.sort()
-    edge = np.ones(len(keys) + 1, bool)
-    edge[1:-1] = keys[1:] != keys[:-1]
-    major, minor = pairs[:, 1][edge[:-1]], pairs[:, 0][edge[:-1]]
-    del pairs, keys
+    pairs.view("<i8").ravel().sort()
+    return pairs[:, 1], pairs[:, 0]
+
+
+def count_pairs(major: np.ndarray, minor: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct pairs of two arrays of codes in ascending order, and how often each occurs."""
+    major, minor = sort_pairs(major, minor)
+    edge = np.ones(len(major) + 1, bool)
+    edge[1:-1] = (major[1:] != major[:-1]) | (minor[1:] != minor[:-1])
+    major, minor = major[edge[:-1]], minor[edge[:-1]]
     return major, minor, np.diff(np.flatnonzero(edge).astype(np.int32))
