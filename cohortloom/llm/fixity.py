@@ -6,12 +6,16 @@ other branches equal. The audit compares roots and reads only the branches that
 """
 
 import hashlib
+import re
+import string
 import struct
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import reduce
-from itertools import groupby
+from itertools import groupby, islice
+from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -19,14 +23,16 @@ from pyspark.sql.types import StructType
 
 from cohortloom.functions.names import text_array
 from cohortloom.llm.batches import Batches
-from cohortloom.llm.warc import Extent, extents
+from cohortloom.llm.warc import Archive, Extent, digest_of, extents
 from cohortloom.operators.joins import broadcast_if_small
 from cohortloom.sources.workspace import materialize, output_folder
 
-# Leaves of 64 KiB under three levels of 32 cover 2 GiB, the most that Spark holds in one value.
+# Leaves of 64 KiB under three levels of 256 cover a file of 1 TiB.
 RANGE_BYTES = 1 << 16
-_FAN_BITS = 5
+_FAN_BITS = 8
 _ROOT_LEVEL = 3
+MAX_ARCHIVE_BYTES = RANGE_BYTES << _FAN_BITS * _ROOT_LEVEL
+_NODES_AT_ONCE = 256
 
 _TREES = (
     "replica string, archive string, node long, digest binary, flawed boolean, "
@@ -36,27 +42,40 @@ _TREES = (
 _COPY = ["archive", "replica"]
 
 
-def read_replicas(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
-    """``replica``, ``archive`` and ``content`` of the WARC files in each replica's folder."""
+def read_replicas(spark: SparkSession, folders: Mapping[str, str], load: bool = False) -> DataFrame:
+    """``replica``, ``archive`` and ``uri`` of the WARC files in each replica's folder.
+
+    ``load`` gives each file's ``content`` instead. That serves file systems which Spark can read
+    but Arrow cannot, for files that fit into a task's memory.
+    """
     reader = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}")
     archive = F.col("_metadata.file_name").alias("archive")
+    source = F.col("content") if load else F.col("_metadata.file_path").alias("uri")
     copies = (
-        reader.load(folder).select(F.lit(replica).alias("replica"), archive, "content")
+        reader.load(folder).select(F.lit(replica).alias("replica"), archive, source)
         for replica, folder in folders.items()
     )
     return reduce(DataFrame.union, copies)
 
 
+def _open(source: str | bytes | None) -> pa.NativeFile:
+    if not isinstance(source, str):
+        return pa.BufferReader(source or b"")
+    # Hadoop has a scheme of its own for S3, and does not escape characters beyond ASCII.
+    system, path = FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", source), string.punctuation))
+    return system.open_input_file(path)
+
+
 def _node(level: int, number: int, children: list[tuple[int, bytes]], flawed: bool) -> dict:
     hashed = b"".join(struct.pack(">Q", place) + digest for place, digest in children)
     digest = hashlib.sha256(bytes([level]) + hashed).digest()
     return {"level": level, "node": number, "digest": digest, "flawed": flawed}
 
 
-def _leaf(number: int, found: Iterable[Extent], content: memoryview) -> dict:
+def _leaf(number: int, found: Iterable[Extent], archive: Archive) -> dict:
     records = []
     for extent in found:
-        digest = hashlib.sha256(content[extent.offset : extent.offset + extent.length]).digest()
+        digest = digest_of("sha256", archive.pieces(extent.offset, extent.offset + extent.length))
         records.append({**extent._asdict(), "digest": digest})
     children = [(record["offset"], record["digest"]) for record in records]
     flawed = not all(record["intact"] for record in records)
@@ -68,36 +87,43 @@ def _branch(level: int, number: int, nodes: list[dict]) -> dict:
     return _node(level, number, children, any(node["flawed"] for node in nodes))
 
 
-def tree_nodes(content: bytes) -> Iterator[dict]:
+def tree_nodes(archive: Archive) -> Iterator[dict]:
     """The nodes of one file's tree from the leaves up. ``flawed`` ones cover unreadable bytes."""
-    by_range = groupby(extents(content), lambda extent: extent.offset // RANGE_BYTES)
-    nodes = [_leaf(number, found, memoryview(content)) for number, found in by_range]
-    nodes = nodes or [_node(0, 0, [], flawed=False)]
+    if archive.size > MAX_ARCHIVE_BYTES:
+        raise ValueError(f"one tree covers at most {MAX_ARCHIVE_BYTES} bytes")
+    by_range, nodes = groupby(extents(archive), lambda extent: extent.offset // RANGE_BYTES), []
+    for number, found in by_range if archive.size else [(0, [])]:
+        leaf = _leaf(number, found, archive)
+        yield leaf
+        nodes.append(leaf | {"extents": None})
     for level in range(1, _ROOT_LEVEL + 1):
-        yield from nodes
         by_parent = groupby(nodes, lambda node: node["node"] >> _FAN_BITS)
         nodes = [_branch(level, number, list(children)) for number, children in by_parent]
-    yield from nodes
+        yield from nodes
 
 
 def build_trees(files: DataFrame, path: str | None = None) -> DataFrame:
     """Hash every file into the new folder ``path``, by default a shared one; return the nodes.
 
-    ``files`` has ``replica``, ``archive`` and ``content``, and a task holds whole files. A null
-    name is the empty name and null content an empty file. Trees that were built at other times or
-    sites can be united and audited together.
+    ``files`` has ``replica``, ``archive``, and the binary ``content`` or else a ``uri``, from which
+    a task streams the file a few megabytes at a time. A null name is the empty name, and a null
+    content or address an empty file. Trees that were built at other times or sites can be united
+    and audited together.
     """
     schema = to_arrow_schema(StructType.fromDDL(_TREES))
 
     def hash_files(batches: Batches) -> Batches:
         for batch in batches:
-            for replica, archive, content in zip(*batch.columns):
+            for replica, archive, source in zip(*batch.columns):
                 names = {"replica": replica.as_py() or "", "archive": archive.as_py() or ""}
-                nodes = [names | node for node in tree_nodes(content.as_py() or b"")]
-                yield pa.RecordBatch.from_pylist(nodes, schema)
+                with _open(source.as_py()) as file:
+                    nodes = (names | node for node in tree_nodes(Archive(file)))
+                    while some := list(islice(nodes, _NODES_AT_ONCE)):
+                        yield pa.RecordBatch.from_pylist(some, schema)
 
     path = output_folder(files.sparkSession, path, "fixity-trees")
-    named = files.selectExpr("string(replica)", "string(archive)", "content")
+    given = "binary(content)" if "content" in files.columns else "string(uri)"
+    named = files.selectExpr("string(replica)", "string(archive)", given)
     named.mapInArrow(hash_files, _TREES).write.partitionBy("level").parquet(path)
     return files.sparkSession.read.schema(_TREES).parquet(path)
 

@@ -105,9 +105,12 @@ def packed_sequences(spark: SparkSession, data_dir: str, output: str | None = No
     return write_packed(read_table(spark, data_dir, "documents"), PieceModel(spark), output)
 
 
-def archive_audit(spark: SparkSession, replicas: Sequence[str]) -> DataFrame:
-    """Compare folders that should hold the same WARC files, and say which records need repair."""
-    files = read_replicas(spark, {folder: folder for folder in replicas})
+def archive_audit(spark: SparkSession, replicas: Sequence[str], load: bool = False) -> DataFrame:
+    """Compare folders that should hold the same WARC files, and say which records need repair.
+
+    Files are streamed, unless ``load`` has Spark read each one whole from a store that needs it.
+    """
+    files = read_replicas(spark, {folder: folder for folder in replicas}, load)
     return audit_replicas(build_trees(files), replicas)
 
 

@@ -4,15 +4,66 @@ import base64
 import hashlib
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
+import pyarrow as pa
+
 _MAGIC = b"WARC/1."
 _BREAK = b"\r\n\r\n"
 _RECORD_START = re.compile(rb"\x1f\x8b\x08|WARC/1\.")
+_HEADER_END = re.compile(_BREAK)
 _FIELD = re.compile(rb"\r\n([\w-]+):[ \t]*([^\r\n]*)")
 _MAX_HEADER_BYTES = 1 << 20
-_INFLATE_BYTES = 1 << 14
+_PIECE_BYTES = 1 << 14
+_BLOCKS_HELD = 4
+
+
+class Archive:
+    """The bytes of an open file, of which only the last few blocks read are held in memory."""
+
+    def __init__(self, file: pa.NativeFile, block_bytes: int = 4 << 20) -> None:
+        size = self.size = file.size()
+
+        @lru_cache(_BLOCKS_HELD)
+        def block_at(start: int) -> memoryview:
+            return memoryview(file.read_at(min(block_bytes, size - start), start))
+
+        self._block_at, self._block_bytes = block_at, block_bytes
+
+    def pieces(self, start: int, stop: int) -> Iterator[memoryview]:
+        """The bytes from ``start`` to ``stop``, or to the end of the file, in small pieces."""
+        stop = min(stop, self.size)
+        while start < stop:
+            within = start % self._block_bytes
+            piece = self._block_at(start - within)[within:][: min(stop - start, _PIECE_BYTES)]
+            if not piece:
+                raise EOFError("the archive was cut short while it was being read")
+            yield piece
+            start += len(piece)
+
+    def read(self, start: int, length: int) -> bytes:
+        """So many bytes from ``start`` on, or as many as there are."""
+        return b"".join(self.pieces(start, start + length))
+
+    def find(self, mark: re.Pattern, start: int, stop: int) -> tuple[int, bytes] | None:
+        """The offset and bytes of the first match of a mark no longer than a record's own."""
+        carried = b""
+        for piece in self.pieces(start, stop):
+            window = carried + piece
+            if found := mark.search(window):
+                return start - len(carried) + found.start(), found[0]
+            start, carried = start + len(piece), window[-len(_MAGIC) :]
+        return None
+
+
+def digest_of(algorithm: str, pieces: Iterable[memoryview]) -> bytes:
+    """The digest of the pieces, one after the other."""
+    hashed = hashlib.new(algorithm)
+    for piece in pieces:
+        hashed.update(piece)
+    return hashed.digest()
 
 
 class Extent(NamedTuple):
@@ -25,22 +76,21 @@ class Extent(NamedTuple):
     uri: str | None = None
 
 
-def _header(data: bytes, start: int) -> tuple[dict[bytes, str], int] | None:
-    """The fields of the header at ``start``, and where its block begins."""
-    end = data.find(_BREAK, start, start + _MAX_HEADER_BYTES)
-    if end < 0 or not data.startswith(_MAGIC, start):
+def _fields(head: bytes) -> dict[bytes, str] | None:
+    """The fields of the header with which ``head`` begins, if it holds a whole one."""
+    end = head.find(_BREAK)
+    if end < 0 or not head.startswith(_MAGIC):
         return None
-    found = _FIELD.findall(data, start, end)
-    fields = {name.lower(): value.decode(errors="replace").strip() for name, value in found}
-    return fields, end + len(_BREAK)
+    found = _FIELD.findall(head, 0, end)
+    return {name.lower(): value.decode(errors="replace").strip() for name, value in found}
 
 
-def _matches_digest(block: memoryview, stated: str) -> bool:
+def _matches_digest(block: Iterable[memoryview], stated: str) -> bool:
     """Whether a block has the stated digest. One that is absent or of an unknown kind passes."""
     algorithm, _, value = stated.lower().partition(":")
     if algorithm not in ("md5", "sha1", "sha256", "sha512"):
         return True
-    digest = hashlib.new(algorithm, block).digest()
+    digest = digest_of(algorithm, block)
     base32 = base64.b32encode(digest).decode().lower()
     return value in (digest.hex(), base32, base32.rstrip("="))
 
@@ -50,42 +100,46 @@ def _record(start: int, end: int, intact: bool, fields: dict[bytes, str]) -> Ext
     return Extent(start, end - start, intact, *names)
 
 
-def _plain_record(data: bytes, start: int) -> Extent | None:
-    fields, block = _header(data, start) or ({}, 0)
+def _plain_record(archive: Archive, start: int) -> Extent | None:
+    header_end = archive.find(_HEADER_END, start, start + _MAX_HEADER_BYTES)
+    block = header_end[0] + len(_BREAK) if header_end else start
+    fields = _fields(archive.read(start, block - start)) or {}
     if not re.fullmatch(r"[0-9]{1,18}", fields.get(b"content-length", "")):
         return None
     end = block + int(fields[b"content-length"])
-    if not data.startswith(_BREAK, end):
+    if archive.read(end, len(_BREAK)) != _BREAK:
         return None
-    intact = _matches_digest(memoryview(data)[block:end], fields.get(b"warc-block-digest", ""))
+    intact = _matches_digest(archive.pieces(block, end), fields.get(b"warc-block-digest", ""))
     return _record(start, end + len(_BREAK), intact, fields)
 
 
-def _gzipped_record(data: bytes, start: int) -> Extent | None:
+def _gzipped_record(archive: Archive, start: int) -> Extent | None:
     """The member at ``start``, inflated piece by piece; its checksum vouches for the content."""
     inflater, head, end = zlib.decompressobj(zlib.MAX_WBITS | 16), b"", start
-    while not inflater.eof and end < len(data):
-        piece = data[end : end + _INFLATE_BYTES]
+    for piece in archive.pieces(start, archive.size):
         try:
             inflated = inflater.decompress(piece)
         except zlib.error:
             return None
         head, end = head + inflated[: _MAX_HEADER_BYTES - len(head)], end + len(piece)
-    header = _header(head, 0) if inflater.eof else None
-    return header and _record(start, end - len(inflater.unused_data), True, header[0])
+        if inflater.eof:
+            fields, end = _fields(head), end - len(inflater.unused_data)
+            return None if fields is None else _record(start, end, True, fields)
+    return None
 
 
-def extents(data: bytes) -> Iterator[Extent]:
+def extents(archive: Archive) -> Iterator[Extent]:
     """Extents that cover every byte once, in order. After damage, the next record is sought."""
     covered = cursor = 0
-    while found := _RECORD_START.search(data, cursor):
-        record = (_plain_record if found[0] == _MAGIC else _gzipped_record)(data, found.start())
+    while found := archive.find(_RECORD_START, cursor, archive.size):
+        start, mark = found
+        record = (_plain_record if mark == _MAGIC else _gzipped_record)(archive, start)
         if record is None:
-            cursor = found.end()
+            cursor = start + len(mark)
             continue
         if record.offset > covered:
             yield Extent(covered, record.offset - covered, intact=False)
         yield record
         covered = cursor = record.offset + record.length
-    if covered < len(data):
-        yield Extent(covered, len(data) - covered, intact=False)
+    if covered < archive.size:
+        yield Extent(covered, archive.size - covered, intact=False)
