@@ -25,6 +25,7 @@ _BLOCK_DOCS = 4
 _LONG_LIST_ONE_IN = 16
 _TABLE_CELLS = 1 << 23
 _QUERIES_AT_ONCE = 128
+_POSTINGS_AT_ONCE = 1 << 16
 # In place of its row in the table, what a term has whose list is short, or that has none.
 _SHORT, _ABSENT = -1, -2
 
@@ -48,11 +49,14 @@ class ShardSearcher:
     ) -> None:
         self.norms, self.precedence, self.scored = norms, precedence, 0
         starts, weights = bounds_of(sizes), weights / SCORE_UNIT
-        impacts = _impacts(np.repeat(weights, sizes), counts, norms[docs])
         # With each document beside its impact, fetching a list is one copy of memory.
-        wide = impacts.max(initial=0) >= 2**31
+        wide = np.ceil(weights.max(initial=0)) >= 2**31
         postings = np.empty((len(docs), 2), np.int64 if wide else np.int32)
-        postings[:, 0], postings[:, 1] = docs, impacts
+        postings[:, 0], impacts = docs, postings[:, 1]
+        for first, last in pairwise(run_bounds(starts[:-1] // _POSTINGS_AT_ONCE)):
+            listed = slice(starts[first], starts[last])
+            repeated = np.repeat(weights[first:last], sizes[first:last])
+            impacts[listed] = _impacts(repeated, counts[listed], norms[docs[listed]])
         self.postings, self.starts = memoryview(postings.ravel()), 2 * starts
 
         by_length = np.argsort(norms, kind="stable")

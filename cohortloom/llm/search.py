@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from cohortloom.llm.batches import (
     Batches,
+    binary_array,
     bounds_of,
     list_array,
     one_list,
@@ -29,7 +30,8 @@ from cohortloom.llm.frames import deal_into_groups, text_rows
 from cohortloom.llm.words import count_pairs, split_words
 from cohortloom.sources.workspace import materialize, output_folder
 
-# ``sizes`` cuts the binary columns, which are arrays of little-endian 32-bit integers, into lists.
+# ``sizes`` cuts the binary columns into lists. Each is an array of unsigned little-endian integers,
+# as narrow as its largest value allows.
 _SHARD = (
     "shard long, doc_ids array<long>, lengths array<long>, n_words long, "
     "terms array<string>, sizes array<int>, docs binary, counts binary"
@@ -46,15 +48,18 @@ _MERGE_FAN_IN = 256
 
 
 def _one_binary(values: np.ndarray) -> pa.BinaryArray:
-    return pa.array([values.astype("<i4", copy=False).tobytes()])
+    narrow = values.astype(np.min_scalar_type(values.max(initial=0)).newbyteorder("<"))
+    return binary_array(np.array([0, narrow.nbytes]), narrow)
 
 
-def _integers(cell: pa.BinaryScalar) -> np.ndarray:
-    return np.frombuffer(cell.as_buffer(), "<i4")
+def _integers(cell: pa.BinaryScalar, count: int) -> np.ndarray:
+    data = cell.as_buffer()
+    return np.frombuffer(data, f"<u{len(data) // count if count else 1}")
 
 
 def _index_shard(shard: int, batch: pa.RecordBatch) -> pa.RecordBatch:
     words = split_words(batch["text"])
+    pa.default_memory_pool().release_unused()
     term, docs, counts = count_pairs(words.codes, owners(words.bounds))
     return pa.record_batch(
         {
@@ -93,14 +98,14 @@ def _search_cell(
     weights[place[place >= 0]] = (k1 + 1) * cell["idf"].values.to_numpy()[place >= 0]
     searcher = ShardSearcher(
         sizes,
-        _integers(cell["docs"]),
-        _integers(cell["counts"]),
+        _integers(cell["docs"], sizes.sum()),
+        _integers(cell["counts"], sizes.sum()),
         weights,
         norms=k1 * (1 - b + b * np.maximum(cell["lengths"].values.to_numpy(), 1) / mean),
         precedence=pc.rank(doc_ids).to_numpy(),
     )
-    queries = place[_integers(cell["codes"])], bounds_of(cell["term_counts"].values.to_numpy())
-    found = list(searcher.search(*queries, k))
+    bounds = bounds_of(cell["term_counts"].values.to_numpy())
+    found = list(searcher.search(place[_integers(cell["codes"], bounds[-1])], bounds, k))
     best, scores = zip(*found)
     ids = doc_ids.take(np.concatenate(best))
     hits = pa.StructArray.from_arrays(
