@@ -54,6 +54,15 @@ def test_many_shards_and_blocks_give_the_ranking_of_one_index(spark, corpus, tab
     assert_same_hits(found.collect(), exhaustive(docs, queries, 4))
 
 
+def test_counts_of_one_two_and_four_bytes_are_read_back(corpus, table):
+    docs = [(n, "echo " * n + "end") for n in (255, 256, 65_535, 65_536)]
+    index, queries = SearchIndex.build(corpus(docs), shard_bytes=100), [(1, "echo")]
+    assert index.shards.count() == len(docs)
+    found = index.search(table(QUERIES, *queries)).select("doc_id", "score").collect()
+    expected = {doc_id: score for *_, doc_id, score in exhaustive(docs, queries, 10)}
+    assert dict(found) == pytest.approx(expected, rel=1e-6)
+
+
 def test_the_job_searches_with_every_twentieth_document(spark, small_dir):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet").select("doc_id", "text").collect()
     queries = [row for row in docs if row.doc_id % 20 == 0]
