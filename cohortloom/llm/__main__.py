@@ -16,6 +16,9 @@ COMMANDS = (
     jobs.document_languages,
     jobs.benchmark_contamination,
     jobs.token_digests,
+    jobs.tokenizer_alignment,
+    jobs.conversation_repairs,
+    jobs.token_counts,
 )
 
 if __name__ == "__main__":

@@ -9,6 +9,7 @@ from itertools import groupby, pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark import TaskContext
 from xxhash import xxh3_64_intdigest
 
@@ -65,6 +66,17 @@ def binary_array(bounds: np.ndarray, data: np.ndarray | bytes) -> pa.BinaryArray
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
 
 
+def pack_ints(values: np.ndarray) -> bytes:
+    """32-bit integers, compressed one byte plane after the other."""
+    return zstandard.compress(values.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+
+
+def unpack_ints(packed: bytes) -> np.ndarray:
+    """The integers that :func:`pack_ints` was given."""
+    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(4, -1)
+    return np.stack(list(planes), axis=1).view("<i4").ravel()
+
+
 def hash_each(values: pa.BinaryArray) -> np.ndarray:
     """A 64-bit hash of each value."""
     hashes = map(xxh3_64_intdigest, values.to_numpy(zero_copy_only=False))

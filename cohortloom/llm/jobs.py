@@ -1,7 +1,7 @@
 """The corpus operators as jobs over a folder of tables, with their production settings.
 
-The tables are ``documents`` (doc_id, text, lang), ``pages`` (page_id, url) and ``benchmark``
-(item_id, text).
+The tables are ``documents`` (doc_id, text, lang), ``pages`` (page_id, url), ``benchmark``
+(item_id, text) and ``conversations`` (conv_id, turn, role, text).
 """
 
 from collections.abc import Sequence
@@ -9,7 +9,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortloom.llm.alignment import align_tokenizers
+from cohortloom.llm.conversations import edit_script, repair_report, repaired_turns
 from cohortloom.llm.decontamination import contamination
+from cohortloom.llm.encoders import BYTE_MODEL, PIECE_MODEL, load_encoder
 from cohortloom.llm.fixity import audit_replicas, build_trees, read_replicas
 from cohortloom.llm.language import LanguageModel, fit_languages, identify_languages
 from cohortloom.llm.licences import known_licences, scan_licences
@@ -19,8 +22,10 @@ from cohortloom.llm.phrase_index import PhraseIndex
 from cohortloom.llm.pieces import PieceModel, encode
 from cohortloom.llm.search import SearchIndex
 from cohortloom.llm.sharding import shuffle_into_shards
+from cohortloom.llm.token_counts import count_tokens
 from cohortloom.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls
-from cohortloom.sources.tables import read_table
+from cohortloom.sources.tables import read_table, store_table
+from cohortloom.sources.workspace import output_folder
 
 URL_RULES = (
     UrlRule(ALLOW, "org", "/"),
@@ -33,6 +38,7 @@ URL_RULES = (
 SPAM_WORDS = ("bets", "betting", "casino", "payday", "pills", "poker", "porn", "viagra", "xxx")
 SHARDS = 16
 QUERY_EVERY = 20
+CONTEXT_TOKENS = 4_096
 
 # What ``benchmark_contamination`` returns, in DuckDB's SQL.
 BENCHMARK_CONTAMINATION_SQL = r"""
@@ -178,3 +184,48 @@ def round_trip(docs: DataFrame) -> DataFrame:
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, and give digests by which two runs can be compared."""
     return round_trip(read_table(spark, data_dir, "documents")).drop("ids")
+
+
+def tokenizer_alignment(
+    spark: SparkSession, data_dir: str, a: str | None = None, b: str | None = None
+) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, and how usual their links are.
+
+    ``a`` and ``b`` are tokenizer files; by default the byte-level and the SentencePiece model in
+    ``$TOKENIZER_DIR``. The strings of special tokens are plain text.
+    """
+    encoders = (
+        load_encoder(spark, a, BYTE_MODEL, plain_specials=True),
+        load_encoder(spark, b, PIECE_MODEL, plain_specials=True),
+    )
+    sizes = {"n_a": "a_ids", "n_b": "b_ids", "n_groups": "a_sizes"}
+    return align_tokenizers(read_table(spark, data_dir, "documents"), *encoders).per_document(
+        *(F.size(items).cast("long").alias(name) for name, items in sizes.items()),
+        *("n_links", "n_best", "count_sum"),
+        F.expr("if(groups = '', '', sha2(groups, 256)) AS groups_sha256"),
+    )
+
+
+def conversation_repairs(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Repair every conversation, and report its faults and what mending them cost.
+
+    The ``edits`` and the repaired ``turns`` are stored under ``output``.
+    """
+    folder = output_folder(spark, output, "conversations")
+    script = store_table(edit_script(read_table(spark, data_dir, "conversations")), folder, "edits")
+    store_table(repaired_turns(script), folder, "turns")
+    return repair_report(script)
+
+
+def token_counts(
+    spark: SparkSession, data_dir: str, tokenizer: str | None = None, limit: int = CONTEXT_TOKENS
+) -> DataFrame:
+    """The bytes and tokens of every document, and whether it overflows a context of ``limit``.
+
+    ``tokenizer`` is a ``.json`` or ``.model`` file, by default the usual one in ``$TOKENIZER_DIR``.
+    """
+    counts = count_tokens(read_table(spark, data_dir, "documents"), load_encoder(spark, tokenizer))
+    over_limit = (F.col("n_tokens") > limit).alias("over_limit")
+    return counts.select("doc_id", "n_bytes", "n_tokens", over_limit)
