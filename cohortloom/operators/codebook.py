@@ -17,6 +17,8 @@ from cohortloom.operators.reshape import to_long
 from cohortloom.sources.tables import constant_table
 
 _WHOLE_TYPES = ("integer", "identifier")
+# How statistical packages write a missing number.
+_MISSING_NUMBER = "NA"
 
 
 @dataclass(frozen=True)
@@ -132,6 +134,16 @@ def _status(variable: Variable | None) -> str:
     return "no_domain" if variable.coded and not variable.labels else "checked"
 
 
+def _rules(df: DataFrame, names: Sequence[str], declared: Declarations) -> DataFrame:
+    entries = (declared.get(name, Variable(None)) for name in names)
+    rows = [
+        (place, name, _status(declared.get(name)), entry.var_type, list(entry.labels))
+        for place, (name, entry) in enumerate(zip(names, entries))
+    ]
+    schema = "place int, variable string, status string, var_type string, codes array<string>"
+    return constant_table(df.sparkSession, rows, schema)
+
+
 def check_conformance(
     df: DataFrame,
     declared: Declarations,
@@ -148,14 +160,7 @@ def check_conformance(
     the code ``1``. Values are counted first, so that each distinct one is judged once.
     """
     entries = {name: declared.get(name, Variable(None)) for name in df.columns}
-    rules = constant_table(
-        df.sparkSession,
-        [
-            (name, _status(declared.get(name)), entry.var_type, list(entry.labels))
-            for name, entry in entries.items()
-        ],
-        "variable string, status string, var_type string, codes array<string>",
-    )
+    rules = _rules(df, df.columns, declared)
     reduced = df.selectExpr(*(_stand_in(item, entries[item.name].var_type) for item in df.schema))
     printed = F.array_contains(text_array(printed_numbers), F.col("variable"))
     plain = F.when(printed, plain_text(parse_number(F.col("value")), DoubleType()))
@@ -176,3 +181,53 @@ def check_conformance(
             F.expr("if(status = 'checked', sum(if(fits, 0, n)), NULL) AS n_bad"),
         )
     )
+
+
+def check_text_records(
+    records: DataFrame,
+    header: Sequence[str],
+    declared: Declarations,
+    is_time: Callable[[Column], Column] = is_hhmm,
+) -> DataFrame:
+    """:func:`check_conformance` for a file without types, given as ``record_no`` and ``fields``.
+
+    Only records with as many fields as ``header`` count. A column also gets its ``n_chars``, its
+    ``first_bad_record``, and ``is_number``: whether some values are numbers and all others ``NA``.
+    That decides whether ``1.0`` is the code ``1``, but is known only at the end. So one aggregate
+    judges every value both ways, and shuffles no more than a row per column and task.
+    """
+    rules, value, number = _rules(records, header, declared), F.col("value"), F.col("number")
+    sound = F.when(F.size("fields") == len(header), F.col("fields"))
+    cells = (
+        records.select("record_no", F.posexplode(sound).alias("place", "value"))
+        .where("value <> ''")
+        .join(rules, "place")
+        .withColumn("number", parse_number(value))
+        .withColumn("fits_text", conforms(value, F.col("var_type"), F.col("codes"), is_time))
+    )
+    whole_code = (F.col("var_type") == "choices") & is_whole(number)
+    listed = F.array_contains("codes", plain_text(number, DoubleType())).eqNullSafe(True)
+    fits_number = F.when(whole_code, listed).otherwise(F.col("fits_text"))
+    cells = cells.withColumn("fits_number", fits_number)
+    totals = cells.groupBy("place").agg(
+        F.count("*").alias("n_values"),
+        F.sum(F.length(value)).alias("n_chars"),
+        F.count(number).alias("n_numbers"),
+        F.count_if(value == _MISSING_NUMBER).alias("n_missing"),
+        *(
+            F.expr(f"struct(count_if(NOT {fits}) n, min(if({fits}, NULL, record_no)) first) {bad}")
+            for fits, bad in (("fits_text", "bad_texts"), ("fits_number", "bad_numbers"))
+        ),
+    )
+    numeric = F.expr("n_numbers > 0 AND n_numbers + n_missing = n_values")
+    return (
+        rules.join(totals, "place", "left")
+        .withColumn("is_number", numeric.eqNullSafe(True))
+        .withColumn("bad", F.expr("if(is_number, bad_numbers, bad_texts)"))
+        .selectExpr(
+            *("variable AS column_name", "is_number", "status"),
+            *("zeroifnull(n_values) AS n_values", "zeroifnull(n_chars) AS n_chars"),
+            "if(status = 'checked', zeroifnull(bad.n), NULL) AS n_bad",
+            "if(status = 'checked', bad.first, NULL) AS first_bad_record",
+        )
+    )

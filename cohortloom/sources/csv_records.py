@@ -1,6 +1,6 @@
-"""CSV files that are held as bytes in a table, read as RFC 4180 describes them.
+"""CSV text that is held in a column, read as RFC 4180 describes it.
 
-Spark's CSV reader needs files on a file system, so these are split with regular expressions, in
+Spark's CSV reader needs files on a file system, so this text is split with regular expressions, in
 the JVM. All quantifiers are possessive, which keeps matching linear in the length of a file.
 """
 
@@ -13,6 +13,8 @@ from cohortloom.sources.folders import with_extension
 
 _RECORD = r'(?:"[^"]*+"?+|[^"\r\n]++)++'
 _FIELD_AND_COMMA = r'\G((?:"[^"]*+"|[^",]++)*+),'
+_PIECE_RECORDS = 1_000
+_PIECE = rf"(?:{_RECORD}[\r\n]*+){{1,{_PIECE_RECORDS}}}+"
 
 
 def _unquoted(field: Column) -> Column:
@@ -20,6 +22,36 @@ def _unquoted(field: Column) -> Column:
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
+def records_of(text: Column) -> Column:
+    """The records of a text that begins outside quotes, as written; blank lines are none."""
+    return F.regexp_extract_all(text, F.lit(_RECORD), 0)
+
+
+def fields_of(record: Column) -> Column:
+    """The fields of a record, unquoted and untrimmed. One whose quote is never closed is none."""
+    written = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
+    return F.when(record.contains('"'), F.transform(written, _unquoted)).otherwise(
+        F.split(record, ",")
+    )
+
+
+def split_records(files: DataFrame) -> DataFrame:
+    """The ``.csv`` files with ``record_no`` and ``record`` in place of ``body``; a header is 0.
+
+    A file is first cut into pieces of a thousand records, which are spread over the tasks.
+    """
+    origin = [name for name in files.columns if name != "body"]
+    pieces = F.regexp_extract_all(F.col("body").cast("string"), F.lit(_PIECE), 0)
+    records = F.posexplode(records_of(F.col("piece"))).alias("place", "record")
+    return (
+        with_extension(files, "csv")
+        .select(*origin, F.posexplode(pieces).alias("piece_no", "piece"))
+        .repartition(*origin, "piece_no")
+        .select(*origin, "piece_no", records)
+        .select(*origin, F.expr(f"piece_no * {_PIECE_RECORDS} + place AS record_no"), "record")
+    )
+
+
 def parse_records(files: DataFrame, schema: StructType) -> DataFrame:
     """One row per record after the header of each UTF-8 ``.csv`` file; blank lines are none.
 
@@ -27,19 +59,10 @@ def parse_records(files: DataFrame, schema: StructType) -> DataFrame:
     null for an empty field or for text that does not fit their type. A record with too few or too
     many fields also has its text, as written, in ``malformed``.
     """
-    origin = [name for name in files.columns if name != "body"]
-    records = F.regexp_extract_all(F.col("body").cast("string"), F.lit(_RECORD), 0)
-    fields = F.regexp_extract_all(F.concat("record", F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
-    return (
-        with_extension(files, "csv")
-        .select(*origin, F.posexplode(records).alias("record_no", "record"))
-        .where("record_no > 0")
-        .withColumn("fields", F.transform(fields, _unquoted))
-        .select(
-            *origin,
-            "record_no",
-            F.size("fields").alias("n_fields"),
-            F.when(F.size("fields") != len(schema), F.col("record")).alias("malformed"),
-            *(typed_cell(F.get("fields", place), field) for place, field in enumerate(schema)),
-        )
+    records = split_records(files).where("record_no > 0")
+    return records.withColumn("fields", fields_of(F.col("record"))).select(
+        *records.drop("record").columns,
+        F.size("fields").alias("n_fields"),
+        F.when(F.size("fields") != len(schema), F.col("record")).alias("malformed"),
+        *(typed_cell(F.get("fields", place), field) for place, field in enumerate(schema)),
     )

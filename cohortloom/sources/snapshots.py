@@ -1,12 +1,15 @@
-"""A current table with a dated archive copy of every run."""
+"""A current table with a dated archive copy of every run.
+
+:class:`cohortloom.sources.history.History` keeps the same dates without a full copy for each.
+"""
 
-import uuid
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortloom.sources.storage import child, exists, make_way, move, plain_name
+from cohortloom.sources.commits import Change, recover
+from cohortloom.sources.storage import child, exists, list_names, plain_name
 
 SNAPSHOT = "snapshot"
 CURRENT = "current"
@@ -15,23 +18,26 @@ CURRENT = "current"
 def write_snapshot(df: DataFrame, folder: str, name: str, run_date: date) -> DataFrame:
     """Make ``df`` the current copy of the table ``name``, and archive it under ``YYYYMMDD``.
 
-    The copies are partitions of one Parquet table. One job writes both and swaps them in when it
-    has succeeded, so a failed run leaves the earlier copies readable and a repeated date
-    replaces only its own. Returns the current copy as stored.
+    The copies are partitions of one Parquet table. One job writes both, and they are swapped in as
+    one change, so a failed run leaves the earlier copies readable and a repeated date replaces only
+    its own. Returns the current copy as stored.
     """
-    spark, table = df.sparkSession, child(folder, plain_name(name))
-    stamp, incoming = f"{run_date:%Y%m%d}", child(folder, "_incoming", uuid.uuid4().hex)
+    spark, stamp = df.sparkSession, f"{run_date:%Y%m%d}"
+    change = Change(spark, folder, name)
     copies = df.withColumn(SNAPSHOT, F.explode(F.lit([stamp, CURRENT])))
-    copies.write.partitionBy(SNAPSHOT).parquet(incoming)
-    for partition in (f"{SNAPSHOT}={stamp}", f"{SNAPSHOT}={CURRENT}"):
-        written = child(incoming, partition)
+    copies.write.partitionBy(SNAPSHOT).parquet(change.staging)
+    partitions = (f"{SNAPSHOT}={stamp}", f"{SNAPSHOT}={CURRENT}")
+    written = {partition: child(change.staging, partition) for partition in partitions}
+    for path in written.values():
         # Spark makes no folder for a partition without rows.
-        if not exists(spark, written):
-            df.limit(0).write.parquet(written)
-        move(spark, written, make_way(spark, folder, name, partition))
-    return spark.read.schema(df.schema).parquet(child(table, f"{SNAPSHOT}={CURRENT}"))
+        if not exists(spark, path):
+            df.limit(0).write.parquet(path)
+    change.commit_parts(written, [old for old in list_names(spark, change.path) if old in written])
+    return spark.read.schema(df.schema).parquet(child(change.path, f"{SNAPSHOT}={CURRENT}"))
 
 
 def read_snapshots(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """All stored copies of a table; ``snapshot`` is ``current`` or a copy's date stamp."""
-    return spark.read.parquet(child(folder, plain_name(name)))
+    table = child(folder, plain_name(name))
+    recover(spark, table, only_begun=True)
+    return spark.read.parquet(table)

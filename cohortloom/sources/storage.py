@@ -3,8 +3,6 @@
 import json
 import re
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
 from typing import Any
 
@@ -97,9 +95,15 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
-def _place_aside(spark: SparkSession, folder: str, name: str) -> str:
+def unique_name(name: str) -> str:
+    """``name`` with the time and a random ending."""
+    return f"{name}.{datetime.now(timezone.utc):%Y%m%dT%H%M%S}.{uuid.uuid4().hex[:8]}"
+
+
+def place_aside(spark: SparkSession, folder: str, name: str) -> str:
+    """A free path for output of ``folder`` that is not, or no longer, published."""
     aside = spark.conf.get(REPLACED_SETTING, None) or child(folder, REPLACED)
-    return child(aside, f"{name}.{datetime.now(timezone.utc):%Y%m%dT%H%M%S}.{uuid.uuid4().hex[:8]}")
+    return child(aside, unique_name(name))
 
 
 def make_way(spark: SparkSession, folder: str, *names: str) -> str:
@@ -110,25 +114,10 @@ def make_way(spark: SparkSession, folder: str, *names: str) -> str:
     """
     path = child(folder, *map(plain_name, names))
     if exists(spark, path):
-        move(spark, path, _place_aside(spark, folder, names[-1]))
+        move(spark, path, place_aside(spark, folder, names[-1]))
     return path
 
 
-@contextmanager
-def replacing(spark: SparkSession, folder: str, *names: str) -> Iterator[str]:
-    """A free path at which to write what is to lie at ``names`` under ``folder``.
-
-    Earlier output stays readable in its place until the block has ended without an error.
-    """
-    path = child(folder, *map(plain_name, names))
-    if not exists(spark, path):
-        yield path
-        return
-    incoming = _place_aside(spark, folder, f"{names[-1]}.unfinished")
-    yield incoming
-    move(spark, incoming, make_way(spark, folder, *names))
-
-
 def write_note(spark: SparkSession, path: str, note: dict[str, Any]) -> None:
     """Store ``note`` as a small JSON file."""
     file_system, location = _locate(spark, path)

@@ -1,13 +1,15 @@
 """Parquet tables: the study's inputs, and the results that jobs store."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from cohortloom.sources.storage import child, exists, replacing, size_in_bytes
+from cohortloom.sources.commits import recover, replacing
+from cohortloom.sources.storage import child, exists, size_in_bytes
 
 # The stored bytes of costly rows that one task is given.
 _TASK_BYTES = 32 << 20
@@ -25,12 +27,25 @@ def table_path(data_dir: str, name: str) -> str:
 
 def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
     """Whether the study has the input table ``name``."""
-    return exists(spark, table_path(data_dir, name))
+    path = table_path(data_dir, name)
+    return exists(spark, path) or recover(spark, path, only_begun=True)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the study's input tables."""
-    return spark.read.parquet(table_path(data_dir, name))
+    """One of the study's input tables, also if a run stopped while it was replacing it."""
+    try:
+        return spark.read.parquet(table_path(data_dir, name))
+    except AnalysisException:
+        if not recover(spark, table_path(data_dir, name), only_begun=True):
+            raise
+    return read_table(spark, data_dir, name)
+
+
+def fingerprint(spark: SparkSession, data_dir: str, tables: Iterable[str]) -> str:
+    """A digest of the names, sizes and dates of the tables' files. Their contents are not read."""
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    files = reader.load([table_path(data_dir, table) for table in tables])
+    return files.selectExpr("hex(bit_xor(xxhash64(path, length, modificationTime)))").first()[0]
 
 
 def read_spread(spark: SparkSession, data_dir: str, name: str, row_id: str) -> DataFrame:

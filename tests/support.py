@@ -140,3 +140,21 @@ def run_ahead(request: pytest.FixtureRequest, check: Callable) -> Iterator[dict[
         yield {item.name: pool.submit(check, **item.callspec.params) for item in selected}
     finally:
         pool.shutdown(cancel_futures=True)
+
+
+def shuffled_rows(df: DataFrame) -> int:
+    """Run ``df``, and return how many rows its shuffles wrote."""
+    execution = df._jdf.queryExecution()
+    execution.toRdd().count()
+    nodes, total = [execution.executedPlan()], 0
+    while nodes:
+        node = nodes.pop()
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            nodes.append(node.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            nodes.append(node.plan())
+        elif kind == "ShuffleExchangeExec":
+            total += node.metrics().apply("shuffleRecordsWritten").value()
+        nodes += map(node.children().apply, range(node.children().size()))
+    return total
