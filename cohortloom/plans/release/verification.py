@@ -1,17 +1,77 @@
 """Holding the files of a release against the dictionary that is published with them."""
 
+from collections.abc import Mapping
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortloom.concurrency import run_together
 from cohortloom.functions.clock import is_published_clock
 from cohortloom.functions.names import text_array
-from cohortloom.operators.codebook import check_conformance, declarations
+from cohortloom.operators.codebook import check_conformance, check_text_records, declarations
 from cohortloom.operators.reshape import stack_labelled
 from cohortloom.plans.release.current import RECIPES, VERSION, file_name, release_build_all
-from cohortloom.sources.releases import read_release_text
-from cohortloom.sources.tables import read_table, store_table
+from cohortloom.sources.csv_files import CsvFile
+from cohortloom.sources.releases import read_release_text, single_files
+from cohortloom.sources.tables import constant_table, read_table, store_table
 from cohortloom.sources.workspace import output_folder
 
+_FINDINGS = ("dataset", "column_name", "status", "n_values", "n_bad")
+
+
+def _require_matching(version: str, dictionary_version: str) -> None:
+    if version.split(".")[:2] != dictionary_version.split(".")[:2]:
+        raise ValueError(f"dictionary {dictionary_version} does not describe release {version}")
+
+
+def _read_files(spark: SparkSession, paths: Mapping[str, str]) -> dict[str, CsvFile]:
+    files = run_together(spark, *(partial(CsvFile.read, spark, path) for path in paths.values()))
+    for path, file in zip(paths.values(), files):
+        if len(set(file.header)) < len(file.header):
+            raise ValueError(f"the header of {path} repeats a name")
+    return dict(zip(paths, files))
+
+
+def _check_files(files: Mapping[str, CsvFile], codebook: DataFrame, folder: str) -> DataFrame:
+    """The findings of single-file datasets, whose malformed records go to ``quarantine``."""
+    malformed = {dataset: file.malformed() for dataset, file in files.items()}
+    quarantine = store_table(stack_labelled("dataset", malformed), folder, "quarantine")
+    counts = dict.fromkeys(files, 0) | dict(quarantine.groupBy("dataset").count().collect())
+    totals = constant_table(
+        codebook.sparkSession,
+        [(dataset, files[dataset].n_records - count, count) for dataset, count in counts.items()],
+        "dataset string, n_records long, n_malformed long",
+    )
+    declared = declarations(codebook, (name for file in files.values() for name in file.header))
+    checked = {
+        dataset: check_text_records(file.records, file.header, declared, is_published_clock)
+        for dataset, file in files.items()
+    }
+    return (
+        stack_labelled("dataset", checked)
+        .join(totals, "dataset")
+        .select(
+            *("dataset", "column_name", "is_number", "status", "n_records", "n_malformed"),
+            *("n_values", "n_chars", "n_bad", "first_bad_record"),
+        )
+    )
+
+
+def _store_report(findings: DataFrame, folder: str) -> DataFrame:
+    findings = store_table(findings, folder, "findings")
+    faults = {
+        "n_unchecked_columns": F.count_if(F.col("status") != "checked"),
+        "n_bad_columns": F.count_if(F.col("n_bad") > 0),
+    }
+    if "n_malformed" in findings.columns:
+        faults["n_malformed"] = F.zeroifnull(F.max("n_malformed"))
+    verdict = F.when(sum(faults.values()) == 0, "pass").otherwise("fail").alias("verdict")
+    verdicts = findings.where("status <> 'unreleased'").groupBy("dataset")
+    counts = (count.alias(name) for name, count in faults.items())
+    store_table(verdicts.agg(verdict, *counts), folder, "verdicts")
+    return findings
+
 
 def check_release(
     spark: SparkSession,
@@ -27,17 +87,25 @@ def check_release(
     and column as ``check_conformance`` does, and one for each variable that no dataset has. These
     ``findings`` are stored under ``report`` with ``verdicts``: a dataset passes if all its columns
     could be checked and no value is bad. A dictionary serves only the releases of its own major and
-    minor version; any other raises ``ValueError``.
+    minor version; any other raises ``ValueError``. A dataset that another tool wrote as a single
+    file is checked as ``check_release_files`` does it.
     """
-    if version.split(".")[:2] != dictionary_version.split(".")[:2]:
-        raise ValueError(f"dictionary {dictionary_version} does not describe release {version}")
-    files = {name: read_release_text(spark, release, file_name(name), version) for name in RECIPES}
-    published = {name for rows, _ in files.values() for name in rows.columns}
+    _require_matching(version, dictionary_version)
+    found = single_files(spark, release, version)
+    paths = {name: found[file_name(name)] for name in RECIPES if file_name(name) in found}
+    own = {
+        name: read_release_text(spark, release, file_name(name), version)
+        for name in RECIPES
+        if name not in paths
+    }
+    files = _read_files(spark, paths)
+    published = {name for rows, _ in own.values() for name in rows.columns}
+    published |= {name for file in files.values() for name in file.header}
     codebook = read_table(spark, data_dir, "codebook")
     declared = declarations(codebook, published)
     checked = {
         dataset: check_conformance(rows, declared, is_published_clock, numbers)
-        for dataset, (rows, numbers) in files.items()
+        for dataset, (rows, numbers) in own.items()
     }
     unreleased = codebook.where(~F.array_contains(text_array(published), F.col("var_id")))
     checked["none"] = unreleased.selectExpr(
@@ -45,19 +113,39 @@ def check_release(
     )
 
     folder = output_folder(spark, report, "release-check")
-    findings = store_table(stack_labelled("dataset", checked), folder, "findings")
-    unchecked, bad = F.count_if(F.col("status") != "checked"), F.count_if(F.col("n_bad") > 0)
-    verdicts = (
-        findings.where(F.col("dataset").isin(*RECIPES))
-        .groupBy("dataset")
-        .agg(
-            F.when(unchecked + bad == 0, "pass").otherwise("fail").alias("verdict"),
-            unchecked.alias("n_unchecked_columns"),
-            bad.alias("n_bad_columns"),
-        )
-    )
-    store_table(verdicts, folder, "verdicts")
-    return findings
+    findings = stack_labelled("dataset", checked)
+    if files:
+        findings = findings.unionByName(_check_files(files, codebook, folder), True)
+    return _store_report(findings, folder).select(*_FINDINGS)
+
+
+def check_release_files(
+    spark: SparkSession,
+    release: str,
+    data_dir: str,
+    version: str = VERSION,
+    dictionary_version: str = VERSION,
+    report: str | None = None,
+) -> DataFrame:
+    """Check a release that another tool wrote, with one CSV file per dataset and no schema.
+
+    Every ``.csv`` file in ``release/<version>`` is a dataset, whatever its name and size. The files
+    are only read. Returns a row per dataset and column as ``check_text_records`` gives it, with the
+    numbers of sound and of malformed records. The ``findings``, the ``quarantine`` of malformed
+    records and the ``verdicts`` are stored under ``report``. A dataset passes if no record is
+    malformed, all columns could be checked and no value is bad. A dictionary of another major or
+    minor version raises ``ValueError``.
+    """
+    _require_matching(version, dictionary_version)
+    found = single_files(spark, release, version)
+    paths = {name.removesuffix(file_name("")): path for name, path in found.items()}
+    if not paths:
+        raise FileNotFoundError(f"version {version} under {release} has no CSV file")
+    if len(paths) < len(found):
+        raise ValueError(f"two files of version {version} are named for the same dataset")
+    folder = output_folder(spark, report, "release-check")
+    codebook = read_table(spark, data_dir, "codebook")
+    return _store_report(_check_files(_read_files(spark, paths), codebook, folder), folder)
 
 
 def check_published_release(
