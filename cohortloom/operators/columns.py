@@ -69,6 +69,15 @@ def coerce_types(df: DataFrame, types: Mapping[str, DataType | str]) -> DataFram
     return df.withColumns(converted)
 
 
+def with_labels(df: DataFrame, labels: Mapping[str, str]) -> DataFrame:
+    """Give the named columns a label, which Parquet keeps and the listings show."""
+    labelled = {
+        name: column(name).alias(name, metadata=df.schema[name].metadata | {LABEL: label})
+        for name, label in labels.items()
+    }
+    return df.select(*(labelled.get(name, quoted(name)) for name in df.columns)) if labels else df
+
+
 def strip_labels(df: DataFrame) -> DataFrame:
     """Drop the label from every column's metadata; values and other metadata stay."""
     if not any(LABEL in field.metadata for field in df.schema):

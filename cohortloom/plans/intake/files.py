@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, IntegerType, LongType, StringType, StructType
 
 from cohortloom.sources.csv_records import parse_records
-from cohortloom.sources.deliveries import decode_files, ingest
+from cohortloom.sources.deliveries import decode_files, describe_files, ingest
 from cohortloom.sources.folders import extension
-from cohortloom.sources.sas import decode_transport
+from cohortloom.sources.sas import TRANSPORT
 from cohortloom.sources.tables import read_table, store_table
 from cohortloom.sources.workbooks import decode_workbook
 from cohortloom.sources.workspace import materialize, output_folder
@@ -40,7 +40,6 @@ EARLIER_RELEASE = _keyed_schema(
     apnea_treatment1=StringType(),
 )
 
-TRANSPORT = {"xpt": decode_transport}
 WORKBOOK = {"xlsx": decode_workbook}
 
 
@@ -55,6 +54,28 @@ def ingest_sas_extracts(spark: SparkSession, data_dir: str, output: str | None =
     return ingest(files, TRANSPORT, BLOOD_PANEL, folder).drop("file_path")
 
 
+def sas_file_contents(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """List the columns of every SAS transport file as the file declares them, and how full each is.
+
+    A lab's own label often gives away a changed unit or method before any value does, so it stands
+    beside the codebook's. All columns are listed, also those that loading ignores or refuses. The
+    files that cannot be decoded are stored with their ``problem`` as ``rejected`` under ``output``.
+    """
+    described = materialize(describe_files(delivered_files(spark, data_dir), TRANSPORT))
+    rejected = described.where("problem IS NOT NULL").drop("n_rows", "columns")
+    store_table(rejected, output_folder(spark, output, "sas-contents"), "rejected")
+    declared = read_table(spark, data_dir, "codebook").select("var_id", "display_name")
+    return (
+        described.select("file_id", "n_rows", F.posexplode("columns").alias("place", "column"))
+        .selectExpr("file_id", "n_rows", "place + 1 AS column_no", "column.*")
+        .join(declared, F.col("var_id") == F.lower("column_name"), "left")
+        .selectExpr(
+            *("file_id", "column_no", "column_name", "data_type", "n_bytes", "file_label"),
+            *("display_name AS codebook_label", "n_rows", "n_filled"),
+        )
+    )
+
+
 def ingest_workbooks(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the cognitive test scores in workbooks as one table, and list the rejected files.
 

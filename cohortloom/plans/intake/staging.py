@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
-from cohortloom.operators.columns import alias_columns, coerce_types, with_constants
+from cohortloom.operators.columns import alias_columns, coerce_types, with_constants, with_labels
 from cohortloom.operators.ordering import number_rows, stable_sort
-from cohortloom.sources.deliveries import infer_schema, ingest
+from cohortloom.sources.deliveries import file_labels, infer_schema, ingest
 from cohortloom.sources.dictionaries import codebook_of, parse_files, read_dictionary_files
 from cohortloom.sources.folders import read_files
-from cohortloom.sources.sas import SAS_DECODERS
+from cohortloom.sources.sas import SAS_DECODERS, TRANSPORT
 from cohortloom.sources.storage import child, plain_name
 from cohortloom.sources.tables import has_table, read_table, store_table, table_file
 from cohortloom.sources.workbooks import WORKBOOK_DECODERS
@@ -34,18 +34,22 @@ def stage_extract(
     study's. Rejected files are listed under ``<data_dir>/staging/<table>/rejected``.
 
     Columns that ``schema`` declares as dates or timestamps are converted from the files' serial
-    numbers. ``arrival`` names a column for the time at which each row's file was written: snapshots
-    need ``received_at`` in the visits, and upserts ``delivered_at`` in the covariates.
+    numbers; cells that are no date are listed beside the rejected files, as ``undated``. Columns
+    keep the labels of transport files. ``arrival`` names a column for the time at which each row's
+    file was written: snapshots need ``received_at`` in the visits, and upserts ``delivered_at`` in
+    the covariates.
     """
-    decoders = SAS_DECODERS | WORKBOOK_DECODERS
+    decoders, rename = SAS_DECODERS | WORKBOOK_DECODERS, rename or {}
     stamp = [F.col("delivered_at").alias(arrival)] if arrival else []
     files = read_files(spark, source, decoders).select("file_path", *stamp, "body")
     columns = StructType.fromDDL(schema) if schema else infer_schema(files, decoders)
     rows = ingest(files, decoders, columns, child(data_dir, "staging", plain_name(table)))
     rows = number_rows(stable_sort(rows, ["file_path", "row_no"]), SOURCE_ORDER)
-    rows = alias_columns(rows.drop("file_path", "row_no"), rename or {})
+    rows = alias_columns(rows.drop("file_path", "row_no"), rename)
     keys = [name for name in VISIT_KEY if name in rows.columns]
     rows = coerce_types(rows, dict.fromkeys(keys, LongType()))
+    labels = file_labels(files, TRANSPORT, columns.names)
+    rows = with_labels(rows, {rename.get(name, name): label for name, label in labels.items()})
     return store_table(rows, data_dir, table_file(table))
 
 

@@ -11,13 +11,15 @@ import zlib
 from collections.abc import Callable, Iterator, Sequence
 from datetime import date
 from functools import partial
-from itertools import accumulate
+from itertools import accumulate, zip_longest
 from typing import NamedTuple
 from xml.etree.ElementTree import ParseError
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import (
     DateType,
     DoubleType,
@@ -30,7 +32,7 @@ from pyspark.sql.types import (
 )
 
 from cohortloom.concurrency import run_together
-from cohortloom.functions.names import quoted
+from cohortloom.functions.names import quoted, text_array
 from cohortloom.functions.numbers import convert
 from cohortloom.functions.recode import null_if_empty
 from cohortloom.operators.reshape import to_long
@@ -47,12 +49,17 @@ class Calendar(NamedTuple):
 
 
 class Sheet(NamedTuple):
-    """A decoded file: the number of each row, and each named column as text or as doubles."""
+    """A decoded file: the number of each row, and each named column as text or as doubles.
+
+    Some formats also declare a label and a stored width in bytes for each column.
+    """
 
     row_numbers: pa.Array
     names: list[str]
     columns: list[pa.Array]
     calendar: Calendar | None = None
+    labels: Sequence[str] = ()
+    widths: Sequence[int] = ()
 
 
 Decoder = Callable[[bytes], Sheet]
@@ -74,10 +81,21 @@ _DAMAGE = (
 MAX_COLUMNS = 16_384
 _ROWS_PER_PIECE = 10_000
 _DAY_SECONDS = 86_400
-# A number that lies further than this from a file's day zero is no date.
-_MAX_DAYS = 500_000
+# Dates have the years 1 to 9999, which span fewer days than this.
+_CALENDAR_DAYS = 3_660_000
+_TIME_TYPES = (DateType, TimestampNTZType, TimestampType)
 _DECODED = ("names", "problem", "calendar", "rows")
 _CALENDAR = pa.struct({"day_zero": pa.date32(), "moment_seconds": pa.int32()})
+_COLUMN = pa.struct(
+    {
+        "column_name": pa.string(),
+        "data_type": pa.string(),
+        "n_bytes": pa.int32(),
+        "file_label": pa.string(),
+        "n_filled": pa.int64(),
+    }
+)
+_CONTENTS = pa.struct({"problem": pa.string(), "n_rows": pa.int64(), "columns": pa.list_(_COLUMN)})
 
 
 def _cells(values: pa.Array) -> pa.StructArray:
@@ -87,16 +105,19 @@ def _cells(values: pa.Array) -> pa.StructArray:
     return pa.StructArray.from_arrays(halves, ["number", "text"])
 
 
+def _decode(body: bytes, decoder: Decoder) -> tuple[Sheet, str | None]:
+    """A file's sheet, or an empty one and the reason why it has none."""
+    nothing = Sheet(pa.array([], pa.int64()), [], [])
+    try:
+        return (decoder(body), None) if body else (nothing, "the file is empty")
+    except _DAMAGE as error:
+        return nothing, f"cannot be decoded: {error}"
+
+
 def _pieces(body: bytes, decoder: Decoder, wanted: Sequence[str]) -> Iterator[tuple]:
     """The ``_DECODED`` values of one file, with its rows in as many pieces as they need."""
-    sheet = Sheet(pa.array([], pa.int64()), [], [])
-    names, problem = None, "the file is empty"
-    if body:
-        try:
-            sheet = decoder(body)
-            names, problem = sheet.names, None
-        except _DAMAGE as error:
-            problem = f"cannot be decoded: {error}"
+    sheet, problem = _decode(body, decoder)
+    names = None if problem else sheet.names
     by_name = {name.lower(): cells for name, cells in zip(sheet.names, sheet.columns)}
     if len(by_name) < len(sheet.names):
         problem = "two column names are equal ignoring case"
@@ -157,6 +178,49 @@ def decode_files(
     return known.withColumn("_extension", extension(F.col("file_path"))).mapInArrow(decode, schema)
 
 
+def _contents(body: bytes, decoder: Decoder) -> tuple:
+    sheet, problem = _decode(body, decoder)
+    columns, declared = [], zip_longest(sheet.names, sheet.widths, sheet.labels)
+    for cells, (name, width, label) in zip(sheet.columns, declared):
+        kind = "text" if cells.type == pa.string() else "number"
+        filled = pc.not_equal(cells, "") if kind == "text" else cells.is_valid()
+        columns.append((name, kind, width, label or None, filled.true_count))
+    return problem, len(sheet.row_numbers), columns
+
+
+def describe_files(files: DataFrame, decoders: dict[str, Decoder]) -> DataFrame:
+    """What each file with one of the extensions in ``decoders`` declares and holds.
+
+    In place of its ``body``, a file gets a ``problem`` if it cannot be decoded, its ``n_rows``, and
+    its ``columns`` in order: ``column_name``, ``data_type``, ``n_bytes``, ``file_label`` and
+    ``n_filled``. No cell leaves the task that decodes it.
+    """
+
+    @F.arrow_udf(from_arrow_type(_CONTENTS))
+    def contents(bodies: pa.Array, kinds: pa.Array) -> pa.Array:
+        pairs = zip(bodies, map(decoders.get, kinds.to_pylist()))
+        return pa.array([_contents(body.as_py(), decoder) for body, decoder in pairs], _CONTENTS)
+
+    described = contents.asNondeterministic()("body", extension(F.col("file_path")))
+    known = with_extension(files, *decoders).withColumn("body", described)
+    return known.select(*files.drop("body").columns, "body.*")
+
+
+def file_labels(files: DataFrame, decoders: dict[str, Decoder], names: Sequence[str]) -> dict:
+    """For each of ``names`` that has a label in any case, the label that most files give it."""
+    by_lower = {name.lower(): name for name in names}
+    columns = describe_files(files, decoders).select(F.inline("columns"))
+    labels = (
+        columns.where("file_label IS NOT NULL")
+        .where(F.array_contains(text_array(by_lower), F.lower("column_name")))
+        .groupBy(F.lower("column_name").alias("name"), "file_label")
+        .count()
+        .groupBy("name")
+        .agg(F.expr("min(struct(-count, file_label)).file_label"))
+    )
+    return {by_lower[name]: label for name, label in labels.collect()}
+
+
 def typed_cell(text: Column, field: StructField) -> Column:
     """A cell's text as the column ``field``; empty or unfitting text gives null."""
     return convert(null_if_empty(text), StringType(), field.dataType).alias(field.name)
@@ -165,14 +229,15 @@ def typed_cell(text: Column, field: StructField) -> Column:
 def _typed_value(cell: Column, calendar: Column, field: StructField) -> Column:
     """A decoded cell as the column ``field``. Numbers become dates by their file's calendar."""
     kind, from_text = field.dataType, typed_cell(cell["text"], field)
-    if not isinstance(kind, (DateType, TimestampNTZType, TimestampType)):
+    if not isinstance(kind, _TIME_TYPES):
         return F.coalesce(convert(cell["number"], DoubleType(), kind), from_text).alias(field.name)
     serial = _typed_value(cell, calendar, StructField("serial", DoubleType()))
     seconds = serial * (_DAY_SECONDS if isinstance(kind, DateType) else calendar["moment_seconds"])
-    milliseconds = F.when(F.abs(seconds) < _MAX_DAYS * _DAY_SECONDS, F.rint(1_000 * seconds))
+    milliseconds = F.when(F.abs(seconds) < _CALENDAR_DAYS * _DAY_SECONDS, F.rint(1_000 * seconds))
     start = calendar["day_zero"].cast("timestamp_ntz")
     moment = F.timestamp_add("millisecond", milliseconds.cast("long"), start)
-    return F.when(serial.isNull(), from_text).otherwise(moment.cast(kind)).alias(field.name)
+    dated = F.when(F.year(moment).between(date.min.year, date.max.year), moment.cast(kind))
+    return F.when(serial.isNull(), from_text).otherwise(dated).alias(field.name)
 
 
 def loaded_rows(decoded: DataFrame, schema: StructType) -> DataFrame:
@@ -183,6 +248,21 @@ def loaded_rows(decoded: DataFrame, schema: StructType) -> DataFrame:
     return decoded.withColumn("row", F.explode("rows")).select(*origin, "row.row_no", *cells)
 
 
+def undated_cells(decoded: DataFrame, fields: Sequence[StructField]) -> DataFrame:
+    """The filled cells of date or time ``fields`` that are no time, and were loaded as null."""
+    origin = [name for name in decoded.columns if name not in _DECODED]
+
+    def lost(field: StructField) -> Column:
+        cell = F.col("row")[field.name]
+        unfit = _typed_value(cell, F.col("calendar"), field).isNull()
+        value = F.when(unfit, F.coalesce(cell["number"].cast("string"), cell["text"]))
+        return F.struct(F.lit(field.name).alias("column_name"), value.alias("value"))
+
+    rows = decoded.withColumn("row", F.explode("rows"))
+    cells = rows.select(*origin, "row.row_no", F.inline(F.array(*map(lost, fields))))
+    return cells.where("value <> ''")
+
+
 def rejected_files(decoded: DataFrame) -> DataFrame:
     """The files that :func:`decode_files` rejected, each with its ``problem``."""
     return decoded.where("problem IS NOT NULL").drop("names", "calendar", "rows")
@@ -224,11 +304,13 @@ def infer_schema(files: DataFrame, decoders: dict[str, Decoder]) -> StructType:
 def ingest(
     files: DataFrame, decoders: dict[str, Decoder], schema: StructType, folder: str
 ) -> DataFrame:
-    """Decode ``files`` once, store the tables ``rows`` and ``rejected``, and return the first."""
+    """Decode ``files`` once, store the tables ``rows`` and ``rejected``, and return the first.
+
+    If ``schema`` has dates or times, the cells that are none are listed in the table ``undated``.
+    """
     with cached(decode_files(files, decoders, schema.names)) as decoded:
-        rows, _ = run_together(
-            files.sparkSession,
-            partial(store_table, loaded_rows(decoded, schema), folder, "rows"),
-            partial(store_table, rejected_files(decoded), folder, "rejected"),
-        )
-    return rows
+        tables = {"rows": loaded_rows(decoded, schema), "rejected": rejected_files(decoded)}
+        if times := [field for field in schema if isinstance(field.dataType, _TIME_TYPES)]:
+            tables["undated"] = undated_cells(decoded, times)
+        writes = (partial(store_table, table, folder, name) for name, table in tables.items())
+        return run_together(files.sparkSession, *writes)[0]

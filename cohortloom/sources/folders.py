@@ -5,6 +5,7 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortloom.sources.listing import Tree
 from cohortloom.sources.storage import hidden_files, modified_at, read_bytes, size_in_bytes
 from cohortloom.sources.tables import constant_table
 
@@ -24,8 +25,25 @@ def with_extension(files: DataFrame, *extensions: str) -> DataFrame:
 def read_files(spark: SparkSession, path: str, extensions: Collection[str]) -> DataFrame:
     """``file_path``, ``delivered_at`` and ``body`` of the files under ``path`` with ``extensions``.
 
-    A file was delivered when it was last written, in UTC. Spark's readers skip names that begin
-    with ``_`` or ``.``, so such files are fetched one by one; too many of them are an error.
+    A file was delivered when it was last written, in UTC. Tasks list the tree and read the files,
+    hidden ones included.
+    """
+    tree = Tree.at(spark, path)
+    if tree is None:
+        return _read_through_spark(spark, path, extensions)
+    wanted = tree.files(spark).where(extension(F.col("name")).isin(*extensions))
+    return tree.with_bodies(wanted).select(
+        F.concat(F.lit(f"{tree.root}/"), "name").alias("file_path"),
+        F.col("modified").alias("delivered_at"),
+        "body",
+    )
+
+
+def _read_through_spark(spark: SparkSession, path: str, extensions: Collection[str]) -> DataFrame:
+    """:func:`read_files` for a pattern, or a store that only Spark can open.
+
+    Spark's readers skip names that begin with ``_`` or ``.``, so such files are fetched one by one;
+    too many of them are an error.
     """
     suffixes = tuple(f".{name}" for name in extensions)
     skipped = [file for file in hidden_files(spark, path) if file.lower().endswith(suffixes)]

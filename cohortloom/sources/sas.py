@@ -12,7 +12,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from cohortloom.sources.deliveries import Calendar, Decoder, Sheet, decode_files, loaded_rows
+from cohortloom.operators.columns import with_labels
+from cohortloom.sources.deliveries import (
+    Calendar,
+    Decoder,
+    Sheet,
+    decode_files,
+    file_labels,
+    loaded_rows,
+)
 from cohortloom.sources.folders import read_files
 
 # SAS counts dates in days and moments in seconds, both from the start of 1960.
@@ -22,8 +30,8 @@ _CALENDAR = Calendar(date(1960, 1, 1), moment_seconds=1)
 # eight of headers, then the column descriptions, one more header, and the observations.
 _CARD = 80
 _HEADER_CARDS = {0: b"LIBRARY", 3: b"MEMBER", 4: b"DSCRPTR", 7: b"NAMESTR"}
-# A column description: type (1 number, 2 text), width, name, and offset in an observation.
-_DESCRIPTION = ">H2xH2x8s68xI"
+# A column description: type (1 number, 2 text), width, name, label, and offset in an observation.
+_DESCRIPTION = ">H2xH2x8s40s28xI"
 _NUMERIC = 1
 # A missing number is one of these bytes, followed by zeros.
 _MARKS_MISSING = np.isin(np.arange(256), list(b"._ABCDEFGHIJKLMNOPQRSTUVWXYZ"))
@@ -80,8 +88,8 @@ def decode_transport(body: bytes) -> Sheet:
     _header_card(body, last_header, b"OBS")
 
     data = body[(last_header + 1) * _CARD :]
-    row_width = sum(width for _, width, _, _ in columns)
-    if not columns or not all(0 < width <= row_width - offset for _, width, _, offset in columns):
+    row_width = sum(width for _, width, *_ in columns)
+    if not columns or not all(0 < width <= row_width - offset for _, width, *_, offset in columns):
         raise ValueError("the columns do not make up an observation")
     # Up to 79 spaces fill the last card, and are no observation.
     n_rows = math.ceil(max(len(data.rstrip(b" ")), len(data) - _CARD + 1) / row_width)
@@ -91,10 +99,11 @@ def decode_transport(body: bytes) -> Sheet:
     rows = np.frombuffer(data, np.uint8, n_rows * row_width).reshape(n_rows, row_width)
     cells = [
         (_numbers if kind == _NUMERIC else _texts)(rows[:, offset : offset + width])
-        for kind, width, _, offset in columns
+        for kind, width, *_, offset in columns
     ]
-    names = [_text(name) for _, _, name, _ in columns]
-    return Sheet(pa.array(np.arange(n_rows) + 1), names, cells, _CALENDAR)
+    _, widths, names, labels, _ = zip(*columns)
+    names, labels = list(map(_text, names)), [_text(label.rstrip(b"\0")) for label in labels]
+    return Sheet(pa.array(np.arange(n_rows) + 1), names, cells, _CALENDAR, labels, widths)
 
 
 def _native_column(values: pd.Series) -> pa.Array:
@@ -111,14 +120,17 @@ def decode_dataset(body: bytes) -> Sheet:
     return Sheet(pa.array(np.arange(len(frame)) + 1), list(frame.columns), cells, _CALENDAR)
 
 
-SAS_DECODERS: dict[str, Decoder] = {"xpt": decode_transport, "sas7bdat": decode_dataset}
+TRANSPORT: dict[str, Decoder] = {"xpt": decode_transport}
+SAS_DECODERS = TRANSPORT | {"sas7bdat": decode_dataset}
 
 
 def read_sas_files(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """All SAS files under ``path`` as one table: ``file_path``, ``row_no`` and ``schema``.
 
-    Columns are matched by name in any case. Files that cannot be loaded give no rows;
-    :func:`cohortloom.sources.deliveries.ingest` lists them as well.
+    Columns are matched by name in any case, and carry the labels that transport files give them.
+    Files that cannot be loaded give no rows; :func:`cohortloom.sources.deliveries.ingest` lists
+    them as well.
     """
     files = read_files(spark, path, SAS_DECODERS).drop("delivered_at")
-    return loaded_rows(decode_files(files, SAS_DECODERS, schema.names), schema)
+    rows = loaded_rows(decode_files(files, SAS_DECODERS, schema.names), schema)
+    return with_labels(rows, file_labels(files, TRANSPORT, schema.names))

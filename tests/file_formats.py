@@ -30,17 +30,21 @@ def _ibm_number(value: float | str | None) -> bytes:
     return bytes([power + 64 + 128 * (value < 0)]) + fraction.to_bytes(7, "big")
 
 
-def transport_file(columns: Sequence[tuple[str, int | None]], rows: Sequence[Sequence]) -> bytes:
-    """A column is its name and, for text, its width. A letter among numbers is a missing code."""
+def transport_file(columns: Sequence[tuple], rows: Sequence[Sequence]) -> bytes:
+    """A column is its name, its width if it is text, and perhaps a label.
+
+    A letter among numbers is a missing code.
+    """
     descriptions, offset = b"", 0
-    for number, (name, width) in enumerate(columns, start=1):
+    for number, (name, width, *label) in enumerate(columns, start=1):
         head = struct.pack(">4h8s", 2 if width else 1, 0, width or 8, number, f"{name:8}".encode())
+        head += "".join(label).encode().ljust(40)
         descriptions += (head.ljust(84, b"\0") + struct.pack(">i", offset)).ljust(140, b"\0")
         offset += width or 8
     observations = b"".join(
         (value or "").encode().ljust(width) if width else _ibm_number(value)
         for row in rows
-        for value, (_, width) in zip(row, columns)
+        for value, (_, width, *_) in zip(row, columns)
     )
     stamp = "01JAN25:00:00:00"
     return b"".join(
