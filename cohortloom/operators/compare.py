@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType
 
-from cohortloom.functions.names import struct_of
+from cohortloom.functions.names import quoted, struct_of
+from cohortloom.operators.checksums import Sieve, key_tile, row_checksum
 from cohortloom.operators.joins import join_on
 from cohortloom.operators.reshape import stack_by_name
 
@@ -29,7 +30,7 @@ def differing_cells(
         differs = ~old[name].eqNullSafe(new[name])
         if isinstance(data_type, NumericType):
             before, after = numbers = [old[name].cast("double"), new[name].cast("double")]
-            differs = F.coalesce(F.abs(after - before) > tolerance * F.abs(before), differs)
+            differs &= F.coalesce(F.abs(after - before) > tolerance * F.abs(before), differs)
         else:
             texts = [old[name].cast("string"), new[name].cast("string")]
         cell = F.struct(
@@ -43,19 +44,42 @@ def differing_cells(
     return F.array_compact(F.array(*cells))
 
 
+def in_changed_ranges(
+    old: DataFrame, new: DataFrame, keys: Sequence[str], types: Mapping[str, DataType]
+) -> tuple[DataFrame, DataFrame]:
+    """Both tables without the small ranges of keys in which their columns ``types`` are equal.
+
+    Only checksums are shuffled, and rows are left out where they are read.
+    """
+    numbers = {name for name, kind in types.items() if isinstance(kind, NumericType)}
+    casts = {name: "double" if name in numbers else "string" for name in (*keys, *types)}
+    values = [f"{cast}({quoted(name)})" for name, cast in casts.items()]
+    sides = (
+        side.select(key_tile(side, keys).alias("tile"), (sign * row_checksum(values)).alias("sum"))
+        for side, sign in ((old, -1), (new, 1))
+    )
+    balances = DataFrame.union(*sides).groupBy("tile").agg(F.sum("sum").alias("balance"))
+    changed = Sieve(balances.where("balance <> 0"), F.col("tile"))
+    return changed.filter(old, key_tile(old, keys)), changed.filter(new, key_tile(new, keys))
+
+
 def diff_releases(
     old: DataFrame, new: DataFrame, keys: Sequence[str], tolerance: float = DEFAULT_TOLERANCE
 ) -> DataFrame:
     """What changed from ``old`` to ``new``, over the columns that both have.
 
     ``change_kind`` is ``added`` or ``removed`` for a key on one side only, and ``changed`` for
-    each cell that :func:`differing_cells` finds. ``old`` may repeat a key: each of its rows is
-    compared, and equal findings come once.
+    each cell that :func:`differing_cells` finds. ``new`` has one row per key. ``old`` may repeat a
+    key: each of its rows is compared, and equal findings come once.
+
+    Checksums first tell which ranges of keys differ, so the join moves only their rows. That takes
+    one more pass over both tables, which should be stored ones.
     """
     shared = set(old.columns) - set(keys)
     types = {field.name: field.dataType for field in new.schema if field.name in shared}
     if not types:
         raise ValueError("the releases share no columns besides their keys")
+    old, new = in_changed_ranges(old, new, keys, types)
     old_rows = old.select(*keys, struct_of(types).alias("old"))
     new_rows = new.select(*keys, struct_of(types).alias("new"))
 

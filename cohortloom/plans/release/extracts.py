@@ -96,4 +96,4 @@ def diff_against_earlier_release(spark: SparkSession, data_dir: str) -> DataFram
     records = parse_records(delivered_files(spark, data_dir), EARLIER_RELEASE)
     old = materialize(records.where("malformed IS NULL").select(*EARLIER_RELEASE.names))
     new = blank_to_null(released_visits(spark, data_dir).select(*EARLIER_RELEASE.names))
-    return diff_releases(old, new, VISIT_KEY)
+    return diff_releases(old, materialize(new), VISIT_KEY)
