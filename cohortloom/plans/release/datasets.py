@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType
 
@@ -36,6 +36,8 @@ from cohortloom.study import (
     first_rows,
 )
 
+KEYED = (SOURCE_ORDER, *VISIT_KEY)
+
 # By convention every diary column with "time" in its name is published as a clock time. That takes
 # in the nap durations too; TRUE_CLOCK_COLUMNS leaves those as minutes.
 CLOCK_COLUMNS = "time"
@@ -73,7 +75,7 @@ def one_per_visit(extract: DataFrame) -> DataFrame:
     return first_rows(pack_key(blank_to_null(extract), VISIT_KEY), PACKED_KEY)
 
 
-def _flag_folding(drugs: DataFrame, *partners: DataFrame) -> Folding:
+def flag_folding(drugs: DataFrame, *partners: DataFrame) -> Folding:
     """The drug flags can be folded, except for any that a merge has to tell from a namesake."""
     elsewhere = {name for partner in partners for name in partner.columns}
     return Folding(drugs, [name for name in drug_columns(drugs) if name not in elsewhere])
@@ -86,7 +88,7 @@ def _with_drugs(visits: DataFrame, drugs: DataFrame) -> DataFrame:
 
 def visits_with_drugs(visits: DataFrame, drugs: DataFrame) -> DataFrame:
     """The first row of each visit, followed by the first drug row with its key, or by nulls."""
-    flags = _flag_folding(drugs, visits)
+    flags = flag_folding(drugs, visits)
     return flags.unfold(_with_drugs(visits, flags.fold(drugs)).drop(*PACKED_KEY))
 
 
@@ -98,20 +100,23 @@ def diaries_with_demographics(diaries: DataFrame, visits: DataFrame) -> DataFram
 
 
 def build_main(
-    visits: DataFrame, drugs: DataFrame, covariates: DataFrame, manifest: DataFrame
+    visits: DataFrame, drugs: DataFrame, covariates: DataFrame, manifest: DataFrame, *lead: Column
 ) -> DataFrame:
     """Visits with their drug flags and the covariates that ``manifest`` lists, in release order.
 
     Years that were written as text become numbers. Covariates are not deduplicated, so a visit
-    comes once for each covariate row with its key.
+    comes once for each covariate row with its key. ``lead`` adds columns that ascend with the key,
+    and that a writer can therefore partition by without sorting again.
     """
-    flags = _flag_folding(drugs, visits, covariates)
+    flags = flag_folding(drugs, visits, covariates)
     visits = coerce_types(visits, dict.fromkeys(TEXT_YEARS, DoubleType()))
     base = _with_drugs(visits, flags.fold(drugs)).drop(*ARRIVAL_COLUMNS)
     listed = select_by_manifest(blank_to_null(covariates), manifest, [*VISIT_KEY, SOURCE_ORDER])
     late = pack_key(listed, VISIT_KEY).drop(*VISIT_KEY)
     merged = left_merge(base, late, PACKED_KEY, spread_by=SOURCE_ORDER).drop(*PACKED_KEY)
-    return flags.unfold(stable_sort(merged, VISIT_KEY, [SOURCE_ORDER]).drop(SOURCE_ORDER))
+    led = merged.select(*lead, "*") if lead else merged
+    ordered = stable_sort(led, [*led.columns[: len(lead)], *VISIT_KEY], [SOURCE_ORDER])
+    return flags.unfold(ordered.drop(SOURCE_ORDER))
 
 
 def build_mslt(
