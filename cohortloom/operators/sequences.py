@@ -5,7 +5,7 @@ group is cut into blocks of neighbouring rows, and windows run within blocks. On
 ends of its blocks meet in one task, where they pass values from each block to the next.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -103,6 +103,17 @@ class OrderedGroups:
             .drop(_CARRIED, _OFFSET, _TOTAL)
         )
 
+    def with_earlier_extremes(self, **wanted: tuple[Callable, Column]) -> DataFrame:
+        """Add for each ``alias=(F.min or F.max, value)`` the extreme of all earlier rows."""
+        local, carried, final = {}, {}, {}
+        for alias, (extreme, value) in wanted.items():
+            of_two, before = F.least if extreme is F.min else F.greatest, f"{_CARRIED}_{alias}"
+            local[alias] = extreme(value).over(_earlier(self._in_block()))
+            carried[before] = extreme(of_two(alias, value)).over(_earlier(self._blocks()))
+            final[alias] = of_two(alias, before)
+        joined = self._across_blocks(self.rows.withColumns(local), carried)
+        return joined.withColumns(final).drop(*carried)
+
     def _across_blocks(self, local: DataFrame, carried: dict[str, Column]) -> DataFrame:
         """Give a block's rows the ``carried`` values of its last row; null if it is a whole group.
 

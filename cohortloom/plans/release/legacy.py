@@ -15,7 +15,7 @@ from cohortloom.operators.compare import diff_releases
 from cohortloom.operators.medications import drugs_taken
 from cohortloom.operators.ordering import stable_sort
 from cohortloom.operators.profile import describe_dataset, frequency_table, numeric_summary
-from cohortloom.operators.reshape import Folding
+from cohortloom.operators.reshape import Folding, stack_labelled
 from cohortloom.plans.harmonize.layouts import (
     CATEGORICAL_COLUMNS,
     CONTINUOUS_COLUMNS,
@@ -23,19 +23,16 @@ from cohortloom.plans.harmonize.layouts import (
     format_legacy,
     harmonize_legacy,
 )
-from cohortloom.plans.release.current import (
-    KEYED,
-    describe_published,
-    publish,
-    release_harmonized_dataset,
-)
+from cohortloom.plans.release.current import describe_published, publish, release_harmonized_dataset
 from cohortloom.plans.release.datasets import (
+    KEYED,
     diaries_with_demographics,
     one_per_visit,
     read_extracts,
     visits_with_drugs,
 )
-from cohortloom.sources.snapshots import SNAPSHOT, read_snapshots, write_snapshot
+from cohortloom.sources.history import History
+from cohortloom.sources.snapshots import CURRENT, SNAPSHOT, read_snapshots, write_snapshot
 from cohortloom.sources.storage import child, plain_name
 from cohortloom.sources.tables import has_table, read_table, store_table
 from cohortloom.sources.workspace import cached, output_folder
@@ -155,11 +152,13 @@ def snapshot_with_archive(
     data_dir: str,
     output: str | None = None,
     run_dates: Sequence[date] = FREEZE_DATES,
+    periods: bool = False,
 ) -> DataFrame:
     """Freeze the visits and their drug flags as they stood when each of ``run_dates`` began.
 
     Every run replaces the current table and stores a dated copy. Returns one row per stored copy
-    and visit, with the number of drugs taken.
+    and visit, with the number of drugs taken. With ``periods``, a run stores only the rows that
+    changed, and the copies of ``run_dates``, which must not descend, are read back from those.
     """
     folder = output_folder(spark, output, "snapshots")
     needs = {"clinic_visits": (*KEYED, "received_at"), "drug_flags": KEYED}
@@ -168,10 +167,18 @@ def snapshot_with_archive(
     counted = drugs.withColumn("n_drugs", F.size(drugs_taken(flags)).cast("bigint"))
     # Every run takes all drug rows, so they are read, deduplicated and shuffled only once.
     folding = Folding(drugs, flags)
+    history = History(spark, child(folder, "visit-periods"), VISIT_KEY)
     with cached(one_per_visit(folding.fold(counted))) as drug_rows:
         for run_date in run_dates:
             received = visits.where(F.col("received_at") < F.lit(run_date).cast("timestamp_ntz"))
             frozen = folding.unfold(visits_with_drugs(received, drug_rows))
-            write_snapshot(frozen, folder, "visits", run_date)
-    copies = read_snapshots(spark, folder, "visits")
-    return copies.select(SNAPSHOT, *VISIT_KEY, SOURCE_ORDER, "age", "bmi", "n_drugs")
+            if periods:
+                history.record_snapshot(frozen, run_date)
+            else:
+                write_snapshot(frozen, folder, "visits", run_date)
+    listed = (*VISIT_KEY, SOURCE_ORDER, "age", "bmi", "n_drugs")
+    if periods:
+        times = {f"{day:%Y%m%d}": day for day in run_dates} | {CURRENT: date.max}
+        copies = {stamp: history.as_of(day).select(*listed) for stamp, day in times.items()}
+        return stack_labelled(SNAPSHOT, copies)
+    return read_snapshots(spark, folder, "visits").select(SNAPSHOT, *listed)
