@@ -5,16 +5,34 @@ import inspect
 import types
 import typing
 from collections.abc import Mapping, Sequence
-from datetime import date
+from datetime import date, datetime
 from typing import Any
 
 from pyspark.sql import SparkSession
 
 from cohortloom.jobs import Job, all_jobs
 from cohortloom.plans.intake.staging import stage_dictionary, stage_extract
-from cohortloom.plans.release.verification import check_release
+from cohortloom.plans.release.history import record_visit_history, visits_as_of
+from cohortloom.plans.release.verification import check_release, check_release_files
+from cohortloom.sources.releases import recover_releases
 
-_PARSERS = {str: str, int: int, float: float, date: date.fromisoformat}
+# The commands that take other folders than the study's tables.
+_TOOLS = (
+    stage_extract,
+    stage_dictionary,
+    check_release,
+    check_release_files,
+    recover_releases,
+    record_visit_history,
+    visits_as_of,
+)
+_PARSERS = {
+    str: str,
+    int: int,
+    float: float,
+    date: date.fromisoformat,
+    datetime: datetime.fromisoformat,
+}
 
 
 class _Pairs(argparse.Action):
@@ -63,7 +81,7 @@ def build_parser(jobs: Sequence[Job] = ()) -> argparse.ArgumentParser:
     """The parser of a command line for ``jobs``, by default those of the cohort study."""
     parser = argparse.ArgumentParser(prog="cohortloom", description="Run a data job.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for job in jobs or (stage_extract, stage_dictionary, check_release, *all_jobs().values()):
+    for job in jobs or (*_TOOLS, *all_jobs().values()):
         _add_command(commands, job.__name__, job)
     return parser
 
