@@ -1,5 +1,6 @@
 """Folders of source files as tables."""
 
+import re
 from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,9 +18,14 @@ def extension(file_path: Column) -> Column:
     return F.lower(F.regexp_extract(file_path, r"\.([^.]*)\z", 1))
 
 
+def has_extension(file_path: Column, extensions: Collection[str]) -> Column:
+    """Whether a path ends in one of ``extensions``, such as ``csv`` or ``tar.gz``, in any case."""
+    return file_path.rlike(rf"(?i)\.(?:{'|'.join(map(re.escape, extensions))})\z")
+
+
 def with_extension(files: DataFrame, *extensions: str) -> DataFrame:
     """The files whose path ends in one of the lower-case ``extensions``, in any case."""
-    return files.where(extension(F.col("file_path")).isin(*extensions))
+    return files.where(has_extension(F.col("file_path"), extensions))
 
 
 def read_files(spark: SparkSession, path: str, extensions: Collection[str]) -> DataFrame:
@@ -31,7 +37,7 @@ def read_files(spark: SparkSession, path: str, extensions: Collection[str]) -> D
     tree = Tree.at(spark, path)
     if tree is None:
         return _read_through_spark(spark, path, extensions)
-    wanted = tree.files(spark).where(extension(F.col("name")).isin(*extensions))
+    wanted = tree.files(spark).where(has_extension(F.col("name"), extensions))
     return tree.with_bodies(wanted).select(
         F.concat(F.lit(f"{tree.root}/"), "name").alias("file_path"),
         F.col("modified").alias("delivered_at"),
