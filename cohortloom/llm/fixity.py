@@ -6,16 +6,12 @@ other branches equal. The audit compares roots and reads only the branches that
 """
 
 import hashlib
-import re
-import string
 import struct
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import reduce
 from itertools import groupby, islice
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -23,8 +19,12 @@ from pyspark.sql.types import StructType
 
 from cohortloom.functions.names import text_array
 from cohortloom.llm.batches import Batches
+from cohortloom.llm.frames import MAX_PARTITIONS
 from cohortloom.llm.warc import Archive, Extent, digest_of, extents
-from cohortloom.operators.joins import broadcast_if_small
+from cohortloom.operators.joins import broadcast_if_small, join_on
+from cohortloom.sources.folders import has_extension, read_files
+from cohortloom.sources.listing import Tree, locate
+from cohortloom.sources.storage import absolute, is_folder
 from cohortloom.sources.workspace import materialize, output_folder
 
 # Leaves of 64 KiB under three levels of 256 cover a file of 1 TiB.
@@ -37,22 +37,37 @@ _NODES_AT_ONCE = 256
 _TREES = (
     "replica string, archive string, node long, digest binary, flawed boolean, "
     "extents array<struct<offset: long, length: long, intact: boolean, "
-    "record_id: string, uri: string, digest: binary>>, level int"
+    "record_id: string, uri: string, oversized: boolean, digest: binary>>, level int"
 )
 _COPY = ["archive", "replica"]
+_EXTENSIONS = ("warc", "warc.gz")
+
+
+def _archives(spark: SparkSession, folder: str, load: bool) -> DataFrame:
+    if not is_folder(spark, folder):
+        raise FileNotFoundError(f"the replica {folder} is no folder")
+    if load:
+        root = absolute(spark, folder).rstrip("/")
+        archive = F.substr("file_path", F.lit(len(root) + 2))
+        files = read_files(spark, root, _EXTENSIONS)
+        return files.select(archive.alias("archive"), F.col("body").alias("content"))
+    if (tree := Tree.at(spark, folder)) is None:
+        raise ValueError(f"tasks cannot stream the files of {folder}; have them loaded instead")
+    files = tree.files(spark).where(has_extension(F.col("name"), _EXTENSIONS))
+    # Archives are large, so each gets a task.
+    spread = files.repartition(min(files.count() + 1, MAX_PARTITIONS), "name")
+    return spread.select("name", F.concat(F.lit(f"{tree.root}/"), "name")).toDF("archive", "uri")
 
 
 def read_replicas(spark: SparkSession, folders: Mapping[str, str], load: bool = False) -> DataFrame:
-    """``replica``, ``archive`` and ``uri`` of the WARC files in each replica's folder.
+    """``replica``, ``archive`` and ``uri`` of the WARC files under each replica's folder.
 
-    ``load`` gives each file's ``content`` instead. That serves file systems which Spark can read
-    but Arrow cannot, for files that fit into a task's memory.
+    An archive is named by its path within the folder. Files count at any depth, with extensions in
+    any case, and also if they are hidden or empty. ``load`` gives each file's ``content`` instead.
+    That serves file systems which Spark can read but Arrow cannot, for files that fit into a task.
     """
-    reader = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}")
-    archive = F.col("_metadata.file_name").alias("archive")
-    source = F.col("content") if load else F.col("_metadata.file_path").alias("uri")
     copies = (
-        reader.load(folder).select(F.lit(replica).alias("replica"), archive, source)
+        _archives(spark, folder, load).select(F.lit(replica).alias("replica"), "*")
         for replica, folder in folders.items()
     )
     return reduce(DataFrame.union, copies)
@@ -61,8 +76,7 @@ def read_replicas(spark: SparkSession, folders: Mapping[str, str], load: bool =
 def _open(source: str | bytes | None) -> pa.NativeFile:
     if not isinstance(source, str):
         return pa.BufferReader(source or b"")
-    # Hadoop has a scheme of its own for S3, and does not escape characters beyond ASCII.
-    system, path = FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", source), string.punctuation))
+    system, path = locate(source)
     return system.open_input_file(path)
 
 
@@ -152,6 +166,7 @@ def _verdict(own: Column, versions: Column) -> Column:
     outvoted = F.size("holders") - F.size(F.flatten(versions.held_by)) > best.votes
     return (
         F.when(own.isNull(), F.when(best.intact & ~outvoted, "missing"))
+        .when(own.oversized, "unchecked")
         .when(~own.intact, "damaged")
         .when(outvoted, "extra")
         .when(own.votes < best.votes, "altered")
@@ -162,9 +177,10 @@ def _verdict(own: Column, versions: Column) -> Column:
 def _findings(leaves: DataFrame, holders: DataFrame) -> DataFrame:
     records = materialize(leaves.select(*_COPY, F.inline("extents")))
     described = ("digest", "length", "record_id", "uri")
-    version = F.struct("intact", F.size("held_by").alias("votes"), *described, "held_by")
+    votes = F.size("held_by").alias("votes")
+    version = F.struct("intact", votes, *described, "oversized", "held_by")
     places = (
-        records.groupBy("archive", "offset", "intact", *described)
+        records.groupBy("archive", "offset", "intact", "oversized", *described)
         .agg(F.sort_array(F.collect_set("replica")).alias("held_by"))
         .groupBy("archive", "offset")
         .agg(F.sort_array(F.collect_list(version), asc=False).alias("versions"))
@@ -214,15 +230,19 @@ def audit_replicas(trees: DataFrame, replicas: Sequence[str]) -> DataFrame:
     checksum), ``altered``, ``missing``, ``moved`` or ``extra``; readable versions that tie are all
     ``disputed``. Damage is found even if all copies share it. An archive that one of ``replicas``
     lacks is ``absent`` there. A file that was hashed twice counts once; no files give no rows.
+    A record whose header has over 1 MiB is ``unchecked``; its copies' roots tell if they are equal.
     """
     roots = trees.where(F.col("level") == _ROOT_LEVEL).groupBy(_COPY)
     roots = materialize(roots.agg(F.min(F.lower(F.hex("digest"))).alias("root")))
     holders = materialize(roots.groupBy("archive").agg(F.collect_set("replica").alias("holders")))
     expected = F.explode(F.array_union("holders", text_array(replicas))).alias("replica")
     unremarkable = F.when(F.col("root").isNull(), "absent").otherwise("intact")
-    return (
+    # One copy may have a third of all findings, so they stay on the side that Spark can split.
+    findings = materialize(_findings(suspect_leaves(trees, holders), holders))
+    faultless = (
         holders.select("archive", expected)
+        .join(findings.select(_COPY).distinct(), _COPY, "anti")
         .join(roots, _COPY, "left")
-        .join(_findings(suspect_leaves(trees, holders), holders), _COPY, "left")
-        .withColumn("finding", F.coalesce("finding", unremarkable))
+        .withColumn("finding", unremarkable)
     )
+    return faultless.unionByName(join_on(findings, roots, _COPY, "left"), allowMissingColumns=True)

@@ -3,7 +3,9 @@
 import base64
 import hashlib
 import re
+import sys
 import zlib
+from collections import deque
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from typing import NamedTuple
@@ -15,7 +17,9 @@ _BREAK = b"\r\n\r\n"
 _RECORD_START = re.compile(rb"\x1f\x8b\x08|WARC/1\.")
 _HEADER_END = re.compile(_BREAK)
 _FIELD = re.compile(rb"\r\n([\w-]+):[ \t]*([^\r\n]*)")
+# The end of a header is sought this far. A record with a longer one cannot be checked.
 _MAX_HEADER_BYTES = 1 << 20
+_HEADER_TEXT = re.compile(rb"WARC/1\.[0-9]\r\n[^\x00-\x08]*")
 _PIECE_BYTES = 1 << 14
 _BLOCKS_HELD = 4
 
@@ -67,22 +71,64 @@ def digest_of(algorithm: str, pieces: Iterable[memoryview]) -> bytes:
 
 
 class Extent(NamedTuple):
-    """A record, or a stretch of bytes in which none can be read."""
+    """A record, or a stretch of bytes in which none can be read.
+
+    ``oversized`` tells that such a stretch begins with a header that is too long to be checked.
+    """
 
     offset: int
     length: int
     intact: bool
     record_id: str | None = None
     uri: str | None = None
+    oversized: bool = False
+
+
+class _OversizedHeader(Exception):
+    """What looks like a header goes on beyond ``_MAX_HEADER_BYTES``."""
+
+
+class _Member:
+    """The content of the gzip member at an offset, inflated as it is taken."""
+
+    def __init__(self, archive: Archive, start: int) -> None:
+        self._pieces, self.end = archive.pieces(start, archive.size), start
+        self._inflater, self._held = zlib.decompressobj(zlib.MAX_WBITS | 16), bytearray()
+
+    def _inflate_more(self) -> bool:
+        if self._inflater.eof:
+            return False
+        if (piece := next(self._pieces, None)) is None:
+            raise zlib.error("the member is cut short")
+        self._held += self._inflater.decompress(piece)
+        self.end += len(piece) - len(self._inflater.unused_data)
+        return True
+
+    def take(self, length: int) -> Iterator[bytearray]:
+        """The next so many bytes, or as many as there are, in pieces."""
+        while length and (self._held or self._inflate_more()):
+            piece = self._held[:length]
+            del self._held[:length]
+            length -= len(piece)
+            yield piece
+
+    def take_header(self) -> bytes:
+        """The bytes up to the next blank line, or as many as a header may have."""
+        while (end := self._held.find(_BREAK, 0, _MAX_HEADER_BYTES)) < 0:
+            if len(self._held) >= _MAX_HEADER_BYTES or not self._inflate_more():
+                return b"".join(self.take(_MAX_HEADER_BYTES))
+        return b"".join(self.take(end + len(_BREAK)))
 
 
 def _fields(head: bytes) -> dict[bytes, str] | None:
-    """The fields of the header with which ``head`` begins, if it holds a whole one."""
-    end = head.find(_BREAK)
-    if end < 0 or not head.startswith(_MAGIC):
+    """The fields of ``head``, if it is a whole header that states its block's length."""
+    if len(head) == _MAX_HEADER_BYTES and _BREAK not in head and _HEADER_TEXT.fullmatch(head):
+        raise _OversizedHeader
+    if not (head.startswith(_MAGIC) and head.endswith(_BREAK)):
         return None
-    found = _FIELD.findall(head, 0, end)
-    return {name.lower(): value.decode(errors="replace").strip() for name, value in found}
+    found = _FIELD.findall(head)
+    fields = {name.lower(): value.decode(errors="replace").strip() for name, value in found}
+    return fields if re.fullmatch(r"[0-9]{1,18}", fields.get(b"content-length", "")) else None
 
 
 def _matches_digest(block: Iterable[memoryview], stated: str) -> bool:
@@ -102,9 +148,8 @@ def _record(start: int, end: int, intact: bool, fields: dict[bytes, str]) -> Ext
 
 def _plain_record(archive: Archive, start: int) -> Extent | None:
     header_end = archive.find(_HEADER_END, start, start + _MAX_HEADER_BYTES)
-    block = header_end[0] + len(_BREAK) if header_end else start
-    fields = _fields(archive.read(start, block - start)) or {}
-    if not re.fullmatch(r"[0-9]{1,18}", fields.get(b"content-length", "")):
+    block = header_end[0] + len(_BREAK) if header_end else start + _MAX_HEADER_BYTES
+    if not (fields := _fields(archive.read(start, block - start))):
         return None
     end = block + int(fields[b"content-length"])
     if archive.read(end, len(_BREAK)) != _BREAK:
@@ -114,32 +159,46 @@ def _plain_record(archive: Archive, start: int) -> Extent | None:
 
 
 def _gzipped_record(archive: Archive, start: int) -> Extent | None:
-    """The member at ``start``, inflated piece by piece; its checksum vouches for the content."""
-    inflater, head, end = zlib.decompressobj(zlib.MAX_WBITS | 16), b"", start
-    for piece in archive.pieces(start, archive.size):
-        try:
-            inflated = inflater.decompress(piece)
-        except zlib.error:
+    """The member at ``start``, named by its first record and intact if all its records are.
+
+    Its own checksum does not show damage that was done before it was compressed.
+    """
+    member = _Member(archive, start)
+    try:
+        if not (first := _fields(member.take_header())):
             return None
-        head, end = head + inflated[: _MAX_HEADER_BYTES - len(head)], end + len(piece)
-        if inflater.eof:
-            fields, end = _fields(head), end - len(inflater.unused_data)
-            return None if fields is None else _record(start, end, True, fields)
-    return None
+        fields, intact = first, True
+        while fields and intact:
+            block = member.take(int(fields[b"content-length"]))
+            intact = _matches_digest(block, fields.get(b"warc-block-digest", ""))
+            deque(block, 0)
+            intact &= b"".join(member.take(len(_BREAK))) == _BREAK
+            head = member.take_header()
+            fields = _fields(head)
+            intact &= bool(fields) or not head
+        deque(member.take(sys.maxsize), 0)
+    except zlib.error:
+        return None
+    return _record(start, member.end, intact, first)
 
 
 def extents(archive: Archive) -> Iterator[Extent]:
     """Extents that cover every byte once, in order. After damage, the next record is sought."""
     covered = cursor = 0
+    oversized = False
     while found := archive.find(_RECORD_START, cursor, archive.size):
         start, mark = found
-        record = (_plain_record if mark == _MAGIC else _gzipped_record)(archive, start)
+        try:
+            record = (_plain_record if mark == _MAGIC else _gzipped_record)(archive, start)
+        except _OversizedHeader:
+            record, oversized = None, oversized or start == covered
         if record is None:
             cursor = start + len(mark)
             continue
         if record.offset > covered:
-            yield Extent(covered, record.offset - covered, intact=False)
+            yield Extent(covered, record.offset - covered, False, oversized=oversized)
         yield record
         covered = cursor = record.offset + record.length
+        oversized = False
     if covered < archive.size:
-        yield Extent(covered, archive.size - covered, intact=False)
+        yield Extent(covered, archive.size - covered, False, oversized=oversized)
