@@ -67,6 +67,43 @@ THIS SOFTWARE.
 # What may stand above such a text.
 _TITLES = ("", "{0} License", "The {0} License", "The {0} License ({0})")
 
+# The long standard licences: identifier, and the opening, length and digest that
+# ``licence_digests`` gives for the published text. A shorter twin stops before the appendix.
+LONG_TEXTS = (
+    ("Apache-2.0", "apachelicens", 7_441,
+     "b09e48379efb3bf53c5c950d904ebea346e7e8f0320a4d6db6406eebdc0fe1e9"),
+    ("Apache-2.0", "apachelicens", 8_286,
+     "6143bef1d1029e4b1164eb0883da072914e5829c61c7fe5315220d8aab1a5ee6"),
+    ("CC0-1.0", "creativecomm", 5_605,
+     "a1c5451395262a9c57097cf8ed1be6259bce24f74691c20b350916c920658336"),
+    ("GFDL-1.2", "gnufreedocum", 16_264,
+     "e74fc7b564a6a060b01406d178bf8047d1948e418c0afecc4a4f628b5e4110de"),
+    ("GFDL-1.3", "gnufreedocum", 18_282,
+     "af030cf9d06dc0fc02ed9b70a4be6da4b274e2fe946a622cc398a964015b5723"),
+    ("GPL-1.0", "gnugeneralpu", 9_671,
+     "0e2722251bddbdbeea490a0df5098369c3dc26dd08b6daab249d63ed22fd0018"),
+    ("GPL-2.0", "gnugeneralpu", 11_980,
+     "f9fc899c93bd744c70a0e48c2bc663cb904023ebd364b4db06be4be809ef7119"),
+    ("GPL-2.0", "gnugeneralpu", 14_115,
+     "98679ad8fff192f56b51aed909017124640f0ca06213c546a6100aeef377e571"),
+    ("GPL-3.0", "gnugeneralpu", 25_727,
+     "45edc86f292eec71dbadca392f1f18bdfd5bb6a6282344d9638992b552d27a42"),
+    ("GPL-3.0", "gnugeneralpu", 27_694,
+     "c3e387dc080dd7b0d59f128af2a027bc69b031a629faa8def6d2a3516d2c5f77"),
+    ("LGPL-2.0", "gnulibraryge", 19_929,
+     "f62dd3f57d2677b01d5d16a02285206a89d25a40d1f8b41f48f3a27ff355ba62"),
+    ("LGPL-2.1", "gnulessergen", 19_301,
+     "2e855bfe5e2bed583db38779f30970fccea0c62ee2775519c3e95de135207c40"),
+    ("LGPL-2.1", "gnulessergen", 20_815,
+     "ceb95aaf1adefb337fe6c3450256bdb78f977c63191e58fd106b5090a34528fb"),
+    ("LGPL-3.0", "gnulessergen", 5_874,
+     "9da940a5cdd0ef8c6da67bf24cbe851115f32bfcb87aa56b7dec93a85f943e6d"),
+    ("MPL-1.1", "mozillapubli", 18_650,
+     "4baa0fea698a09c914d2fb712a118c58e38adf0a62124a1a107094138837e843"),
+    ("MPL-2.0", "mozillapubli", 11_917,
+     "38012e6a06af79770946c2e6f2ab20888eaeaa97943326ae9bf6a7a7bacc9a61"),
+)
+
 # Notices that stand as a paragraph or a line of their own.
 _NOTICES = (
     (
@@ -95,6 +132,8 @@ _FAMILIES = (
     ("EPL", ("Eclipse Public License",), ("1.0", "2.0")),
     ("CC0", ("Creative Commons Zero",), ("1.0",)),
 )
+# The families whose current identifiers say whether later versions may be used.
+_GNU_FAMILIES = ("GPL", "LGPL", "AGPL", "GFDL")
 _UNVERSIONED = ("MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause", "Zlib", "Unlicense")
 _COMMONS_USES = {"": "", "-NC": " NonCommercial"}
 _COMMONS_CHANGES = {"": "", "-SA": " ShareAlike", "-ND": " NoDerivatives"}
@@ -136,5 +175,9 @@ def standard_licences() -> Iterator[tuple[str, str]]:
     names = list(_names())
     for licence in dict(names):
         yield licence, f"SPDX-License-Identifier: {licence}"
+        if licence.startswith(_GNU_FAMILIES):
+            for scoped in (f"{licence}-only", f"{licence}-or-later"):
+                yield scoped, f"SPDX-License-Identifier: {scoped}"
+                yield from ((scoped, grant.format(scoped)) for grant in _GRANTS)
     for (licence, name), grant, mention in product(names, _GRANTS, _MENTIONS):
         yield licence, grant.format(mention.format(name))

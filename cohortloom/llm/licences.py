@@ -1,24 +1,48 @@
 """Recognising licences by the digest of their canonical text.
 
-Case, layout, punctuation, copyright lines and equivalent spellings do not change what a licence
-says, so they are normalised away, much as the SPDX matching guidelines ask. What is left must equal
-a known text entirely: one changed word, such as an added "not", is no match. A licence may be a
-whole document or stand in one, so each paragraph and each line is looked up as a text too.
+Case, layout, punctuation, copyright claims, holders' names and equivalent spellings do not change
+what a licence says, so they are normalised away, much as the SPDX matching guidelines ask. What is
+left must equal a known text entirely: one changed word, such as an added "not", is no match.
+
+A licence may be a whole document or stand in one. So each paragraph and each line is looked up too,
+and each run of lines that opens like a known text, is as long, and ends with a paragraph.
 """
 
+import json
+from collections import defaultdict
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortloom.llm.frames import text_rows
-from cohortloom.llm.licence_texts import standard_licences
+from cohortloom.llm.licence_texts import LONG_TEXTS, standard_licences
 from cohortloom.operators.joins import broadcast_if_small
 from cohortloom.sources.tables import constant_table
+from cohortloom.sources.workspace import materialize
+
+# How many known texts of several paragraphs, by opening and length, go into one query plan.
+MAX_RUNS = 10_000
 
-# A line that claims a copyright. One that only begins "copyright notice ..." is licence text.
-_COPYRIGHT_LINE = (
+_OPENING_CHARS = 12
+# A claim of copyright. A line that only begins "copyright notice ..." is licence text. The claim
+# ends with its sentence or line, or where terms begin; a dot within a name does not end it.
+_DATED_CLAIM = r"copyright(?=[ \t:]*+(?:\(c\)|©|[0-9]{4}))"
+_CLAIM = (
     r"\n[^\p{L}\p{N}\n©(]*+"
-    r"(?:copyright[ \t:]*+(?:\(c\)|©|[0-9]{4}|[<\[{])|©|\(c\)[ \t]*+[0-9]{4})[^\n]*+"
+    r"(?:copyright[ \t:]*+(?:\(c\)|©|[0-9]{4}|[<\[{])|©|\(c\)[ \t]*+[0-9]{4})"
+    r"(?:(?<=\b(?:\p{L}|dr|mr|ms|st))\.|\.(?= ++(?:[&<(0-9]|(?:and|et al|inc|ltd)\b))"
+    r"|(?![.;!]\s|\b(?:licen[cs]ed|released|distributed|permission|redistribution|spdx)\b)[^\n])*+"
+    r"(?:[^\p{L}\p{N}]*+all rights reserved)?+"
 )
+# Where the BSD and MIT licences number a clause or name their holder, in canonical text. A space
+# stands for a line break that may be there.
+_REPLACEABLE = {
+    r"\n[0-9a-c](?=redistributions|neither the name)": "\n",
+    r"neither the names? of(?s:.{1,100}?)nor the names of(?s:.{0,40}?)contributors": "noholder",
+    r"software is provided by(?s:.{1,100}?)as is and any": "softwareisprovidedasisandany",
+    r"event shall(?s:.{1,100}?)be liable": "eventshalltheholderbeliable",
+    r"copyright( )owner": "copyright$1holder",
+}
 # Equivalent spellings, each with the one that stands for it.
 _SPELLINGS = {
     "&": "and",
@@ -46,18 +70,25 @@ _SPELLINGS = {
 
 
 def _canonical_lines(text: Column) -> Column:
-    """``text`` reduced to lower-case letters, digits and line breaks, with no copyright line."""
+    """``text`` reduced to lower-case letters, digits and line breaks, without copyright claims."""
     text = F.replace(F.lower(F.make_valid_utf8(text)), F.lit("\r\n"), F.lit("\n"))
     text = F.concat(F.lit("\n"), F.replace(text, F.lit("\r"), F.lit("\n")))
-    text = F.regexp_replace(text, _COPYRIGHT_LINE, "\n")
+    text = F.regexp_replace(F.regexp_replace(text, _DATED_CLAIM, "\n$0"), _CLAIM, "\n")
     for variant, usual in _SPELLINGS.items():
         text = F.replace(text, F.lit(variant), F.lit(usual))
-    return F.regexp_replace(F.replace(text, F.lit(" ")), r"[^\p{L}\p{N}\n]+", "")
+    text = F.regexp_replace(F.replace(text, F.lit(" ")), r"[^\p{L}\p{N}\n]+", "")
+    for pattern, usual in _REPLACEABLE.items():
+        text = F.regexp_replace(text, pattern.replace(" ", r"\n?"), usual)
+    return F.btrim(text, F.lit("\n"))
 
 
 def _digest(lines: Column) -> Column:
-    joined = F.replace(lines, F.lit("\n"))
-    return F.sha2(F.replace(joined, F.lit("copyrightowner"), F.lit("copyrightholder")), 256)
+    return F.sha2(F.replace(lines, F.lit("\n")), 256)
+
+
+def _opening(lines: Column) -> Column:
+    start = F.replace(F.substring(lines, 1, 4 * _OPENING_CHARS), F.lit("\n"))
+    return F.substring(start, 1, _OPENING_CHARS)
 
 
 def canonical_digest(text: Column) -> Column:
@@ -65,34 +96,66 @@ def canonical_digest(text: Column) -> Column:
     return _digest(_canonical_lines(text))
 
 
+def licence_digests(known: DataFrame) -> DataFrame:
+    """``licence`` and ``digest`` of known texts; ``opening`` and ``length`` of several paragraphs.
+
+    A row of ``known`` has a ``licence``, and either its ``text`` or those three columns.
+    """
+    lines = F.col("lines")
+    digests = known.select("licence", _canonical_lines(F.col("text")).alias("lines")).select(
+        "licence",
+        F.when(lines != "", _digest(lines)).alias("digest"),
+        F.when(lines.contains("\n\n"), _opening(lines)).alias("opening"),
+        F.length(F.replace(lines, F.lit("\n"))).alias("length"),
+    )
+    return digests.union(known.select(digests.columns)) if "digest" in known.columns else digests
+
+
 def known_licences(spark: SparkSession, folder: str | None = None) -> DataFrame:
-    """``licence`` and ``text`` of those built in, and of each ``<licence>.txt`` in ``folder``."""
+    """The built-in licences, long ones by digest, and each ``<licence>.txt`` in ``folder``."""
     known = constant_table(spark, list(standard_licences()), "licence string, text string")
-    if folder is None:
-        return known
-    name = F.regexp_replace("_metadata.file_name", r"\.txt$", "")
-    return known.union(spark.read.text(folder, wholetext=True).select(name, "value"))
+    if folder is not None:
+        name = F.regexp_replace("_metadata.file_name", r"\.txt$", "")
+        known = known.union(spark.read.text(folder, wholetext=True).select(name, "value"))
+    schema = "licence string, opening string, length int, digest string"
+    return known.unionByName(constant_table(spark, LONG_TEXTS, schema), allowMissingColumns=True)
+
+
+def _runs(digests: DataFrame) -> Column:
+    """The runs of a document's ``lines`` that may be a known text, found from its ``parts``."""
+    shapes = digests.select("opening", "length").dropna().distinct().take(MAX_RUNS + 1)
+    if len(shapes) > MAX_RUNS:
+        raise ValueError(f"more than {MAX_RUNS} known texts have several paragraphs")
+    patterns = defaultdict(list)
+    for opening, length in shapes:
+        start, rest = r"\n*+".join(opening), length - len(opening)
+        patterns[opening].append(rf"(?m)^(?=({start}(?:\n*+[^\n]){{{rest}}}+)(?:\n\n|\z))")
+    by_opening = F.from_json(F.lit(json.dumps(patterns)), "map<string, array<string>>")
+    present = F.array_intersect(F.map_keys(by_opening), F.transform("parts", _opening))
+    wanted = F.flatten(F.transform(present, lambda opening: by_opening[opening]))
+    return F.flatten(F.transform(wanted, lambda pattern: F.regexp_extract_all("lines", pattern, 1)))
 
 
 def scan_licences(docs: DataFrame, known: DataFrame) -> DataFrame:
     """The known licences that each document is or holds.
 
     Returns ``doc_id``, the ``digest`` of the whole canonical text, the ``licence`` that this is if
-    any, the sorted ``licences`` of the text and of its paragraphs and lines, and ``copies``:
-    repeated rows come once, with their number. Where several licences share a text, ``licence`` is
-    the least. Null and empty texts match nothing; known texts that are so, or unnamed, are ignored.
-    An empty table gives no rows.
+    any, the sorted ``licences`` of the text and of its parts, and ``copies``: repeated rows come
+    once, with their number. Where several licences share a text, ``licence`` is the least. Null and
+    empty texts match nothing; known texts that are so, or unnamed, are ignored. Texts of any length
+    are scanned whole, other columns are ignored, and an empty table gives no rows.
     """
-    digests = known.select("licence", canonical_digest(F.col("text")).alias("digest")).dropna()
-    digests = broadcast_if_small(digests.where(F.col("digest") != _digest(F.lit(""))).distinct())
+    described = materialize(licence_digests(known)).dropna(subset=["licence", "digest"])
+    digests = broadcast_if_small(described.select("licence", "digest").distinct())
 
     texts = text_rows(docs).select(
         "doc_id",
         F.xxhash64("text").alias("version"),
-        F.btrim(_canonical_lines(F.col("text")), F.lit("\n")).alias("lines"),
+        _canonical_lines(F.col("text")).alias("lines"),
     )
+    texts = texts.withColumn("parts", F.concat(F.split("lines", "\n\n+"), F.split("lines", "\n")))
     whole = F.array("lines")
-    parts = F.array_except(F.concat(F.split("lines", "\n\n+"), F.split("lines", "\n")), whole)
+    parts = F.array_except(F.concat("parts", _runs(described)), whole)
     units = F.posexplode(F.concat(whole, parts)).alias("place", "unit")
     is_whole = F.col("place") == 0
     return (

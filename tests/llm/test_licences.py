@@ -1,21 +1,40 @@
 """Licence scans. The copyright holders and the custom licence are made up for the tests."""
 
 import hashlib
+import re
 import textwrap
+from pathlib import Path
+
+import pytest
 
 from cohortloom.llm.jobs import document_licences
 from cohortloom.llm.licence_texts import standard_licences
-from cohortloom.llm.licences import known_licences, scan_licences
+from cohortloom.llm.licences import _SPELLINGS, known_licences, scan_licences
 from tests.llm.corpus import odd_rows, runs_python
 from tests.support import assert_rows
 
 MIT = next(text for licence, text in standard_licences() if licence == "MIT")
+BSD = next(text for licence, text in standard_licences() if licence == "BSD-3-Clause")
+# Where Debian and its relatives keep the common licences, and under which names.
+SYSTEM_TEXTS = Path("/usr/share/common-licenses")
+SYSTEM_NAMES = {"GPL-2": "GPL-2.0", "GPL-3": "GPL-3.0", "LGPL-3": "LGPL-3.0"}
 
 
 def test_equivalent_forms_match_and_changed_terms_do_not(spark, corpus):
     commented = "\r\n".join(f" * {line}" for line in textwrap.wrap(MIT.upper(), 31))
     british = MIT.replace("sublicense", "sub-licence").replace(" and ", " & ").replace('"', "”")
+    named = re.sub("(?i)the copyright holders?", "Acme Labs", re.sub(r"\n\d\.", "\n *", BSD))
+    altered = MIT.replace("free of", "fees or")
+    claim = "Copyright (c) 2020 J. Doe, Acme Inc. and others"
     expected = [
+        (f"{claim}. Licensed under CC BY-NC 4.0.", "CC-BY-NC-4.0", ["CC-BY-NC-4.0"]),
+        (" ".join(f"MIT License {claim} {MIT}".split()), "MIT", ["MIT"]),
+        (f"Copyright 2020 Acme Inc. Commercial use is forbidden.\n{MIT}", None, ["MIT"]),
+        (f"{claim}\nAll rights reserved.\n{named}", "BSD-3-Clause", ["BSD-3-Clause"]),
+        (f"# Tool\n{altered}\n## Licence{MIT}\n## Parts\n{BSD}", None, ["BSD-3-Clause", "MIT"]),
+        (f"# Tool\n{altered}\n## Usage", None, []),
+        ("x\n// SPDX-License-Identifier: GPL-3.0-or-later", None, ["GPL-3.0-or-later"]),
+        ("SPDX-License-Identifier: GPL-2.0-only", "GPL-2.0-only", ["GPL-2.0-only"]),
         (MIT, "MIT", ["MIT"]),
         (f"/* Copyright (c) 2019 Jo Doe\r\n{commented}\r\n */", "MIT", ["MIT"]),
         (f"The MIT Licence\n\n© 2001-2004 Acme\n(C) 2020 Other\n{british}", "MIT", ["MIT"]),
@@ -41,6 +60,30 @@ def test_equivalent_forms_match_and_changed_terms_do_not(spark, corpus):
     assert not runs_python(found)
 
 
+@pytest.mark.skipif(not SYSTEM_TEXTS.is_dir(), reason="the system has no licence texts")
+def test_long_licences_are_known_by_their_digests(spark, corpus):
+    rows, expected = [], []
+    for name in ("Apache-2.0", "CC0-1.0", "GFDL-1.3", "LGPL-2.1", "MPL-2.0", *SYSTEM_NAMES):
+        text, licence = (SYSTEM_TEXTS / name).read_text(), SYSTEM_NAMES.get(name, name)
+        expected += [(len(rows), licence, True), (len(rows) + 1, None, True)]
+        rows += [(len(rows), text, licence), (len(rows) + 1, f"Intro\n{text}\n\nBye", licence)]
+    found = scan_licences(corpus([row[:2] for row in rows]), known_licences(spark)).collect()
+    assert_rows([(n, whole, rows[n][2] in held) for n, _, whole, held, _ in found], expected)
+
+
+def test_digests_equal_those_of_a_plain_normaliser(spark, small_dir):
+    def digest(text: str) -> str:
+        claim = r"copyright (\(c\) )?\d{4}.*?(\.(?=\s)|$)(\W*all rights reserved)?"
+        text = re.sub(claim, "", text.lower(), flags=re.MULTILINE)
+        for variant, usual in _SPELLINGS.items():
+            text = text.replace(variant, usual)
+        return hashlib.sha256("".join(filter(str.isalnum, text)).encode()).hexdigest()
+
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet").collect()
+    expected = [(doc.doc_id, digest(doc.text)) for doc in docs]
+    assert_rows(document_licences(spark, small_dir).select("doc_id", "digest"), expected)
+
+
 def test_odd_rows_match_nothing_and_shared_texts_name_the_least(corpus, table):
     known = [
         ("B", "Share it."),
