@@ -1,6 +1,7 @@
 """Language identification for documents that may mix several languages.
 
-Each word is taken to come from one language, with a likelihood that its byte n-grams give.
+Each word is taken to come from one language, with a likelihood that its byte n-grams give. A long
+run without spaces, as in Chinese or Thai, is cut into short words, and so weighs by its length.
 Expectation-maximisation estimates a document's language shares, and a further language is admitted
 only if it raises the log-likelihood by more than a penalty (after Lui, Lau and Baldwin, 2014).
 """
@@ -17,20 +18,24 @@ from pyspark.sql import functions as F
 
 from cohortloom.llm.batches import (
     Batches,
+    binary_array,
     bounded,
     bounds_of,
     list_array,
     owners,
+    ranges,
     raw_bytes,
     text_slices,
 )
-from cohortloom.llm.words import Words, count_pairs, split_words
+from cohortloom.llm.words import Words, count_pairs, cut_words, split_words
 from cohortloom.sources.workspace import materialize
 
 UNDETERMINED = "und"
 # A model takes 1 MB for each language, and is sent to every executor.
 MAX_LANGUAGES = 256
 
+# A run of more bytes than the first figure is cut into words of about the second.
+_RUN_BYTES, _UNIT_BYTES = 24, 8
 _ORDERS = (1, 2, 3, 4)
 _BUCKET_BITS = 18
 _BUCKETS = 1 << _BUCKET_BITS
@@ -52,9 +57,24 @@ class LanguageModel:
     log_rates: np.ndarray
 
 
+def _cut_units(data: np.ndarray, bounds: np.ndarray) -> tuple[pa.BinaryArray, np.ndarray]:
+    """Words, with the long ones cut between characters."""
+    words, counts = cut_words(data, bounds)
+    letters, edges = raw_bytes(words)
+    lengths = np.diff(edges)
+    if lengths.max(initial=0) <= _RUN_BYTES:
+        return words, counts
+    parts = np.where(lengths > _RUN_BYTES, lengths // _UNIT_BYTES, 1)
+    starts = np.repeat(edges[:-1], parts) + _UNIT_BYTES * ranges(np.zeros_like(parts), parts)
+    while (inside_character := letters[starts] >> 6 == 0b10).any():
+        starts -= inside_character
+    units = binary_array(np.append(starts, len(letters)), letters)
+    return units, np.diff(bounds_of(parts)[bounds_of(counts)])
+
+
 def _lettered_words(texts: pa.Array) -> Words:
     """The words that hold a letter, lower-cased in every script."""
-    words = split_words(texts)
+    words = split_words(texts, _cut_units)
     vocabulary = pc.utf8_lower(words.vocabulary.view(pa.string()))
     lettered = pc.match_substring_regex(vocabulary, r"\pL").to_numpy(zero_copy_only=False)
     kept = np.flatnonzero(lettered[words.codes])
@@ -109,9 +129,11 @@ def fit_languages(labelled: DataFrame) -> LanguageModel:
     languages = [row.lang for row in by_size.take(MAX_LANGUAGES + 1)]
     _require_few(len(languages))
 
-    cells, rates = counts.toArrow(), np.zeros((_BUCKETS, len(languages)))
-    place = pc.index_in(cells["lang"], pa.array(languages, cells["lang"].type))
-    rates[cells["bucket"].to_numpy(), place.to_numpy()] = cells["n"].to_numpy()
+    rates = np.zeros((_BUCKETS, len(languages)))
+    packed = counts.groupBy("lang").agg(F.expr("collect_list(struct(int(bucket), n))")).toArrow()
+    for lang, cells in zip(*packed.columns):
+        buckets, uses = (column.to_numpy() for column in cells.values.flatten())
+        rates[buckets, languages.index(lang.as_py())] = uses
     rates /= np.maximum(rates.sum(axis=0), 1)
     pooled = (rates.sum(axis=1, keepdims=True) + 1 / _BUCKETS) / (len(languages) + 1)
     smoothed = (1 - _POOLED_SHARE) * rates + _POOLED_SHARE * pooled

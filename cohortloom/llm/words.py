@@ -38,7 +38,8 @@ def words_of(text: Column) -> Column:
     return F.regexp_extract_all(F.coalesce(lowered, F.lit("")), F.lit(WORD_PATTERN), 0)
 
 
-def _cut_words(data: np.ndarray, bounds: np.ndarray) -> tuple[pa.BinaryArray, np.ndarray]:
+def cut_words(data: np.ndarray, bounds: np.ndarray) -> tuple[pa.BinaryArray, np.ndarray]:
+    """The words of texts that are given as a ragged array of bytes, and the count per text."""
     text = data.tobytes()
     inside = np.frombuffer(text.translate(_IS_WORD_BYTE), bool)
     joined = np.zeros(len(text) + 1, bool)
@@ -49,7 +50,7 @@ def _cut_words(data: np.ndarray, bounds: np.ndarray) -> tuple[pa.BinaryArray, np
     return words, np.diff(np.searchsorted(firsts, bounds))
 
 
-def split_words(texts: pa.Array, cut: Callable = _cut_words) -> Words:
+def split_words(texts: pa.Array, cut: Callable = cut_words) -> Words:
     """The words of one or more texts, none of them null.
 
     ``cut`` takes texts as a ragged array of bytes, and gives their words and the count per text.

@@ -2,12 +2,14 @@
 
 import random
 import zlib
+from itertools import product
 
 import numpy as np
 import pytest
 
 from cohortloom.llm.jobs import document_languages
 from cohortloom.llm.language import (
+    _select_mixtures,
     drop_unidentified,
     estimate_shares,
     fit_languages,
@@ -44,6 +46,29 @@ def test_shares_maximise_the_likelihood():
     assert fit[0] == pytest.approx(fits.max(), abs=0.02)
 
 
+def test_the_chosen_languages_are_the_best_of_all_subsets():
+    chance = np.random.default_rng(5)
+    subsets = np.array(list(product([False, True], repeat=4))[1:]).T
+    for _ in range(60):
+        spoken = chance.choice(4, 80, p=chance.dirichlet([0.3] * 4))
+        evidence = np.where(np.arange(4)[:, None] == spoken, 0, -chance.uniform(3, 10, (4, 80)))
+        every_subset = np.tile(np.exp(evidence), 15), np.ones(15 * 80), np.full(15, 80)
+        _, fits = estimate_shares(*every_subset, subsets)
+        best = (fits - subsets.sum(axis=0) * (10 + 0.5 * np.log(80))).argmax()
+        shares, _ = _select_mixtures(evidence, np.ones(80), np.array([80]), 10)
+        assert (shares[:, 0] > 0).tolist() == subsets[:, best].tolist()
+
+
+def test_text_without_spaces_weighs_by_its_length(table, corpus):
+    def unspaced(seed: int) -> str:
+        return "".join(random.Random(seed).choices("的一是在不了有和人这中大为上个。", k=2_099))
+
+    labelled = table(LABELLED, (unspaced(1), "zh"), ("a home page has a contact form " * 50, "en"))
+    docs = corpus([(1, f"{unspaced(2)} home page contact"), (2, "home page contact 中")])
+    found = identify_languages(docs, fit_languages(labelled)).orderBy("doc_id").collect()
+    assert [row.lang_pred for row in found] == ["zh", "en"] and found[0].score > 0.99
+
+
 def test_mixtures_have_the_right_languages_and_shares(corpus, model):
     mixes = [{"aa": 100}, {"bb": 2}, {"cc": 70, "aa": 30}, {"bb": 50, "aa": 30, "cc": 20}]
     mixes += [{"aa": 500, "bb": 60_000}]
