@@ -89,15 +89,30 @@ def _sums(prefix: str = "") -> list[Column]:
     return [F.sum(name).alias(prefix + name) for name in _COUNTS]
 
 
-def _steps(paths: DataFrame) -> DataFrame:
-    """A row for each segment of each path, with the node of the host's tree that it hangs from."""
+def _parents() -> Column:
+    """For each of a path's ``segments``, a hash of all those before it.
+
+    Each pass doubles the stretch that a hash covers, so a path of n segments costs n log n.
+    """
+
+    def widen(hashes: Column, power: Column) -> Column:
+        reach = F.call_function("shiftleft", F.lit(1), power)
+        return F.transform(
+            hashes,
+            lambda own, at: F.when(at < reach, own).otherwise(F.xxhash64(hashes[at - reach], own)),
+        )
+
+    previous = F.transform("segments", lambda _, at: F.xxhash64(F.get("segments", at - 1)))
+    return F.aggregate(F.expr("sequence(0, int(log2(size(segments))) + 1)"), previous, widen)
 
-    def step(segment: Column, depth: Column) -> Column:
-        parent = F.xxhash64(F.slice("segments", 1, depth))
-        return F.struct(depth.alias("depth"), parent.alias("parent"), segment.alias("segment"))
 
-    sited = paths.withColumn("site", F.xxhash64("host"))
-    return sited.select("path_no", "site", *_COUNTS, F.inline(F.transform("segments", step)))
+def _steps(paths: DataFrame) -> DataFrame:
+    """A row for each segment of each path, with the node of the host's tree that it hangs from."""
+    sited = paths.withColumns({"site": F.xxhash64("host"), "parents": _parents()})
+    steps = F.posexplode(F.arrays_zip("parents", "segments")).alias("depth", "step")
+    return sited.select("path_no", "site", *_COUNTS, steps).selectExpr(
+        "path_no", "site", *_COUNTS, "depth", "step.parents AS parent", "step.segments AS segment"
+    )
 
 
 def _merges(steps: DataFrame, settings: TemplateSettings) -> DataFrame:
@@ -184,7 +199,7 @@ def judge_urls(
     URLs are blocked if their template's purity reaches ``settings.reject_from``. A URL's label
     is its rule's verdict, else ``is_bad``, which may be null; without labels nothing is blocked.
     A null URL, or one without ``://``, has an empty host and path. Repeated rows are repeated, and
-    each of them counts. An empty table stays empty.
+    each of them counts. A URL of any length is judged whole. An empty table stays empty.
     """
     host, path = host_and_path(F.col("url").cast("string"))
     given = (F.lit(None) if is_bad is None else is_bad).cast("boolean")

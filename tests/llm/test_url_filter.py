@@ -1,5 +1,10 @@
 """URL rules and path templates. All hosts are made up for the tests."""
 
+import math
+import random
+import re
+from collections import defaultdict
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -22,7 +27,7 @@ def test_the_longest_rule_that_fits_decides(table):
         ("http://example.org:80/es/", "example.org:80", "/es/", None, "allow"),
         ("ftp://com/de/a\nb", "com", "/de/a\nb", "com/de/", "block"),
         ("x://É.com/fr/?u=http://b.com/de/", "É.com", "/fr/", "com/fr/", "allow"),
-        ("http://" + "a/" * 3_000, "a", "/" + "a/" * 2_999, None, "allow"),
+        ("http://" + "a/" * 50_000, "a", "/" + "a/" * 49_999, None, "allow"),
         ("example.org/es/", "", "", None, "allow"),
         ("", "", "", None, "allow"),
         (None, "", "", None, "allow"),
@@ -60,6 +65,66 @@ def test_templates_carry_labels_over_to_unlabelled_urls(table):
     assert purity["http://d.test/user/zoe/ads"] == pytest.approx(0.1)
 
 
+def plain_merges(children: dict[str, list]) -> dict[str, str]:
+    """The wildcard of each child of a node that is merged, given the labels of its URLs."""
+    pools, merges = defaultdict(dict), {}
+    for segment, labels in children.items():
+        n, bad = len(labels) - labels.count(None), labels.count(True)
+        if abs(2 * bad - n) > 1.96 * math.sqrt(n):
+            pools["{bad}" if 2 * bad > n else "{good}"][segment] = n, bad
+        elif len(labels) < 5:
+            pools["*"][segment] = n, bad
+    for wildcard, pool in pools.items():
+        all_n, all_bad = map(sum, zip(*pool.values()))
+        for segment, (n, bad) in pool.items():
+            merged = wildcard == "*" and len(pool) >= 8
+            if wildcard != "*" and n < all_n:
+                rate, gap = all_bad / all_n, bad / n - (all_bad - bad) / (all_n - n)
+                merged = abs(gap) <= 1.96 * math.sqrt(rate * (1 - rate) * (1 / n + 1 / (all_n - n)))
+            if merged and segment not in ("*", "{bad}", "{good}"):
+                merges[segment] = wildcard
+    return merges
+
+
+def plain_tree(rows: list[tuple]) -> list[tuple]:
+    """The template, purity and verdict of each URL and label."""
+    paths, changed = [re.sub("[0-9]+", "{n}", url).split("/")[2:] for url, _ in rows], True
+    while changed:
+        nodes, changed = defaultdict(lambda: defaultdict(list)), False
+        for path, (_, label) in zip(paths, rows):
+            for depth in range(1, len(path)):
+                nodes[tuple(path[:depth])][path[depth]].append(label)
+        merges = {node: plain_merges(children) for node, children in nodes.items()}
+        for path in paths:
+            for depth in range(1, len(path)):
+                if wildcard := merges[tuple(path[:depth])].get(path[depth]):
+                    path[depth], changed = wildcard, True
+                    break
+
+    def rate(wanted: list[str], depth: int | None, towards: float) -> float:
+        labels = [label for path, (_, label) in zip(paths, rows) if path[:depth] == wanted[:depth]]
+        return (labels.count(True) + 5 * towards) / (len(labels) - labels.count(None) + 5)
+
+    purities = [rate(path, None, rate(path, 1, 0.1)) for path in paths]
+    return [
+        (url, "/" + "/".join(path[1:]), purity, "block" if purity >= 0.8 else "allow")
+        for (url, _), path, purity in zip(rows, paths, purities)
+    ]
+
+
+def test_templates_purities_and_verdicts_equal_those_of_a_plain_tree(table):
+    chance, rows = random.Random(1), []
+    tops = {"bets": 0.97, "slots": 0.95, "news": 0.03, "blog": 0.05, "user": 0.5}
+    for top in chance.choices(list(tops), k=900):
+        tail = [chance.choice(NAMES) + chance.choice("abcde"), "p", chance.choice(("7", "12", "x"))]
+        url = "/".join([f"http://{chance.choice('aab')}.test", top, *tail[: chance.randrange(4)]])
+        rows.append((url, chance.random() < tops[top] if chance.random() < 0.7 else None))
+    judged = judge_urls(table("url string, spam boolean", *rows), is_bad=F.col("spam"))
+    expected = plain_tree(rows)
+    assert {"/{bad}/*/p/x", "/user/*/p"} & {row[1] for row in expected}
+    assert_rows(judged.select("url", "template", "purity", "verdict"), expected)
+
+
 def test_rules_of_equal_length_block(table):
     rules = [UrlRule("allow", "a.test", "/"), UrlRule("block", "test", "/xy")]
     judged = judge_urls(table("url string", ("http://a.test/xyz",)), rules)
