@@ -11,8 +11,8 @@ for an empty one, reads long texts to their end, and turns an empty table into a
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortloom.llm.decontamination import drop_contaminated
-from cohortloom.llm.jobs import corpus_language_model, round_trip
-from cohortloom.llm.language import drop_unidentified
+from cohortloom.llm.jobs import round_trip
+from cohortloom.llm.language import drop_unidentified, fit_languages
 from cohortloom.llm.near_duplicates import drop_near_duplicates
 from cohortloom.sources.tables import read_table, store_table
 from cohortloom.sources.workspace import output_folder
@@ -21,9 +21,13 @@ from cohortloom.sources.workspace import output_folder
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are null, have no letter, or have no language that makes up half.
 
-    The languages are learned from the rows that have a ``lang``; if there are none, all rows go.
+    The languages are learned from all rows that have a ``lang``. A corpus without any would lose
+    every row, and raises ``ValueError`` instead.
     """
-    return drop_unidentified(docs, corpus_language_model(docs))
+    model = fit_languages(docs)
+    if not model.languages and not docs.isEmpty():
+        raise ValueError("no document has a lang to learn the languages from")
+    return drop_unidentified(docs, model)
 
 
 def keep_one_per_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
