@@ -1,5 +1,7 @@
 """Each stage of the corpus pipeline removes what it should, and nothing else."""
 
+import pytest
+
 import corpus_pipeline
 from tests.llm.corpus import prose, with_clashes
 from tests.support import assert_rows
@@ -38,3 +40,8 @@ def test_every_stage_takes_effect(spark, table, piece_model, tmp_path):
 
 def test_no_documents_give_no_ids(spark, table, tmp_path):
     assert run_on(spark, table, tmp_path, []).collect() == []
+
+
+def test_a_corpus_without_labels_is_refused(spark, table, tmp_path):
+    with pytest.raises(ValueError, match="no document has a lang"):
+        run_on(spark, table, tmp_path, [(1, prose(1, 50), None)])
