@@ -27,6 +27,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from cohortloom.llm.batches import (
     binary_array,
     bounds_of,
+    join_by_position,
     list_array,
     one_list,
     pack_ints,
@@ -35,8 +36,9 @@ from cohortloom.llm.batches import (
     text_slices,
     unpack_ints,
 )
-from cohortloom.llm.encoders import Encoder
+from cohortloom.llm.encoders import SPACE_MARKER, Encoder
 from cohortloom.llm.frames import text_digest, text_rows
+from cohortloom.llm.words import cut_at_spaces, split_words
 from cohortloom.operators.joins import broadcast_if_small, join_on
 from cohortloom.sources.workspace import materialize
 
@@ -45,6 +47,7 @@ _A_ENDS, _B_ENDS, _BOTH_END = 1, 2, 3
 # What follows an id in ``groups``: another of its side, the B side, the next group, or nothing.
 _SEPARATORS = (",", "|", ";", "")
 _SLICE_BYTES = 256 << 10
+_LINE_WORDS = 64
 
 # ``sizes`` cuts ``links`` by text. A link is four times its place in ``pairs``, plus what it ends.
 _BLOCKS = pa.schema(
@@ -71,10 +74,11 @@ class _Side:
 
     def __init__(self, encoder: Encoder) -> None:
         self.encoder, self.spellings = encoder, pa.array(encoder.spellings(), pa.binary())
-        for self.prefix in ("", " "):
-            if self.spelled(self.encode(pa.array(["a b"]))).to_pylist() == [b" a b"]:
-                return
-        raise ValueError("only tokenizers whose tokens spell the text can be aligned")
+        probe, self.prefix = pa.array(["a b"]), ""
+        if not self.spells(self.encode(probe), probe).all():
+            self.prefix = " "
+        if not self.spells(self.encode(probe), probe).all():
+            raise ValueError("only tokenizers whose tokens spell the text can be aligned")
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         ids = []
@@ -82,25 +86,63 @@ class _Side:
             ids += self.encoder.encode([self.prefix + text for text in part.to_pylist()])
         return list_array(bounds_of(np.fromiter(map(len, ids), np.int64)), np.concatenate(ids))
 
-    def spelled(self, ids: pa.ListArray) -> pa.BinaryArray:
+    def spells(self, ids: pa.ListArray, texts: pa.Array) -> np.ndarray:
+        """Whether each row of ``ids`` stands for exactly a space and its text."""
         data, bounds = raw_bytes(self.spellings.take(ids.values))
-        return binary_array(bounds[ids.offsets], data)
+        wanted = pc.binary_join_element_wise(b" ", texts.cast(pa.binary()), b"")
+        same = pc.equal(binary_array(bounds[ids.offsets], data), wanted)
+        return same.to_numpy(zero_copy_only=False)
 
     def ends(self, ids: np.ndarray) -> np.ndarray:
         return np.cumsum(pc.binary_length(self.spellings).to_numpy()[ids])
 
 
+def _ends_word(data: np.ndarray) -> np.ndarray:
+    """Which bytes are certain not to end white space or a space marker."""
+    solid = data > ord(" ")
+    # Beyond ASCII, all of those begin with one of these four bytes.
+    solid[1:] &= data[:-1] != 0xC2
+    solid[2:] &= (data[:-2] < 0xE1) | (data[:-2] > 0xE3)
+    return solid
+
+
+def _encode_words(words: pa.StringArray, side: _Side) -> pa.ListArray:
+    """The ids of each word. A call costs more than a word, so they are encoded in long lines."""
+    data, bounds = raw_bytes(words)
+    joinable = np.append(False, _ends_word(data))[bounds[1:]] & (np.diff(bounds) > 0)
+    joinable &= ~pc.match_substring(words, SPACE_MARKER).to_numpy(zero_copy_only=False)
+    joinable[::-_LINE_WORDS] = False
+    lines = np.append(0, np.flatnonzero(~joinable) + 1)
+    ids = side.encode(pc.binary_join(list_array(lines, words), " "))
+
+    token_starts = np.append(0, side.ends(ids.values.to_numpy()))
+    word_starts = bounds + np.arange(len(bounds))
+    shifts = token_starts[ids.offsets] - word_starts[lines]
+    word_starts += np.repeat(shifts, np.diff(lines, append=len(bounds)))
+    table = list_array(np.searchsorted(token_starts[:-1], np.sort(word_starts)), ids.values)
+    return table if side.spells(table, words)[joinable].all() else side.encode(words)
+
+
+def _encodings(texts: pa.Array, sides: Sequence[_Side]) -> list[pa.ListArray]:
+    """The ids of the texts on each side, from their distinct words if that changes no id."""
+    if not all(side.encoder.wordwise for side in sides):
+        return [side.encode(texts) for side in sides]
+    words = split_words(texts, lambda data, bounds: cut_at_spaces(data, bounds, _ends_word(data)))
+    tables = (_encode_words(words.vocabulary.view(pa.string()), side) for side in sides)
+    return [join_by_position(table, words.codes, words.bounds) for table in tables]
+
+
 def _token_at(ids: np.ndarray, ending: np.ndarray) -> np.ndarray:
     """For each link, the id of its token, given which links end one."""
     return ids[np.cumsum(ending, dtype=np.int32) - ending].astype(np.int64)
 
 
 def _align_block(block: int, batch: pa.RecordBatch, sides: Sequence[_Side]) -> pa.RecordBatch:
-    wanted = pc.binary_join_element_wise(b" ", batch["text"].cast(pa.binary()), b"")
-    lengths = pc.binary_length(wanted).to_numpy()
-    encoded, faithful = [side.encode(batch["text"]) for side in sides], lengths > 1
+    texts = batch["text"]
+    lengths = pc.binary_length(texts).to_numpy() + 1
+    encoded, faithful = _encodings(texts, sides), lengths > 1
     for side, ids in zip(sides, encoded):
-        faithful &= pc.equal(side.spelled(ids), wanted).to_numpy(zero_copy_only=False)
+        faithful &= side.spells(ids, texts)
     a_ids, b_ids = (ids.filter(faithful).flatten().to_numpy() for ids in encoded)
 
     # Between two neighbouring token ends lies exactly one link.
@@ -130,7 +172,7 @@ def _spell_groups(columns: dict[str, pa.ListArray]) -> pa.StringArray:
     """Each text's groups as ``a1,a2|b1;a3|b2,b3``."""
     a_ids, b_ids, a_sizes, b_sizes = (column.values.to_numpy() for column in columns.values())
     runs = np.column_stack([a_sizes, b_sizes]).ravel()
-    of_a = np.repeat(np.resize([True, False], len(runs)), runs)
+    of_a = np.repeat(np.tile([True, False], len(a_sizes)), runs)
     words = np.empty(len(of_a), np.int32)
     words[of_a], words[~of_a] = a_ids * len(_SEPARATORS), b_ids * len(_SEPARATORS)
     text_bounds = columns["a_ids"].offsets.to_numpy() + columns["b_ids"].offsets.to_numpy()

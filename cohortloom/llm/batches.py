@@ -47,6 +47,12 @@ def list_array(bounds: np.ndarray | list[int], flat: np.ndarray | pa.Array) -> p
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), flat)
 
 
+def join_by_position(table: pa.ListArray, codes: np.ndarray, bounds: np.ndarray) -> pa.ListArray:
+    """For each row of a ragged array of places in ``table``, the items at those places."""
+    placed = table.take(codes)
+    return list_array(placed.offsets.to_numpy()[bounds], placed.values)
+
+
 def one_list(values: np.ndarray | pa.Array) -> pa.ListArray:
     """An Arrow list column whose only row holds ``values``."""
     return list_array([0, len(values)], values)

@@ -1,7 +1,9 @@
 """Tokenizer files of the ``tokenizers`` and ``sentencepiece`` libraries, behind one interface.
 
 An encoder is sent to each executor once, and gives exactly its library's ids, without begin, end
-or other added ids, truncation or padding.
+or other added ids, truncation or padding. Its ``reach`` is how many characters a cut can affect
+beyond the unit that it goes through. It is ``wordwise`` if no token can reach from a word into the
+space after it.
 """
 
 import os
@@ -13,6 +15,7 @@ import numpy as np
 from pyspark.sql import SparkSession
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from cohortloom.llm.batches import run_bounds
 
@@ -50,7 +53,11 @@ class PieceEncoder:
     def __init__(self, spark: SparkSession, file: Path) -> None:
         processor = SentencePieceProcessor(model_file=str(file))
         self._shared = spark.sparkContext.broadcast(processor)
-        self.reach = max(map(len, processor.id_to_piece(list(range(len(processor))))))
+        pieces = processor.id_to_piece(list(range(len(processor))))
+        self.reach = max(map(len, pieces))
+        inner = "".join(piece.lstrip(SPACE_MARKER) for piece in pieces)
+        keeps_spaces = processor.normalize(" a ") == f"{SPACE_MARKER * 2}a{SPACE_MARKER}"
+        self.wordwise = keeps_spaces and not {" ", SPACE_MARKER} & set(inner)
 
     @property
     def splices(self) -> bool:
@@ -91,8 +98,15 @@ class WordEncoder:
         tokenizer.no_padding()
         tokenizer.no_truncation()
         self._shared, self._plain_specials = spark.sparkContext.broadcast(tokenizer), plain_specials
-        specials = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-        self.reach = max(map(len, specials), default=0) + _LOOKAHEAD
+        added, splitter = tokenizer.get_added_tokens_decoder().values(), tokenizer.pre_tokenizer
+        self.reach = max((len(token.content) for token in added), default=0) + _LOOKAHEAD
+        self.wordwise = (
+            isinstance(splitter, ByteLevel)
+            and splitter.use_regex
+            and not splitter.add_prefix_space
+            and tokenizer.normalizer is None
+            and all(plain_specials and token.special for token in added)
+        )
 
     def _open(self) -> Tokenizer:
         # A task has one core.

@@ -50,6 +50,20 @@ def cut_words(data: np.ndarray, bounds: np.ndarray) -> tuple[pa.BinaryArray, np.
     return words, np.diff(np.searchsorted(firsts, bounds))
 
 
+def cut_at_spaces(
+    data: np.ndarray, bounds: np.ndarray, word_ends: np.ndarray
+) -> tuple[pa.BinaryArray, np.ndarray]:
+    """Like :func:`cut_words`, but only the single spaces that follow ``word_ends`` are left out."""
+    cut = (data == ord(" ")) & np.roll(word_ends, 1)
+    # A space at either end of a text stays in its chunk, so that no chunk is empty.
+    filled = np.diff(bounds) > 0
+    cut[bounds[:-1][filled]] = cut[bounds[1:][filled] - 1] = False
+    cuts = np.flatnonzero(cut)
+    before = np.searchsorted(cuts, bounds)
+    edges = np.insert(cuts - np.arange(len(cuts)), before, bounds - before)
+    return binary_array(edges, data[~cut]), np.diff(before) + 1
+
+
 def split_words(texts: pa.Array, cut: Callable = cut_words) -> Words:
     """The words of one or more texts, none of them null.
 

@@ -5,11 +5,14 @@ import re
 from collections import Counter
 from itertools import accumulate
 
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from cohortloom.llm.alignment import align_tokenizers
+from cohortloom.llm.alignment import _encodings, _Side, align_tokenizers
 from cohortloom.llm.encoders import BYTE_MODEL, PIECE_MODEL, load_encoder, tokenizer_file
 from cohortloom.llm.jobs import tokenizer_alignment
 from cohortloom.sources.tables import read_table
@@ -24,6 +27,20 @@ def encoders(spark):
     return [load_encoder(spark, None, name, True) for name in (BYTE_MODEL, PIECE_MODEL)]
 
 
+@pytest.fixture(scope="module")
+def sides(encoders):
+    assert all(encoder.wordwise for encoder in encoders)
+    return list(map(_Side, encoders))
+
+
+@given(st.lists(st.text() | st.text("  ▁as'1.é語\n\t\x1f\x85\xa0\u1680\u2028\u3000"), min_size=1))
+@settings(deadline=None, max_examples=500)
+def test_encoding_word_by_word_never_changes_the_ids(sides, texts):
+    texts, filled = pa.array(texts), list(map(bool, texts))
+    for side, ids in zip(sides, _encodings(texts, sides)):
+        assert ids.filter(filled) == side.encode(texts).filter(filled)
+
+
 def plain_alignment(rows: list[tuple]) -> tuple[list[tuple], list[tuple]]:
     """The ``MEASURES`` of each row, and the counted pairs, from the token that owns each byte."""
     tokenizer = Tokenizer.from_file(str(tokenizer_file(None, BYTE_MODEL)))
