@@ -12,13 +12,11 @@ A block asks once for a chunk however often it holds it, so common words cause n
 shuffled is packed into compressed arrays, a fraction of the size of one row per word.
 """
 
-import os
 import zlib
 from array import array
 from collections.abc import Iterator
 from functools import partial
 from itertools import chain, pairwise
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -36,21 +34,22 @@ from cohortloom.llm.batches import (
     binary_array,
     bounds_of,
     hash_each,
+    join_by_position,
     list_array,
+    pack_ints,
     per_block,
     raw_bytes,
     run_bounds,
+    unpack_ints,
 )
-from cohortloom.llm.frames import text_rows
-from cohortloom.llm.words import split_words
+from cohortloom.llm.encoders import PIECE_MODEL, SPACE_MARKER, tokenizer_file
+from cohortloom.llm.frames import MAX_PARTITIONS, text_rows
+from cohortloom.llm.words import cut_at_spaces, split_words
 
-DEFAULT_MODEL = "piece_bpe_32k.model"
-MAX_MODEL_BYTES = 64 << 20
-
-_MARKER = "\N{LOWER ONE EIGHTH BLOCK}"
-_PROBE = f" Two  words,\tone \t line\n and   a{_MARKER} marker: 12 é 語 "
+_PROBE = f" Two  words,\tone \t line\n and   a{SPACE_MARKER} marker: 12 é 語 "
 # The lane of the row that holds a block's layout.
 _LAYOUT = -1
+_BLOCKS_PER_LANE = 2
 # A lane whose table outgrows this starts a new one, which costs time and changes no id.
 _TABLE_BYTES = 256 << 20
 # ``sizes`` cuts ``items`` into rows: a layout's codes by document, a request's bytes and an
@@ -73,9 +72,7 @@ class PieceModel:
 
     def __init__(self, spark: SparkSession, path: str | None = None) -> None:
         """Read the local file ``path``; by default, the usual model in ``$TOKENIZER_DIR``."""
-        file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)
-        if file.stat().st_size > MAX_MODEL_BYTES:
-            raise ValueError(f"{file} is too large to be sent to every executor")
+        file = tokenizer_file(path, PIECE_MODEL)
         self._bytes: Broadcast = spark.sparkContext.broadcast(file.read_bytes())
         require_separable(self.open())
 
@@ -87,8 +84,8 @@ class PieceModel:
 def require_separable(processor: SentencePieceProcessor) -> None:
     """Refuse a model whose pieces, or whose normalization, reach across chunks."""
     pieces = processor.id_to_piece(list(range(processor.get_piece_size())))
-    crossing = [piece for piece in pieces if _MARKER in piece.lstrip(_MARKER) or " " in piece]
-    if crossing:
+    spaces = {" ", SPACE_MARKER}
+    if crossing := [piece for piece in pieces if spaces & set(piece.lstrip(SPACE_MARKER))]:
         raise ValueError(f"pieces such as {crossing[0]!r} cross a whitespace marker")
     if encode_texts(processor, pa.array([_PROBE])).to_pylist() != [processor.encode(_PROBE)]:
         raise ValueError("the model does not mark every word alike, so chunks would change its ids")
@@ -96,24 +93,10 @@ def require_separable(processor: SentencePieceProcessor) -> None:
 
 def _cut_chunks(data: np.ndarray, bounds: np.ndarray) -> tuple[pa.BinaryArray, np.ndarray]:
     """Cut texts at the first space after each word. The encoder puts that marker back."""
-    space = data == ord(" ")
-    marker_ends = space.copy()
-    first, second, third = _MARKER.encode()
+    marker_ends = data == ord(" ")
+    first, second, third = SPACE_MARKER.encode()
     marker_ends[2:] |= (data[:-2] == first) & (data[1:-1] == second) & (data[2:] == third)
-    cut = space & ~np.roll(marker_ends, 1)
-    # A space at either end of a text stays in its chunk, as an empty chunk would get no marker.
-    filled = np.diff(bounds) > 0
-    cut[bounds[:-1][filled]] = cut[bounds[1:][filled] - 1] = False
-    cuts = np.flatnonzero(cut)
-    before = np.searchsorted(cuts, bounds)
-    edges = np.insert(cuts - np.arange(len(cuts)), before, bounds - before)
-    return binary_array(edges, data[~cut]), np.diff(before) + 1
-
-
-def _join_by_position(table: pa.ListArray, codes: np.ndarray, bounds: np.ndarray) -> pa.ListArray:
-    """For each row of a ragged array of places in ``table``, the ids there, one after the other."""
-    placed = table.take(codes)
-    return list_array(placed.offsets.to_numpy()[bounds], placed.values)
+    return cut_at_spaces(data, bounds, ~marker_ends)
 
 
 def encode_texts(processor: SentencePieceProcessor, texts: pa.Array) -> pa.ListArray:
@@ -123,20 +106,10 @@ def encode_texts(processor: SentencePieceProcessor, texts: pa.Array) -> pa.ListA
     bounds = bounds_of(np.fromiter(map(len, segmented), np.int64))
     table = list_array(bounds, np.fromiter(chain.from_iterable(segmented), np.int32))
     del segmented
-    return _join_by_position(table, chunks.codes, chunks.bounds)
-
-
-def _pack(values: np.ndarray) -> bytes:
-    """32-bit integers, compressed one byte plane after the other."""
-    return zstandard.compress(values.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+    return join_by_position(table, chunks.codes, chunks.bounds)
 
 
-def _unpack(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(4, -1)
-    return np.stack(list(planes), axis=1).view("<i4").ravel()
-
-
-def _split_block(block: int, batch: pa.RecordBatch, lane_count: int) -> pa.RecordBatch:
+def _split_block(block: int, batch: pa.RecordBatch, n_lanes: int) -> pa.RecordBatch:
     chunks = split_words(batch["text"], _cut_chunks)
     # Numbered from common to rare, and then in byte order, codes and chunks both pack well.
     order = pc.sort_indices(
@@ -145,12 +118,12 @@ def _split_block(block: int, batch: pa.RecordBatch, lane_count: int) -> pa.Recor
     )
     vocabulary, rank = chunks.vocabulary.take(order), np.argsort(order.to_numpy()).astype(np.int32)
     hashes = hash_each(vocabulary)
-    lanes = (hashes % lane_count).astype(np.int32)
+    lanes = (hashes % n_lanes).astype(np.int32)
     layout = {
         "lane": _LAYOUT,
-        "sizes": _pack(np.diff(chunks.bounds)),
-        "items": _pack(rank[chunks.codes]),
-        "lanes": _pack(lanes),
+        "sizes": pack_ints(np.diff(chunks.bounds)),
+        "items": pack_ints(rank[chunks.codes]),
+        "lanes": pack_ints(lanes),
         "doc_ids": batch["doc_id"].to_pylist(),
     }
     origin = {"block": block, "seal": zlib.crc32(hashes)}
@@ -164,7 +137,7 @@ def _requests(vocabulary: pa.BinaryArray, lanes: np.ndarray) -> Iterator[dict]:
         data, bounds = raw_bytes(vocabulary.take(order[start:stop]))
         yield {
             "lane": int(lanes[order[start]]),
-            "sizes": _pack(np.diff(bounds)),
+            "sizes": pack_ints(np.diff(bounds)),
             "items": zstandard.compress(data.tobytes()),
         }
 
@@ -172,9 +145,9 @@ def _requests(vocabulary: pa.BinaryArray, lanes: np.ndarray) -> Iterator[dict]:
 def _answer_lane(requests: Batches, model: PieceModel) -> Batches:
     processor, table, table_bytes = model.open(), {}, 0
     for batch in requests:
-        rows = batch.filter(pc.not_equal(batch["lane"], _LAYOUT)).to_pylist()
+        rows = batch.to_pylist()
         for row in rows:
-            bounds, data = bounds_of(_unpack(row["sizes"])), zstandard.decompress(row["items"])
+            bounds, data = bounds_of(unpack_ints(row["sizes"])), zstandard.decompress(row["items"])
             asked = binary_array(bounds, data).to_numpy(zero_copy_only=False).tolist()
             if table_bytes > _TABLE_BYTES:
                 table, table_bytes = {}, 0
@@ -182,8 +155,8 @@ def _answer_lane(requests: Batches, model: PieceModel) -> Batches:
                 table.update(zip(new, (array("i", ids).tobytes() for ids in processor.encode(new))))
                 table_bytes += 3 * sum(map(len, new)) + ROW_BYTES * len(new)
             answers = [table[chunk] for chunk in asked]
-            row["sizes"] = _pack(np.fromiter(map(len, answers), np.int64) // 4)
-            row["items"] = _pack(np.frombuffer(b"".join(answers), np.int32))
+            row["sizes"] = pack_ints(np.fromiter(map(len, answers), np.int64) // 4)
+            row["items"] = pack_ints(np.frombuffer(b"".join(answers), np.int32))
         yield pa.RecordBatch.from_pylist(rows, _PACKED)
 
 
@@ -193,35 +166,41 @@ def _decode_rows(processor: SentencePieceProcessor, rows: pa.ListArray) -> pa.St
 
 
 def _assemble_block(own: pa.Table, answered: pa.Table, decoder: PieceModel | None) -> pa.Table:
-    own = own.filter(pc.equal(own["lane"], _LAYOUT))
     if own["seal"].unique() != answered["seal"].unique():
         raise RuntimeError("the documents changed when they were computed again; store them first")
-    if not len(own):
-        return pa.table({})
     (layout,), answers = own.to_pylist(), answered.sort_by("lane").to_pylist()
-    sizes = np.concatenate([_unpack(answer["sizes"]) for answer in answers])
-    ids = np.concatenate([_unpack(answer["items"]) for answer in answers])
-    place = np.argsort(np.argsort(_unpack(layout["lanes"]), kind="stable")).astype(np.int32)
-    encoded = _join_by_position(
+    sizes = np.concatenate([unpack_ints(answer["sizes"]) for answer in answers])
+    ids = np.concatenate([unpack_ints(answer["items"]) for answer in answers])
+    place = np.argsort(np.argsort(unpack_ints(layout["lanes"]), kind="stable")).astype(np.int32)
+    encoded = join_by_position(
         list_array(bounds_of(sizes), ids),
-        place[_unpack(layout["items"])],
-        bounds_of(_unpack(layout["sizes"])),
+        place[unpack_ints(layout["items"])],
+        bounds_of(unpack_ints(layout["sizes"])),
     )
     rows = pa.table({"doc_id": pa.array(layout["doc_ids"], pa.int64()), "ids": encoded})
     return rows.append_column("decoded", _decode_rows(decoder.open(), encoded)) if decoder else rows
 
 
+def lane_count(rows: DataFrame, block_bytes: int) -> int:
+    """How many lanes it takes for none to be asked about more text than a few blocks hold."""
+    (total,) = rows.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()
+    return min(total // (_BLOCKS_PER_LANE * block_bytes) + 1, MAX_PARTITIONS)
+
+
 def encode(
     docs: DataFrame, model: PieceModel, decode: bool = False, block_bytes: int = 16 << 20
 ) -> DataFrame:
     """``doc_id`` and ``ids`` for each row: what the library gives, without begin or end ids.
 
     ``decode`` adds the text that the ids turn back into, as ``decoded``. Null and empty texts get
-    no ids, repeated rows are repeated, and an empty table stays empty. There is a lane for each
-    shuffle partition, and a task holds one lane's share of the distinct chunks.
+    no ids, a very long text is a block of its own, and repeated rows are repeated. Other columns
+    are ignored, and an empty table stays empty. The lanes grow in number with the text, and a task
+    holds either one lane's share of the distinct chunks or one block.
     """
-    lanes = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    split = per_block(partial(_split_block, lane_count=lanes), block_bytes)
+    rows = text_rows(docs)
+    usual = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lanes = max(lane_count(rows, block_bytes), usual)
+    split = per_block(partial(_split_block, n_lanes=lanes), block_bytes)
 
     def answer(requests: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _answer_lane(requests, model)
@@ -233,11 +212,15 @@ def encode(
     # which takes a layout straight to the place where its answers will come.
     route = F.when(F.col("lane") == _LAYOUT, F.col("block")).otherwise(-1 - F.col("lane"))
     packed = from_arrow_schema(_PACKED)
-    blocks = text_rows(docs).sortWithinPartitions("doc_id", "text").mapInArrow(split, packed)
-    routed = blocks.withColumn("route", route).groupBy("route")
-    answers = routed.applyInArrow(answer, packed).groupBy("block")
+    blocks = rows.sortWithinPartitions("doc_id", "text").mapInArrow(split, packed)
+    blocks = blocks.withColumn("route", route)
+    routed = blocks.repartition(lanes, "route") if lanes > usual else blocks.repartition("route")
+    # A test that involves the partition stays behind the shuffle, so blocks are split only once.
+    is_layout = F.least("lane", F.spark_partition_id()).eqNullSafe(_LAYOUT)
+    answers = routed.where(~is_layout).groupBy("route").applyInArrow(answer, packed)
     schema = "doc_id long, ids array<int>" + (", decoded string" if decode else "")
-    return routed.cogroup(answers).applyInArrow(assemble, schema)
+    layouts = routed.where(is_layout).groupBy("route")
+    return layouts.cogroup(answers.groupBy("block")).applyInArrow(assemble, schema)
 
 
 def decoded(ids: Column | str, model: PieceModel) -> Column:

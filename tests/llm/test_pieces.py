@@ -9,6 +9,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from cohortloom.llm import pieces
+from cohortloom.llm.batches import unpack_ints
 from cohortloom.llm.jobs import token_digests
 from cohortloom.llm.pieces import PieceModel, decoded, encode, encode_texts
 from tests.llm.corpus import odd_rows, prose
@@ -39,6 +41,22 @@ def test_ids_are_joined_back_across_blocks_and_lanes(corpus, piece_model, proces
     assert "ReusedExchange" in final_plan(encoded)
 
 
+def test_the_largest_group_stays_flat_as_the_corpus_grows(corpus, piece_model, monkeypatch):
+    def measure_group(own, answered, _):
+        sizes = [len(own), sum(len(unpack_ints(row.as_py())) for row in answered["items"])]
+        return pa.table({"doc_id": [0], "ids": pa.array([sizes], pa.list_(pa.int32()))})
+
+    def largest(n_documents: int) -> tuple[int, int]:
+        docs = corpus([(n, prose(n, 100)) for n in range(n_documents)]).coalesce(1)
+        groups = [row.ids for row in encode(docs, piece_model, block_bytes=4_000).collect()]
+        assert {layouts for layouts, _ in groups} == {1}
+        return max(ids for _, ids in groups), pieces.lane_count(docs, 4_000)
+
+    monkeypatch.setattr(pieces, "_assemble_block", measure_group)
+    (ids, lanes), (more_ids, more_lanes) = largest(60), largest(240)
+    assert more_ids < 1.4 * ids and more_lanes >= 3 * lanes
+
+
 def test_losing_all_shuffle_files_half_way_changes_no_id(spark, corpus, piece_model, processor):
     rows = [(n, prose(n, 30)) for n in range(200)]
     with many_partitions(spark):
