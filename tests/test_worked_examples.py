@@ -1,6 +1,6 @@
 """Jobs on a few made-up rows, whose results were worked out by hand."""
 
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 import pytest
 
@@ -465,3 +465,78 @@ def test_small_cells(run):
         run("small_cell_risk", clinic_visits=[*visits, visit(20, age=89, sex="F"), visit(None)]),
         [(90, None, None, 1990, 4, 6), (85, "F", None, None, 1, 1)],
     )
+
+
+def test_diary_nights_run_across_midnight(run):
+    week = {"bedtime1": "2230", "waketime1": 630.0, "bedtime2": "5", "waketime2": 705.0}
+    week |= {"bedtime3": "23:30", "waketime3": 700.0, "min_n1": 400.0, "min_n3": 300.0}
+    diaries = [visit(1, **week, naptime1=90.0, naptime7=120.0), visit(1, min_n1=1.0), visit(None)]
+    expected = [(1, 1, 2, 450.0, 350.0, 210.0), (None, 1, 0, None, None, None)]
+    assert_rows(run("diary_sleep_summary", mslt_diaries=diaries), expected)
+
+
+def test_changes_are_taken_from_the_next_lower_visit(run):
+    visits = [
+        visit(1, 1, study_date=day(0), bmi=25.0, ahi=4.0),
+        visit(1, 3, study_date=day(1_461), ahi=10.0),
+        visit(1, 4, study_date=day(1_461), bmi=27.0, ahi=9.0),
+        visit(1, None, ahi=1.0),
+    ]
+    expected = [(1, 3, 1, 4.0, None, 6.0, 1.5), (1, 4, 3, 0.0, None, -1.0, None)]
+    assert_rows(run("visit_to_visit_change", clinic_visits=visits), expected)
+
+
+def test_lost_texts_are_counted_in_kept_rows_only(run):
+    years = [(1, "unk"), (1, "94?"), (2, "unk"), (3, "1994.0"), (4, ""), (5, "NaN")]
+    visits = [visit(subject, apnea_year=year) for subject, year in years]
+    diaries = [visit(1, bedtime1="2400", bedtime2="2401", bedtime3="22300")]
+    expected = [("apnea_year", "unk", 2), ("apnea_year", "NaN", 1), ("bedtime2", "2401", 1)]
+    assert_rows(run("coercion_loss_report", clinic_visits=visits, mslt_diaries=diaries), expected)
+
+
+def test_conflicting_answers_leave_their_cell_empty(run):
+    surveys = [
+        {"subj_id": 1, "q1_s1": 1.0, "q14_s1": 20.0, "q13_s2": 30.0},
+        {"subj_id": 1, "q1_s1": 2.0, "q14_s1": 20.0, "q14i_s3": 1.0},
+        {"subj_id": None, "q1_s1": 1.0},
+    ]
+    expected = [
+        (1, "S1", None, 20.0, None, None, None, 1),
+        (1, "S2", None, 30.0, None, None, None, 0),
+        (1, "S3", None, None, None, None, 1.0, 0),
+    ]
+    assert_rows(run("survey_waves_wide", mailed_surveys=surveys), expected)
+
+
+def test_statistics_by_visit_have_exact_medians(run):
+    visits = [visit(subject, bmi=bmi) for subject, bmi in enumerate([20.0, 22.0, 26.0, 40.0, None])]
+    codebook = [{"var_id": name, "var_type": "numeric"} for name in ("bmi", "apnea_year")]
+    found = run("variable_stats_by_visit", clinic_visits=[*visits, visit(1, 2)], codebook=codebook)
+    assert_rows(found, [("bmi", 1, 4, 1, 27.0, 24.0, 20.0, 40.0), ("bmi", 2, 0, 1, *[None] * 4)])
+
+
+def test_the_baseline_tells_no_drugs_from_no_drug_row(run):
+    visits = [visit(1, sex=""), visit(2, sex="F"), visit(None, sex="M"), visit(3, 2)]
+    drugs = [visit(1, dr210=1, dr001=1, dr002=9), visit(1, dr003=1), visit(None, dr001=0)]
+    found = run("baseline_visit_extract", clinic_visits=visits, drug_flags=drugs)
+    expected = [(1, None, "dr001;dr210"), (2, "F", None), (None, "M", "")]
+    assert_rows(found.select("subj_id", "sex", "drugs"), expected)
+
+
+def test_the_analysis_dataset_takes_nights_from_epochs_and_scores_from_the_last_delivery(run):
+    night, trials = datetime(2020, 1, 1), {f"avlt{n}": 2.0 * n for n in (1, 2, 3, 4, 5)}
+    stages = enumerate(["W", "N2", "N2", "R"])
+    found = run(
+        "release_derived_dataset",
+        clinic_visits=[visit(1, tst=400.0, cups_coffee=2.0), visit(2, tst=400.0), visit(None)],
+        late_covariates=[
+            visit(1, delivered_at=night, avlt1=1.0),
+            visit(1, delivered_at=night + timedelta(1), avlt8=5.0, **trials),
+            visit(3, delivered_at=night, **trials),
+        ],
+        sleep_epochs=[visit(1, epoch_no=n, lights_out=night, stage=stage) for n, stage in stages],
+        **dict.fromkeys(("drug_flags", "drug_classes", "right_pressures", "breathing_events"), []),
+    )
+    measures = ("caffeine", "words_learned", "words_retained_pct", "tst", "sleep_efficiency")
+    expected = [(1, 2.0, 30.0, 50.0, 1.5, 75.0), (2, *[None] * 5)]
+    assert_rows(found.select("subj_id", *measures), expected)
