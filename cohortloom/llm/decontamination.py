@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from cohortloom.llm.frames import match_documents
 from cohortloom.llm.phrase_index import PhraseIndex
 from cohortloom.llm.words import words_of
+from cohortloom.operators.joins import broadcast_if_small
+from cohortloom.sources.workspace import materialize
 
 
 def benchmark_windows(benchmark: DataFrame, width: int) -> DataFrame:
@@ -41,18 +43,24 @@ def contamination(
     ``item_ids`` of the matches, and ``contaminated``: at least one word, and at least one in
     ``one_in``, is hit. Each indexed row gets a row. Null and empty texts have no words, on either
     side. Repeated items count once, and one with a null ``item_id`` hits words but is not listed.
-    An empty benchmark hits nothing, and an empty index gives no rows.
+    An empty benchmark hits nothing, and an empty index gives no rows. Texts and items of any
+    length are searched to their end, and further columns of the benchmark are ignored.
     """
     row = ["segment", "ordinal"]
-    hits = (
-        index.locate(benchmark_windows(benchmark, window_words), slop)
-        .groupBy(row)
-        .agg(
+    places, askers = index.locate(benchmark_windows(benchmark, window_words), slop)
+    found = materialize(
+        places.groupBy(row).agg(
             F.sort_array(F.collect_set(F.struct("start", "stop"))).alias("spans"),
-            F.sort_array(F.collect_set("query_id")).alias("item_ids"),
+            F.collect_set("phrase").alias("phrases"),
         )
-        .withColumn("n_hit", _covered_words(F.col("spans")))
     )
+    items = (
+        found.select(*row, F.explode("phrases").alias("phrase"))
+        .join(broadcast_if_small(askers), "phrase")
+        .groupBy(row)
+        .agg(F.sort_array(F.collect_set("query_id")).alias("item_ids"))
+    )
+    hits = found.join(items, row).withColumn("n_hit", _covered_words(F.col("spans")))
     n_hit = F.zeroifnull("n_hit")
     return (
         index.documents()

@@ -2,12 +2,14 @@
 
 The corpus is indexed where it lies, in segments of bounded size, so building shuffles nothing and
 no word, however common, has an unbounded list. A row holds one term's positions in one segment.
-A phrase is sent only to the segments that hold its rarest term.
+A phrase is sent only to the segments that hold its rarest term. A task receives a segment's lists
+once, and any number of phrases stream past them.
 """
 
-import math
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +17,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortloom.llm.batches import bounds_of, list_array, owners, per_block, ranges, run_bounds
+from cohortloom.llm.batches import (
+    Batches,
+    bounds_of,
+    list_array,
+    owners,
+    per_block,
+    ranges,
+    run_bounds,
+    runs,
+)
 from cohortloom.llm.frames import text_digest, text_rows
 from cohortloom.llm.words import count_pairs, sort_pairs, split_words
 from cohortloom.operators.joins import broadcast_if_small, join_on
@@ -25,6 +36,7 @@ _SCHEMA = (
     "segment long, term string, n int, positions array<int>, "
     "documents array<struct<doc_id: long, digest: binary, n_words: long>>"
 )
+_PLACES = "phrase long, segment long, ordinal int, start long, stop long"
 # The term, never a word, whose row lists a segment's documents and the positions where they start.
 _DIRECTORY = ""
 _CANDIDATES_AT_ONCE = 1 << 19
@@ -88,14 +100,12 @@ class _Segment:
         return phrase[fits], first[fits], last[fits]
 
 
-def _search_segment(lists: pa.Table, phrases: pa.Table, slop: int) -> pa.Table:
-    segment, wanted = _Segment(lists), phrases["terms"].combine_chunks()
-    codes = pc.index_in(wanted.flatten(), segment.terms).fill_null(-1).to_numpy()
-    lengths = wanted.value_lengths().to_numpy()
+def _find_phrases(segment: _Segment, phrases: pa.RecordBatch, slop: int) -> Batches:
+    codes = pc.index_in(phrases["terms"].flatten(), segment.terms).fill_null(-1).to_numpy()
+    lengths = phrases["terms"].value_lengths().to_numpy()
     heads = bounds_of(lengths)[:-1]
     possible = np.minimum.reduceat(codes, heads) >= 0
 
-    found = [np.empty((3, 0), np.int64)]
     for length in np.unique(lengths[possible]):
         rows = np.flatnonzero(possible & (lengths == length))
         terms = codes[heads[rows, None] + np.arange(length)]
@@ -103,17 +113,38 @@ def _search_segment(lists: pa.Table, phrases: pa.Table, slop: int) -> pa.Table:
         work = segment.sizes[terms].min(axis=1).cumsum() * (slop + 1)
         for start, stop in pairwise(run_bounds(work // _CANDIDATES_AT_ONCE)):
             phrase, first, last = segment.intersect(terms[start:stop], by_rarity[start:stop], slop)
-            found.append(np.stack([rows[start + phrase], first, last]))
-    phrase, first, last = np.concatenate(found, axis=1)
-    ordinal = np.searchsorted(segment.starts, first, side="right") - 1
-    matches = {
-        "query_id": phrases["query_id"].take(phrase),
-        "segment": phrases["segment"].take(phrase),
-        "ordinal": ordinal.astype(np.int32),
-        "start": first - segment.starts[ordinal],
-        "stop": last - segment.starts[ordinal] + 1,
-    }
-    return pa.table(matches).filter(last < segment.starts[ordinal + 1])
+            ordinal = np.searchsorted(segment.starts, first, side="right") - 1
+            places = {
+                "phrase": phrases["phrase"].take(rows[start + phrase]),
+                "segment": pa.repeat(phrases["segment"][0], len(phrase)),
+                "ordinal": ordinal.astype(np.int32),
+                "start": (first - segment.starts[ordinal]).astype(np.int64),
+                "stop": (last - segment.starts[ordinal] + 1).astype(np.int64),
+            }
+            yield pa.record_batch(places).filter(last < segment.starts[ordinal + 1])
+
+
+def _search_segments(batches: Batches, slop: int) -> Batches:
+    """Search rows that are sorted by segment, with each segment's lists before its phrases."""
+    for _, parts in runs(batches, "segment"):
+        lists, segment = [], None
+        for part in parts:
+            if n_lists := part["phrase"].null_count:
+                lists.append(part.slice(0, n_lists))
+            if n_lists < len(part):
+                segment = segment or _Segment(pa.Table.from_batches(lists))
+                yield from _find_phrases(segment, part.slice(n_lists), slop)
+
+
+class PhraseMatches(NamedTuple):
+    """Where distinct phrases occur, and which queries ask for them.
+
+    ``places`` has ``phrase``, ``segment``, ``ordinal``, ``start`` and ``stop``, and ``askers`` has
+    ``phrase`` and ``query_id``. Kept apart, neither grows with the other.
+    """
+
+    places: DataFrame
+    askers: DataFrame
 
 
 @dataclass(frozen=True)
@@ -128,7 +159,8 @@ class PhraseIndex:
     ) -> "PhraseIndex":
         """Index every word of ``docs`` into the new folder ``path``, by default a shared one.
 
-        Each row is a document of its own, even if it is repeated. A null text has no words.
+        Each row is a document of its own, even if it is repeated. A null text has no words, a very
+        long one lies whole in one segment, and columns besides ``doc_id`` and ``text`` are ignored.
         """
         path = output_folder(docs.sparkSession, path, "phrase-index")
         texts = text_rows(docs).withColumn("digest", text_digest())
@@ -149,43 +181,42 @@ class PhraseIndex:
         listed = directories.select("segment", F.posexplode("documents").alias("ordinal", "entry"))
         return listed.select("segment", "ordinal", "entry.*")
 
-    def locate(self, queries: DataFrame, slop: int = 0, lane_terms: int = 1 << 20) -> DataFrame:
-        """``query_id``, ``segment``, ``ordinal``, ``start`` and ``stop`` of every match.
+    def workload(self, phrases: DataFrame) -> DataFrame:
+        """The rows that a search for ``phrases`` sends to its tasks, each with a ``segment``.
 
-        The phrases are dealt into lanes of about ``lane_terms`` words, and a task takes one lane
-        in one segment, so there may be any number of them.
+        A row is either a ``phrase`` with its ``terms``, or a ``term`` with its ``positions``. No
+        list occurs twice, however many phrases need it.
         """
-        usable = F.forall("terms", lambda term: F.coalesce(term != _DIRECTORY, F.lit(False)))
-        phrases = queries.select("query_id", "terms").where(usable & (F.size("terms") > 0))
-        phrases = materialize(phrases.distinct().withColumn("no", F.monotonically_increasing_id()))
-        lanes = math.ceil((phrases.agg(F.sum(F.size("terms"))).first()[0] or 1) / lane_terms)
-        phrases = phrases.withColumn("lane", F.pmod(F.xxhash64("no"), F.lit(lanes)))
-
         term = F.explode(F.array_append("terms", _DIRECTORY)).alias("term")
-        needed = broadcast_if_small(phrases.select("lane", term).distinct())
-        present = materialize(self.postings["term", "segment", "n"].join(needed, "term", "semi"))
+        needed = broadcast_if_small(phrases.select(term).distinct())
+        lists = self.postings.join(needed, "term", "semi")
+        present = materialize(lists.select("term", "segment", "n"))
         totals = present.groupBy("term").agg(F.sum("n").alias("n"))
-        uses = phrases.select("no", F.explode("terms").alias("term"))
+        uses = phrases.select("phrase", F.explode("terms").alias("term"))
         rarest = (
             join_on(uses, totals, ["term"], "left")
-            .groupBy("no")
+            .groupBy("phrase")
             .agg(F.min(F.struct(F.zeroifnull("n"), "term"))["term"].alias("term"))
         )
-        routed = phrases.join(rarest, "no").join(present, "term")
-        routed = materialize(routed.select("segment", "lane", "query_id", "terms"))
-
-        cell = ["segment", "lane"]
-        lists = self.postings.select("segment", "term", "positions").join(needed, "term")
-        lists = lists.join(broadcast_if_small(routed.select(cell).distinct()), cell, "semi")
-        id_type = queries.schema["query_id"].dataType.simpleString()
-        return (
-            lists.groupBy(cell)
-            .cogroup(routed.toDF(*routed.columns).groupBy(cell))
-            .applyInArrow(
-                lambda postings, asked: _search_segment(postings, asked, slop),
-                f"query_id {id_type}, segment long, ordinal int, start long, stop long",
-            )
+        routed = phrases.join(rarest, "phrase").join(present, "term")
+        routed = materialize(routed.select("segment", "phrase", "terms"))
+        visited = broadcast_if_small(routed.select("segment").distinct())
+        lists = lists.join(visited, "segment", "semi").select("segment", "term", "positions")
+        return lists.unionByName(routed, allowMissingColumns=True)
+
+    def locate(self, queries: DataFrame, slop: int = 0) -> PhraseMatches:
+        """Every match of the ``queries``. A phrase that many of them ask for is searched once."""
+        usable = F.forall("terms", lambda term: F.coalesce(term != _DIRECTORY, F.lit(False)))
+        asked = queries.select("query_id", "terms").where(usable & (F.size("terms") > 0))
+        asked = materialize(asked.distinct().withColumn("no", F.monotonically_increasing_id()))
+        phrases = materialize(asked.groupBy("terms").agg(F.min("no").alias("phrase")))
+        places = (
+            self.workload(phrases)
+            .repartition("segment")
+            .sortWithinPartitions("segment", F.col("phrase").asc_nulls_first())
+            .mapInArrow(partial(_search_segments, slop=slop), _PLACES)
         )
+        return PhraseMatches(places, asked.join(phrases, "terms").select("phrase", "query_id"))
 
     def search(self, queries: DataFrame, slop: int = 0) -> DataFrame:
         """``query_id``, ``doc_id``, ``start`` and ``stop`` of every match, in words from 0.
@@ -195,5 +226,7 @@ class PhraseIndex:
         between in total, and stops as early as it can. Repeated queries count once. A query without
         terms, or with a null or empty one, matches nothing.
         """
-        matches = self.locate(queries, slop).join(self.documents(), ["segment", "ordinal"])
+        places, askers = self.locate(queries, slop)
+        named = places.join(self.documents(), ["segment", "ordinal"])
+        matches = named.join(broadcast_if_small(askers), "phrase")
         return matches.select("query_id", "doc_id", "start", "stop")
