@@ -2,7 +2,8 @@
 
 Equal texts become one node first. Nodes that share a band of their BagMinHash signatures follow the
 least node of that bucket, and the followers of a leader are compared exactly, in tiles of bounded
-size. A tile returns a spanning forest, so no step lists the pairs of a group.
+size. A tile returns a spanning forest, so no step lists the pairs of a group. Followers that fill
+many tiles and stay in several classes are regrouped by their rarest shingles, which loses no link.
 """
 
 from dataclasses import dataclass
@@ -18,6 +19,7 @@ from cohortloom.llm.bag_minhash import band_keys, shingle_bags, signatures
 from cohortloom.llm.batches import Batches, bounded, bounds_of, list_array, ranges
 from cohortloom.llm.components import connected_components, with_edges
 from cohortloom.llm.frames import match_documents, text_digest, text_rows
+from cohortloom.llm.prefix_filter import rare_item_groups
 from cohortloom.operators.dedup import dedup_first
 from cohortloom.operators.joins import broadcast_if_small, join_on
 from cohortloom.sources.workspace import materialize_measured
@@ -50,7 +52,7 @@ def _list_shingles(batches: Batches, width: int) -> Batches:
     for batch in bounded(batches, _SIGNING_BYTES):
         items, bounds = shingle_bags(batch["text"], width).occurrences()
         listed = list_array(bounds, items.view(np.int64))
-        yield batch.select(["node", "root"]).append_column("items", listed)
+        yield batch.select(["node", "root", "bytes"]).append_column("items", listed)
 
 
 def _link_tile(tile: pa.Table, width: int, threshold: float) -> pa.Table:
@@ -159,12 +161,13 @@ class _Comparison:
         )
 
     def may_link(self, members: DataFrame) -> DataFrame:
-        """The ``members`` that have enough shingles in other classes to be similar to a text there.
+        """The nodes, with their shingle ``items``, that may be similar to a text of another class.
 
         This takes linear time, and rules out the many texts that only share some boilerplate.
         """
-        listed = self._with_texts(members.select("node", "root").distinct()).mapInArrow(
-            partial(_list_shingles, width=self.width), "node long, root long, items array<long>"
+        listed = self._with_texts(members.select("node", "root", "bytes").distinct()).mapInArrow(
+            partial(_list_shingles, width=self.width),
+            "node long, root long, bytes long, items array<long>",
         )
         sized = _pinned(listed).withColumn("size", F.size("items"))
         items = sized.select("node", "root", "size", F.explode("items").alias("item"))
@@ -177,8 +180,8 @@ class _Comparison:
         # At best the partner holds all those shingles, and is as short as any that is left.
         shortest = hopeful.groupBy("leader").agg(F.min("size").alias("shortest"))
         at_best = shared / (size + F.greatest("shortest", shared) - shared)
-        bounded_members = join_on(hopeful, shortest, ["leader"], "inner")
-        return _pinned(bounded_members.where(at_best >= self.threshold))
+        kept = join_on(hopeful, shortest, ["leader"], "inner").where(at_best >= self.threshold)
+        return _pinned(sized.join(broadcast_if_small(kept.select("node").distinct()), "node"))
 
 
 def _connect(followers: DataFrame, compare: _Comparison, tile_bytes: int) -> DataFrame:
@@ -193,8 +196,10 @@ def _connect(followers: DataFrame, compare: _Comparison, tile_bytes: int) -> Dat
     members = members.withColumn("root", F.coalesce("root", "node"))
     divided = members.groupBy("leader").agg((F.min("root") < F.max("root")).alias("divided"))
     members = _pinned(join_on(members, divided.where("divided"), ["leader"], "left_semi"))
-    if members.isEmpty() or (members := compare.may_link(members)).isEmpty():
+    if members.isEmpty() or (unsettled := compare.may_link(members)).isEmpty():
         return roots
+    groups = rare_item_groups(unsettled, compare.threshold)
+    members = _pinned(groups.join(unsettled.select("node", "root", "bytes"), "node"))
     return with_edges(roots, compare.links(_outsider_tiles(members, tile_bytes)))
 
 
@@ -215,8 +220,10 @@ def near_duplicate_classes(
     A class is named by its least ``doc_id``, and that document represents it; the digest decides
     between equal ids, and a null id comes last. Equal texts always share a class, null being the
     empty text. Repeated rows are repeated in the result and counted in ``class_size``. An empty
-    table gives no rows.
+    table gives no rows. Texts of any length are compared whole, and other columns are ignored.
     """
+    if not 0 < threshold <= 1:
+        raise ValueError("the threshold must be above 0 and at most 1")
     texts = text_rows(docs).withColumn("digest", text_digest())
     sign = partial(_sign, width=shingle_words, bands=bands, band_slots=band_slots)
     signed = _pinned(

@@ -97,6 +97,30 @@ def test_texts_that_only_share_boilerplate_are_not_compared_across_tiles(corpus,
     assert counts[0] > 300 and counts[1] == 0
 
 
+def template_family(pages: int) -> list[tuple[int, str]]:
+    """Pages of one template with three fillings each. About twelve pages share a filling."""
+    chance, template = random.Random(pages), prose(1, 104)
+    fillings = [" ".join(f"f{n}x{place}" for place in range(8)) for n in range(pages // 4)]
+    parts = ([template, *chance.sample(fillings, 3)] for _ in range(pages))
+    return list(enumerate(map(" and then came the ".join, parts)))
+
+
+def test_the_work_on_a_template_family_grows_in_proportion(corpus, monkeypatch):
+    work, outsider_tiles = [], near_duplicates._outsider_tiles
+
+    def counted(members, tile_bytes):
+        tiles = outsider_tiles(members, tile_bytes)
+        work.append(tiles.count())
+        return tiles
+
+    monkeypatch.setattr(near_duplicates, "_outsider_tiles", counted)
+    found = near_duplicate_classes(corpus(template_family(400)), tile_bytes=100_000)
+    expected = classes_by_all_pairs(template_family(400))
+    assert_rows(found.select("doc_id", "class_id", "class_size"), expected)
+    near_duplicate_classes(corpus(template_family(1_200)), tile_bytes=100_000)
+    assert 0 < work[1] < 3.5 * work[0]
+
+
 def test_exactly_one_row_of_each_class_stays(corpus):
     text, other = prose(1, 200), prose(2, 50)
     kept = [(3, edited(text, 0, 1)), (7, other), (7, prose(3, 50)), (None, "alone"), (8, None)]
