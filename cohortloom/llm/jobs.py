@@ -21,7 +21,7 @@ from cohortloom.llm.packing import write_packed
 from cohortloom.llm.phrase_index import PhraseIndex
 from cohortloom.llm.pieces import PieceModel, encode
 from cohortloom.llm.search import SearchIndex
-from cohortloom.llm.sharding import shuffle_into_shards
+from cohortloom.llm.sharding import shuffle_into_shards, write_shards
 from cohortloom.llm.token_counts import count_tokens
 from cohortloom.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls
 from cohortloom.sources.tables import read_table, store_table
@@ -120,14 +120,15 @@ def archive_audit(spark: SparkSession, replicas: Sequence[str], load: bool = Fal
     return audit_replicas(build_trees(files), replicas)
 
 
-def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Shuffle the documents into 16 equal shards; list each one's place, size and checksum.
+def shard_manifest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write the documents as 16 shuffled, equal shards; list each one's place, size and checksum.
 
-    The size counts a separator after the text. A null text has no bytes.
+    The list is taken from the files under ``output``, so it vouches for what was stored. The size
+    counts a separator after the text. A null text has no bytes.
     """
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     text = F.coalesce("text", F.lit(""))
-    return shuffle_into_shards(docs, SHARDS).select(
+    return write_shards(shuffle_into_shards(docs, SHARDS), output).select(
         "doc_id",
         (F.octet_length(text).cast("long") + 1).alias("size"),
         F.crc32(text).alias("text_crc32"),

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from cohortloom.llm.batches import ROW_BYTES, bounds_of, owners, run_bounds
 from cohortloom.llm.frames import MAX_PARTITIONS
-from cohortloom.sources.workspace import materialize
+from cohortloom.sources.workspace import materialize, output_folder
 
 # A source is a run of at most 2 ** 22 rows of one input partition.
 _SOURCE_BITS = 22
@@ -122,6 +122,14 @@ def shuffle_into_shards(
     )
 
 
-def write_shards(sharded: DataFrame, path: str) -> None:
-    """Write a folder for each shard, whose files hold the rows in slot order when taken by name."""
-    sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+def write_shards(sharded: DataFrame, path: str | None = None) -> DataFrame:
+    """Write a folder for each shard, and return the rows as they are read back from there.
+
+    A shard's files hold its rows in slot order when taken by name. ``path`` is a new folder, by
+    default a shared one. A shard without rows gets no folder.
+    """
+    spark = sharded.sparkSession
+    path = output_folder(spark, path, "shards")
+    in_order = sharded.sortWithinPartitions("shard", "slot")
+    in_order.write.partitionBy("shard").parquet(path, compression="zstd")
+    return spark.read.schema(sharded.schema).parquet(path)

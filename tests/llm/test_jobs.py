@@ -1,9 +1,12 @@
 """Whole corpus jobs on the sample tables, and on null texts."""
 
 import hashlib
+import zlib
 from collections import defaultdict
 from itertools import combinations
 
+import pyarrow.parquet as pq
+
 from cohortloom.llm import jobs
 from cohortloom.sources.tables import read_table
 from tests.llm.corpus import DOCS, shingles, similarity
@@ -32,6 +35,26 @@ def test_packed_sequences_hold_every_token_of_the_sample(spark, small_dir, piece
     assert {doc_id for row in packed for doc_id in row.doc_ids} == {doc.doc_id for doc in docs}
 
 
+def test_the_manifest_describes_the_written_shards(spark, small_dir, tmp_path):
+    manifest = jobs.shard_manifest(spark, small_dir, str(tmp_path / "shards"))
+    stored, texts = [], []
+    for shard in range(jobs.SHARDS):
+        files = sorted((tmp_path / "shards" / f"shard={shard}").glob("*.parquet"))
+        rows = [row for file in files for row in pq.ParquetFile(file).read().to_pylist()]
+        texts += [(row["doc_id"], row["text"]) for row in rows]
+        stored += [
+            (row["doc_id"], zlib.crc32(row["text"].encode()), shard, slot)
+            for slot, row in enumerate(rows)
+        ]
+    assert_rows(manifest.select("doc_id", "text_crc32", "shard", "slot"), stored)
+    assert_rows(read_table(spark, small_dir, "documents").select("doc_id", "text"), texts)
+
+
+def test_no_documents_give_an_empty_manifest(spark, table, tmp_path):
+    table(DOCS).write.parquet(str(tmp_path / "documents.parquet"))
+    assert jobs.shard_manifest(spark, str(tmp_path)).collect() == []
+
+
 def test_a_null_text_is_sharded_encoded_and_counted_as_an_empty_one(spark, table, tmp_path):
     table(DOCS, (1, None)).write.parquet(str(tmp_path / "documents.parquet"))
     folder, nothing = str(tmp_path), hashlib.sha256().hexdigest()
