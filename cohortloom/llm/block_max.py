@@ -1,139 +1,133 @@
 """Block-max WAND (Ding and Suel, SIGIR 2011) over the posting lists of one shard.
 
 WAND scores a document only if the upper bounds of its terms together reach the threshold, the
-k-th best score so far. Block maxima make those bounds local. Here all lists share their block
-boundaries, so that the test is made for every block at once with array sums, and not by moving one
-cursor at a time. A short list is its own bound. The pivots that pass are scored from the highest
-bound down, which raises the threshold soonest.
+k-th best score so far. Work is skipped at three levels, all by the stored block bounds:
+
+- The shard, if the bounds of all the query's lists stay under the threshold.
+- A block, if it stays under the threshold even with the help of all longer lists. A document that
+  is also on a shorter list is that list's to propose.
+- A pivot, if the blocks that surround it in the query's lists stay under the threshold.
+
+Blocks are opened best first and several at a time, so the cursors of a step move as one array.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
 
-from cohortloom.llm.batches import bounds_of, owners, run_bounds
-
-# Each term's contribution is rounded to a whole number of these units. Sums are then exact, and
-# equal documents tie in whichever shard they lie.
-SCORE_UNIT = 2.0**-24
+from cohortloom.llm.batches import bounds_of, owners, ranges
+from cohortloom.llm.block_sweep import QUERIES_AT_ONCE, BlockSweep
+from cohortloom.llm.postings import (
+    BLOCK_BITS,
+    SCORE_UNIT,
+    BestHits,
+    PostingLists,
+    block_cuts,
+    blocks_per_list,
+    impacts,
+)
 
-# Documents of like length share a block until it holds so many postings, or so many documents.
-_BLOCK_POSTINGS = 500
-_BLOCK_DOCS = 4
-# A list gets block maxima if one document in so many is on it, as far as the table has room.
-_LONG_LIST_ONE_IN = 16
-_TABLE_CELLS = 1 << 23
-_QUERIES_AT_ONCE = 128
-_POSTINGS_AT_ONCE = 1 << 16
-# In place of its row in the table, what a term has whose list is short, or that has none.
-_SHORT, _ABSENT = -1, -2
+# A query of more terms is swept instead, if walking it could take more seeks than there are rows.
+_KEYWORDS = 12
+_NO_BLOCK = -1
 
 
 class ShardSearcher:
     """The posting lists of one shard, with the BM25 bounds that global statistics give them.
 
-    ``sizes`` cuts ``docs`` and ``counts`` into a list per term. A term's contribution to a score is
-    ``weight * count / (count + norm)``, with ``weights`` by term and ``norms`` by document.
-    Among equal scores the lower ``precedence`` wins.
+    A term's contribution to a score is ``weight * count / (count + norm(length))``, with
+    ``weights`` by term. Among equal scores the lower ``precedence`` wins. ``pivots`` counts the
+    documents whose bound was worked out, and ``scored`` those that were then scored.
     """
 
     def __init__(
         self,
-        sizes: np.ndarray,
-        docs: np.ndarray,
-        counts: np.ndarray,
+        lists: PostingLists,
         weights: np.ndarray,
-        norms: np.ndarray,
+        norm: Callable[[np.ndarray], np.ndarray],
         precedence: np.ndarray,
     ) -> None:
-        self.norms, self.precedence, self.scored = norms, precedence, 0
-        starts, weights = bounds_of(sizes), weights / SCORE_UNIT
-        # With each document beside its impact, fetching a list is one copy of memory.
-        wide = np.ceil(weights.max(initial=0)) >= 2**31
-        postings = np.empty((len(docs), 2), np.int64 if wide else np.int32)
-        postings[:, 0], impacts = docs, postings[:, 1]
-        for first, last in pairwise(run_bounds(starts[:-1] // _POSTINGS_AT_ONCE)):
-            listed = slice(starts[first], starts[last])
-            repeated = np.repeat(weights[first:last], sizes[first:last])
-            impacts[listed] = _impacts(repeated, counts[listed], norms[docs[listed]])
-        self.postings, self.starts = memoryview(postings.ravel()), 2 * starts
-
-        by_length = np.argsort(norms, kind="stable")
-        loads = np.bincount(docs, minlength=len(norms)).clip(_BLOCK_POSTINGS // _BLOCK_DOCS)
-        self.block_of = np.empty(len(norms), np.int64)
-        self.block_of[by_length] = owners(run_bounds(loads[by_length].cumsum() // _BLOCK_POSTINGS))
-
-        long = np.flatnonzero(sizes > max(len(norms) // _LONG_LIST_ONE_IN, 1))
-        long = long[np.argsort(-sizes[long])[: _TABLE_CELLS // max(len(norms), _QUERIES_AT_ONCE)]]
-        self.weights, self.row_of = weights[long], np.append(np.full(len(sizes), _SHORT), _ABSENT)
-        self.row_of[long] = np.arange(len(long))
-        # Maxima are rounded up to steps so coarse that single precision adds them without error.
-        self.step = np.ceil((self.weights.sum() + len(long) + 1) / 2**23)
-        self.maxima = np.zeros((len(long), self.block_of.max() + 1), np.float32)
-        self.counts = np.zeros((len(norms), len(long)), np.min_scalar_type(counts.max(initial=0)))
-        for row, term in enumerate(long):
-            listed = slice(starts[term], starts[term + 1])
-            steps = np.ceil(impacts[listed] / self.step).astype(np.float32)
-            np.maximum.at(self.maxima[row], self.block_of[docs[listed]], steps)
-            self.counts[docs[listed], row] = counts[listed]
+        self.lists, self.weights, self.norm = lists, weights / SCORE_UNIT, norm
+        self.precedence, self.pivots, self.scored = precedence, 0, 0
+        self.cuts, self.n_blocks = block_cuts(lists.sizes), blocks_per_list(lists.sizes)
+        self.first_block = bounds_of(self.n_blocks)
+        term = owners(self.first_block).astype(np.int64)
+        # One more unit covers rounding. The last entries are those of ``_NO_BLOCK``.
+        peaks = impacts(self.weights[term], lists.peak_counts, norm(lists.peak_lengths)) + 1
+        self.list_bounds = np.maximum.reduceat(peaks, self.first_block[:-1])
+        self.block_bounds = np.append(peaks, 0)
+        self.first_keys = term << 32 | lists.docs[self.cuts[:-1]]
+        self.last_keys = np.append(term << 32 | lists.docs[self.cuts[1:] - 1], -1)
+
+    @cached_property
+    def _sweep(self) -> BlockSweep:
+        return BlockSweep(self.lists, self.weights, self.norm(self.lists.lengths))
 
     def search(
-        self, terms: np.ndarray, bounds: np.ndarray, k: int
+        self, terms: np.ndarray, bounds: np.ndarray, k: int, floors: np.ndarray | float = 0.0
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each query, the ``k`` best documents that hold any of its terms, and their scores.
 
         The queries are a ragged array of distinct terms, with -1 for those that the shard lacks.
+        A query's floor is its first threshold: documents that score less are not returned.
         """
-        for first in range(0, len(bounds) - 1, _QUERIES_AT_ONCE):
-            cuts = bounds[first : first + _QUERIES_AT_ONCE + 1]
-            asked, cuts = terms[cuts[0] : cuts[-1]], cuts - cuts[0]
-            rows = self.row_of[asked]
-            long, short = np.flatnonzero(rows >= 0), np.flatnonzero(rows == _SHORT)
-            uses = np.zeros((len(cuts) - 1, len(self.maxima)), np.float32)
-            uses[owners(cuts)[long], rows[long]] = 1
-            for ceilings, long_rows, short_terms in zip(
-                uses @ self.maxima, _pieces(rows, long, cuts), _pieces(asked, short, cuts)
-            ):
-                yield self._top(ceilings * self.step, long_rows, self._sum_lists(short_terms), k)
-
-    def _sum_lists(self, terms: np.ndarray) -> np.ndarray:
-        spans = zip(self.starts[terms].tolist(), self.starts[terms + 1].tolist())
-        lists = b"".join([self.postings[start:stop] for start, stop in spans])
-        postings = np.frombuffer(lists, self.postings.format)
-        return np.bincount(postings[::2], postings[1::2], len(self.norms))
-
-    def _top(
-        self, ceilings: np.ndarray, rows: np.ndarray, known: np.ndarray, k: int
-    ) -> tuple[np.ndarray, np.ndarray]:
-        bounds, weights = ceilings.take(self.block_of), self.weights[rows]
-        bounds += known
-        # The first pivots are the highest bounds of a few stretches of the shard.
-        stride = min(3 * k, len(bounds))
-        stretches = bounds[: len(bounds) - len(bounds) % stride].reshape(stride, -1)
-        pivots = stretches.argmax(axis=1) + np.arange(0, stretches.size, stretches.shape[1])
-        best, scores = pivots[:0], bounds[:0]
-        while len(pivots):
-            if len(pivots) > stride:
-                pivots = pivots[bounds[pivots].argpartition(-stride)[-stride:]]
-            counts = self.counts[pivots].take(rows, axis=1)
-            exact = _impacts(weights, counts, self.norms[pivots, None]).sum(axis=1) + known[pivots]
-            best, scores = np.concatenate([best, pivots]), np.concatenate([scores, exact])
-            kept = np.lexsort((self.precedence[best], -scores))[:k]
-            best, scores, bounds[pivots] = best[kept], scores[kept], 0
-            self.scored, stride = self.scored + len(pivots), 4 * stride
-            pivots = (bounds >= max(scores[-1], 1)).nonzero()[0]
-        return best[scores > 0], scores[scores > 0] * SCORE_UNIT
-
-
-def _pieces(values: np.ndarray, chosen: np.ndarray, bounds: np.ndarray) -> Iterator[np.ndarray]:
-    """The rows of a ragged array, with only the items at the ``chosen`` places."""
-    kept = values[chosen]
-    return (kept[start:stop] for start, stop in pairwise(np.searchsorted(chosen, bounds).tolist()))
-
-
-def _impacts(weights: np.ndarray, counts: np.ndarray, norms: np.ndarray) -> np.ndarray:
-    impacts = counts + norms
-    np.divide(counts, impacts, out=impacts)
-    impacts *= weights
-    return np.ceil(impacts, out=impacts)
+        floors = np.broadcast_to(floors, len(bounds) - 1) / SCORE_UNIT
+        for first in range(0, len(floors), QUERIES_AT_ONCE):
+            spans = pairwise(bounds[first : first + QUERIES_AT_ONCE + 1].tolist())
+            queries = [
+                (terms[start:stop], BestHits(k, floor, self.precedence))
+                for (start, stop), floor in zip(spans, floors[first:])
+            ]
+            self._answer(queries)
+            yield from ((best.docs, best.scores * SCORE_UNIT) for _, best in queries)
+
+    def _answer(self, queries: list[tuple[np.ndarray, BestHits]]) -> None:
+        n_docs, broad = len(self.lists.lengths), []
+        for asked, best in queries:
+            terms = asked[asked >= 0].astype(np.int64)
+            if self.list_bounds[terms].sum() < best.threshold:
+                continue
+            if len(terms) > _KEYWORDS and len(terms) * self.lists.sizes[terms].sum() > n_docs:
+                broad.append((terms, best))
+            else:
+                self._walk(terms, best)
+        if broad:
+            self.pivots += n_docs * len(broad)
+            self.scored += self._sweep.search(broad)
+
+    def _walk(self, terms: np.ndarray, best: BestHits) -> None:
+        """Take pivots from the blocks that can still reach the threshold, best block first."""
+        terms = terms[np.argsort(-self.lists.sizes[terms], kind="stable")]
+        blocks = ranges(self.first_block[terms], self.n_blocks[terms])
+        longer = self.list_bounds[terms].cumsum() - self.list_bounds[terms]
+        ceilings = self.block_bounds[blocks] + np.repeat(longer, self.n_blocks[terms])
+        waiting, stride = np.argsort(-ceilings), 2
+        while len(waiting) and ceilings[waiting[0]] >= best.threshold:
+            turn, waiting, stride = waiting[:stride], waiting[stride:], 2 * stride
+            opened = blocks[turn[ceilings[turn] >= best.threshold]]
+            places = ranges(self.cuts[opened], self.cuts[opened + 1] - self.cuts[opened])
+            pivots = np.setdiff1d(self.lists.docs[places].astype(np.int64), best.docs)
+            around = self._blocks_around(terms, pivots)
+            hopeful = np.flatnonzero(self.block_bounds[around].sum(axis=1) >= best.threshold)
+            best.offer(pivots[hopeful], self._score(terms, pivots[hopeful], around[hopeful]))
+            self.pivots, self.scored = self.pivots + len(pivots), self.scored + len(hopeful)
+
+    def _blocks_around(self, terms: np.ndarray, pivots: np.ndarray) -> np.ndarray:
+        """For each pivot and term, the one block that may hold it. No posting is read for this."""
+        keys = terms << 32 | pivots[:, None]
+        blocks = np.searchsorted(self.first_keys, keys, side="right") - 1
+        return np.where(self.last_keys[blocks] >= keys, blocks, _NO_BLOCK)
+
+    def _score(self, terms: np.ndarray, pivots: np.ndarray, around: np.ndarray) -> np.ndarray:
+        """The exact scores of the pivots, by bisecting the blocks around them."""
+        pivot, term = np.nonzero(around != _NO_BLOCK)
+        blocks, docs = around[pivot, term], pivots[pivot]
+        place, last = self.cuts[blocks], self.cuts[blocks + 1] - 1
+        for bit in reversed(range(BLOCK_BITS)):
+            ahead = np.minimum(place + (1 << bit), last)
+            place = np.where(self.lists.docs[ahead] <= docs, ahead, place)
+        counts = np.where(self.lists.docs[place] == docs, self.lists.counts[place], 0)
+        gains = impacts(self.weights[terms[term]], counts, self.norm(self.lists.lengths[docs]))
+        return np.bincount(pivot, gains, len(pivots))

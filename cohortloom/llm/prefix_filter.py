@@ -17,7 +17,7 @@ _SLACK = 1e-9
 
 
 def _prefixes(sets: DataFrame, threshold: float) -> DataFrame:
-    """The items at which a set can first meet a similar one, and the ``largest`` that one can be."""
+    """The items at which a set can first meet a similar one, and that one's ``largest`` size."""
     items = sets.select(
         "node", "root", F.size("items").alias("size"), F.explode("items").alias("item")
     )

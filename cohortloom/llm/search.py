@@ -4,6 +4,9 @@ The corpus is indexed where it lies, in shards of bounded size. Queries are gath
 blocks that carry the corpus-wide weights of their terms. A task searches one shard for one block,
 reading both from storage, and the shards' best hits are merged. As all shards score with the same
 statistics, the merged result is that of a single index.
+
+A few pilot shards are searched first. A query's k-th best score there is its first threshold in all
+other shards, which then skip whatever cannot reach it, up to the whole shard.
 """
 
 from dataclasses import dataclass
@@ -27,14 +30,16 @@ from cohortloom.llm.batches import (
 )
 from cohortloom.llm.block_max import ShardSearcher
 from cohortloom.llm.frames import deal_into_groups, text_rows
+from cohortloom.llm.postings import PostingLists, blocks_per_list
 from cohortloom.llm.words import count_pairs, split_words
 from cohortloom.sources.workspace import materialize, output_folder
 
-# ``sizes`` cuts the binary columns into lists. Each is an array of unsigned little-endian integers,
-# as narrow as its largest value allows.
+# The arrays of ``PostingLists``. Each binary column holds unsigned little-endian integers, as
+# narrow as its largest value allows.
 _SHARD = (
     "shard long, doc_ids array<long>, lengths array<long>, n_words long, "
-    "terms array<string>, sizes array<int>, docs binary, counts binary"
+    "terms array<string>, sizes array<int>, docs binary, counts binary, "
+    "peak_counts binary, peak_lengths binary"
 )
 _BLOCK = (
     "block long, query_ids array<long>, asked array<string>, term_counts array<int>, codes binary"
@@ -45,6 +50,7 @@ _HITS = (
     "hits array<struct<negated: double, unnamed: boolean, doc_id: long>>"
 )
 _MERGE_FAN_IN = 256
+_PILOT_SHARE = 1 / 8
 
 
 def _one_binary(values: np.ndarray) -> pa.BinaryArray:
@@ -60,21 +66,36 @@ def _integers(cell: pa.BinaryScalar, count: int) -> np.ndarray:
 def _index_shard(shard: int, batch: pa.RecordBatch) -> pa.RecordBatch:
     words = split_words(batch["text"])
     pa.default_memory_pool().release_unused()
-    term, docs, counts = count_pairs(words.codes, owners(words.bounds))
+    # Documents are numbered by length, so a block holds like ones and its bound is tight.
+    lengths = np.diff(words.bounds)
+    by_length = np.argsort(lengths, kind="stable")
+    numbers = np.argsort(by_length).astype(np.int32)
+    term, docs, counts = count_pairs(words.codes, np.repeat(numbers, lengths))
+    lists = PostingLists.with_peaks(lengths[by_length], np.diff(run_bounds(term)), docs, counts)
     return pa.record_batch(
         {
             "shard": [shard],
-            "doc_ids": one_list(batch["doc_id"]),
-            "lengths": one_list(np.diff(words.bounds)),
+            "doc_ids": one_list(batch["doc_id"].take(by_length)),
+            "lengths": one_list(lists.lengths),
             "n_words": [len(words.codes)],
             "terms": one_list(words.vocabulary.view(pa.string())),
-            "sizes": one_list(np.diff(run_bounds(term)).astype(np.int32)),
-            "docs": _one_binary(docs),
-            "counts": _one_binary(counts),
+            "sizes": one_list(lists.sizes.astype(np.int32)),
+            "docs": _one_binary(lists.docs),
+            "counts": _one_binary(lists.counts),
+            "peak_counts": _one_binary(lists.peak_counts),
+            "peak_lengths": _one_binary(lists.peak_lengths),
         }
     )
 
 
+def _stored_lists(shard: dict[str, pa.Scalar]) -> PostingLists:
+    lengths, sizes = (shard[name].values.to_numpy() for name in ("lengths", "sizes"))
+    n_postings, n_blocks = sizes.sum(), blocks_per_list(sizes).sum()
+    postings = (_integers(shard[name], n_postings) for name in ("docs", "counts"))
+    peaks = (_integers(shard[name], n_blocks) for name in ("peak_counts", "peak_lengths"))
+    return PostingLists(lengths, sizes, *postings, *peaks)
+
+
 def _query_block(block: int, batch: pa.RecordBatch) -> pa.RecordBatch:
     words = split_words(batch["text"])
     query, codes, _ = count_pairs(owners(words.bounds), words.codes)
@@ -92,22 +113,24 @@ def _query_block(block: int, batch: pa.RecordBatch) -> pa.RecordBatch:
 def _search_cell(
     cell: dict[str, pa.Scalar], k: int, k1: float, b: float, mean: float
 ) -> pa.RecordBatch:
-    doc_ids, sizes = cell["doc_ids"].values, cell["sizes"].values.to_numpy()
+    doc_ids, lists = cell["doc_ids"].values, _stored_lists(cell)
     place = pc.index_in(cell["asked"].values, cell["terms"].values).fill_null(-1).to_numpy()
-    weights = np.zeros(len(sizes))
+    weights = np.zeros(len(lists.sizes))
     weights[place[place >= 0]] = (k1 + 1) * cell["idf"].values.to_numpy()[place >= 0]
     searcher = ShardSearcher(
-        sizes,
-        _integers(cell["docs"], sizes.sum()),
-        _integers(cell["counts"], sizes.sum()),
+        lists,
         weights,
-        norms=k1 * (1 - b + b * np.maximum(cell["lengths"].values.to_numpy(), 1) / mean),
+        norm=lambda lengths: k1 * (1 - b + b * np.maximum(lengths, 1) / mean),
         precedence=pc.rank(doc_ids).to_numpy(),
     )
     bounds = bounds_of(cell["term_counts"].values.to_numpy())
-    found = list(searcher.search(place[_integers(cell["codes"], bounds[-1])], bounds, k))
+    floors = np.zeros(len(bounds) - 1)
+    if "floors" in cell and cell["floors"].is_valid:
+        ordinals, reached = cell["floors"].values.flatten()
+        floors[ordinals.to_numpy()] = reached.to_numpy()
+    found = list(searcher.search(place[_integers(cell["codes"], bounds[-1])], bounds, k, floors))
     best, scores = zip(*found)
-    ids = doc_ids.take(np.concatenate(best))
+    ids, n_hits = doc_ids.take(np.concatenate(best)), np.array([len(each) for each in best])
     hits = pa.StructArray.from_arrays(
         [-np.concatenate(scores), ids.is_null(), ids], ["negated", "unnamed", "doc_id"]
     )
@@ -117,9 +140,9 @@ def _search_cell(
             "ordinal": np.arange(len(found), dtype=np.int32),
             "query_id": cell["query_ids"].values,
             "shard": pa.repeat(cell["shard"], len(found)),
-            "hits": list_array(bounds_of([len(each) for each in best]), hits),
+            "hits": list_array(bounds_of(n_hits), hits),
         }
-    )
+    ).filter(n_hits > 0)
 
 
 def _search_cells(batches: Batches, **settings: float) -> Batches:
@@ -129,6 +152,22 @@ def _search_cells(batches: Batches, **settings: float) -> Batches:
             pa.default_memory_pool().release_unused()
 
 
+def _shard_hits(shards: DataFrame, blocks: DataFrame, **settings: float) -> DataFrame:
+    """The hits of every query of the stored ``blocks`` in each of the ``shards``."""
+    blocks = blocks.coalesce(max(blocks.count(), 1))
+    # The hint pairs stored partitions directly: neither side is shuffled or broadcast.
+    cells = shards.hint("shuffle_replicate_nl").join(blocks)
+    return cells.mapInArrow(partial(_search_cells, **settings), _HITS)
+
+
+def _with_floors(blocks: DataFrame, found: DataFrame, k: int) -> DataFrame:
+    """``blocks`` with the ``k``-th best score of each query that has so many hits in ``found``."""
+    floor = F.struct("ordinal", (-F.element_at("hits", k)["negated"]).alias("score"))
+    full = found.where(F.size("hits") == k)
+    floors = full.groupBy("block").agg(F.collect_list(floor).alias("floors"))
+    return materialize(blocks.hint("merge").join(floors, "block", "left"))
+
+
 def _merge(found: DataFrame, shards: int, k: int) -> DataFrame:
     """The best hits of each query, merged in a tree so that no group grows with the corpus."""
     best = F.slice(F.sort_array(F.flatten(F.collect_list("hits"))), 1, k).alias("hits")
@@ -151,7 +190,8 @@ class SearchIndex:
     ) -> "SearchIndex":
         """Index every word of ``docs`` into the new folder ``path``, by default a shared one.
 
-        Each row is a document, even if it is repeated. A null text is a document without words.
+        Each row is a document, even if it is repeated. A null text is a document without words,
+        and a very long one is indexed whole. Columns besides ``doc_id`` and ``text`` are ignored.
         """
         path = output_folder(docs.sparkSession, path, "search-index")
         writer = text_rows(docs).mapInArrow(per_block(_index_shard, shard_bytes), _SHARD).write
@@ -198,18 +238,23 @@ class SearchIndex:
         count once each. A term's weight is ``ln(1 + (N - df + 0.5) / (df + 0.5))``. Equal scores
         rank by ``doc_id``, nulls last. Only documents that share a word with the query are hits,
         so a null or empty query has none. A repeated query row is answered each time. An empty
-        index, or an empty table of queries, gives no rows.
+        index, or an empty table of queries, gives no rows. Further columns are ignored.
         """
         if k < 1 or k1 <= 0 or not 0 <= b <= 1:
             raise ValueError("k and k1 must be positive, and b between 0 and 1")
-        totals = self.shards.agg(F.count("*"), F.sum(F.size("lengths")), F.sum("n_words")).first()
+        *totals, last_pilot = self.shards.agg(
+            F.count("*"),
+            F.sum(F.size("lengths")),
+            F.sum("n_words"),
+            F.zeroifnull(F.percentile_approx("shard", _PILOT_SHARE)),
+        ).first()
         n_shards, n_docs, n_words = (total or 1 for total in totals)
         blocks = self._weighted_blocks(queries, n_docs, block_bytes)
-        blocks = blocks.coalesce(max(blocks.count(), 1))
-        # The hint pairs stored partitions directly: neither side is shuffled or broadcast.
-        cells = self.shards.hint("shuffle_replicate_nl").join(blocks)
-        search = partial(_search_cells, k=k, k1=k1, b=b, mean=n_words / n_docs)
-        merged = _merge(cells.mapInArrow(search, _HITS), n_shards, k)
+        hits_in = partial(_shard_hits, k=k, k1=k1, b=b, mean=n_words / n_docs)
+        pilot = F.col("shard") <= last_pilot
+        early = materialize(_merge(hits_in(self.shards.where(pilot), blocks), n_shards, k))
+        late = hits_in(self.shards.where(~pilot), _with_floors(blocks, early, k))
+        merged = _merge(early.unionByName(late), n_shards, k)
         return merged.select("query_id", F.posexplode("hits").alias("place", "hit")).select(
             "query_id",
             (F.col("place") + 1).alias("rank"),

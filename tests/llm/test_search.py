@@ -8,6 +8,7 @@ import pytest
 
 from cohortloom.llm.block_max import ShardSearcher
 from cohortloom.llm.jobs import related_documents
+from cohortloom.llm.postings import SCORE_UNIT, PostingLists
 from cohortloom.llm.search import SearchIndex
 from tests.llm.corpus import odd_rows, prose, words
 
@@ -69,14 +70,77 @@ def test_the_job_searches_with_every_twentieth_document(spark, small_dir):
     assert_same_hits(related_documents(spark, small_dir).collect(), exhaustive(docs, queries, 10))
 
 
+def searcher_of(matrix, lengths, weights, norm):
+    """A searcher over a matrix of counts, with a row per term and a column per document."""
+    term, docs = np.nonzero(matrix)
+    lists = PostingLists.with_peaks(lengths, np.bincount(term), docs, matrix[term, docs])
+    return ShardSearcher(lists, weights, norm, np.arange(len(lengths)))
+
+
+def answer(searcher, terms, k=10, floor=0.0):
+    ((docs, scores),) = searcher.search(np.array(terms), np.array([0, len(terms)]), k, floor)
+    return docs.tolist(), scores.tolist()
+
+
+@pytest.mark.parametrize("k1, b", [(1.2, 0.75), (0.1, 0.0), (3.0, 1.0)])
+def test_stored_bounds_lose_no_hit_or_tie_under_any_parameters(k1, b):
+    def norm(lengths):
+        return k1 * (1 - b + b * lengths / 90)
+
+    random = np.random.default_rng(1)
+    lengths = np.tile(random.integers(5, 400, 700), 3)
+    matrix = np.tile(random.poisson(np.outer(0.2 / np.arange(1, 61) ** 1.8, lengths[:700])), 3)
+    matrix[:, 0] += 1
+    weights = np.log1p(len(lengths) / np.count_nonzero(matrix, axis=1))
+    searcher = searcher_of(matrix, lengths, weights, norm)
+    for _ in range(300):
+        terms, k = random.choice(60, random.integers(1, 20), replace=False), random.integers(1, 30)
+        shares = matrix[terms] / (matrix[terms] + norm(lengths))
+        scores = np.ceil(shares * weights[terms, None] / SCORE_UNIT).sum(axis=0) * SCORE_UNIT
+        ranking = np.argsort(-scores, kind="stable")
+        floor = random.choice([0.0, scores[ranking[5]], scores[ranking[40]]])
+        best = [doc for doc in ranking[:k] if scores[doc] >= max(floor, SCORE_UNIT)]
+        assert answer(searcher, [*terms, -1], k, floor) == (best, scores[best].tolist())
+
+
+def shard_with_rare_words(unrelated):
+    """Term 0 is in every document, and terms 1 to 3 are in some of the first 200."""
+    random = np.random.default_rng(2)
+    matrix = np.zeros((4, 200 + unrelated), int)
+    matrix[0], matrix[1:, :200] = 1, random.poisson(0.4, (3, 200))
+    lengths, weights = 50 + np.arange(200 + unrelated) % 100, np.array([0.1, 9.0, 8.0, 7.0])
+    return searcher_of(matrix, lengths, weights, lambda lengths: 0.3 + 0.009 * lengths)
+
+
+@pytest.mark.parametrize("terms", [[1], [1, 2, 3], [0, 1]])
+def test_the_work_of_a_rare_query_does_not_grow_with_unrelated_documents(terms):
+    small, large = shard_with_rare_words(1_000), shard_with_rare_words(100_000)
+    assert answer(small, terms) == answer(large, terms)
+    assert 0 < small.pivots == large.pivots < 200
+
+
+def test_a_shard_that_cannot_reach_the_floor_is_skipped():
+    searcher = shard_with_rare_words(1_000)
+    assert answer(searcher, [0, 1], floor=9.5) == ([], [])
+    assert searcher.pivots == 0
+
+
+def test_most_blocks_of_a_long_list_are_never_opened():
+    lengths = 20 + np.arange(50_000) // 50
+    matrix = 1 + np.random.default_rng(3).poisson(0.002 * lengths)[None]
+    searcher = searcher_of(matrix, lengths, np.ones(1), lambda lengths: 0.3 + 0.002 * lengths)
+    scores = matrix[0] / (matrix[0] + 0.3 + 0.002 * lengths)
+    assert answer(searcher, [0])[1] == pytest.approx(np.sort(scores)[::-1][:10], rel=1e-6)
+    assert searcher.pivots < 50_000 / 50
+
+
 def test_most_documents_are_skipped_and_no_hit_is_lost():
     random = np.random.default_rng(0)
     lengths = random.integers(20, 200, 5_000)
     matrix = random.poisson(np.outer(0.15 / np.arange(1, 401), lengths))
-    term, docs = np.nonzero(matrix)
-    sizes, norms = np.bincount(term), 0.3 + 0.9 * lengths / lengths.mean()
-    weights = np.log1p(len(lengths) / sizes)
-    searcher = ShardSearcher(sizes, docs, matrix[term, docs], weights, norms, np.arange(5_000))
+    norms = 0.3 + 0.9 * lengths / lengths.mean()
+    weights = np.log1p(len(lengths) / np.count_nonzero(matrix, axis=1))
+    searcher = searcher_of(matrix, lengths, weights, lambda some: 0.3 + 0.9 * some / lengths.mean())
     for n_terms in (1, 2, 5, 20):
         terms = random.choice(400, n_terms, replace=False)
         scores = (weights[terms, None] * matrix[terms] / (matrix[terms] + norms)).sum(axis=0)
@@ -88,3 +152,7 @@ def test_most_documents_are_skipped_and_no_hit_is_lost():
 @pytest.mark.parametrize("docs", [[], [(1, None), (2, "?")]])
 def test_a_corpus_without_words_has_no_hits(corpus, table, docs):
     assert SearchIndex.build(corpus(docs)).search(table(QUERIES, (1, "word"))).collect() == []
+
+
+def test_no_queries_give_no_hits(corpus, table):
+    assert SearchIndex.build(corpus([(1, "word")])).search(table(QUERIES)).collect() == []
