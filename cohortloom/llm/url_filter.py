@@ -8,6 +8,7 @@ tree is grown from counts per distinct path shape, so a large host is spread lik
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -108,9 +109,9 @@ def _parents() -> Column:
 
 def _steps(paths: DataFrame) -> DataFrame:
     """A row for each segment of each path, with the node of the host's tree that it hangs from."""
-    sited = paths.withColumns({"site": F.xxhash64("host"), "parents": _parents()})
+    hashed = paths.withColumn("parents", _parents())
     steps = F.posexplode(F.arrays_zip("parents", "segments")).alias("depth", "step")
-    return sited.select("path_no", "site", *_COUNTS, steps).selectExpr(
+    return hashed.select("path_no", "site", *_COUNTS, steps).selectExpr(
         "path_no", "site", *_COUNTS, "depth", "step.parents AS parent", "step.segments AS segment"
     )
 
@@ -145,9 +146,14 @@ def _generalise(paths: DataFrame, settings: TemplateSettings) -> DataFrame:
     """Merge branches from the root down until none is left to merge.
 
     A pass changes only the first mergeable segment of a path, so that what lies below is judged
-    on the counts of the merged subtrees.
+    on the counts of the merged subtrees. A host without a merge is settled and takes no part in
+    later passes, so one deep tree does not have all the others walked again.
     """
+    settled = []
     while not (merges := materialize(_merges(_steps(paths), settings))).isEmpty():
+        changing = broadcast_if_small(merges.select("site").distinct())
+        settled.append(join_on(paths, changing, ["site"], "anti"))
+        paths = join_on(paths, changing, ["site"], "semi")
         first = (
             _steps(paths)
             .join(merges, [*_PARENT, "segment"])
@@ -158,7 +164,7 @@ def _generalise(paths: DataFrame, settings: TemplateSettings) -> DataFrame:
         segments = F.transform("segments", lambda old, at: F.when(at == depth, new).otherwise(old))
         changed = paths.join(first, "path_no", "left").withColumn("segments", segments)
         paths = materialize(changed.drop("first"))
-    return paths
+    return materialize(reduce(DataFrame.unionByName, settled, paths)) if settled else paths
 
 
 def learn_templates(urls: DataFrame, settings: TemplateSettings = TemplateSettings()) -> DataFrame:
@@ -171,7 +177,11 @@ def learn_templates(urls: DataFrame, settings: TemplateSettings = TemplateSettin
         F.count("label").alias("labelled"),
         F.count_if("label").alias("bad"),
     )
-    numbered = {"path_no": F.monotonically_increasing_id(), "segments": F.split("shape", "/")}
+    numbered = {
+        "path_no": F.monotonically_increasing_id(),
+        "site": F.xxhash64("host"),
+        "segments": F.split("shape", "/"),
+    }
     paths = _generalise(materialize(paths.withColumns(numbered)), settings)
     paths = paths.withColumn("template", F.array_join("segments", "/"))
 

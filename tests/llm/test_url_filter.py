@@ -8,6 +8,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from cohortloom.llm import url_filter
 from cohortloom.llm.jobs import URL_RULES, url_verdicts
 from cohortloom.llm.url_filter import UrlRule, judge_urls
 from tests.llm.corpus import runs_python, with_clashes
@@ -125,6 +126,24 @@ def test_templates_purities_and_verdicts_equal_those_of_a_plain_tree(table):
     assert_rows(judged.select("url", "template", "purity", "verdict"), expected)
 
 
+def test_settled_hosts_take_no_part_in_later_passes(table, monkeypatch):
+    walked, steps = [], url_filter._steps
+
+    def noting_hosts(paths):
+        walked.append({row.host for row in paths.select("host").collect()})
+        return steps(paths)
+
+    monkeypatch.setattr(url_filter, "_steps", noting_hosts)
+    urls = [f"http://flat.test/{name}" for name in NAMES[:3]]
+    urls += [f"http://wide.test/{name}" for name in NAMES]
+    urls += [f"http://deep.test/{name}/{name}/{name}" for name in NAMES]
+    rows = [(url, "deep" in url) for url in urls]
+    judged = judge_urls(table("url string, spam boolean", *rows), is_bad=F.col("spam"))
+    assert_rows(judged.select("url", "template", "purity", "verdict"), plain_tree(rows))
+    assert [len(hosts) for hosts in walked] == [3, 2, 2, 1, 1, 1, 1]
+    assert walked[-1] == {"deep.test"}
+
+
 def test_rules_of_equal_length_block(table):
     rules = [UrlRule("allow", "a.test", "/"), UrlRule("block", "test", "/xy")]
     judged = judge_urls(table("url string", ("http://a.test/xyz",)), rules)
