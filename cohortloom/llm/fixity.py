@@ -33,6 +33,7 @@ _FAN_BITS = 8
 _ROOT_LEVEL = 3
 MAX_ARCHIVE_BYTES = RANGE_BYTES << _FAN_BITS * _ROOT_LEVEL
 _NODES_AT_ONCE = 256
+_TASK_BYTES = 64 << 20
 
 _TREES = (
     "replica string, archive string, node long, digest binary, flawed boolean, "
@@ -54,8 +55,10 @@ def _archives(spark: SparkSession, folder: str, load: bool) -> DataFrame:
     if (tree := Tree.at(spark, folder)) is None:
         raise ValueError(f"tasks cannot stream the files of {folder}; have them loaded instead")
     files = tree.files(spark).where(has_extension(F.col("name"), _EXTENSIONS))
-    # Archives are large, so each gets a task.
-    spread = files.repartition(min(files.count() + 1, MAX_PARTITIONS), "name")
+    # Large archives get a task each, and small ones share theirs.
+    count, size = files.agg(F.count("*"), F.zeroifnull(F.sum("size"))).first()
+    tasks = max(size // _TASK_BYTES, spark.sparkContext.defaultParallelism)
+    spread = files.repartition(min(tasks, max(count, 1), MAX_PARTITIONS))
     return spread.select("name", F.concat(F.lit(f"{tree.root}/"), "name")).toDF("archive", "uri")
 
 
