@@ -14,7 +14,7 @@ from pyspark.sql.types import ArrayType
 from cohortloom.functions import rules
 from cohortloom.functions.documents import parse_document, string_records
 from cohortloom.functions.names import column
-from cohortloom.operators.joins import join_on
+from cohortloom.operators.joins import join_on, never_broadcast
 
 
 def failed_checks(broken: Mapping[str, Column]) -> Column:
@@ -72,7 +72,7 @@ def check_size(
 def check_unique(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows that share their ``keys`` with another row, with the key's ``n_rows``."""
     repeated = df.groupBy(*keys).agg(F.count("*").alias("n_rows")).where(F.col("n_rows") > 1)
-    return join_on(df, repeated, keys, "inner")
+    return join_on(df, never_broadcast(repeated), keys, "inner")
 
 
 def check_references(
@@ -94,4 +94,4 @@ def check_references(
     if ignore_case:
         pointers = pointers.withColumn("missing", F.lower("missing"))
         targets = targets.withColumn("missing", F.lower("missing"))
-    return join_on(pointers, targets.distinct(), [*within, "missing"], "left_anti")
+    return join_on(pointers, never_broadcast(targets.distinct()), [*within, "missing"], "left_anti")
