@@ -5,6 +5,7 @@ import json
 import pytest
 from pyspark.sql import DataFrame
 
+from cohortloom.plans.dictionary.gate import dictionary_release_gate
 from cohortloom.plans.dictionary.lint import dictionary_lint
 from tests.support import settings
 
@@ -82,3 +83,9 @@ def test_the_lint_broadcasts_no_list_of_files(spark, dictionaries, most_rows_bro
     findings = dictionary_lint(spark, dictionaries)
     assert most_rows_broadcast(findings) == 0
     assert findings.groupBy("check_name").count().collect() == [("domain_exists", 2 * N_ROWS)]
+
+
+def test_the_gate_broadcasts_only_studies_and_versions(spark, dictionaries, most_rows_broadcast):
+    findings = dictionary_release_gate(spark, dictionaries)
+    assert most_rows_broadcast(findings) <= 2
+    assert findings.groupBy("status").count().collect() == [("known", N_ROWS)]
