@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cohortloom.functions.recode import first_match
 from cohortloom.operators.graph import shortest_hops
-from cohortloom.operators.joins import join_on
+from cohortloom.operators.joins import broadcast_if_small, join_on
 from cohortloom.operators.reshape import stack_by_name
 from cohortloom.operators.sequences import OrderedGroups
 from cohortloom.plans.dictionary.lint import description_links, variable_names
@@ -58,7 +58,8 @@ def variable_changes(files: DataFrame, steps: DataFrame) -> DataFrame:
     single aggregate picks the first file of either side and compares the two.
     """
     step = ["study", "old_version", "new_version"]
-    sides = steps.withColumn("dict_version", F.explode(F.array("old_version", "new_version")))
+    versions = F.explode(F.array("old_version", "new_version"))
+    sides = broadcast_if_small(steps.withColumn("dict_version", versions))
     definition = F.sha2(F.to_json(F.array(*DEFINING_FIELDS)), 256).alias("definition")
     file = F.struct("file_id", definition, "file_path").alias("file")
     variables = parse_files(of_kind(files, VARIABLES)).where("loadable")

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from cohortloom.plans.dictionary.gate import dictionary_release_gate
+from cohortloom.plans.dictionary.history import dictionary_version_policy
 from cohortloom.plans.dictionary.lint import dictionary_lint
 from tests.support import settings
 
@@ -89,3 +90,9 @@ def test_the_gate_broadcasts_only_studies_and_versions(spark, dictionaries, most
     findings = dictionary_release_gate(spark, dictionaries)
     assert most_rows_broadcast(findings) <= 2
     assert findings.groupBy("status").count().collect() == [("known", N_ROWS)]
+
+
+def test_the_version_policy_broadcasts_no_variables(spark, dictionaries, most_rows_broadcast):
+    steps = dictionary_version_policy(spark, dictionaries)
+    assert most_rows_broadcast(steps) <= 2
+    assert steps.collect() == [("s", "1.0.0", "1.0.1", "patch", 0, 0, 0, 0, False)]
