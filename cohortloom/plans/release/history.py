@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortloom.operators.checksums import Sieve
-from cohortloom.operators.joins import join_on, left_merge
+from cohortloom.operators.joins import join_on, left_merge, never_broadcast
 from cohortloom.operators.reshape import stack_by_name
 from cohortloom.operators.sequences import OrderedGroups
 from cohortloom.plans.release.datasets import KEYED, flag_folding, read_extracts
@@ -52,7 +52,7 @@ def _timeline(extracts: Sequence[DataFrame], arrived: Column) -> DataFrame:
     periods = OrderedGroups.by_value(changes, VISIT_KEY, "newest_first")
     periods = periods.with_previous([VALID_FROM], "next")
     drug_rows = drugs.groupBy(*VISIT_KEY).agg(F.min(SOURCE_ORDER).alias("drug_row"))
-    return join_on(periods, drug_rows, VISIT_KEY, "left").select(
+    return join_on(periods, never_broadcast(drug_rows), VISIT_KEY, "left").select(
         *VISIT_KEY, VALID_FROM, F.col("next")[VALID_FROM].alias(VALID_TO), *STATE
     )
 
@@ -60,11 +60,12 @@ def _timeline(extracts: Sequence[DataFrame], arrived: Column) -> DataFrame:
 def _with_columns(periods: DataFrame, extracts: Sequence[DataFrame]) -> DataFrame:
     """Add the columns of the rows that make up each state; other rows are not shuffled."""
     visits, covariates, drugs = extracts
-    flags = flag_folding(drugs, visits, covariates)
+    flags, widened = flag_folding(drugs, visits, covariates), periods
     for row, extract in zip(STATE, (visits, covariates, flags.fold(drugs))):
         rows = extract.drop(*VISIT_KEY).withColumnRenamed(SOURCE_ORDER, row)
-        periods = left_merge(periods, Sieve(periods, F.col(row)).filter(rows, F.col(row)), [row])
-    return flags.unfold(periods)
+        needed = Sieve(periods, F.col(row)).filter(rows, F.col(row))
+        widened = left_merge(widened, never_broadcast(needed), [row])
+    return flags.unfold(widened)
 
 
 def record_visit_history(

@@ -17,7 +17,7 @@ from cohortloom.concurrency import run_together
 from cohortloom.functions.names import quoted
 from cohortloom.operators.checksums import Sieve, row_checksum
 from cohortloom.operators.dedup import dedup_first
-from cohortloom.operators.joins import join_on
+from cohortloom.operators.joins import join_on, never_broadcast
 from cohortloom.sources.storage import RECEIPT, child, list_names, make_way, read_note, write_note
 from cohortloom.sources.workspace import materialize_measured
 
@@ -80,7 +80,7 @@ class History:
 
         def widen(new: DataFrame) -> DataFrame:
             candidates = Sieve(new, F.col(_CONTENT)).filter(rows, F.col(_CONTENT))
-            return join_on(candidates, new, [*self.keys, _CONTENT], "inner")
+            return join_on(candidates, never_broadcast(new), [*self.keys, _CONTENT], "inner")
 
         states = rows.select(*self.keys, _CONTENT, F.expr(f"NULL::TIMESTAMP_NTZ AS {VALID_TO}"))
         self._store_changes(states, F.col(VALID_TO).isNull(), moment_of(time), widen)
@@ -152,7 +152,8 @@ class History:
             for part in ("opened", "ended")
         )
         period = [*self.keys, _OPENED_BY]
-        amended = join_on(opened, dedup_first(ended, period, F.desc(_ENDED_BY)), period, "left")
+        last_ends = dedup_first(ended, period, F.desc(_ENDED_BY))
+        amended = join_on(opened, never_broadcast(last_ends), period, "left")
         return (
             amended.withColumn(VALID_TO, F.expr(f"nvl2({_ENDED_BY}, {_NEW_END}, {VALID_TO})"))
             .where(f"NOT {VALID_FROM} <=> {VALID_TO}")

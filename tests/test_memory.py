@@ -1,6 +1,7 @@
 """What the driver and a single task have to hold stays small as the tables grow."""
 
 import json
+from datetime import datetime
 
 import pytest
 from pyspark.sql import DataFrame
@@ -8,6 +9,7 @@ from pyspark.sql import DataFrame
 from cohortloom.plans.dictionary.gate import dictionary_release_gate
 from cohortloom.plans.dictionary.history import dictionary_version_policy
 from cohortloom.plans.dictionary.lint import dictionary_lint
+from cohortloom.plans.release.history import visit_record_history
 from tests.support import settings
 
 N_ROWS = 300
@@ -96,3 +98,22 @@ def test_the_version_policy_broadcasts_no_variables(spark, dictionaries, most_ro
     steps = dictionary_version_policy(spark, dictionaries)
     assert most_rows_broadcast(steps) <= 2
     assert steps.collect() == [("s", "1.0.0", "1.0.1", "patch", 0, 0, 0, 0, False)]
+
+
+@pytest.fixture
+def extracts(tables):
+    """Visits that each have a drug row and a diary, and covariates that came a year later."""
+    keys = [{"src_row": n, "subj_id": n, "visit_no": 1} for n in range(N_ROWS)]
+    return tables(
+        clinic_visits=[key | {"received_at": datetime(2025, 1, 1)} for key in keys],
+        late_covariates=[key | {"delivered_at": datetime(2026, 1, 1), "crp": 2.0} for key in keys],
+        drug_flags=[key | {"dr001": 1} for key in keys],
+        drug_classes=[{"drug": "dr001", "drug_class": "thyroid_med"}],
+        mslt_diaries=keys,
+    )
+
+
+def test_the_visit_history_broadcasts_no_extract(spark, extracts, most_rows_broadcast):
+    periods = visit_record_history(spark, extracts)
+    assert most_rows_broadcast(periods) < N_ROWS / 10
+    assert dict(periods.groupBy("crp").count().collect()) == {None: N_ROWS, 2.0: N_ROWS}
