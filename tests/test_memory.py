@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from cohortloom.plans.dictionary.gate import dictionary_release_gate
 from cohortloom.plans.dictionary.history import dictionary_version_policy
 from cohortloom.plans.dictionary.lint import dictionary_lint
+from cohortloom.plans.measures.drugs import medication_classes
 from cohortloom.plans.release.history import visit_record_history
 from tests.support import settings
 
@@ -117,3 +118,9 @@ def test_the_visit_history_broadcasts_no_extract(spark, extracts, most_rows_broa
     periods = visit_record_history(spark, extracts)
     assert most_rows_broadcast(periods) < N_ROWS / 10
     assert dict(periods.groupBy("crp").count().collect()) == {None: N_ROWS, 2.0: N_ROWS}
+
+
+def test_medication_classes_broadcast_no_drug_rows(spark, extracts, most_rows_broadcast):
+    classes = medication_classes(spark, extracts)
+    assert most_rows_broadcast(classes) == 0
+    assert classes.where("thyroid_med = 1 AND htn_med = 0").count() == N_ROWS
