@@ -11,10 +11,13 @@ from cohortloom.functions.scoring import (
     minutes,
     oxygen_reading,
 )
+from cohortloom.operators.checksums import Sieve
+from cohortloom.operators.joins import never_broadcast
+from cohortloom.operators.reshape import stack_by_name
 from cohortloom.operators.sequences import merge_touching
 from cohortloom.operators.sleep import EPOCH
-from cohortloom.sources.workspace import output_folder
-from cohortloom.streaming.runtime import catch_up, stream_table
+from cohortloom.sources.workspace import materialize, output_folder
+from cohortloom.streaming.runtime import catch_up, catch_up_from_log, stream_table
 from cohortloom.study import VISIT_KEY
 
 _EPOCH_KEY = "subj_id BIGINT, visit_no BIGINT, epoch_no BIGINT"
@@ -105,8 +108,8 @@ def episodes(spells: DataFrame) -> DataFrame:
 def events_with_stage(events: DataFrame, epochs: DataFrame) -> DataFrame:
     """Each event with the stage, position and saturation of the epoch in which it starts.
 
-    Every epoch has to be remembered for events that are still to come. Epochs are deduplicated by
-    the key that they are joined on, so the larger stream is shuffled once for both steps.
+    Both may be tables or streams. Epochs are deduplicated by the key that they are joined on, so
+    the larger side is shuffled once for both steps.
     """
     epoch = [*VISIT_KEY, EPOCH]
     timed = events.where("start_sec IS NOT NULL").dropDuplicates(["event_id"])
@@ -149,9 +152,20 @@ def stream_events_with_stage(
     """Give each breathing event its sleep stage and position, whichever stream comes first.
 
     Events and epochs are scored apart and arrive apart. An event waits for its epoch for as long as
-    it takes.
+    it takes, and every epoch is kept for events that are still to come. Few epochs have an event,
+    so each batch sieves the kept ones by its waiting events before anything is shuffled.
     """
     work_dir = output_folder(spark, output, "events-with-stage")
     events = stream_table(spark, data_dir, "breathing_events", EVENT_SCHEMA, work_dir)
     epochs = stream_table(spark, data_dir, "sleep_epochs", STAGE_SCHEMA, work_dir)
-    return catch_up(events_with_stage(events, epochs), ["event_id"], work_dir, mode="append")
+    arrivals = stack_by_name(events.withColumn("is_event", F.lit(True)), epochs)
+
+    def newly_met(arrived: DataFrame, met: DataFrame) -> DataFrame:
+        known = arrived.where("is_event").select(events.columns)
+        waiting = materialize(known.join(never_broadcast(met), "event_id", "anti"))
+        awaited = Sieve(waiting, F.xxhash64(*VISIT_KEY, epoch_at(F.col("start_sec"))))
+        scored = arrived.where("is_event IS NULL").select(epochs.columns)
+        candidates = awaited.filter(scored, F.xxhash64(*VISIT_KEY, EPOCH))
+        return events_with_stage(never_broadcast(waiting), candidates)
+
+    return catch_up_from_log(arrivals, newly_met, ["event_id"], work_dir)

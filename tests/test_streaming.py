@@ -18,6 +18,7 @@ from cohortloom.streaming.intake import (
 )
 from cohortloom.streaming.nights import EVENT_SCHEMA, STAGE_SCHEMA, events_with_stage
 from cohortloom.streaming.runtime import SourceReplaced, start_upserts
+from tests.cohort import write_table
 from tests.support import assert_matches_sql, assert_rows, settings
 
 # The tables that each job reads as streams.
@@ -129,3 +130,23 @@ def test_events_meet_their_exact_epoch_without_python(spark, odd_dir, tmp_path):
     plan = query._jsq.explainInternal(False)
     assert "Arrow" not in plan and "Python" not in plan
     assert len(re.findall(r"Exchange hashpartitioning\(subj_id\S* visit_no\S* epoch_no", plan)) == 2
+
+
+def test_events_and_epochs_wait_for_each_other_without_a_state_store(spark, schemas, tmp_path):
+    night, landing, work_dir = {"subj_id": 1, "visit_no": 1}, tmp_path / "in", tmp_path / "work"
+
+    def met_after(part: str, events: list[int], epochs: list[int]) -> list[int]:
+        arriving = {
+            "breathing_events": [night | {"event_id": n, "start_sec": 30.0 * n} for n in events],
+            "sleep_epochs": [night | {"epoch_no": n, "stage": "R"} for n in epochs],
+        }
+        for name, rows in arriving.items():
+            write_table(landing / f"{name}.parquet", part, rows, schemas[name])
+        joined = all_jobs()["stream_events_with_stage"](spark, str(landing), str(work_dir))
+        return sorted(row.event_id for row in joined.where("event_id = epoch_no").collect())
+
+    assert met_after("early", events=[1, 1, 2, 4], epochs=[1, 1, 3]) == [1]
+    assert met_after("late", events=[1, 2, 3], epochs=[1, 2, 5]) == [1, 2, 3]
+    assert not (work_dir / "progress" / "state").exists()
+    stored = (work_dir / "table").rglob("*.parquet")
+    assert sum(pq.read_metadata(file).num_rows for file in stored) == 3
