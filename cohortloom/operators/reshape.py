@@ -5,7 +5,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StringType
+from pyspark.sql.types import DataType, IntegralType, NumericType, StringType
 
 from cohortloom.functions.names import array_of, column, quoted, text_array
 from cohortloom.functions.numbers import count_true
@@ -123,16 +123,40 @@ def stack_labelled(label_col: str, tables: Mapping[str, DataFrame]) -> DataFrame
     return stack_by_name(*labelled)
 
 
+def _narrowed(numbers: Column) -> Column:
+    """An array of whole numbers as ``narrow`` bytes if all of them fit, else as it is, ``wide``."""
+
+    def pack(array: Column) -> Column:
+        narrow = F.struct(array.cast("array<tinyint>").alias("narrow"), F.lit(None).alias("wide"))
+        wide = F.struct(F.lit(None).alias("narrow"), array.alias("wide"))
+        too_wide = (F.array_min(array) < -128) | (F.array_max(array) > 127)
+        return F.when(too_wide, wide).otherwise(narrow)
+
+    # A lambda keeps these loops out of the fused code of a wide row, where they run very slowly.
+    return F.get(F.transform(F.array(numbers), pack), 0)
+
+
+def _widened(packed: Column, data_type: DataType) -> Column:
+    return F.coalesce(packed["wide"], F.transform(packed["narrow"], lambda n: n.cast(data_type)))
+
+
 class Folding:
     """Many columns carried as one array per type, through steps that only pass them along.
 
     Spark copies a wide row field by field in every operator, and generates no fused code for rows
     of over a hundred fields. An array is copied as one block and counts as one field.
+
+    Sorts hold their rows uncompressed. So a row's whole numbers take one byte each if all of them
+    fit, and keep their own width if not.
     """
 
     def __init__(self, df: DataFrame, names: Sequence[str]):
-        groups = columns_by_type(df, names).values()
-        self._arrays = {f"_folded_{group[0]}": group for group in groups}
+        self._arrays, self._whole = {}, {}
+        for data_type, group in columns_by_type(df, names).items():
+            array = f"_folded_{group[0]}"
+            self._arrays[array] = group
+            if isinstance(data_type, IntegralType):
+                self._whole[array] = data_type
 
     def fold(self, df: DataFrame) -> DataFrame:
         """Put each array in the place of its first column, and drop the others."""
@@ -142,13 +166,16 @@ class Folding:
         }
         absorbed = {name for group in self._arrays.values() for name in group[1:]}
         kept = (name for name in df.columns if name not in absorbed)
-        return df.selectExpr(*(arrays.get(name, quoted(name)) for name in kept))
+        folded = df.selectExpr(*(arrays.get(name, quoted(name)) for name in kept))
+        return folded.withColumns({name: _narrowed(column(name)) for name in self._whole})
 
     def unfold(self, df: DataFrame) -> DataFrame:
         """Put the columns back in the place of their array."""
-        columns = []
+        columns, widened = [], {}
         for name in df.columns:
+            if name in self._whole:
+                widened[name] = _widened(column(name), self._whole[name])
             members = enumerate(self._arrays.get(name, ()))
             unfolded = [f"get({quoted(name)}, {at}) AS {quoted(member)}" for at, member in members]
             columns += unfolded or [quoted(name)]
-        return df.selectExpr(*columns)
+        return df.withColumns(widened).selectExpr(*columns)

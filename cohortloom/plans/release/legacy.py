@@ -27,6 +27,7 @@ from cohortloom.plans.release.current import describe_published, publish, releas
 from cohortloom.plans.release.datasets import (
     KEYED,
     diaries_with_demographics,
+    flag_folding,
     one_per_visit,
     read_extracts,
     visits_with_drugs,
@@ -52,8 +53,8 @@ FREEZE_DATES = (date(2010, 1, 1), date(2020, 1, 1), date(2026, 1, 1), date(2026,
 _VISIT_COLUMNS = (*KEYED, *LEGACY.source_columns())
 
 
-def _export(rows: DataFrame, root: str, dataset: str, version: str) -> DataFrame:
-    return publish(stable_sort(rows, VISIT_KEY, nulls="first"), root, dataset, version)
+def _in_order(rows: DataFrame) -> DataFrame:
+    return stable_sort(rows, VISIT_KEY, nulls="first")
 
 
 def _labels(spark: SparkSession, data_dir: str, tables: Iterable[str]) -> dict[str, str | None]:
@@ -78,7 +79,7 @@ def legacy_harmonized_dataset(
     """
     (visits,) = read_extracts(spark, data_dir, {"clinic_visits": _VISIT_COLUMNS}).values()
     rows = format_legacy(harmonize_legacy(first_rows(visits)))
-    return _export(rows, output_folder(spark, output, "release"), "harmonized", version)
+    return publish(_in_order(rows), output_folder(spark, output, "release"), "harmonized", version)
 
 
 def legacy_release_build(
@@ -108,7 +109,12 @@ def legacy_release_build(
         partial(keep, diaries_with_demographics(diaries, visits), name="mslt"),
     )
     harmonized, labels = harmonize_legacy(main), _labels(spark, data_dir, needs)
-    datasets = {"main": main, "mslt": mslt, "harmonized": format_legacy(harmonized)}
+    flags = flag_folding(drugs, visits)
+    datasets = {
+        "main": flags.unfold(_in_order(flags.fold(main))),
+        "mslt": _in_order(mslt),
+        "harmonized": _in_order(format_legacy(harmonized)),
+    }
     reports = {
         "main-contents": describe_dataset(main, labels),
         "mslt-contents": describe_dataset(mslt, labels),
@@ -117,7 +123,7 @@ def legacy_release_build(
     }
     written = run_together(
         spark,
-        *(partial(_export, rows, root, dataset, version) for dataset, rows in datasets.items()),
+        *(partial(publish, rows, root, dataset, version) for dataset, rows in datasets.items()),
         *(partial(store_table, report, reports_folder, name) for name, report in reports.items()),
     )
 

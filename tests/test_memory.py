@@ -6,11 +6,13 @@ from datetime import datetime
 import pytest
 from pyspark.sql import DataFrame
 
+from cohortloom.operators.reshape import Folding
 from cohortloom.plans.dictionary.gate import dictionary_release_gate
 from cohortloom.plans.dictionary.history import dictionary_version_policy
 from cohortloom.plans.dictionary.lint import dictionary_lint
 from cohortloom.plans.measures.drugs import medication_classes
 from cohortloom.plans.release.history import visit_record_history
+from cohortloom.plans.release.legacy import legacy_release_build
 from tests.support import settings
 
 N_ROWS = 300
@@ -124,3 +126,26 @@ def test_medication_classes_broadcast_no_drug_rows(spark, extracts, most_rows_br
     classes = medication_classes(spark, extracts)
     assert most_rows_broadcast(classes) == 0
     assert classes.where("thyroid_med = 1 AND htn_med = 0").count() == N_ROWS
+
+
+def test_the_older_release_sorts_its_flags_folded(spark, extracts, exchanges):
+    shuffles = exchanges(legacy_release_build(spark, extracts), "Exchange")
+    sorts = [node for node in shuffles if "rangepartitioning" in node.simpleString(5)]
+    assert len(sorts) == 3 and max(node.output().size() for node in sorts) < 100
+
+
+def test_a_folded_flag_takes_about_one_byte(spark, exchanges):
+    names = [f"f{n}" for n in range(200)]
+    flags = spark.range(N_ROWS).selectExpr("id", *(f"int(id % 2) AS {name}" for name in names))
+    (shuffle,) = exchanges(Folding(flags, names).fold(flags).repartition("id"), "Exchange")
+    assert shuffle.metrics().apply("dataSize").value() < 2 * len(names) * N_ROWS
+
+
+def test_folding_keeps_numbers_that_need_more_than_a_byte(table):
+    edges = [None, 0, 9, -128, 127, -129, 128, -(2**31), 2**31 - 1]
+    rows = [(a, b, c) for a in edges for b in edges for c in (None, 1, 2**63 - 1)]
+    df = table("a int, b int, c long", *rows)
+    folding = Folding(df, df.columns)
+    restored = folding.unfold(folding.fold(df).repartition(2))
+    assert restored.dtypes == df.dtypes
+    assert sorted(map(tuple, restored.collect()), key=repr) == sorted(rows, key=repr)
