@@ -1,4 +1,4 @@
-"""Listing and reading the files of a folder tree in tasks, through Arrow's file systems.
+"""Listing, reading and copying the files of a folder tree in tasks, through Arrow's file systems.
 
 Unlike Spark's own listing, this also finds empty files and names that begin with ``_`` or ``.``.
 """
@@ -6,7 +6,7 @@ Unlike Spark's own listing, this also finds empty files and names that begin wit
 from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from cohortloom.sources.storage import absolute
+from cohortloom.sources.storage import absolute, child, list_names, unique_name
 from cohortloom.sources.tables import constant_table
 from cohortloom.sources.workspace import materialize_measured
 
@@ -79,6 +79,27 @@ class Tree:
         schema = f"{files.schema.toDDL()}, body binary"
         return files.repartition(tasks, "name").mapInArrow(self._read, schema)
 
+    def copy_folder(self, spark: SparkSession, source: str, target: str) -> None:
+        """Let tasks copy the files of the flat subfolder ``source`` to the new one ``target``."""
+        names = [(name,) for name in list_names(spark, child(self.root, source))]
+        files = constant_table(spark, names, "name string")
+        tasks = max(min(len(names), spark.sparkContext.defaultParallelism), 1)
+        copy = partial(self._copy, source=source, target=target)
+        files.repartition(tasks).mapInArrow(copy, files.schema).collect()
+
+    def _copy(
+        self, batches: Iterator[pa.RecordBatch], source: str, target: str
+    ) -> Iterator[pa.RecordBatch]:
+        file_system, root = locate(self.root)
+        file_system.create_dir(child(root, target))
+        for batch in batches:
+            for name in batch["name"].to_pylist():
+                # A task that is stopped or runs twice must not leave half a file in the target.
+                draft = child(root, unique_name("copying"))
+                file_system.copy_file(child(root, source, name), draft)
+                file_system.move(draft, child(root, target, name))
+            yield batch
+
     def _list(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = locate(self.root)
         for given in (name for batch in batches for name in batch["name"].to_pylist()):

@@ -6,10 +6,10 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cohortloom.sources.commits import Change, recover
-from cohortloom.sources.storage import child, exists, list_names, plain_name
+from cohortloom.sources.listing import Tree
+from cohortloom.sources.storage import child, list_names, plain_name
 
 SNAPSHOT = "snapshot"
 CURRENT = "current"
@@ -18,22 +18,22 @@ CURRENT = "current"
 def write_snapshot(df: DataFrame, folder: str, name: str, run_date: date) -> DataFrame:
     """Make ``df`` the current copy of the table ``name``, and archive it under ``YYYYMMDD``.
 
-    The copies are partitions of one Parquet table. One job writes both, and they are swapped in as
-    one change, so a failed run leaves the earlier copies readable and a repeated date replaces only
-    its own. Returns the current copy as stored.
+    The copies are partitions of one Parquet table. The rows are encoded once and tasks copy the
+    files, except on a store that only Spark can open, where they are read and written again. Both
+    copies are swapped in as one change, so a failed run leaves the earlier copies readable and a
+    repeated date replaces only its own. Returns the current copy as stored.
     """
-    spark, stamp = df.sparkSession, f"{run_date:%Y%m%d}"
+    spark = df.sparkSession
     change = Change(spark, folder, name)
-    copies = df.withColumn(SNAPSHOT, F.explode(F.lit([stamp, CURRENT])))
-    copies.write.partitionBy(SNAPSHOT).parquet(change.staging)
-    partitions = (f"{SNAPSHOT}={stamp}", f"{SNAPSHOT}={CURRENT}")
-    written = {partition: child(change.staging, partition) for partition in partitions}
-    for path in written.values():
-        # Spark makes no folder for a partition without rows.
-        if not exists(spark, path):
-            df.limit(0).write.parquet(path)
+    dated, current = f"{SNAPSHOT}={run_date:%Y%m%d}", f"{SNAPSHOT}={CURRENT}"
+    written = {partition: child(change.staging, partition) for partition in (dated, current)}
+    df.write.parquet(written[dated])
+    if tree := Tree.at(spark, change.staging):
+        tree.copy_folder(spark, dated, current)
+    else:
+        spark.read.schema(df.schema).parquet(written[dated]).write.parquet(written[current])
     change.commit_parts(written, [old for old in list_names(spark, change.path) if old in written])
-    return spark.read.schema(df.schema).parquet(child(change.path, f"{SNAPSHOT}={CURRENT}"))
+    return spark.read.schema(df.schema).parquet(child(change.path, current))
 
 
 def read_snapshots(spark: SparkSession, folder: str, name: str) -> DataFrame:
