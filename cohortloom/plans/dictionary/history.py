@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cohortloom.functions.recode import first_match
 from cohortloom.operators.graph import shortest_hops
-from cohortloom.operators.joins import join_on, never_broadcast
+from cohortloom.operators.joins import broadcast_if_small, join_on
 from cohortloom.operators.reshape import stack_by_name
 from cohortloom.operators.sequences import OrderedGroups
 from cohortloom.plans.dictionary.lint import description_links, variable_names
@@ -59,7 +59,10 @@ def variable_changes(files: DataFrame, steps: DataFrame) -> DataFrame:
     """
     step = ["study", "old_version", "new_version"]
     versions = F.explode(F.array("old_version", "new_version"))
-    sides = never_broadcast(steps.withColumn("dict_version", versions))
+    sides = steps.withColumn("dict_version", versions)
+    # Where the session allows broadcasts at all, Spark would pick the variables by their estimate.
+    if not steps.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        sides = broadcast_if_small(sides)
     definition = F.sha2(F.to_json(F.array(*DEFINING_FIELDS)), 256).alias("definition")
     file = F.struct("file_id", definition, "file_path").alias("file")
     variables = parse_files(of_kind(files, VARIABLES)).where("loadable")
