@@ -13,12 +13,12 @@ Blocks are opened best first and several at a time, so the cursors of a step mov
 
 from collections.abc import Callable, Iterator
 from functools import cached_property
-from itertools import pairwise
+from itertools import compress
 
 import numpy as np
 
 from cohortloom.llm.batches import bounds_of, owners, ranges
-from cohortloom.llm.block_sweep import QUERIES_AT_ONCE, BlockSweep
+from cohortloom.llm.block_sweep import BlockSweep
 from cohortloom.llm.postings import (
     BLOCK_BITS,
     SCORE_UNIT,
@@ -32,6 +32,8 @@ from cohortloom.llm.postings import (
 # A query of more terms is swept instead, if walking it could take more seeks than there are rows.
 _KEYWORDS = 12
 _NO_BLOCK = -1
+_QUERIES_AT_ONCE = 128
+_SEEDED_STRIDE = 16
 
 
 class ShardSearcher:
@@ -74,28 +76,29 @@ class ShardSearcher:
         A query's floor is its first threshold: documents that score less are not returned.
         """
         floors = np.broadcast_to(floors, len(bounds) - 1) / SCORE_UNIT
-        for first in range(0, len(floors), QUERIES_AT_ONCE):
-            spans = pairwise(bounds[first : first + QUERIES_AT_ONCE + 1].tolist())
-            queries = [
-                (terms[start:stop], BestHits(k, floor, self.precedence))
-                for (start, stop), floor in zip(spans, floors[first:])
-            ]
-            self._answer(queries)
-            yield from ((best.docs, best.scores * SCORE_UNIT) for _, best in queries)
-
-    def _answer(self, queries: list[tuple[np.ndarray, BestHits]]) -> None:
-        n_docs, broad = len(self.lists.lengths), []
-        for asked, best in queries:
-            terms = asked[asked >= 0].astype(np.int64)
-            if self.list_bounds[terms].sum() < best.threshold:
-                continue
-            if len(terms) > _KEYWORDS and len(terms) * self.lists.sizes[terms].sum() > n_docs:
-                broad.append((terms, best))
-            else:
-                self._walk(terms, best)
-        if broad:
-            self.pivots += n_docs * len(broad)
-            self.scored += self._sweep.search(broad)
+        for first in range(0, len(floors), _QUERIES_AT_ONCE):
+            last = first + _QUERIES_AT_ONCE
+            hits = [BestHits(k, floor, self.precedence) for floor in floors[first:last].tolist()]
+            cuts = bounds[first : last + 1]
+            held = cuts[0] + np.flatnonzero(terms[cuts[0] : cuts[-1]] >= 0)
+            self._answer(terms[held].astype(np.int64), np.searchsorted(held, cuts), hits)
+            yield from ((best.docs, best.scores * SCORE_UNIT) for best in hits)
+
+    def _answer(self, terms: np.ndarray, bounds: np.ndarray, hits: list[BestHits]) -> None:
+        n_terms = np.diff(bounds)
+        reach, n_postings = (
+            np.add.reduceat(np.append(by_term.take(terms), 0), bounds[:-1])
+            for by_term in (self.list_bounds, self.lists.sizes)
+        )
+        hopeful = (n_terms > 0) & (reach >= [best.threshold for best in hits])
+        broad = hopeful & (n_terms > _KEYWORDS) & (n_terms * n_postings > len(self.lists.lengths))
+        for query in np.flatnonzero(hopeful & ~broad):
+            self._walk(terms[bounds[query] : bounds[query + 1]], hits[query])
+        if broad.any():
+            pivots, scored = self._sweep.search(
+                terms[np.repeat(broad, n_terms)], bounds_of(n_terms[broad]), compress(hits, broad)
+            )
+            self.pivots, self.scored = self.pivots + pivots, self.scored + scored
 
     def _walk(self, terms: np.ndarray, best: BestHits) -> None:
         """Take pivots from the blocks that can still reach the threshold, best block first."""
@@ -103,7 +106,8 @@ class ShardSearcher:
         blocks = ranges(self.first_block[terms], self.n_blocks[terms])
         longer = self.list_bounds[terms].cumsum() - self.list_bounds[terms]
         ceilings = self.block_bounds[blocks] + np.repeat(longer, self.n_blocks[terms])
-        waiting, stride = np.argsort(-ceilings), 2
+        # Small first steps serve to find a threshold, which a query with a floor already has.
+        waiting, stride = np.argsort(-ceilings), _SEEDED_STRIDE if best.threshold > 1 else 2
         while len(waiting) and ceilings[waiting[0]] >= best.threshold:
             turn, waiting, stride = waiting[:stride], waiting[stride:], 2 * stride
             opened = blocks[turn[ceilings[turn] >= best.threshold]]
@@ -111,7 +115,8 @@ class ShardSearcher:
             pivots = np.setdiff1d(self.lists.docs[places].astype(np.int64), best.docs)
             around = self._blocks_around(terms, pivots)
             hopeful = np.flatnonzero(self.block_bounds[around].sum(axis=1) >= best.threshold)
-            best.offer(pivots[hopeful], self._score(terms, pivots[hopeful], around[hopeful]))
+            if len(hopeful):
+                best.offer(pivots[hopeful], self._score(terms, pivots[hopeful], around[hopeful]))
             self.pivots, self.scored = self.pivots + len(pivots), self.scored + len(hopeful)
 
     def _blocks_around(self, terms: np.ndarray, pivots: np.ndarray) -> np.ndarray:

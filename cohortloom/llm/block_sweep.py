@@ -1,90 +1,204 @@
 """The block-max test for long queries, whose lists between them hold most documents of a shard.
 
-Seeking hundreds of lists pivot by pivot would skip nothing there. So the long lists get common
-block boundaries, and one matrix product bounds all their blocks for many queries. A short list is
-its own bound. Only the documents whose bound reaches the threshold are looked up in the long lists.
+Seeking hundreds of lists pivot by pivot would skip nothing there. So the documents are put into
+groups of like vocabulary, such as one language, and a group's long lists get common block
+boundaries. A short list is its own bound. A query skips the groups that cannot reach its threshold,
+and adds up the block maxima of its own terms in the others. Only the documents whose bound reaches
+the threshold are looked up in the long lists. The grouping decides the work, and never the hits.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
 
-from cohortloom.llm.batches import bounds_of, owners, run_bounds
+from cohortloom.llm.batches import binary_array, bounds_of, owners, ranges, raw_bytes, run_bounds
 from cohortloom.llm.postings import BestHits, PostingLists, impacts
 
-# Documents of like length share a block until it holds so many postings, or so many documents.
+# Documents of like length share a block of at most so many postings, and so many documents.
 _BLOCK_POSTINGS = 500
 _BLOCK_DOCS = 4
-# A list is long if one document in so many is on it, as far as the table has room.
-_LONG_LIST_ONE_IN = 16
-_TABLE_CELLS = 1 << 23
+# A list is long if one document in so many of a group is on it, as far as the table has room.
+_LONG_LIST_ONE_IN = 32
+_TABLE_CELLS = 1 << 24
 _POSTINGS_AT_ONCE = 1 << 16
-QUERIES_AT_ONCE = 128
+_FETCHED_AT_ONCE = 1 << 20
+# A block maximum is rounded up to one byte, and so many of them add up within two bytes.
+_LEVELS = 255
+_ROWS_AT_ONCE = 256
+# Groups grow from so many documents, by the commonest terms. Of two whose cosine reaches
+# ``_ALIKE`` the smaller is given up, and those beyond ``_MAX_GROUPS`` join the last.
+_SEEDS = 32
+_PROFILE_TERMS = 256
+_PROFILE_CELLS = 1 << 22
+_GROUPING_PASSES = 4
+_ALIKE = 0.6
+_MAX_GROUPS = 8
+
+
+def _group_documents(lists: PostingLists) -> np.ndarray:
+    """The group of each document, by spherical k-means over which common terms it holds."""
+    n_docs, starts = len(lists.lengths), bounds_of(lists.sizes)
+    width = min(max(_PROFILE_CELLS // n_docs, 1), _PROFILE_TERMS, len(lists.sizes))
+    holds = np.zeros((width, n_docs), np.float32)
+    for row, term in zip(holds, np.argpartition(lists.sizes, -width)[-width:]):
+        row[lists.docs[starts[term] : starts[term + 1]]] = 1
+    centres = holds[:, np.linspace(0, n_docs - 1, _SEEDS).astype(int)].T
+    for _ in range(_GROUPING_PASSES):
+        masses = np.linalg.norm(centres, axis=1).clip(1)
+        centres = (centres / masses[:, None])[np.argsort(-masses, kind="stable")]
+        centres = centres[np.tril(centres @ centres.T, -1).max(axis=1) < _ALIKE]
+        groups = (centres @ holds).argmax(axis=0)
+        centres = (groups == np.arange(len(centres))[:, None]).astype(np.float32) @ holds.T
+    return np.minimum(groups, _MAX_GROUPS - 1).astype(np.uint8)
+
+
+def _gains(lists: PostingLists, weights: np.ndarray, norms: np.ndarray) -> np.ndarray:
+    """The impact of every posting."""
+    wide, starts = np.ceil(weights.max(initial=0)) >= 2**31, bounds_of(lists.sizes)
+    gains = np.empty(len(lists.docs), np.int64 if wide else np.int32)
+    for first, last in pairwise(run_bounds(starts[:-1] // _POSTINGS_AT_ONCE)):
+        listed = slice(starts[first], starts[last])
+        repeated = np.repeat(weights[first:last], lists.sizes[first:last])
+        gains[listed] = impacts(repeated, lists.counts[listed], norms.take(lists.docs[listed]))
+    return gains
+
+
+def _long_lists(
+    lists: PostingLists, asked: np.ndarray, inside: np.ndarray, n_docs: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The terms, sizes and postings of the long lists of a group with the postings ``inside``."""
+    least, starts = max(n_docs // _LONG_LIST_ONE_IN, _BLOCK_DOCS), bounds_of(lists.sizes)
+    terms = np.flatnonzero((lists.sizes > least) & asked)
+    firsts, lasts = np.searchsorted(inside, (starts[terms], starts[terms + 1]))
+    sizes, room = lasts - firsts, _TABLE_CELLS // len(lists.lengths)
+    kept = np.argsort(-sizes)[: min(np.count_nonzero(sizes > least), room)]
+    return terms[kept], sizes[kept], inside[ranges(firsts[kept], sizes[kept])]
+
+
+class _Group:
+    """The long lists of some ``docs``, as a table of counts and a table of block maxima."""
+
+    def __init__(
+        self, docs: np.ndarray, norms: np.ndarray, per_block: np.ndarray, weights: np.ndarray
+    ) -> None:
+        self.docs, self.norms, self.weights = docs, norms, weights
+        alike = np.diff(run_bounds(per_block))
+        self.block_of = np.cumsum(ranges(np.zeros_like(alike), alike) % per_block == 0) - 1
+
+    def fill(
+        self, rows: np.ndarray, places: np.ndarray, counts: np.ndarray, gains: np.ndarray
+    ) -> None:
+        """Enter the postings, each with its place among the ``weights`` and among the ``docs``."""
+        n_lists, n_blocks = len(self.weights), self.block_of[-1] + 1
+        self.counts = np.zeros((len(self.docs), n_lists), np.min_scalar_type(counts.max(initial=0)))
+        self.counts[places, rows] = counts
+        self.step = np.ceil(gains.max(initial=1) / _LEVELS)
+        self.maxima = np.zeros((n_lists, n_blocks), np.uint8)
+        steps = np.ceil(gains / self.step).astype(np.uint8)
+        np.maximum.at(self.maxima.ravel(), rows * n_blocks + self.block_of[places], steps)
+
+    def block_steps(self, rows: np.ndarray) -> np.ndarray:
+        """For each block, the most steps that the long lists in ``rows`` add to a score."""
+        steps = np.add.reduce(self.maxima.take(rows[:_ROWS_AT_ONCE], axis=0), dtype=np.uint16)
+        for first in range(_ROWS_AT_ONCE, len(rows), _ROWS_AT_ONCE):
+            steps = steps + self.block_steps(rows[first : first + _ROWS_AT_ONCE]).astype(np.uint32)
+        return steps
+
+    def search(self, rows: np.ndarray, steps: np.ndarray, known: np.ndarray, best: BestHits) -> int:
+        """Score pivots from the highest bound down, which raises the threshold soonest."""
+        bounds = (steps * self.step).take(self.block_of, mode="clip")
+        bounds += known
+        (waiting,), stride, scored = (bounds >= best.threshold).nonzero(), 2 * best.k, 0
+        while len(waiting) > stride:
+            pivots = waiting[bounds[waiting].argpartition(-stride)[-stride:]]
+            self._score(rows, pivots, known, best)
+            bounds[pivots], scored = 0, scored + stride
+            stride = min(4 * stride, _FETCHED_AT_ONCE // (len(rows) + 1) + 1)
+            (waiting,) = (bounds >= best.threshold).nonzero()
+        if len(waiting):
+            self._score(rows, waiting, known, best)
+        return scored + len(waiting)
+
+    def _score(
+        self, rows: np.ndarray, pivots: np.ndarray, known: np.ndarray, best: BestHits
+    ) -> None:
+        column = pivots[:, None]
+        counts = self.counts.take(column * len(self.weights) + rows).astype(float)
+        scores = np.add.reduce(impacts(self.weights[rows], counts, self.norms[column]), axis=1)
+        best.offer(self.docs[pivots], scores + known[pivots])
 
 
 class BlockSweep:
     """One shard, laid out for long queries. ``weights`` are by term and ``norms`` by document."""
 
     def __init__(self, lists: PostingLists, weights: np.ndarray, norms: np.ndarray) -> None:
-        sizes, docs, counts, starts = lists.sizes, lists.docs, lists.counts, bounds_of(lists.sizes)
+        group_of, gains = _group_documents(lists), _gains(lists, weights, norms)
+        loads = np.bincount(lists.docs, minlength=len(norms))
+        per_block = (_BLOCK_POSTINGS // loads.clip(1)).clip(1, _BLOCK_DOCS)
+        order = np.lexsort((norms, per_block, group_of))
+        places, homes = np.argsort(order).astype(gains.dtype)[lists.docs], group_of[lists.docs]
+        self.cuts, self.sizes, self.groups = run_bounds(group_of[order]), lists.sizes.copy(), []
+        short, long_terms = np.ones(len(gains), bool), []
+        for start, stop in pairwise(self.cuts.tolist()):
+            docs = order[start:stop]
+            inside = np.flatnonzero(homes == group_of[docs[0]])
+            terms, sizes, long = _long_lists(lists, weights > 0, inside, len(docs))
+            group = _Group(docs, norms[docs], per_block[docs], weights[terms])
+            rows = owners(bounds_of(sizes))
+            group.fill(rows, places[long] - start, lists.counts[long], gains[long])
+            short[long] = False
+            self.sizes[terms] -= sizes
+            self.groups.append(group)
+            long_terms.append(terms)
         # With each document beside its impact, fetching a list is one copy of memory.
-        wide = np.ceil(weights.max(initial=0)) >= 2**31
-        postings = np.empty((len(docs), 2), np.int64 if wide else np.int32)
-        postings[:, 0], gains = docs, postings[:, 1]
-        for first, last in pairwise(run_bounds(starts[:-1] // _POSTINGS_AT_ONCE)):
-            listed = slice(starts[first], starts[last])
-            repeated = np.repeat(weights[first:last], sizes[first:last])
-            gains[listed] = impacts(repeated, counts[listed], norms[docs[listed]])
-        self.postings, self.starts, self.norms = memoryview(postings.ravel()), 2 * starts, norms
-
-        by_length = np.argsort(norms, kind="stable")
-        loads = np.bincount(docs, minlength=len(norms)).clip(_BLOCK_POSTINGS // _BLOCK_DOCS)
-        self.block_of = np.empty(len(norms), np.int64)
-        self.block_of[by_length] = owners(run_bounds(loads[by_length].cumsum() // _BLOCK_POSTINGS))
-
-        long = np.flatnonzero((sizes > max(len(norms) // _LONG_LIST_ONE_IN, 1)) & (weights > 0))
-        long = long[np.argsort(-sizes[long])[: _TABLE_CELLS // max(len(norms), QUERIES_AT_ONCE)]]
-        self.weights, self.row_of = weights[long], np.full(len(sizes), -1)
-        self.row_of[long] = np.arange(len(long))
-        # Maxima are rounded up to steps so coarse that single precision adds them without error.
-        self.step = np.ceil((self.weights.sum() + len(long) + 1) / 2**23)
-        self.maxima = np.zeros((len(long), self.block_of.max() + 1), np.float32)
-        self.counts = np.zeros((len(norms), len(long)), np.min_scalar_type(counts.max(initial=0)))
-        for row, term in enumerate(long):
-            listed = slice(starts[term], starts[term + 1])
-            steps = np.ceil(gains[listed] / self.step).astype(np.float32)
-            np.maximum.at(self.maxima[row], self.block_of[docs[listed]], steps)
-            self.counts[docs[listed], row] = counts[listed]
-
-    def search(self, queries: Sequence[tuple[np.ndarray, BestHits]]) -> int:
-        """Find the hits for the terms of each query, and return how many documents were scored."""
-        uses, split = np.zeros((len(queries), len(self.maxima)), np.float32), []
-        for used, (terms, best) in zip(uses, queries):
-            rows = self.row_of[terms]
-            long_rows = rows[rows >= 0]
-            used[long_rows] = 1
-            split.append((long_rows, terms[rows < 0], best))
-        return sum(self._top(steps, *query) for steps, query in zip(uses @ self.maxima, split))
-
-    def _sum_lists(self, terms: np.ndarray) -> np.ndarray:
-        spans = zip(self.starts[terms].tolist(), self.starts[terms + 1].tolist())
-        lists = b"".join([self.postings[start:stop] for start, stop in spans])
-        postings = np.frombuffer(lists, self.postings.format)
-        return np.bincount(postings[::2], postings[1::2], len(self.norms))
-
-    def _top(self, steps: np.ndarray, rows: np.ndarray, short: np.ndarray, best: BestHits) -> int:
-        """Score pivots from the highest bound down, which raises the threshold soonest."""
-        known, weights = self._sum_lists(short), self.weights[rows]
-        bounds = (steps * self.step).take(self.block_of)
-        bounds += known
-        waiting, stride, scored = np.flatnonzero(bounds >= best.threshold), 3 * best.k, 0
-        while len(pivots := waiting):
-            if len(pivots) > stride:
-                pivots = pivots[bounds[pivots].argpartition(-stride)[-stride:]]
-            counts = self.counts[pivots].take(rows, axis=1)
-            rest = impacts(weights, counts, self.norms[pivots, None]).sum(axis=1)
-            best.offer(pivots, known[pivots] + rest)
-            bounds[pivots], scored, stride = 0, scored + len(pivots), 4 * stride
-            waiting = waiting[bounds[waiting] >= best.threshold]
-        return scored
+        postings, self.integer = np.column_stack([places[short], gains[short]]), gains.dtype
+        self.short_lists = binary_array(bounds_of(self.sizes) * 2 * gains.itemsize, postings)
+
+        # Terms that are long in some group have a column each, and all others share the last.
+        common = np.unique(np.concatenate(long_terms))
+        self.column_of = np.full(len(weights), len(common), np.min_scalar_type(len(common)))
+        self.column_of[common] = np.arange(len(common))
+        self.row_of = np.full((len(self.groups), len(common) + 1), -1)
+        self.peaks = np.zeros(self.row_of.shape)
+        for group, terms, rows, peaks in zip(self.groups, long_terms, self.row_of, self.peaks):
+            rows[self.column_of[terms]] = np.arange(len(terms))
+            peaks[self.column_of[terms]] = group.maxima.max(axis=1) * group.step
+
+    def search(
+        self, terms: np.ndarray, bounds: np.ndarray, hits: Iterable[BestHits]
+    ) -> tuple[int, int]:
+        """Find the ``hits`` for a ragged array of terms, in which no query is empty.
+
+        Returns how many documents got a bound of their own, and how many were scored.
+        """
+        columns, spans = self.column_of.take(terms).astype(int), list(pairwise(self.cuts.tolist()))
+        ceilings = np.add.reduceat(self.peaks.take(columns, axis=1), bounds[:-1], axis=1).T
+
+        def long_part(query: int, group: int) -> tuple[np.ndarray, np.ndarray]:
+            rows = self.row_of[group].take(columns[bounds[query] : bounds[query + 1]])
+            rows = rows[rows >= 0]
+            return rows, self.groups[group].block_steps(rows)
+
+        # Each query's likeliest group is summed beforehand, while its maxima are in the cache.
+        likeliest = sorted(enumerate(ceilings.argmax(axis=1).tolist()), key=lambda pair: pair[1])
+        summed, pivots, scored = {pair: long_part(*pair) for pair in likeliest}, 0, 0
+        for query, (known, best) in enumerate(zip(self._sum_lists(terms, bounds), hits)):
+            reach = (ceilings[query] + np.maximum.reduceat(known, self.cuts[:-1])).tolist()
+            for group in sorted(range(len(reach)), key=reach.__getitem__, reverse=True):
+                if reach[group] < best.threshold:
+                    break
+                rows, steps = summed.get((query, group)) or long_part(query, group)
+                start, stop = spans[group]
+                scored += self.groups[group].search(rows, steps, known[start:stop], best)
+                pivots += stop - start
+        return pivots, scored
+
+    def _sum_lists(self, terms: np.ndarray, bounds: np.ndarray) -> Iterator[np.ndarray]:
+        """For each query, what the short lists add to the score of every document."""
+        ends = bounds_of(np.add.reduceat(self.sizes.take(terms), bounds[:-1]))
+        for first, last in pairwise(run_bounds(ends[:-1] // _FETCHED_AT_ONCE)):
+            fetched, _ = raw_bytes(self.short_lists.take(terms[bounds[first] : bounds[last]]))
+            places, gains = fetched.view(self.integer).reshape(-1, 2).T
+            for start, stop in pairwise((ends[first : last + 1] - ends[first]).tolist()):
+                yield np.bincount(places[start:stop], gains[start:stop], self.cuts[-1])

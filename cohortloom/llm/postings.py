@@ -74,7 +74,9 @@ class BestHits:
 
     def offer(self, docs: np.ndarray, scores: np.ndarray) -> None:
         """Let distinct documents, none of which is kept already, compete for the places."""
-        passing = scores >= self.threshold
+        (passing,) = (scores >= self.threshold).nonzero()
+        if not len(passing):
+            return
         docs = np.concatenate([self.docs, docs[passing]])
         scores = np.concatenate([self.scores, scores[passing]])
         kept = np.lexsort((self.precedence[docs], -scores))[: self.k]

@@ -5,17 +5,18 @@ blocks that carry the corpus-wide weights of their terms. A task searches one sh
 reading both from storage, and the shards' best hits are merged. As all shards score with the same
 statistics, the merged result is that of a single index.
 
-A few pilot shards are searched first. A query's k-th best score there is its first threshold in all
-other shards, which then skip whatever cannot reach it, up to the whole shard.
+A few pilot shards are searched first, and the others in growing waves. A query's k-th best score so
+far is its first threshold in the next wave, which skips what cannot reach it, up to whole shards.
 """
 
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortloom.llm.batches import (
@@ -50,7 +51,8 @@ _HITS = (
     "hits array<struct<negated: double, unnamed: boolean, doc_id: long>>"
 )
 _MERGE_FAN_IN = 256
-_PILOT_SHARE = 1 / 8
+# The share of the shards that is done after each wave of pilots.
+_PILOT_SHARES = (1 / 512, 1 / 64, 1 / 8)
 
 
 def _one_binary(values: np.ndarray) -> pa.BinaryArray:
@@ -178,6 +180,14 @@ def _merge(found: DataFrame, shards: int, k: int) -> DataFrame:
     return found
 
 
+def _waves(last_pilots: list[int] | None, n_shards: int) -> list[Column]:
+    """Conditions that deal the shards into waves, given the last shard of each pilot share."""
+    *early, last = last_pilots or [0]
+    ends = [end for end, share in zip(early, _PILOT_SHARES) if share * n_shards >= 1]
+    done = [F.lit(False), *(F.col("shard") <= end for end in [*ends, last]), F.lit(True)]
+    return [after & ~before for before, after in pairwise(done)]
+
+
 @dataclass(frozen=True)
 class SearchIndex:
     """The stored shards of a corpus, one per row."""
@@ -242,19 +252,21 @@ class SearchIndex:
         """
         if k < 1 or k1 <= 0 or not 0 <= b <= 1:
             raise ValueError("k and k1 must be positive, and b between 0 and 1")
-        *totals, last_pilot = self.shards.agg(
+        *totals, last_pilots = self.shards.agg(
             F.count("*"),
             F.sum(F.size("lengths")),
             F.sum("n_words"),
-            F.zeroifnull(F.percentile_approx("shard", _PILOT_SHARE)),
+            F.percentile_approx("shard", _PILOT_SHARES),
         ).first()
         n_shards, n_docs, n_words = (total or 1 for total in totals)
         blocks = self._weighted_blocks(queries, n_docs, block_bytes)
         hits_in = partial(_shard_hits, k=k, k1=k1, b=b, mean=n_words / n_docs)
-        pilot = F.col("shard") <= last_pilot
-        early = materialize(_merge(hits_in(self.shards.where(pilot), blocks), n_shards, k))
-        late = hits_in(self.shards.where(~pilot), _with_floors(blocks, early, k))
-        merged = _merge(early.unionByName(late), n_shards, k)
+        first, *later = (self.shards.where(wave) for wave in _waves(last_pilots, n_shards))
+        merged = _merge(hits_in(first, blocks), n_shards, k)
+        for shards in later:
+            early = materialize(merged)
+            late = hits_in(shards, _with_floors(blocks, early, k))
+            merged = _merge(early.unionByName(late), n_shards, k)
         return merged.select("query_id", F.posexplode("hits").alias("place", "hit")).select(
             "query_id",
             (F.col("place") + 1).alias("rank"),

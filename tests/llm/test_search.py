@@ -6,6 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from cohortloom.llm import search
 from cohortloom.llm.block_max import ShardSearcher
 from cohortloom.llm.jobs import related_documents
 from cohortloom.llm.postings import SCORE_UNIT, PostingLists
@@ -55,6 +56,21 @@ def test_many_shards_and_blocks_give_the_ranking_of_one_index(spark, corpus, tab
     assert_same_hits(found.collect(), exhaustive(docs, queries, 4))
 
 
+def test_each_wave_of_shards_starts_from_the_scores_of_those_before(corpus, table, monkeypatch):
+    waves, shard_hits = [], search._shard_hits
+
+    def watched(shards, blocks, **settings):
+        waves.append((shards.count(), "floors" in blocks.columns))
+        return shard_hits(shards, blocks, **settings)
+
+    monkeypatch.setattr(search, "_shard_hits", watched)
+    docs = [(100 - n, prose(n % 30, 20 + n % 30)) for n in range(80)]
+    queries = [(1, prose(0, 20)), (2, prose(29, 49)), (3, "w1")]
+    found = SearchIndex.build(corpus(docs), shard_bytes=100).search(table(QUERIES, *queries), k=2)
+    assert_same_hits(found.collect(), exhaustive(docs, queries, 2))
+    assert waves == [(2, False), (8, True), (70, True)]
+
+
 def test_counts_of_one_two_and_four_bytes_are_read_back(corpus, table):
     docs = [(n, "echo " * n + "end") for n in (255, 256, 65_535, 65_536)]
     index, queries = SearchIndex.build(corpus(docs), shard_bytes=100), [(1, "echo")]
@@ -103,6 +119,57 @@ def test_stored_bounds_lose_no_hit_or_tie_under_any_parameters(k1, b):
         assert answer(searcher, [*terms, -1], k, floor) == (best, scores[best].tolist())
 
 
+def shard_of_vocabularies(sizes, scale=1.0):
+    """A searcher over sets of documents with 600 terms of their own, and every term's impacts.
+
+    Terms 0 to 2 occur in all sets, and every document comes twice.
+    """
+    random = np.random.default_rng(4)
+    home = np.repeat(np.arange(len(sizes)), sizes)
+    lengths = (40 * 60 ** random.random(len(home))).astype(int)
+    rates = np.outer(np.tile(0.15 / np.arange(1, 601), len(sizes)), lengths)
+    rates[3:] *= np.arange(3, len(rates))[:, None] // 600 == home
+    matrix, lengths = np.tile(random.poisson(rates), 2), np.tile(lengths, 2)
+    weights = scale * np.log1p(len(lengths) / np.count_nonzero(matrix, axis=1))
+    shares = matrix / (matrix + (0.3 + 0.002 * lengths))
+    gains = np.ceil(shares * weights[:, None] / SCORE_UNIT) * SCORE_UNIT
+    return searcher_of(matrix, lengths, weights, lambda lengths: 0.3 + 0.002 * lengths), gains
+
+
+@pytest.mark.parametrize("unrelated", [200, 2_000])
+def test_a_long_query_skips_the_documents_of_other_vocabularies(unrelated):
+    searcher, gains = shard_of_vocabularies([500, unrelated, unrelated])
+    terms = np.arange(0, 600, 4)
+    scores = gains[terms].sum(axis=0)
+    best = np.argsort(-scores, kind="stable")[:10]
+    assert answer(searcher, terms) == (best.tolist(), scores[best].tolist())
+    assert searcher.pivots < 1_100
+
+
+@pytest.mark.parametrize("scale, k", [(1.0, 1), (1.0, 9), (1e3, 9), (1e-7, 9), (1.0, 2_000)])
+def test_queries_across_vocabularies_lose_no_hit_or_tie(scale, k):
+    searcher, gains = shard_of_vocabularies([300, 200, 150], scale)
+    random, queries, floors, expected = np.random.default_rng(5), [], [], []
+    for n_terms in random.choice([0, 2, 15, 100, 600], 300):
+        terms = random.choice(random.choice([600, 1_800]), n_terms, replace=False)
+        scores = gains[terms].sum(axis=0)
+        ranking = np.argsort(-scores, kind="stable")
+        floor = random.choice([0.0, scores[ranking[4]], scores[ranking[40]], scores.max() + 1])
+        best = [doc for doc in ranking[:k] if scores[doc] >= max(floor, SCORE_UNIT)]
+        queries.append(np.append(terms, np.full(random.integers(3), -1)))
+        floors.append(floor)
+        expected.append((best, scores[best].tolist()))
+    bounds = np.cumsum([0, *map(len, queries)])
+    found = searcher.search(np.concatenate(queries), bounds, k, np.array(floors))
+    assert [(docs.tolist(), scores.tolist()) for docs, scores in found] == expected
+
+
+def test_hundreds_of_terms_at_their_maximum_do_not_overflow_a_bound():
+    lengths = np.full(40, 1_000)
+    searcher = searcher_of(np.ones((1_000, 40), int), lengths, np.ones(1_000), lambda n: n / 1_000)
+    assert answer(searcher, range(1_000), k=3, floor=500.0) == ([0, 1, 2], [500.0] * 3)
+
+
 def shard_with_rare_words(unrelated):
     """Term 0 is in every document, and terms 1 to 3 are in some of the first 200."""
     random = np.random.default_rng(2)
